@@ -10,6 +10,9 @@ _READABLE = r"\A *+[+-]?+(?=[.,]?[0-9])0*+[0-9]{0,12}+(?:[.,][0-9]*+)?+ *+\z"
 # which would otherwise be the largest cost of reading a feed.
 _EVERYDAY_AMOUNTS = ("0", "1", "0,5", "2,5")
 
+# A number format with room for the decimal places of the smallest double, and no trailing zeros.
+_ALL_DIGITS = "0." + "#" * 340
+
 
 def money_type(scale: int) -> str:
     """The type of one amount with ``scale`` decimal places."""
@@ -47,18 +50,6 @@ def plain_decimal_text(number: Column) -> Column:
     text = number.cast("string")
     return (
         F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(text.contains("E"), _without_exponent(text))
+        .when(text.contains("E"), F.call_function("format_number", text.cast("double"), F.lit(_ALL_DIGITS)))
         .otherwise(text)
     )
-
-
-def _without_exponent(scientific: Column) -> Column:
-    """Move the point of ``d.dddEn`` by ``n`` places, padding with zeros on either side."""
-    exponent = F.substring_index(scientific, "E", -1).try_cast("int")
-    digits = F.concat(
-        F.repeat(F.lit("0"), -exponent),
-        F.translate(F.substring_index(scientific, "E", 1), "-.", ""),
-        F.repeat(F.lit("0"), exponent),
-    )
-    pointed = F.overlay(digits, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
-    return F.concat_ws("", F.when(scientific.startswith("-"), "-"), F.regexp_replace(pointed, r"\.?0*\z", ""))

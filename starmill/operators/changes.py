@@ -65,15 +65,14 @@ def insert_missing(
     The key must determine the non-null ``partition_by`` column. Only the key columns of the partitions
     that ``rows`` fall into are then searched, so the cost follows the new rows and not the table's history.
     """
+    fresh = rows.dropDuplicates(list(key))
     if warehouse.exists(name):
         stored = warehouse.read(name)
         partitions = rows.select(F.col(partition_by).cast("string")).distinct()
         touched = [value for (value,) in partitions.limit(_MOST_LISTED_PARTITIONS + 1).collect()]
         if len(touched) <= _MOST_LISTED_PARTITIONS:
             stored = stored.filter(F.col(partition_by).cast("string").isin(touched))
-        fresh = rows.distinct().join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
-    else:
-        fresh = rows.distinct()
+        fresh = fresh.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
     return warehouse.append(name, fresh, partition_by=partition_by)
 
 

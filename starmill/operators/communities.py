@@ -56,7 +56,8 @@ def _proposals(links: DataFrame, members: DataFrame, crowding: float, step: int)
     movers = F.array(F.struct(node, degree), F.struct(F.lit(None).alias("node"), volume.alias("degree")))
     mover = ["home", "volume", "node", "degree"]
     weights = (
-        ties.select("home", volume, "destination", "volume_there", "weight", may_merge.alias("may_merge"), F.inline(movers))
+        ties.withColumn("may_merge", may_merge)
+        .select("home", volume, "destination", "volume_there", "weight", "may_merge", F.inline(movers))
         .filter(node.isNotNull() | F.col("may_merge"))
         .groupBy(*mover, "destination", "volume_there")
         .agg(F.sum("weight").alias("weight"))

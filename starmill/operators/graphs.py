@@ -7,10 +7,12 @@ short and means that a lost executor costs only those steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import broadcast_if_small
+from starmill.operators.shaping import with_constants
 from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import materialize
 
-_RANK_STEPS_PER_CUT = 12
+_RANK_STEPS_PER_CUT = 20
 _PATH_STEPS_PER_CUT = 4
 _JUMPS_PER_CUT = 4
 
@@ -20,40 +22,40 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``node``: the share of its time that a random walker spends there.
 
     With probability ``damping`` the walker follows an edge, chosen by weight. Otherwise, and always at a
     dead end, it jumps to any node. Steps go on until the scores together move by less than ``tolerance``.
     """
     edges = materialize(edges)
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(edges.withColumnRenamed("source", "node").join(outflow, "node").select("node", "target", share))
-    score = F.col("score")
-    state = materialize(
-        nodes_of(edges)
-        .join(outflow, "node", "left")
-        .select("node", F.isnull("outflow").alias("dead_end"), F.lit(1.0).alias("score"), F.lit(1.0).alias("change"))
+    outflows = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    score, outflow = F.col("score"), F.col("outflow")
+    state = materialize(with_constants(nodes_of(edges).join(outflows, "node", "left"), score=1.0, before=0.0))
+    walks = edges.join(state, F.col("source") == F.col("node")).select(
+        "node", "target", (damping * F.col("weight") / outflow).alias("share")
     )
+    # A loop that carries nothing keeps in the result the nodes to which no edge leads.
+    loops = state.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    links = broadcast_if_small(materialize(walks.unionByName(loops)))
+    target = F.col("target").alias("node")
+    inflow = (F.sum(score * F.col("share")) + (1 - damping)).alias("score")
+
     while True:
         nodes, mass, stranded, change = state.agg(
-            F.count("*"), F.sum(score), F.sum(score * F.col("dead_end").cast("int")), F.sum("change")
+            F.count("*"),
+            F.sum(score),
+            F.sum(F.when(outflow.isNull(), score).otherwise(0)),
+            F.sum(F.abs(score - F.col("before"))),
         ).first()
         if not nodes or change <= tolerance * mass:
             return state.select("node", (score / F.lit(mass)).alias("score"))
-        # The mass that jumps is held fixed until the next cut, which saves a global sum in every step.
-        jumps = state.select("node", F.lit(((1 - damping) * mass + damping * stranded) / nodes).alias("score"))
-        scores = state
+        # At this scale each node gains 1 - damping from jumps, so no step needs a global sum.
+        scale = nodes * (1 - damping) / ((1 - damping) * mass + damping * stranded)
+        scores = start = state.select("node", outflow, (score * scale).alias("score"))
         for _ in range(_RANK_STEPS_PER_CUT):
-            walks = scores.join(links, "node").select(
-                F.col("target").alias("node"), (score * F.col("share")).alias("score")
-            )
-            scores = walks.unionByName(jumps).groupBy("node").agg(F.sum(score).alias("score"))
-        before = state.select("node", "dead_end", score.alias("before"))
-        state = materialize(
-            scores.join(before, "node").withColumn("change", F.abs(score - F.col("before"))).drop("before")
-        )
+            scores = scores.join(links, "node").groupBy(target).agg(inflow)
+        state = materialize(scores.join(start.withColumnRenamed("score", "before"), "node"))
 
 
 def shortest_paths(edges: DataFrame, origins: list[int]) -> DataFrame:
@@ -67,7 +69,7 @@ def shortest_paths(edges: DataFrame, origins: list[int]) -> DataFrame:
     stays = nodes_of(edges).select(
         "node", F.col("node").alias("target"), F.lit(0).alias("weight"), F.lit(False).alias("moves")
     )
-    options = materialize(moves.unionByName(stays))
+    options = broadcast_if_small(materialize(moves.unionByName(stays)))
     paths = literal_table(
         edges.sparkSession,
         [(origin, origin, 0, 0, True) for origin in origins],

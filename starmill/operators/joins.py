@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.sources.scratch import estimated_bytes
+
 BROADCAST_LIMIT_SETTING = "starmill.broadcast.maxBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
@@ -12,12 +14,10 @@ _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a stored table if its size allows; otherwise leave it to a shuffle join.
 
-    The size is that of the table's files. For anything that Spark can't measure it assumes the worst.
     In a shuffle join, adaptive execution splits the partitions of hot keys.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if estimated_bytes(table) <= limit else table
 
 
 def lookup(

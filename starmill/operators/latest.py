@@ -50,8 +50,8 @@ def latest_rows(
 
     pieces = ceil((quotas.agg(F.max("_size")).first()[0] or 0) / rows_per_task)
     if pieces > 1:
-        # The source partition also separates identical rows, and is the same when a task is retried.
-        kept = kept.withColumn("_piece", F.spark_partition_id())
+        # The source partition separates even identical rows, and is the same when a task is retried.
+        kept = kept.withColumn("_piece", F.pmod(F.hash(time, *ties, F.spark_partition_id()), F.lit(pieces)))
     while pieces > 1:
         kept = _within_quota(kept.withColumn("_piece", F.col("_piece") % pieces), [*slot, "_piece"], order)
         pieces = ceil(pieces / _FAN_IN)

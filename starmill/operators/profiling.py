@@ -50,16 +50,15 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     slots = {field.name.lower(): slot_for(field.dataType) for field in rows.schema}
 
     def slotted(column: str) -> str:
-        cells = {slots[column.lower()]: quoted(column)}
-        fields = [f"CAST({cells.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in SLOT_TYPES.items()]
-        return f"struct({', '.join(fields)}) AS {quoted(column)}"
+        cell = {slots[column.lower()]: quoted(column)}
+        return ", ".join(f"CAST({cell.get(slot, 'NULL')} AS {kind})" for slot, kind in SLOT_TYPES.items())
 
+    cells = ", ".join(f"{place}, {slotted(column)}" for place, column in enumerate(columns))
     return (
-        rows.selectExpr(*map(quoted, by), *map(slotted, columns))
-        .unpivot(list(by), [quoted(column) for column in columns], "column_name", "_cell")
-        .select(*by, "column_name", "_cell.*")
-        .groupBy(*by, "column_name", *SLOT_TYPES)
+        rows.select(*by, F.expr(f"stack({len(columns)}, {cells})").alias("_place", *SLOT_TYPES))
+        .groupBy(*by, "_place", *SLOT_TYPES)
         .agg(F.count("*").alias("row_count"))
+        .select(*by, F.get(F.lit(list(columns)), "_place").alias("column_name"), *SLOT_TYPES, "row_count")
     )
 
 

@@ -58,15 +58,14 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col(item), F.lit(tracked)).alias("sketch"),
     )
-    merged = sketches.agg(
+    # Without a group, an empty partition would emit an untyped sketch, which Spark fails to serialise.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_items))
-    return (
-        merged.select(F.inline(top).alias(item, "estimate"), "total")
-        .filter(F.col("estimate") >= min_share * F.col("total"))
-    )
+    estimates = merged.select(F.inline(top).alias(item, "estimate"), "total")
+    return estimates.filter(F.col("estimate") >= min_share * F.col("total"))
 
 
 def _in_merge_groups(rows: DataFrame) -> GroupedData:

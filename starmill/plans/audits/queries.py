@@ -17,6 +17,11 @@ def dedupe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.store_distinct(inputs.bronze(spark, data_dir), Warehouse.scratch(spark))
 
 
+def reject_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of null and unreadable columns behind the rows that the fact drops."""
+    return rows.fault_patterns(inputs.bronze(spark, data_dir))
+
+
 def fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips whose times, distance, riders, total, flag or date are implausible."""
     return rows.plausibility_report(inputs.trips(spark, data_dir))

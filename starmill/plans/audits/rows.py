@@ -7,7 +7,8 @@ from starmill.functions.clock import day_of, hours
 from starmill.functions.logic import percent
 from starmill.operators.profiling import count_copies, profile_columns
 from starmill.operators.shaping import stack_named
-from starmill.plans.trips import Feeds, has_plausible_distance
+from starmill.plans.star.fact import incomplete_rows
+from starmill.plans.trips import Feeds, bronze_rows, has_plausible_distance
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
 
@@ -26,6 +27,23 @@ def store_distinct(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def fault_patterns(feeds: Feeds) -> DataFrame:
+    """Each combination of faults that keeps rows out of the fact, with how many rows and days it affects.
+
+    Columns that go missing together point to one cause, which null rates per column can't show.
+    """
+    return (
+        incomplete_rows(bronze_rows(feeds))
+        .groupBy("dataset", "null_columns", "unreadable_columns")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("date").alias("days"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+
+
 def plausibility_report(trips: DataFrame) -> DataFrame:
     """One row per expectation of a real ride, with the number and percentage of trips that break it."""
     expectations = _expectations()

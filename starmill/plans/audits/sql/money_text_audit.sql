@@ -1,8 +1,9 @@
 -- uses: loaded_rows
 WITH cells AS (
     SELECT dataset, column_name, text, true AS present,
-           if(regexp_full_match(text, ' *[+-]?(0*[0-9]{1,12}([.,][0-9]*)?|[.,][0-9]+) *'), replace(text, ',', '.'), NULL)
-               ::DECIMAL(18, 2) AS amount
+           CASE WHEN regexp_full_match(text, ' *[+-]?(0*[0-9]{1,12}([.,][0-9]*)?|[.,][0-9]+) *')
+               THEN replace(text, ',', '.')
+           END::DECIMAL(18, 2) AS amount
     FROM loaded_rows UNPIVOT INCLUDE NULLS (text FOR column_name IN (
         fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
         congestion_surcharge, airport_fee

@@ -9,7 +9,7 @@ from starmill.functions import clock, money
 from starmill.functions.logic import all_filled
 from starmill.operators.dimensions import members, with_surrogate_key
 from starmill.operators.joins import lookup
-from starmill.operators.profiling import compare_schemas
+from starmill.operators.profiling import compare_schemas, null_rates
 from starmill.operators.shaping import align, stack, stack_named, with_constants
 from starmill.operators.sql_slots import select
 from starmill.plans import inputs
@@ -198,9 +198,13 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of the two raw files side by side."""
+    """The columns of the raw yellow (left) and green (right) files side by side: types and null rates."""
     yellow, green = inputs.as_stored(spark, data_dir, "raw_yellow", "raw_green").values()
-    return compare_schemas({"left_type": yellow, "right_type": green})
+    columns = compare_schemas({"left_type": yellow, "right_type": green})
+    for side, table in {"left": yellow, "right": green}.items():
+        rates = null_rates(table, [], [name.lower() for name in table.columns])
+        columns = lookup(columns, rates, {"column_name": "column_name"}, {f"{side}_nulls": "missing_percent"}, "left")
+    return columns
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

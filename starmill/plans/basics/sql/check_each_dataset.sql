@@ -12,5 +12,6 @@ SELECT dataset, check_name, 'invalid_percent' AS metric, column_name, 100 * cell
        '=' AS comparison, 0::DOUBLE AS threshold, cells = 0 AS passed
 FROM faults UNPIVOT (cells FOR column_name IN (payment_type, store_and_fwd_flag, taxi))
 JOIN (
-    VALUES ('payment_type', 'Payment code is listed'), ('store_and_fwd_flag', 'Flag is Y or N'), ('taxi', 'Colour is known')
+    VALUES ('payment_type', 'Payment code is listed'), ('store_and_fwd_flag', 'Flag is Y or N'),
+           ('taxi', 'Colour is known')
 ) AS titles(column_name, check_name) USING (column_name)

@@ -1,2 +1,6 @@
 -- uses: union_all
-SELECT * FROM union_all WHERE tpep_pickup_datetime IS NOT NULL ORDER BY tpep_pickup_datetime DESC, union_all LIMIT 300000
+SELECT *
+FROM union_all
+WHERE tpep_pickup_datetime IS NOT NULL
+ORDER BY tpep_pickup_datetime DESC, union_all
+LIMIT 300000

@@ -1,4 +1,9 @@
--- uses: feed_schema_compare
-SELECT column_name, yellow_type AS left_type, green_type AS right_type
-FROM feed_schema_compare
-WHERE coalesce(yellow_type, green_type) IS NOT NULL
+-- uses: stored_columns, null_percents
+SELECT column_name,
+       max(column_type) FILTER (dataset = 'raw_yellow') AS left_type,
+       max(column_type) FILTER (dataset = 'raw_green') AS right_type,
+       max(null_percent) FILTER (dataset = 'raw_yellow') AS left_nulls,
+       max(null_percent) FILTER (dataset = 'raw_green') AS right_nulls
+FROM stored_columns JOIN null_percents USING (dataset, column_name)
+WHERE dataset LIKE 'raw%'
+GROUP BY column_name

@@ -7,10 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of, wall_clock
+from starmill.functions.logic import all_filled, ratio
+from starmill.operators.drift import KOLMOGOROV_SMIRNOV, TOTAL_VARIATION, distribution_distances
+from starmill.operators.joins import broadcast_if_small
 from starmill.operators.profiling import compare_schemas
 from starmill.operators.shaping import stack
-from starmill.plans.feeds.prepare import CUTOFF, GREEN_TIME_NAMES
+from starmill.plans.feeds.prepare import CUTOFF, GREEN_TIME_NAMES, latest_per_day
 from starmill.plans.layout import PICKUP
+from starmill.sources.scratch import materialize
+
+_BIAS_MEASURES = {
+    "pickup_hour": TOTAL_VARIATION,
+    "pulocationid": TOTAL_VARIATION,
+    "payment_type": TOTAL_VARIATION,
+    "trip_distance": KOLMOGOROV_SMIRNOV,
+    "fare_amount": KOLMOGOROV_SMIRNOV,
+}
 
 
 def profile_feeds(raw_feeds: Mapping[str, DataFrame], cutoff: datetime = CUTOFF) -> DataFrame:
@@ -25,6 +37,37 @@ def compare_layouts(raw_yellow: DataFrame, raw_green: DataFrame, bronze: DataFra
     return types.withColumn("feeds_agree", agree)
 
 
+def thinning_bias(feed: DataFrame) -> DataFrame:
+    """How far keeping only each day's latest trips moves a feed's hours, zones, payments, distances and fares."""
+    whole, kept = (rows.withColumn("pickup_hour", F.hour(PICKUP)) for rows in (feed, latest_per_day(feed)))
+    distances = distribution_distances(whole, kept, _BIAS_MEASURES)
+    return distances.withColumnsRenamed({"old_values": "feed_values", "new_values": "kept_values"})
+
+
+def stuck_times(feeds: DataFrame, min_trips: int = 20, factor: float = 10) -> DataFrame:
+    """The pickup times at which a vendor's clock seems to have stood still.
+
+    These carry at least ``min_trips`` rows, and ``factor`` times as many as the vendor's other times of that
+    day do on average. Comparing within a vendor allows for meters that stamp whole minutes.
+    """
+    meter_day = ["taxi", "vendorid", "date"]
+    trips = F.col("trips")
+    times = feeds.filter(all_filled(meter_day)).groupBy(*meter_day, PICKUP).agg(F.count("*").alias("trips"))
+    # All the times too quiet to matter share one row per day, so little has to be stored and joined.
+    candidates = materialize(
+        times.groupBy(*meter_day, F.when(trips >= min_trips, F.col(PICKUP)).alias("pickup_datetime")).agg(
+            F.sum(trips).alias("trips"), F.count("*").alias("times")
+        )
+    )
+    days = candidates.groupBy(*meter_day).agg(F.sum(trips).alias("day_trips"), F.sum("times").alias("day_times"))
+    usual = F.coalesce(ratio(F.col("day_trips") - trips, F.col("day_times") - 1), F.lit(0.0))
+    return (
+        candidates.join(broadcast_if_small(days), meter_day)
+        .filter(F.isnotnull("pickup_datetime") & (trips >= factor * usual))
+        .select("taxi", "vendorid", "pickup_datetime", trips, usual.alias("usual_trips"))
+    )
+
+
 def _profile(name: str, raw: DataFrame, cutoff: datetime) -> DataFrame:
     pickup = F.col(PICKUP)
     recent = pickup >= wall_clock(cutoff)

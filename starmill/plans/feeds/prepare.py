@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of, wall_clock
-from starmill.functions.money import plain_decimal_text
 from starmill.operators.latest import latest_rows
 from starmill.operators.shaping import align, stack, with_constants
-from starmill.plans.layout import DROPOFF, FEED, MONEY_COLUMNS, PICKUP, without
+from starmill.plans.layout import DROPOFF, FEED, PICKUP, without
+from starmill.plans.trips import with_money_as_text
 from starmill.sources.delimited import write_csv, write_sorted_csv
 from starmill.sources.folders import VersionedFolder
 
@@ -55,12 +55,8 @@ def latest_overall(feed: DataFrame, trips: int = EXPLORATION_TRIPS) -> DataFrame
 
 
 def export_feed(feed: DataFrame, target: VersionedFolder) -> str:
-    """Replace the export with the feed as comma-separated text, and return the path of its files.
-
-    Money is spelled without an exponent, since that is the only spelling the fact accepts.
-    """
-    spelled = feed.withColumns({name: plain_decimal_text(F.col(name)) for name in MONEY_COLUMNS})
-    return target.publish(partial(write_csv, spelled)).path
+    """Replace the export with the feed as comma-separated text, and return the path of its files."""
+    return target.publish(partial(write_csv, with_money_as_text(feed))).path
 
 
 def export_in_pickup_order(rows: DataFrame, target: VersionedFolder) -> str:

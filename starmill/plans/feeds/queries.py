@@ -22,6 +22,17 @@ def feed_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.compare_layouts(*tables.values())
 
 
+def frozen_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup times in the raw feeds that far too many trips of one vendor share."""
+    feeds = prepare.both_feeds(inputs.raw_yellow(spark, data_dir), inputs.raw_green(spark, data_dir))
+    return overview.stuck_times(feeds)
+
+
+def daily_cap_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the cap of 3,000 trips a day distorts the yellow feed, and so every report built on it."""
+    return overview.thinning_bias(prepare.yellow_feed(inputs.raw_yellow(spark, data_dir)))
+
+
 def prepare_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each day's latest 3,000 yellow trips since the cutoff as text, and read the export back."""
     feed = prepare.latest_per_day(prepare.yellow_feed(inputs.raw_yellow(spark, data_dir)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans import layout
 from starmill.plans.trips import complete_trips
+from starmill.session import in_parallel
 from starmill.sources.parquet import read_declared
 
 
@@ -14,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def as_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name, with whatever columns and types their files have."""
-    return {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+    return in_parallel(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), names)
 
 
 def raw_yellow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def _with_forecast(grid: DataFrame) -> DataFrame:
         return aggregate.over(Window.partitionBy("borough", *group))
 
     day, day_total, usual = day_of(F.col("hour_start")), F.col("day_total"), F.col("usual")
-    ordinary = F.abs(day_total - usual) <= _ORDINARY_DEVIATION * usual + 3 * F.sqrt(usual)
+    # Twice the root of a count has a standard deviation of about 1, however large the count is.
+    ordinary = 2 * F.abs(F.sqrt(day_total) - F.sqrt(usual)) <= _ORDINARY_DEVIATION * F.sqrt(usual) + 3
     growth = per(F.regr_intercept("relative", "day")) + per(F.regr_slope("relative", "day")) * F.col("day")
     similar_days_shape = ratio(per(F.sum("learned"), "weekend", "hour"), per(F.sum("learned"), "weekend"))
     shape = ratio(

@@ -1,18 +1,18 @@
 """Predict how long a trip will take from what is known when it starts.
 
-The model is a ridge regression of log minutes, so distance, hour and zones each act as a factor, and a zone
-that it never saw simply has none. Mean log minutes are near the median, which suits absolute error.
+The model is a ridge regression of the logarithm of minutes per mile, so distance, hour and zones each act as
+a factor, and a zone that it never saw simply has none. A mean of logarithms is near the median, which suits
+absolute error.
 """
 
 from math import log
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.plans.models.features import HASHED_FEATURES, corridor, hour_slot, size_band
+from starmill.plans.models.features import corridor, hashed, hour_slot, ridge_settings, size_band
 from starmill.plans.trips import MAX_MINUTES, MIN_MINUTES, ROUTE, trip_seconds
 from starmill.sources.folders import VersionedFolder
 from starmill.sources.parquet import literal_table
@@ -20,7 +20,7 @@ from starmill.sources.scratch import checkpoint
 
 _CATEGORIES = ("taxi", *ROUTE, "corridor", "hour_slot", "distance_band")
 # What a model predicts if it had no trips to learn from.
-_TYPICAL_MINUTES = 12.0
+_TYPICAL_MINUTES_PER_MILE = 5.0
 
 
 def train(timed_trips: DataFrame, target: VersionedFolder) -> None:
@@ -30,24 +30,18 @@ def train(timed_trips: DataFrame, target: VersionedFolder) -> None:
         .groupBy(*_CATEGORIES)
         .agg(
             F.avg("log_miles").alias("log_miles"),
-            F.avg(F.log(trip_seconds() / 60)).alias("label"),
+            F.avg(F.log(trip_seconds() / 60) - F.col("log_miles")).alias("label"),
             F.count("*").alias("trips"),
         )
     )
     if cells.isEmpty():
-        prior = [(0.0, log(_TYPICAL_MINUTES), 1)]
+        prior = [(0.0, log(_TYPICAL_MINUTES_PER_MILE), 1)]
         cells = cells.unionByName(
             literal_table(cells.sparkSession, prior, "log_miles double, label double, trips long"),
             allowMissingColumns=True,
         )
-    hasher = FeatureHasher(
-        inputCols=[*_CATEGORIES, "log_miles"],
-        categoricalCols=list(_CATEGORIES),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
-    regression = LinearRegression(weightCol="trips", regParam=0.005, solver="l-bfgs", maxIter=25, tol=1e-4)
-    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    regression = LinearRegression(solver="l-bfgs", **ridge_settings(cells, prior_trips=1))
+    model = Pipeline(stages=[hashed(_CATEGORIES, ["log_miles"]), regression]).fit(cells)
     target.publish(lambda path: model.save(f"{path}/model"))
 
 
@@ -57,8 +51,9 @@ def predict(trips: DataFrame, source: VersionedFolder) -> DataFrame:
     if version is None:
         raise LookupError("No duration model has been trained yet")
     scored = PipelineModel.load(f"{version.path}/model").transform(trips.withColumns(_features()))
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
-    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+    minutes = F.exp(F.col("prediction") + F.col("log_miles"))
+    plausible = F.least(F.greatest(minutes, F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
+    return scored.select(*trips.columns, plausible.alias("predicted_minutes"))
 
 
 def _features() -> dict[str, Column]:

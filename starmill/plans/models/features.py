@@ -1,8 +1,10 @@
 """Coarse descriptions of a trip. Their number of combinations doesn't grow with the number of trips."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of, is_weekend, wall_clock
@@ -12,7 +14,26 @@ from starmill.plans.vocabulary import AIRPORT_ZONES, BOROUGH
 LEARN_BEFORE = datetime(2024, 3, 15)
 
 # Room for a few hundred categories to be hashed with hardly a collision.
-HASHED_FEATURES = 1 << 15
+_HASHED_FEATURES = 1 << 15
+
+
+def hashed(categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureHasher:
+    """A stage that turns columns into ``features``. It needs no pass over the data and takes any category."""
+    return FeatureHasher(
+        inputCols=[*categories, *numbers],
+        categoricalCols=list(categories),
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
+    )
+
+
+def ridge_settings(cells: DataFrame, prior_trips: float) -> dict[str, object]:
+    """Settings for a linear model on cells that are weighted by ``trips``.
+
+    The penalty weighs as much as ``prior_trips`` trips, so it tames rare categories and fades as the data grows.
+    """
+    penalty = prior_trips / cells.agg(F.sum("trips")).first()[0]
+    return {"weightCol": "trips", "regParam": penalty, "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
 def is_history(pickup: str, learn_before: datetime) -> Column:

@@ -17,11 +17,13 @@ def impute_rate_codes(rows: DataFrame, learn_before: datetime = LEARN_BEFORE) ->
     Special tariffs show in the airports involved, in a waived tax, and in flat or agreed fares. Signs are
     dropped because a reversal carries the code of its original.
     """
+    fare = F.abs(parse_money(F.col("fare_amount")))
     features = {
+        "tax_waived": parse_money(F.col("mta_tax")).eqNullSafe(0),
+        "whole_fare": fare % 1 == 0,
         "dropoff_airport": airport(F.col("dolocationid")),
         "pickup_airport": airport(F.col("pulocationid")),
-        "tax": F.abs(parse_money(F.col("mta_tax"))),
-        "fare": F.abs(parse_money(F.col("fare_amount"))),
+        "fare": fare,
     }
     described = rows.withColumns(features)
     is_example = F.isnotnull("ratecodeid") & is_history(PICKUP, learn_before)

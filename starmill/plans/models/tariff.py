@@ -8,8 +8,9 @@ from starmill.plans.vocabulary import STANDARD_RATE
 
 MAX_FARE = 500
 
-# A difference of moments that is this small beside its terms is rounding error.
-_NOISE = 1e-13
+# Rounding error is all that is left once this little of a variance is unexplained.
+_COLLINEAR = 1e-10
+_PERFECT_FIT = 1e-13
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
         .groupBy("taxi")
         .agg(
             F.count("*").alias("trips"),
+            ((F.min("miles") < F.max("miles")) & (F.min("minutes") < F.max("minutes"))).alias("both_vary"),
             *[F.avg(name).alias(f"mean_{name}") for name in ("miles", "minutes", "fare")],
             *[F.var_pop(name).alias(f"var_{name}") for name in ("miles", "minutes", "fare")],
             F.covar_pop("miles", "minutes").alias("miles_minutes"),
@@ -39,13 +41,13 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
 
     spread = moments.var_miles * moments.var_minutes
     determinant = spread - moments.miles_minutes**2
-    unique = F.when(determinant > _NOISE * spread, determinant)
+    unique = F.when(moments.both_vary & (determinant > _COLLINEAR * spread), determinant)
     per_mile = (moments.miles_fare * moments.var_minutes - moments.minutes_fare * moments.miles_minutes) / unique
     per_minute = (moments.minutes_fare * moments.var_miles - moments.miles_fare * moments.miles_minutes) / unique
     base_fare = moments.mean_fare - per_mile * moments.mean_miles - per_minute * moments.mean_minutes
     unexplained = moments.var_fare - per_mile * moments.miles_fare - per_minute * moments.minutes_fare
     # Three points always lie in one plane.
-    perfect = (moments.trips == 3) | (unexplained <= _NOISE * moments.var_fare)
+    perfect = (moments.trips == 3) | (unexplained <= _PERFECT_FIT * moments.var_fare)
     return moments.select(
         "taxi",
         "trips",

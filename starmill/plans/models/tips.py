@@ -2,12 +2,11 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.plans.models.features import HASHED_FEATURES, size_band
+from starmill.plans.models.features import hashed, ridge_settings, size_band
 from starmill.plans.vocabulary import BOROUGH, CARD_PAYMENT
 from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import checkpoint
@@ -30,14 +29,9 @@ def train(examples: DataFrame) -> PipelineModel:
     )
     # One featureless trip of each kind keeps the fit defined when the examples lack either.
     prior = literal_table(cells.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips long")
-    hasher = FeatureHasher(
-        inputCols=list(_CATEGORIES),
-        categoricalCols=list(_CATEGORIES),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
-    regression = LogisticRegression(weightCol="trips", regParam=0.01, maxIter=25, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(checkpoint(cells.unionByName(prior, allowMissingColumns=True)))
+    cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(**ridge_settings(cells, prior_trips=4))
+    return Pipeline(stages=[hashed(_CATEGORIES), regression]).fit(cells)
 
 
 def predict(trips: DataFrame, model: PipelineModel) -> DataFrame:

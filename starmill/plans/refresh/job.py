@@ -143,8 +143,8 @@ class Refresh:
         return literal_table(warehouse.spark, checked + built, _REPORT_SCHEMA)
 
 
-def refresh_from_raw(raw_yellow: DataFrame, raw_green: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Prepare both raw feeds, export them as text, load the exports as bronze, and refresh from there."""
+def load_raw_feeds(raw_yellow: DataFrame, raw_green: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Prepare both raw feeds, export them as text, and load the exports as the bronze tables to refresh from."""
     preparations = {
         "yellow": lambda: prepare.latest_per_day(prepare.yellow_feed(raw_yellow)),
         "green": lambda: prepare.green_feed(raw_green),
@@ -155,4 +155,4 @@ def refresh_from_raw(raw_yellow: DataFrame, raw_green: DataFrame, warehouse: War
         return load.load_export(export, warehouse, BRONZE_TABLES[feed])
 
     bronze = in_parallel(warehouse.spark, into_bronze, preparations)
-    return Refresh(bronze["yellow"], bronze["green"], warehouse).run()
+    return bronze["yellow"], bronze["green"]

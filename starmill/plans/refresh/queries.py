@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plans import inputs
 from starmill.plans.deliveries.records import current_records, with_records
 from starmill.plans.refresh import suites
-from starmill.plans.refresh.job import Refresh, refresh_from_raw
+from starmill.plans.refresh.job import Refresh, load_raw_feeds
 from starmill.plans.star import gold
 from starmill.plans.star.dimensions import store_dimensions
 from starmill.quality.gate import run_gate
@@ -61,7 +61,8 @@ def gated_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from the raw files to the published KPI table; it is empty if a gate holds."""
     warehouse = Warehouse.scratch(spark)
-    refresh_from_raw(inputs.raw_yellow(spark, data_dir), inputs.raw_green(spark, data_dir), warehouse)
+    bronze = load_raw_feeds(inputs.raw_yellow(spark, data_dir), inputs.raw_green(spark, data_dir), warehouse)
+    Refresh(*bronze, warehouse).run()
     if warehouse.exists(gold.GENERAL_KPI):
         return warehouse.read(gold.GENERAL_KPI)
     return literal_table(spark, [], _GENERAL_KPI_SCHEMA)

@@ -15,7 +15,8 @@ WITH checks AS (
     FROM unnest(['month', 'day']) AS parts(part)
 )
 SELECT *,
-       if(column_name = 'taxi', (SELECT 100 * (count(*) - count(taxi)) / greatest(count(*), 1) FROM dim_taxi), 0) AS value,
+       if(column_name = 'taxi', (SELECT 100 * (count(*) - count(taxi)) / greatest(count(*), 1) FROM dim_taxi), 0)
+           AS value,
        '=' AS comparison, 0::DOUBLE AS threshold,
        column_name <> 'taxi' OR NOT EXISTS (FROM dim_taxi WHERE taxi IS NULL) AS passed
 FROM checks

@@ -131,4 +131,6 @@ def unloadable_rows(rows: DataFrame, dimensions: Tables) -> DataFrame:
         probed = lookup(probed, dimensions[table], {column: member}, {f"_member_{column}": member}, "left")
     unresolved = names_where({name: F.isnotnull(name) & F.isnull(f"_member_{name}") for name in FOREIGN_KEYS})
     flagged = probed.select(*rows.columns, unresolved.alias("unresolved_columns"))
-    return with_faults(flagged.filter(~is_complete() | (F.col("unresolved_columns") != "")))
+    unloadable = flagged.filter(~is_complete() | (F.col("unresolved_columns") != ""))
+    # These rows are few, and gathering them saves every task from writing a tiny file.
+    return with_faults(unloadable.hint("rebalance"))

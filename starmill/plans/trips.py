@@ -1,15 +1,16 @@
 """What counts as a trip: the one definition that the fact, the reports and the models share."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of, seconds_between
 from starmill.functions.logic import add_up, all_filled, all_of
-from starmill.functions.money import amount_of, is_readable, money_type
+from starmill.functions.money import amount_of, is_readable, money_type, plain_decimal_text
 from starmill.operators.shaping import stack_named
-from starmill.plans.layout import CHARGES, DROPOFF, PICKUP, REQUIRED_COLUMNS
+from starmill.plans.layout import CHARGES, DROPOFF, MONEY_COLUMNS, PICKUP, REQUIRED_COLUMNS
 
 Feeds = Mapping[str, DataFrame]
 
@@ -37,10 +38,25 @@ MAX_MINUTES = 180
 
 
 def bronze_rows(feeds: Feeds, *extra_columns: str) -> DataFrame:
-    """All rows of the feeds: ``dataset``, the required columns and any extra ones."""
-    return stack_named(feeds, [*REQUIRED_COLUMNS, *extra_columns])
+    """All rows of the feeds: ``dataset``, the required columns and any extra ones.
+
+    A prepared feed that never was text may stand in for a bronze table; its money is spelled out here.
+    """
+    spelled = {name: with_money_as_text(feed) for name, feed in feeds.items()}
+    return stack_named(spelled, [*REQUIRED_COLUMNS, *extra_columns])
+
+
+def with_money_as_text(feed: DataFrame) -> DataFrame:
+    """Spell numeric money columns without an exponent, which is the only way that the fact accepts."""
+    numeric = [name for name, kind in feed.dtypes if name.lower() in MONEY_COLUMNS and kind != "string"]
+    if not numeric:
+        return feed
+    # Printing a double is slow, and in a step of its own it happens only once per cell.
+    printed = feed.withColumns({name: F.col(name).cast("string") for name in numeric})
+    return printed.withColumns({name: plain_decimal_text(F.col(name)) for name in numeric})
 
 
+@cache
 def is_complete() -> Column:
     """A bronze row has all required columns filled and all eight charges readable; never null."""
     return all_filled(REQUIRED_COLUMNS) & all_of(is_readable(F.col(charge)) for charge in CHARGES)

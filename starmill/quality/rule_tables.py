@@ -11,11 +11,12 @@ count as valid, like the listed values.
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.money import parse_money
 from starmill.operators.joins import broadcast_if_small
+from starmill.operators.ordered import number_rows
 from starmill.operators.profiling import as_number, null_rates, slot_for, value_counts
 from starmill.operators.shaping import absent_columns, stack_named
 from starmill.quality.checks import INVALID_PERCENT, MISSING_PERCENT, REQUIRED_COLUMNS, judged, status
@@ -27,10 +28,25 @@ Tables = Mapping[str, DataFrame]
 # The kinds of column whose values can be compared with a list.
 LISTABLE_SLOTS = ("whole", "real", "text")
 
+_RULE_FIELDS = (
+    "dataset string, metric string, column_name string, comparison string, threshold double, "
+    "value_list array<string>, valid_min double, valid_max double, check_name string"
+)
 _PLAIN_DECIMAL = r"\A[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?\z"
 _WITH_FRACTION = r"\.0*+[1-9]"
 
 
+def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
+    """A rule table from a JSON file, or a folder of them, each holding a list of rules.
+
+    The file's name is the ``suite``, and rules are numbered in the order in which they stand.
+    """
+    rules = spark.read.json(path, _RULE_FIELDS, multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+    suite = F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("suite")
+    placed = materialize(rules.select(suite, "*", F.monotonically_increasing_id().alias("_line")))
+    return number_rows(placed, ["suite", "_line"], "rule_id").drop("_line")
+
+
 def scan_rules(rules: DataFrame, tables: Tables, suite: str | None = None) -> DataFrame:
     """Judge the rules of one suite, or of all: one row per rule, with its ``value`` and ``passed``."""
     if suite is not None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,7 +32,7 @@ def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Submit ``job(item)`` for a handful of items at once, under the caller's job group and pool."""
-    items = list(items)
+    items, inherit = list(items), inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inherit(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from starmill.functions.logic import quoted
 from starmill.functions.money import with_decimal_point
 from starmill.sources.parquet import literal_table
+from starmill.sources.scratch import materialize
 
 # Cells are never trimmed, and a quote inside a quoted cell is doubled.
 _DIALECT = {
@@ -58,9 +59,9 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType, name:
     A file is read whole and in order by one task, so a row's position is its number within the task plus
     a constant for its file. Only those constants, one per file, are gathered; rows aren't shuffled.
     """
-    lines = read_csv(spark, path, schema).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
-    )
+    marks = {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
+    # Which files share a task depends on the cluster's size at the time, so they are read just once.
+    lines = materialize(read_csv(spark, path, schema).withColumns(marks))
     files = lines.groupBy("_file").agg(F.min("_line"), F.count("*")).collect()
     shifts, position = [], 1
     for file, first_line, line_count in sorted(files):

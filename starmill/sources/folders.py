@@ -17,10 +17,10 @@ class Folder:
     """A folder reached through Hadoop, so local, HDFS and object-store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._hadoop_path = self._hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(self._hadoop_path(path)).toString()
         self._made_here: set[str] = set()
 
     def path_of(self, name: str) -> str:

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,10 @@ from starmill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TINY_FILE_BYTES = 512 * 1024
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -24,9 +31,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    root = Folder(spark, shared_root(spark))
-    return root.path_of(root.make_child(f"starmill-{purpose}", temporary=True))
+    """A new, empty folder on shared storage. It goes with the enclosing scope, or else when Spark exits."""
+    root, scope = Folder(spark, shared_root(spark)), _scope.get()
+    name = root.make_child(f"starmill-{purpose}", temporary=scope is None)
+    if scope is not None:
+        scope.callback(root.discard_child, name)
+    return root.path_of(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders made in it. A long-lived job needs this."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,4 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    # One tiny file is read by one task in any case. Saying so spares later steps their shuffles.
+    is_tiny = estimated_bytes(stored) <= _TINY_FILE_BYTES and len(stored.inputFiles()) == 1
+    return stored.coalesce(1) if is_tiny else stored
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate: the size of the files for a stored table, and the worst case for the unknown."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

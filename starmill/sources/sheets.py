@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.logic import names_where
 from starmill.functions.money import with_decimal_point
@@ -17,9 +17,11 @@ from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
 
-# A cell and its comma, directly after the previous one: wholly quoted, or free of quotes and commas.
-# Possessive repeats keep the match linear, and off the stack, for cells of any length.
-_NEXT_CELL = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# Possessive repeats keep both patterns linear, and off the stack, for cells of any length.
+# A line is well-formed if every quote belongs to a quoted cell that runs from comma to comma.
+_WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
+# The next cell of such a line, without its enclosing quotes, and then its comma.
+_NEXT_CELL = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 
 # How a cell of each type must be spelled. Text cells are free.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -39,11 +41,11 @@ def read_headers(lines: DataFrame, schema: StructType, required: Sequence[str])
     ``positions`` holds, for each column of the schema, the first cell with its name, or 0 if there is
     none. Names match in any case and without outer spaces. A malformed header has no names.
     """
-    names = F.transform("_cells", lambda cell: F.lower(F.trim(_unquoted(cell))))
+    names = F.transform("_cells", lambda cell: F.lower(F.trim(cell)))
     headers = _with_cells(lines.filter(F.col("line_no") == HEADER_LINE)).select(
         "sheet_id",
-        (~F.col("_well_formed")).alias("malformed_header"),
-        F.when(F.col("_well_formed"), names).otherwise(F.array()).alias("_names"),
+        F.isnull("_cells").alias("malformed_header"),
+        F.coalesce(names, F.array()).alias("_names"),
     )
     known = F.lit(schema.names)
     return materialize(
@@ -63,48 +65,53 @@ def read_lines(lines: DataFrame, headers: DataFrame, schema: StructType) -> Data
 
     The reason says why the line is rejected, and is null if it is accepted.
     """
-    data_lines = _with_cells(lines.filter(F.col("line_no") != HEADER_LINE))
-    in_schema_order = F.transform("positions", lambda position: _unquoted(F.get("_cells", position - 1)))
-    texts = {name: F.nullif(F.col("_texts")[index], F.lit("")) for index, name in enumerate(schema.names)}
-    broken = {
-        field.name: texts[field.name].isNotNull() & F.isnull(field.name)
-        for field in schema
-        if field.dataType.simpleString() in _CELL_FORMS
+    cells = {name: F.get("_cells", F.get("positions", index) - 1) for index, name in enumerate(schema.names)}
+    typed = [field for field in schema if field.dataType != StringType()]
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    values = {
+        **{field.name: _typed(F.col(f"_{field.name}"), field) for field in typed},
+        # The lambda keeps this step out of whole-stage code generation, whose one method for all the
+        # columns would be too large for the JVM to compile, and three times slower.
+        "_texts": F.transform(F.array(*[cells[name] for name in texts]), _text),
     }
+    broken = {field.name: (F.col(f"_{field.name}") != "") & F.isnull(field.name) for field in typed}
     reason = (
         F.when(F.isnull("width"), "sheet has no header")
         .when(F.col("malformed_header"), "header is malformed")
         .when(F.col("missing_columns") != "", F.concat(F.lit("header lacks "), "missing_columns"))
-        .when(~F.col("_well_formed"), "line is malformed")
+        .when(F.isnull("_cells"), "line is malformed")
         .when(F.size("_cells") != F.col("width"), "cell count differs from the header")
         .when(F.col("_broken") != "", F.concat(F.lit("unreadable "), "_broken"))
     )
     return (
-        data_lines.join(broadcast_if_small(headers), "sheet_id", "left")
-        .withColumn("_texts", in_schema_order)
-        .withColumns({field.name: _typed(texts[field.name], field) for field in schema})
+        _with_cells(_on_all_cores(lines.filter(F.col("line_no") != HEADER_LINE)))
+        .join(broadcast_if_small(headers), "sheet_id", "left")
+        .withColumns({f"_{field.name}": cells[field.name] for field in typed})
+        .withColumns(values)
+        .withColumns({name: F.get("_texts", index) for index, name in enumerate(texts)})
         .withColumn("_broken", names_where(broken))
         .select(*lines.columns, *schema.names, reason.alias("reason"))
     )
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Lines compress so well that a few small files can hold minutes of parsing. Larger inputs stay put."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "sheet_id", "line_no") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def _with_cells(lines: DataFrame) -> DataFrame:
-    """Split lines into cells. Splitting stops at a bad cell, so only a sound line can be put back."""
+    """Add each line's cells, with inner quotes still doubled; null if the line is malformed."""
     cells = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_CELL), 1)
-    return lines.withColumn("_cells", cells).withColumn(
-        "_well_formed", F.array_join("_cells", ",") == F.col("line_text")
-    )
+    return lines.withColumn("_cells", F.when(F.col("line_text").rlike(_WELL_FORMED), cells))
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _text(cell: Column) -> Column:
+    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The cell's value; null if it breaks its form, overflows or names a day that doesn't exist."""
+def _typed(cell: Column, field: StructField) -> Column:
+    """The cell's value; null if it is empty, breaks its form, overflows or names a day that doesn't exist."""
     kind = field.dataType.simpleString()
-    if kind == "string":
-        return text
-    value = (with_decimal_point(text) if kind == "double" else text).try_cast(kind)
-    return F.when(text.rlike(rf"\A{_CELL_FORMS[kind]}\z"), value)
+    value = (with_decimal_point(cell) if kind == "double" else cell).try_cast(kind)
+    return F.when(cell.rlike(rf"\A{_CELL_FORMS[kind]}\z"), value)

@@ -6,7 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmill.functions.logic import quoted
-from starmill.sources.folders import Version, VersionedFolder
+from starmill.sources.folders import Folder, Version, VersionedFolder
+from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import scratch_folder
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -23,10 +24,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = _checked(namespace)
-        self.location = location.rstrip("/")
+        # The catalog and the file writers would resolve a relative path differently.
+        self.location = Folder(spark, location).path
         self._folders: dict[str, VersionedFolder] = {}
         self._registered: dict[str, str] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": location})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": self.location})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -68,55 +70,51 @@ class Warehouse:
         The old content stays readable until the new one is complete. ``tag`` is committed in the same
         step, which lets a restarted job tell whether this write already happened.
         """
-        self.folder(name).publish(
-            _writer(rows, partition_by).mode("append").parquet,
-            columns=rows.columns,
-            schema=rows.schema.toNullable().toDDL(),
-            partition_by=partition_by,
-            tag=tag,
-        )
+        write = _writer(rows, partition_by).mode("append").parquet
+        self.folder(name).publish(write, **_layout(rows, partition_by), tag=tag)
         return self.read(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that occur in ``rows``; the files of all others are left alone."""
         writer = _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return self._write_into(name, rows, partition_by, writer)
+        writer.parquet(self.path_for(name, rows, partition_by))
+        return self.refresh(name)
 
     def clear_partition(self, name: str, value: object) -> DataFrame:
         """Replace one partition with no rows, which ``replace_partitions`` has no way to express."""
+        stored = self.read(name)
         column = self.folder(name).current().facts["partition_by"]
-        no_rows = self.spark.range(0).select(
-            *[F.lit(None).cast(field.dataType) for field in self.read(name).drop(column).schema]
-        )
         self.spark.sql(
             f"INSERT OVERWRITE {self._qualified(name)} PARTITION ({quoted(column)} = :value) TABLE {{no_rows}}",
             {"value": str(value)},
-            no_rows=no_rows,
+            no_rows=literal_table(self.spark, [], stored.drop(column).schema.toDDL()),
         )
         return self.refresh(name)
 
     def append(self, name: str, rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table, creating it if it is absent."""
-        return self._write_into(name, rows, partition_by, _writer(rows, partition_by).mode("append"))
+        """Add rows to a table."""
+        _writer(rows, partition_by).mode("append").parquet(self.path_for(name, rows, partition_by))
+        return self.refresh(name)
+
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a numbered batch to an unpartitioned table. Written again, a batch replaces itself."""
+        rows.write.mode("overwrite").parquet(f"{self.path_for(name, rows)}/batch-{batch_id:d}")
+        return self.refresh(name)
+
+    def path_for(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """The folder in which such rows are added to a table, which is created empty if it is absent."""
+        layout = _layout(rows, partition_by)
+        version = self.folder(name).current() or self.folder(name).publish(**layout, tag=None)
+        stored = {aspect: version.facts[aspect] for aspect in layout}
+        if stored != layout:
+            raise ValueError(f"{self.namespace}.{name} is laid out as {stored}, not as {layout}")
+        return version.path
 
     def refresh(self, name: str) -> DataFrame:
         """Read a table again after files were added to it."""
         self._registered.pop(name, None)
         return self.read(name)
 
-    def _write_into(
-        self, name: str, rows: DataFrame, partition_by: str | None, writer: DataFrameWriter
-    ) -> DataFrame:
-        version = self.folder(name).current()
-        if version is None:
-            return self.replace(name, rows, partition_by=partition_by)
-        stored = (version.facts["schema"], version.facts["partition_by"])
-        given = (rows.schema.toNullable().toDDL(), partition_by)
-        if given != stored:
-            raise ValueError(f"{self.namespace}.{name} is laid out as {stored}, not as {given}")
-        writer.parquet(version.path)
-        return self.refresh(name)
-
     def _register(self, name: str, version: Version) -> None:
         table, catalog = self._qualified(name), self.spark.catalog
         if catalog.tableExists(table):
@@ -125,7 +123,7 @@ class Warehouse:
                 raise ValueError(f"{table} already exists and doesn't belong to this warehouse")
             self.spark.sql(f"DROP TABLE {table}")
         partition_by = version.facts["partition_by"]
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
         self.spark.sql(
             f"CREATE TABLE {table} ({version.facts['schema']}) USING parquet {layout} LOCATION :path",
             {"path": version.path},
@@ -138,6 +136,10 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
 
+def _layout(rows: DataFrame, partition_by: str | None) -> dict[str, object]:
+    return {"columns": rows.columns, "schema": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
+
+
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     """Rebalancing gives each partition few files, yet spreads a very large one over many tasks."""
     if partition_by is None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.functions.clock import day_of
 from starmill.functions.logic import all_filled
 from starmill.operators.changes import insert_missing, upsert
-from starmill.operators.shaping import stack_named, with_constants
+from starmill.operators.shaping import stack_named
 from starmill.plans.feeds import prepare
 from starmill.plans.layout import BRONZE, DROPOFF, PICKUP
 from starmill.plans.star.dimensions import read_dimensions
@@ -35,7 +35,7 @@ def append_to_fact(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_
     """Send each bronze row either to the fact or, if incomplete or unresolvable, to the quarantine.
 
     The stored dimensions are read anew for each batch, so they may be extended while the stream runs.
-    Both tables are partitioned by ``batch_id``, and a repeated batch replaces its own partition.
+    The fact may be one that a refresh has built, or not exist yet.
     """
 
     def load(rows: DataFrame, batch_id: int) -> None:
@@ -44,11 +44,7 @@ def append_to_fact(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_
             FACT: fact_rows(as_trips(rows, money_scale), dimensions),
             FACT_REJECTS: unloadable_rows(rows, dimensions),
         }
-
-        def write(table: str) -> None:
-            warehouse.replace_partitions(table, with_constants(outputs[table], batch_id=batch_id), "batch_id")
-
-        in_parallel(warehouse.spark, write, outputs)
+        in_parallel(warehouse.spark, lambda table: warehouse.append_batch(table, outputs[table], batch_id), outputs)
 
     return for_each_batch(stack_named(feeds, BRONZE.names), warehouse, FACT, load)
 

@@ -29,7 +29,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda *streams: meters.append_to_fact(dict(zip(feeds, streams, strict=True)), warehouse),
         restart=True,
     )
-    return warehouse.read(FACT).drop("batch_id")
+    return warehouse.read(FACT)
 
 
 def stream_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmill.sources.parquet import literal_table
+from starmill.sources.scratch import scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "starmill.stream.interval"
@@ -26,9 +26,7 @@ _STATE_ON_DISK = {
 
 def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str) -> StreamingQuery:
     """Append a stream's rows to a table exactly once, through the commit log of Spark's file sink."""
-    if not warehouse.exists(table):
-        warehouse.replace(table, literal_table(warehouse.spark, [], stream.schema.toNullable().toDDL()))
-    files = stream.writeStream.format("parquet").option("path", warehouse.folder(table).current().path)
+    files = stream.writeStream.format("parquet").option("path", warehouse.path_for(table, stream))
     return _start(files, warehouse, table)
 
 
@@ -39,7 +37,12 @@ def for_each_batch(
 
     After a failure the last batch is passed again, so handling it twice must be harmless.
     """
-    return _start(stream.writeStream.outputMode("update").foreachBatch(handle), warehouse, name)
+
+    def handle_and_tidy_up(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, batch_id)
+
+    return _start(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up), warehouse, name)
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:

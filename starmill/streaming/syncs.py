@@ -112,5 +112,5 @@ def _log_newer_states(states: DataFrame, batch_id: int, warehouse: Warehouse) ->
     entries = latest.join(replaced, "record_id", "left").filter(
         F.isnull("replaces") | (F.col("synced_at") > F.col("replaces"))
     )
-    log = warehouse.replace_partitions(CONTRIBUTIONS, with_constants(entries, batch_id=batch_id), "batch_id")
+    log = warehouse.append_batch(CONTRIBUTIONS, with_constants(entries, batch_id=batch_id), batch_id)
     return log.filter(F.col("batch_id") == batch_id)
