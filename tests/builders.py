@@ -38,7 +38,10 @@ _SCHEMAS = {
     ),
 }
 
-ODD_TEXT = ["", " ", "n", "N ", "Ｎ", "é", "e\u0301", "\U0001f695", "\uffee", 'a,"b"', "a\nb", "a\r\nb", "\\", "#", "null"]
+ODD_TEXT = [
+    *("", " ", "n", "N ", "Ｎ", "é", "e\u0301", "\U0001f695", "\uffee"),
+    *('a,"b"', "a\nb", "a\r\nb", "\\", "#", "null"),
+]
 ODD_MONEY = [
     *("", " ", "-", ",", "#N/A", "NaN", "1.234,50", "12,5 $", "１２,５", "1e3", "\t1", "1\n", "1 000", "--1", "x" * 3000),
     *(" 2,5 ", "+,5", "7.", "-0", "2,495", "-2,495", "0,495", "0,4" + "9" * 50, "0" * 40 + "7,5"),
@@ -154,7 +157,8 @@ def _plain_trips(chance: random.Random, count: int, taxi: str) -> list[dict]:
     zones = [1, 42, 42, 42, 50, 100, 101, 137, 200, 251]
     trips = []
     while len(trips) < count:
-        pickup = chance.choice(days) + timedelta(minutes=30 * chance.randrange(48), microseconds=chance.choice([0, 0, 1]))
+        time_of_day = timedelta(minutes=30 * chance.randrange(48), microseconds=chance.choice([0, 0, 1]))
+        pickup = chance.choice(days) + time_of_day
         minutes = chance.choice([-5, 0, 0.5, 1, 7.25, 12, 30, 30, 60, 180, 180.01, 1440, 3000])
         miles = round(chance.uniform(0.2, 9), 2)
         fare = chance.choice([3 + 2.5 * miles] * 12 + [0, 68, 400])
@@ -192,7 +196,8 @@ def _odd_deliveries(chance: random.Random) -> list[dict]:
     trips = _damaged(chance, _plain_trips(chance, 300, "YELLOW"), "bronze_yellow")
     rows = []
     for record_id, state in enumerate(trips, start=-3):
-        state = state | {"record_id": record_id, "feed": chance.choice(["yellow"] * 30 + ["green"] * 10 + ["Green", ""])}
+        feed = chance.choice(["yellow"] * 30 + ["green"] * 10 + ["Green", ""])
+        state = state | {"record_id": record_id, "feed": feed}
         for synced_at in sorted(chance.sample(syncs, chance.choice([1, 1, 2, 3, 5]))):
             edited = chance.sample(BRONZE.names, chance.choice([0, 0, 1, 3]))
             state = state | {name: chance.choice(trips)[name] for name in edited}
@@ -213,8 +218,11 @@ def _odd_sheets(chance: random.Random) -> list[dict]:
         [name for name in names if name not in ("extra", "date")],
         ["\t" + names[0], *names[1:]],
     ]
-    bad_cells = ["two", "1.0", " 1", "+1", "2147483648", "1e3", ",5", "2024-02-30", "2024-01-07 24:00:00", "0000-01-01"]
-    bad_cells += ["2024-01-07T08:15:00", "2024-01-07 08:15:00.1234567", "2024-01-07 08:15:00", "2024-01-07", "007", "1\n"]
+    bad_cells = [
+        *("two", "1.0", " 1", "+1", "2147483648", "1e3", ",5", "007", "1\n"),
+        *("2024-01-07", "2024-02-30", "0000-01-01"),
+        *("2024-01-07 08:15:00", "2024-01-07 24:00:00", "2024-01-07T08:15:00", "2024-01-07 08:15:00.1234567"),
+    ]
     sheets = {}
     for sheet_id, header in enumerate(headers):
         lines = [csv_line(header, quote_all=sheet_id == 2)]
@@ -235,15 +243,18 @@ def _odd_sheets(chance: random.Random) -> list[dict]:
 
 
 def _odd_rules(chance: random.Random) -> list[dict]:
-    datasets = ["raw_yellow", "RAW_GREEN", "Bronze_Yellow", "bronze_green", "synced_trips", " raw_yellow", "sheet_lines"]
-    columns = ["VendorID", "passenger_count", "payment_type", "TAXI", "mta_tax", "date", PICKUP, "is_deleted", "a.`b", None]
-    entries = ["1", "1.0", "+2.", ".5", "0.50", "-0", "1.5", " 3", "1e0", "0,5", "NaN", "YELLOW", "", "taxi", "TAXI", None]
+    datasets = ["raw_yellow", "RAW_GREEN", "Bronze_Yellow", "bronze_green", "synced_trips", " raw_yellow", "blue"]
+    metrics = ["required_columns", "missing_percent", *["invalid_percent"] * 3, "Missing_Percent"]
+    columns = ["VendorID", "passenger_count", "payment_type", "TAXI", "mta_tax"]
+    columns += ["date", PICKUP, "is_deleted", "a.`b", None]
+    entries = ["1", "1.0", "+2.", ".5", "0.50", "-0", "1.5"]
+    entries += [" 3", "1e0", "0,5", "NaN", "YELLOW", "", "taxi", "TAXI", None]
     return [
         {
             "rule_id": rule_id,
             "suite": chance.choice(["intake", "Intake", "*", ""]),
             "dataset": chance.choice(datasets),
-            "metric": chance.choice(["required_columns", "missing_percent", *["invalid_percent"] * 3, "Missing_Percent"]),
+            "metric": chance.choice(metrics),
             "column_name": chance.choice(columns),
             "comparison": chance.choice(["<", "<=", "=", ">=", ">", "!=", None]),
             "threshold": chance.choice([0.0, 1.0, 50.0, 100.0, nan, None]),

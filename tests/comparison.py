@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -21,11 +22,7 @@ INPUT_TABLES = (
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
-    with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            # Parquet statistics leave NaN out, and DuckDB would trust them when filtering the file itself.
-            connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{data_dir}/{table}.parquet"])
-        return pa.table(connection.sql(statement))
+    return pa.table(_connection(data_dir).sql(statement))
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
@@ -34,9 +31,9 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Column names, types and rows are those of the statement."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 
@@ -52,6 +49,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not unequal, f"{len(unequal)} rows differ, such as (found, expected) {unequal[:2]}"
 
 
+@cache
+def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """The tables are copied because Parquet statistics leave NaN out, and a filter would trust them."""
+    connection = duckdb.connect()
+    for table in INPUT_TABLES:
+        connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{data_dir}/{table}.parquet"])
+    return connection
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
