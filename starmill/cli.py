@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill import catalog
 from starmill.operators.sql_slots import run_transform
+from starmill.plans.layout import RAW_GREEN, RAW_YELLOW
 from starmill.plans.refresh.job import Refresh, load_raw_feeds
 from starmill.plans.trips import CENTS, WHOLE_UNITS
 from starmill.quality.rule_tables import read_rule_files, scan_rules, suite_verdicts
 from starmill.session import build_session
+from starmill.sources.parquet import read_declared
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
@@ -71,9 +73,11 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(options: argparse.Namespace) -> int:
     spark = build_session()
     warehouse = Warehouse(spark, options.namespace, options.warehouse)
-    feeds = spark.read.parquet(options.yellow), spark.read.parquet(options.green)
     if options.raw:
-        feeds = load_raw_feeds(*feeds, warehouse)
+        raw = read_declared(spark, options.yellow, RAW_YELLOW), read_declared(spark, options.green, RAW_GREEN)
+        feeds = load_raw_feeds(*raw, warehouse)
+    else:
+        feeds = spark.read.parquet(options.yellow), spark.read.parquet(options.green)
     scale = CENTS if options.cents else WHOLE_UNITS
     refresh = Refresh(*feeds, warehouse, money_scale=scale, match_taxi=options.match_taxi)
     refresh.run().show(truncate=False)

@@ -15,6 +15,8 @@ from starmill.sources.scratch import materialize
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, and the parser would swallow a NUL that stands beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

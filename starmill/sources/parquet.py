@@ -4,19 +4,28 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from starmill.functions.logic import quoted
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with declared names and types.
+    """Read Parquet with declared names, order and types.
 
-    Spark would fill a declared column that the files lack with nulls. Here it is left out instead, so the
-    step that needs it fails by name.
+    A column that is stored in another type, such as a count in whole numbers, is cast. One that the files
+    lack is left out rather than filled with nulls, so that the step that needs it fails by name.
     """
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    present = StructType([field for field in schema if field.name.lower() in stored])
-    return spark.read.schema(present).parquet(path)
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    present = [field for field in schema if field.name.lower() in stored]
+    readable = StructType([StructField(field.name, stored[field.name.lower()]) for field in present])
+    casts = {
+        field.name: F.col(quoted(field.name)).cast(field.dataType)
+        for field in present
+        if field.dataType != readable[field.name].dataType
+    }
+    return spark.read.schema(readable).parquet(path).withColumns(casts)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -130,11 +130,11 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_declared_column_that_the_files_lack_is_not_invented(spark, tmp_path):
-    frame(spark, [(1, 2)], "VendorID int, surplus int").write.parquet(str(tmp_path / "raw"))
-    rows = read_declared(spark, str(tmp_path / "raw"), StructType.fromDDL("vendorid int, extra double"))
-    assert rows.columns == ["vendorid"]
-    assert_same_rows(rows, [(1,)])
+def test_declared_columns_are_renamed_and_cast_but_not_invented(spark, tmp_path):
+    frame(spark, [(3, 1, 2)], "Riders long, VendorID int, surplus int").write.parquet(str(tmp_path / "raw"))
+    rows = read_declared(spark, str(tmp_path / "raw"), StructType.fromDDL("vendorid int, extra double, riders double"))
+    assert rows.dtypes == [("vendorid", "int"), ("riders", "double")]
+    assert_same_rows(rows, [(1, 3.0)])
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
