@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from starmill.functions.logic import add_up, row_hash
 from starmill.operators.joins import broadcast_if_small, lookup
+from starmill.operators.profiling import count_copies
 from starmill.sources.scratch import materialize
 
+# The most that distance adds to a surprise; NaN and the infinities get this much.
+_FURTHEST = 20.0
+
 
 def predict_commonest(
     examples: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str, min_support: int = 3
@@ -44,37 +48,53 @@ def predict_commonest(
 
 @dataclass(frozen=True)
 class Aspect:
-    """One way in which a row can be unusual: its ``value``, among the rows that agree on ``given``."""
+    """One way in which a row can be unusual: its ``value``, among the rows that agree on ``given``.
+
+    If the values are numbers on a scale, ``step`` is the surprise that each unit away from the usual one adds.
+    """
 
     value: str
     given: Sequence[str]
+    step: float = 0.0
 
     def cell(self) -> Column:
         """A key for the combination of value and context."""
         return row_hash([*self.given, self.value])
 
+    def position(self) -> Column:
+        """Where the value lies on its scale, in units of surprise."""
+        return F.col(self.value) * self.step if self.step else F.lit(0.0)
+
 
 def learn_surprise(rows: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
     """For each ``aspect`` and ``cell``, its ``surprise``.
 
-    That is the logarithm of how many times rarer the value is than the commonest one in its context, so
-    the usual value scores 0 (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
+    That is the logarithm of how many times rarer the value is than the commonest one in its context
+    (Goldstein and Dengel, "Histogram-based Outlier Score", 2012), plus its distance from that one. Rarity
+    alone would rank a near miss that happens once above a gross error that happens daily.
     """
     cells = [
-        F.struct(F.lit(name).alias("aspect"), row_hash(aspect.given).alias("context"), aspect.cell().alias("cell"))
+        F.struct(
+            F.lit(name).alias("aspect"),
+            row_hash(aspect.given).alias("context"),
+            aspect.cell().alias("cell"),
+            aspect.position().alias("position"),
+        )
         for name, aspect in aspects.items()
     ]
-    counts = materialize(rows.select(F.inline(F.array(*cells))).groupBy("aspect", "context", "cell").count())
-    peaks = counts.groupBy("aspect", "context").agg(F.max("count").alias("peak"))
+    counts = materialize(count_copies(rows.select(F.inline(F.array(*cells))), "rows"))
+    peaks = counts.groupBy("aspect", "context").agg(F.max(F.struct("rows", "position")).alias("peak"))
+    distance = F.least(F.abs(F.col("position") - F.col("peak.position")), F.lit(_FURTHEST))
     return counts.join(broadcast_if_small(peaks), ["aspect", "context"]).select(
-        "aspect", "cell", F.log(F.col("peak") / F.col("count")).alias("surprise")
+        "aspect", "cell", (F.log(F.col("peak.rows") / F.col("rows")) + distance).alias("surprise")
     )
 
 
 def score_surprise(rows: DataFrame, model: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
-    """Add to rows their summed surprise as ``score``, and as ``reason`` the aspect that adds most to it.
+    """Add to rows a ``score``, and as ``reason`` the aspect that adds most to it.
 
-    A combination that the stored ``model`` never saw counts like the rarest one that it did.
+    The score is the root of the summed squared surprises, so one glaring aspect outweighs several mild
+    ones. A combination that the stored ``model`` never saw counts like the most surprising one that it did.
     """
     unseen = F.lit(model.agg(F.max("surprise")).first()[0] or 0.0)
     scored, parts = rows, {}
@@ -86,5 +106,5 @@ def score_surprise(rows: DataFrame, model: DataFrame, aspects: Mapping[str, Aspe
     largest = F.array_max(
         F.array(*[F.struct(part.alias("surprise"), F.lit(name).alias("aspect")) for name, part in parts.items()])
     )
-    score = add_up(parts.values())
+    score = F.sqrt(add_up(part * part for part in parts.values()))
     return scored.select(*rows.columns, score.alias("score"), F.when(score > 0, largest["aspect"]).alias("reason"))

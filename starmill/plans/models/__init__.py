@@ -1 +1 @@
-"""Models learned from the trips. All of them train on every row, reduced first to counts and means."""
+"""Models learned from the trips. Nothing is sampled: trips are reduced to counts and means before the fit."""

@@ -1,5 +1,7 @@
 """Score trips by how unusual they are, and say in what respect."""
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,19 @@ from starmill.plans.trips import trip_seconds
 
 NORMAL_TRIPS = "normal_trip_model"
 
+# A size band is half a doubling wide. In natural logarithms, ten times too large weighs like ten times too rare.
+_BAND_WIDTH = log(2) / 2
+
 # Each measure is judged among comparable trips: a fare that is normal for ten miles is not for one.
 ASPECTS = {
     "month": Aspect("month", given=["taxi"]),
     "hour": Aspect("hour_slot", given=["taxi"]),
     "zones": Aspect("corridor", given=["taxi"]),
-    "distance": Aspect("distance_band", given=["corridor"]),
-    "duration": Aspect("duration_band", given=["distance_band"]),
-    "fare": Aspect("fare_band", given=["distance_band", "ratecode_id"]),
-    "tip": Aspect("tip_band", given=["fare_band", "payment_type"]),
-    "surcharges": Aspect("surcharge_band", given=["taxi", "fare_band"]),
+    "distance": Aspect("distance_band", given=["corridor"], step=_BAND_WIDTH),
+    "duration": Aspect("duration_band", given=["distance_band"], step=_BAND_WIDTH),
+    "fare": Aspect("fare_band", given=["distance_band", "ratecode_id"], step=_BAND_WIDTH),
+    "tip": Aspect("tip_band", given=["fare_band", "payment_type"], step=_BAND_WIDTH),
+    "surcharges": Aspect("surcharge_band", given=["taxi", "fare_band"], step=_BAND_WIDTH),
 }
 
 

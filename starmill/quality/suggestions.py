@@ -26,8 +26,8 @@ def suggest_rules(tables: Mapping[str, DataFrame], columns: Sequence[str], perio
     """A rule table for ``scan_rules``, with what each rule measures on these tables as ``learned_value``.
 
     Every column gets a null threshold: its usual rate, plus three standard deviations of the rate among
-    the values of ``period``. A column that a few values fill gets a list of them. Any other column of
-    numbers or amounts gets a range. Lists and ranges tolerate twice the offenders seen so far.
+    the values of ``period``. A column that a few codes fill gets a list of them. Amounts, and any other
+    numbers, get a range. Lists and ranges tolerate twice the offenders seen so far.
     """
     rows = stack_named(tables, columns)
     listable = [name for name in columns if slot_for(rows.schema[name].dataType) in LISTABLE_SLOTS]
@@ -70,8 +70,11 @@ def _null_rules(rows: DataFrame, columns: Sequence[str], period: str) -> DataFra
 def _value_rules(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     summary = _summarize_values(rows, columns)
     filled = F.col("filled")
-    listed = (F.size("usual_values") <= _LONGEST_LIST) & (F.col("usual_cells") >= _COVERAGE * filled)
-    ranged = ~listed & (F.col("amount_cells") >= _COVERAGE * filled)
+    few_values = (F.size("usual_values") <= _LONGEST_LIST) & (F.col("usual_cells") >= _COVERAGE * filled)
+    numeric = F.col("amount_cells") >= _COVERAGE * filled
+    # A list of amounts in text would pin their spellings instead of their values.
+    listed = few_values & ~(numeric & F.col("is_text"))
+    ranged = numeric & ~listed
     accepted = F.when(listed, F.col("usual_cells")).otherwise(F.col("central_cells"))
     offenders = percent(filled - accepted, F.col("cells"))
     return summary.filter((filled > 0) & (listed | ranged)).select(
@@ -109,6 +112,7 @@ def _summarize_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.groupBy("dataset", "column_name").agg(
         F.sum(cells).alias("cells"),
         F.sum("filled").alias("filled"),
+        (F.count("text") > 0).alias("is_text"),
         F.sort_array(F.collect_list(F.when(usual, spelling))).alias("usual_values"),
         F.sum(cells_where(usual)).alias("usual_cells"),
         F.sum("amounts").alias("amount_cells"),
