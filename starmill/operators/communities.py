@@ -4,8 +4,8 @@ Modularity is the sum over communities of ``inside / m - resolution * (volume /
 weight of all edges, ``inside`` that of a community's own, and ``volume`` the sum of its nodes' degrees.
 
 In each pass, every node proposes its best move and every community its best merger. Carrying out all
-proposals at once could oscillate, so only a compatible set is accepted. That set always includes the best
-proposal and never gains less than it, which guarantees that the search ends.
+proposals at once could oscillate, so only a compatible set is accepted. That set always includes the first
+proposal in line and never gains less than it, which guarantees that the search ends.
 """
 
 from itertools import count
@@ -78,15 +78,17 @@ def _proposals(links: DataFrame, members: DataFrame, crowding: float, step: int)
 def _compatible(proposals: DataFrame, crowding: float) -> DataFrame:
     """The proposals that can be carried out together without undoing each other's gain.
 
-    A community either gives nodes, takes them or dissolves, as its best proposal has it. So nobody follows
-    a neighbour who is leaving. A proposal must also still pay after the better ones at both its ends.
+    A community either gives nodes, takes them or dissolves, as its first proposal has it. So nobody follows
+    a neighbour who is leaving. A proposal must also still pay after the earlier ones at both its ends.
 
     A gain is at most ``1 + resolution`` times the mover's degree, so the tolerance bounds the number of
     proposals, and with it the size of these windows, whatever the size of the graph.
     """
     leaving = F.when(F.isnull("node"), "dissolves").otherwise("gives")
     ends = F.explode(F.create_map(leaving, "home", F.lit("takes"), "destination")).alias("role", "community")
-    best_first = Window.partitionBy("community").orderBy(F.desc("gain"), "degree", "home", "node")
+    # Similar gains take turns by hash. Strictly by gain, a chain of them would advance one link per pass.
+    precedence = [F.floor(F.log2("gain")).desc(), F.xxhash64(*proposals.columns), "home", "node"]
+    best_first = Window.partitionBy("community").orderBy(*precedence)
     so_far = best_first.rowsBetween(Window.unboundedPreceding, 0)
     moving = F.when(F.col("fits"), F.col("degree")).otherwise(0)
     return (

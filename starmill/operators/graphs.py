@@ -12,8 +12,8 @@ from starmill.operators.shaping import with_constants
 from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import materialize
 
-_RANK_STEPS_PER_CUT = 20
-_PATH_STEPS_PER_CUT = 4
+_MOST_STEPS_PER_CUT = 20
+_FIRST_PATH_STEPS = 4
 _JUMPS_PER_CUT = 4
 
 
@@ -26,7 +26,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """The ``score`` of each ``node``: the share of its time that a random walker spends there.
 
     With probability ``damping`` the walker follows an edge, chosen by weight. Otherwise, and always at a
-    dead end, it jumps to any node. Steps go on until the scores together move by less than ``tolerance``.
+    dead end, it jumps to any node. Steps go on until twenty of them change no score by more than the
+    fraction ``tolerance``.
     """
     edges = materialize(edges)
     outflows = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
@@ -46,14 +47,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             F.count("*"),
             F.sum(score),
             F.sum(F.when(outflow.isNull(), score).otherwise(0)),
-            F.sum(F.abs(score - F.col("before"))),
+            F.max(F.abs(1 - F.col("before") / score)),
         ).first()
-        if not nodes or change <= tolerance * mass:
+        if not nodes or change <= tolerance:
             return state.select("node", (score / F.lit(mass)).alias("score"))
         # At this scale each node gains 1 - damping from jumps, so no step needs a global sum.
         scale = nodes * (1 - damping) / ((1 - damping) * mass + damping * stranded)
         scores = start = state.select("node", outflow, (score * scale).alias("score"))
-        for _ in range(_RANK_STEPS_PER_CUT):
+        for _ in range(_MOST_STEPS_PER_CUT):
             scores = scores.join(links, "node").groupBy(target).agg(inflow)
         state = materialize(scores.join(start.withColumnRenamed("score", "before"), "node"))
 
@@ -80,16 +81,15 @@ def shortest_paths(edges: DataFrame, origins: list[int]) -> DataFrame:
         (F.col("hops") + F.col("moves").cast("int")).alias("hops"),
         F.col("moves").alias("improved"),
     )
+    worth_trying, reached = F.col("improved") | ~F.col("moves"), F.col("target").alias("node")
+    steps = _FIRST_PATH_STEPS
     while not paths.filter("improved").isEmpty():
-        for _ in range(_PATH_STEPS_PER_CUT):
-            paths = (
-                paths.join(options, "node")
-                .filter(F.col("improved") | ~F.col("moves"))
-                .groupBy("origin", F.col("target").alias("node"))
-                .agg(F.min(extended).alias("best"))
-                .select("origin", "node", "best.*")
-            )
-        paths = materialize(paths)
+        for _ in range(steps):
+            tried = paths.join(options, "node").filter(worth_trying)
+            best = tried.groupBy("origin", reached).agg(F.min(extended).alias("path"))
+            paths = best.select("origin", "node", "path.*")
+        # Most networks are shallow. One that has proved deep is likely to go on, so it gets longer strides.
+        paths, steps = materialize(paths), min(2 * steps, _MOST_STEPS_PER_CUT)
     return paths.filter(F.col("origin") != F.col("node")).drop("improved")
 
 
