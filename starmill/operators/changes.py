@@ -18,22 +18,27 @@ from starmill.sources.warehouse import Warehouse
 _MOST_LISTED_PARTITIONS = 1_000
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """One row per key: that with the greatest ``version``. Each task thins its rows before the shuffle."""
-    values = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), version).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*rows.columns)
+    values = [name for name in rows.columns if name != key]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), version).alias("_latest"))
+    return latest.select(key, "_latest.*").select(*rows.columns)
 
 
-def newer_rows(rows: DataFrame, known: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def newer_rows(rows: DataFrame, known: DataFrame, key: str, version: str) -> DataFrame:
     """The latest row of each key, unless ``known`` has a row of that key that is at least as recent.
 
-    Of ``known`` only the key and version are read, and it isn't shuffled while ``rows`` are few.
+    The column ``replaces`` holds the latest known row, or null for a new key. ``known`` is read only within
+    the range of the rows' keys, and it isn't shuffled while these are few.
     """
     latest = materialize(latest_per_key(rows, key, version))
-    offered = broadcast_if_small(latest.select(*key, F.col(version).alias("_offered")))
-    outdated = known.select(*key, version).join(offered, list(key)).filter(F.col(version) >= F.col("_offered"))
-    return latest.join(outdated, list(key), "left_anti").select(*rows.columns)
+    lowest, highest = latest.agg(F.min(key), F.max(key)).first()
+    rivals = known.filter(F.col(key).between(lowest, highest)).join(
+        broadcast_if_small(latest.select(key)), key, "left_semi"
+    )
+    replaced = rivals.groupBy(key).agg(F.max_by(F.struct(*known.columns), version).alias("replaces"))
+    is_newer = F.isnull("replaces") | (F.col(version) > F.col("replaces")[version])
+    return latest.join(replaced, key, "left").filter(is_newer).select(*rows.columns, "replaces")
 
 
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,11 +55,12 @@ def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: Sequence[st
     return warehouse.replace(name, untouched.select(*stored.columns).unionByName(changes))
 
 
-def merge_latest(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def merge_latest(warehouse: Warehouse, name: str, rows: DataFrame, key: str, version: str) -> DataFrame:
     """Merge rows into a table that holds the latest row of each key. An older row never wins."""
     if not warehouse.exists(name):
         return warehouse.replace(name, latest_per_key(rows, key, version))
-    return upsert(warehouse, name, newer_rows(rows, warehouse.read(name), key, version), key)
+    winners = newer_rows(rows, warehouse.read(name).select(key, version), key, version)
+    return upsert(warehouse, name, winners.drop("replaces"), [key])
 
 
 def insert_missing(

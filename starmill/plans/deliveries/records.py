@@ -35,7 +35,7 @@ def current_records(deliveries: DataFrame, columns: Sequence[str] | None = None)
     """
     if columns is not None:
         deliveries = deliveries.select(*DELIVERY_KEY, "is_deleted", *columns)
-    return _undeleted(latest_per_key(deliveries, ["record_id"], "synced_at"))
+    return _undeleted(latest_per_key(deliveries, *DELIVERY_KEY))
 
 
 def records_by_table(records: DataFrame) -> dict[str, DataFrame]:
@@ -55,7 +55,7 @@ def merge_increment(increment: DataFrame, warehouse: Warehouse) -> DataFrame:
     A deletion stays in the table as a marked row, so that an older edit arriving later can't revive the
     record. Increments may therefore come in any order and any number of times.
     """
-    return _undeleted(merge_latest(warehouse, MERGED_RECORDS, increment, ["record_id"], "synced_at"))
+    return _undeleted(merge_latest(warehouse, MERGED_RECORDS, increment, *DELIVERY_KEY))
 
 
 def store_history(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:

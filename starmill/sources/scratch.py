@@ -17,12 +17,17 @@ _TINY_FILE_BYTES = 512 * 1024
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="starmill-")
     if not context.getCheckpointDir():

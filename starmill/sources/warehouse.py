@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +12,8 @@ from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import scratch_folder
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
+# Marks the catalog entries that a warehouse made, and so may replace.
+_LAYOUT_PROPERTY = "starmill.layout"
 
 
 class Warehouse:
@@ -112,26 +115,41 @@ class Warehouse:
 
     def refresh(self, name: str) -> DataFrame:
         """Read a table again after files were added to it."""
-        self._registered.pop(name, None)
+        version = self.folder(name).current()
+        if version and self._registered.get(name) == version.path:
+            self._find_files(name, version)
         return self.read(name)
 
     def _register(self, name: str, version: Version) -> None:
-        table, catalog = self._qualified(name), self.spark.catalog
-        if catalog.tableExists(table):
-            # Dropping an external table only forgets it; dropping any other kind would destroy it.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} already exists and doesn't belong to this warehouse")
-            self.spark.sql(f"DROP TABLE {table}")
-        partition_by = version.facts["partition_by"]
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
-        self.spark.sql(
-            f"CREATE TABLE {table} ({version.facts['schema']}) USING parquet {layout} LOCATION :path",
-            {"path": version.path},
-        )
+        table, schema, partition_by = self._qualified(name), version.facts["schema"], version.facts["partition_by"]
+        storage = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
+        definition = f"({schema}) USING parquet {storage}"
+        marks = {"path": version.path, "layout": sha256(definition.encode()).hexdigest()}
+        if self._layout_in_catalog(table) == marks["layout"] and not partition_by:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", marks)
+        else:
+            # The table is external, so dropping it leaves its files alone.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            properties = f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)"
+            self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION :path {properties}", marks)
         if partition_by:
-            catalog.recoverPartitions(table)
+            self._find_files(name, version)
         self._registered[name] = version.path
 
+    def _layout_in_catalog(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+        if _LAYOUT_PROPERTY not in properties:
+            raise ValueError(f"{table} already exists and doesn't belong to a warehouse")
+        return properties[_LAYOUT_PROPERTY]
+
+    def _find_files(self, name: str, version: Version) -> None:
+        if version.facts["partition_by"]:
+            self.spark.catalog.recoverPartitions(self._qualified(name))
+        else:
+            self.spark.catalog.refreshTable(self._qualified(name))
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 

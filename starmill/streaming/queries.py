@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans import inputs
+from starmill.plans.layout import BRONZE, BRONZE_TABLES
 from starmill.plans.star.dimensions import store_dimensions
 from starmill.plans.star.fact import FACT
+from starmill.sources.parquet import read_declared
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming import meters, syncs
 from starmill.streaming.landing import replay
@@ -22,7 +24,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving bronze rows to the fact against stored dimensions, quarantining the incomplete."""
-    warehouse, feeds = Warehouse.scratch(spark), inputs.bronze(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    feeds = {name: read_declared(spark, inputs.table_path(data_dir, name), BRONZE) for name in BRONZE_TABLES.values()}
     store_dimensions(feeds, warehouse)
     replay(
         list(feeds.values()),

@@ -6,11 +6,12 @@ A stream handles what has arrived and then stops. Started again, it goes on from
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmill.sources.scratch import scratch_scope
+from starmill.sources.scratch import is_local, scratch_scope
 from starmill.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "starmill.stream.interval"
@@ -23,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str) -> StreamingQuery:
     """Append a stream's rows to a table exactly once, through the commit log of Spark's file sink."""
@@ -48,18 +51,23 @@ def for_each_batch(
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
     interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
+    with _state_settings(warehouse.spark):
         return writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}").start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user left open. A stream copies them as it starts."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for a moment, the state settings that the user left open. A stream copies them as it starts."""
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each shuffle partition gets a state store, and on one machine 200 of them only add overhead.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.clock import hour_start, hours
-from starmill.operators.changes import add_to_totals, latest_per_key, upsert
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.changes import add_to_totals, newer_rows, upsert
 from starmill.operators.profiling import null_rates
 from starmill.operators.shaping import with_constants
 from starmill.plans.deliveries.records import DELIVERY_KEY, store_once
@@ -15,7 +14,6 @@ from starmill.plans.monitoring.arrivals import LATE_AFTER_HOURS
 from starmill.plans.refresh.suites import MISSING_LIMIT
 from starmill.plans.trips import CENTS, REVENUE_TYPE, is_complete, total_of_charges
 from starmill.session import in_parallel
-from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.sinks import for_each_batch
 
@@ -101,16 +99,11 @@ def divert_late_trips(deliveries: DataFrame, warehouse: Warehouse) -> StreamingQ
 
 def _log_newer_states(states: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
     """Log the batch's states that are newer than any of an earlier batch, and return these entries."""
-    latest = materialize(latest_per_key(states, ["record_id"], "synced_at"))
     if warehouse.exists(CONTRIBUTIONS):
         earlier = warehouse.read(CONTRIBUTIONS).filter(F.col("batch_id") < batch_id).select(*states.columns)
     else:
-        earlier = latest.limit(0)
-    replaced = latest_per_key(
-        earlier.join(broadcast_if_small(latest), "record_id", "left_semi"), ["record_id"], "synced_at"
-    ).withColumnsRenamed({"synced_at": "replaces", "adds": "withdraws"})
-    entries = latest.join(replaced, "record_id", "left").filter(
-        F.isnull("replaces") | (F.col("synced_at") > F.col("replaces"))
-    )
+        earlier = states.limit(0)
+    newer = newer_rows(states, earlier, *DELIVERY_KEY)
+    entries = newer.select(*states.columns, F.col("replaces.adds").alias("withdraws"))
     log = warehouse.append_batch(CONTRIBUTIONS, with_constants(entries, batch_id=batch_id), batch_id)
     return log.filter(F.col("batch_id") == batch_id)

@@ -143,7 +143,7 @@ def test_rows_are_listed_under_every_member(spark):
 
 def test_an_older_row_never_wins_a_merge_and_a_replay_writes_nothing(spark, warehouse):
     def merge(*rows):
-        return merge_latest(warehouse, "latest", frame(spark, rows, "key int, at int, value string"), ["key"], "at")
+        return merge_latest(warehouse, "latest", frame(spark, rows, "key int, at int, value string"), "key", "at")
 
     merge((1, 5, "kept"), (2, 1, "replaced"))
     increment = [(1, 4, "late"), (2, 2, None), (2, 2, None), (3, 1, "new")]

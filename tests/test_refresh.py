@@ -86,6 +86,7 @@ def test_an_unfinished_run_is_not_resumed_on_other_rows(warehouse):
 
 
 def test_a_refused_strict_load_keeps_the_earlier_star(spark, warehouse):
+    # The unreadable amounts are made up for this test.
     clean = [bronze_trip(total_amount="junk"), bronze_trip(extra=None)]
     assert rows_of(store_star_strictly(feeds_of(spark, clean), warehouse)) == [("written", 0, 0, 1)]
     before = versions(warehouse, SILVER)

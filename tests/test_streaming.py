@@ -1,4 +1,7 @@
-"""Streams under the worst delivery: out of order, restarted after every batch, and each batch handled twice."""
+"""Streams under the worst delivery: out of order, restarted after every batch, and each batch handled twice.
+
+All rows are made up for these tests, including the unreadable amounts.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -57,6 +60,14 @@ def test_a_stream_can_be_left_running(spark, warehouse, tmp_path, set_conf):
     assert warehouse.refresh("numbers").count() == 3
 
 
+def test_files_that_a_crashed_batch_left_behind_are_not_part_of_the_table(spark, warehouse, feed):
+    numbers = spark.range(0, 5, 1, 1)
+    feed(partial(sinks.append_to_table, table="numbers"), numbers.schema, [(10,)])
+    numbers.write.mode("append").parquet(warehouse.folder("numbers").current().path)
+    feed(partial(sinks.append_to_table, table="numbers"), numbers.schema, [(11,)])
+    assert_same_rows(warehouse.refresh("numbers"), [(10,), (11,)])
+
+
 def test_every_row_ends_in_the_existing_fact_or_in_the_quarantine(spark, warehouse, feed):
     store_star(feeds_of(spark, [bronze_trip()]), warehouse)
     feed(
