@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import all_of
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.operators.ordered import number_rows
 from starmill.operators.shaping import stack
 
@@ -43,4 +43,4 @@ def under_every_member(rows: DataFrame, dimension: DataFrame, key: str) -> DataF
     """
     highest = dimension.agg(F.max(key)).first()[0]
     every_key = F.sequence(F.lit(1).cast("long"), F.lit(highest).cast("long"))
-    return rows.withColumn(key, F.explode(every_key)).join(broadcast_if_small(dimension), key)
+    return join_evenly(rows.withColumn(key, F.explode(every_key)), dimension, [key])

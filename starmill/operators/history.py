@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import names_where
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import ROWS_PER_TASK, join_evenly
 from starmill.operators.ordered import previous_value, running_totals
 from starmill.sources.scratch import materialize
 
-ROWS_PER_TASK = 100_000
-
 
 def version_history(snapshots: DataFrame, key: str, time: str, *, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row for each snapshot that is its record's first or differs from the one before.
@@ -27,8 +25,8 @@ def version_history(snapshots: DataFrame, key: str, time: str, *, rows_per_task:
     if crowded.isEmpty():
         versions = _versions(snapshots, key, time, state)
     else:
-        ordinary = snapshots.join(broadcast_if_small(crowded), key, "left_anti")
-        large = snapshots.join(broadcast_if_small(crowded), key, "left_semi")
+        ordinary = join_evenly(snapshots, crowded, [key], "left_anti")
+        large = join_evenly(snapshots, crowded, [key], "left_semi")
         versions = _versions(ordinary, key, time, state).unionByName(_spread_versions(large, key, time, state))
 
     before = F.col("_before")

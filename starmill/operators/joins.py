@@ -1,23 +1,59 @@
-"""Joins of a large table to one that is usually, but not provably, small."""
+"""Joins of a large table, in which any key may be hot, to one that is usually but not provably small."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.sources.scratch import estimated_bytes
+from starmill.functions.logic import all_of
+from starmill.sources.scratch import estimated_bytes, materialize
 
 BROADCAST_LIMIT_SETTING = "starmill.broadcast.maxBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# A key or group with more rows than this is shared out among tasks.
+ROWS_PER_TASK = 100_000
+# Only the largest keys are salted. Any other holds less than one in this many rows, and joins as usual.
+_MOST_HOT_KEYS = 10_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return estimated_bytes(table) <= int(limit)
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its size allows; otherwise leave it to a shuffle join.
+    """Broadcast a stored table if its size allows. For joins whose other side has no hot keys."""
+    return F.broadcast(table) if is_small(table) else table
 
-    In a shuffle join, adaptive execution splits the partitions of hot keys.
+
+def join_evenly(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no key overloads a task.
+
+    A small table is broadcast and the rows stay where they are. Otherwise a narrow pass finds the hot keys,
+    their rows are dealt into pieces, and the table's rows for just these keys are repeated for each piece.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if estimated_bytes(table) <= limit else table
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+
+    hot_names = [f"_hot_{name}" for name in on]
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task)).toDF(*hot_names, "_pieces")
+    hot = materialize(sizes.filter("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS))
+    if hot.isEmpty():
+        return rows.join(table, list(on), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        is_hot = all_of(F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on)
+        return side.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The source partition separates even identical rows, and is the same when a task is retried.
+    dealt = salted(rows, F.spark_partition_id() % pieces)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -27,10 +63,10 @@ def lookup(
     take: Mapping[str, str] | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Add attributes of a dimension that has one row per key. Null matches nothing.
+    """Add attributes of a stored dimension that has one row per key. Null matches nothing.
 
     ``on`` maps the rows' columns to the dimension's key columns, and ``take`` maps each new column to the
     attribute that fills it. Both rename, so one dimension can serve in several roles.
     """
     role = dimension.select(*[F.col(source).alias(name) for name, source in {**on, **(take or {})}.items()])
-    return rows.join(broadcast_if_small(role), list(on), how)
+    return join_evenly(rows, role, list(on), how)

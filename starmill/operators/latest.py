@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from starmill.functions.clock import minute_number
 from starmill.functions.logic import all_filled
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import ROWS_PER_TASK, join_evenly
 from starmill.operators.ordered import running_totals
 from starmill.sources.scratch import materialize
 
-ROWS_PER_TASK = 100_000
+# How many thinned pieces of a crowded minute one task merges.
 _FAN_IN = 16
 
 
@@ -46,7 +46,7 @@ def latest_rows(
         .select(*slot, "_size", (count - F.col("_size_so_far") + F.col("_size")).alias("_quota"))
         .filter(F.col("_quota") > 0)
     )
-    kept = timed.join(broadcast_if_small(quotas.drop("_size")), slot)
+    kept = join_evenly(timed, quotas.drop("_size"), slot)
 
     pieces = ceil((quotas.agg(F.max("_size")).first()[0] or 0) / rows_per_task)
     if pieces > 1:

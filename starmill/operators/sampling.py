@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import row_hash
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.operators.profiling import count_copies
 from starmill.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, name: str,
     draws = materialize(_draw(sizes, keys, size, name, seed))
 
     in_cell = Window.partitionBy(*cell).orderBy(*rows.columns).rowsBetween(Window.unboundedPreceding, 0)
-    candidates = count_copies(dealt.join(broadcast_if_small(draws), cell, "left_semi"), "_copies")
+    candidates = count_copies(join_evenly(dealt, draws, cell, "left_semi"), "_copies")
     end = F.col("_end")
     return (
         candidates.withColumn("_end", F.sum("_copies").over(in_cell))

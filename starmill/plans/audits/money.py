@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.logic import percent
 from starmill.functions.money import is_readable, money_type, parse_money
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.operators.quantiles import exact_percentiles
 from starmill.operators.shaping import stack_named
 from starmill.plans.layout import MONEY_COLUMNS
@@ -136,7 +136,7 @@ def outlying_fares(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     # Doubling both sides keeps the comparison in exact decimals.
     far_out = 2 * F.greatest(q1 - fare, fare - q3) > 3 * (q3 - q1)
     return (
-        paid.join(broadcast_if_small(usual), list(ROUTE))
+        join_evenly(paid, usual, ROUTE)
         .filter(far_out)
         .select("taxi", "pickup_datetime", *ROUTE, "fare_amount", "q1", "q3")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmill.functions.clock import day_of
 from starmill.operators.changes import insert_missing, latest_per_key, merge_latest
 from starmill.operators.history import version_history
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import join_evenly
 from starmill.operators.profiling import null_rates
 from starmill.operators.shaping import align
 from starmill.plans.layout import BRONZE_TABLES, REQUIRED_COLUMNS
@@ -86,8 +86,8 @@ def gate_syncs(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     decisions = materialize(judge_syncs(deliveries.distinct()))
 
     def route(status: str) -> DataFrame:
-        syncs = broadcast_if_small(decisions.filter(F.col("status") == status))
-        rows = deliveries.join(syncs, "synced_at", "left_semi").select(*deliveries.columns)
+        syncs = decisions.filter(F.col("status") == status)
+        rows = join_evenly(deliveries, syncs, ["synced_at"], "left_semi").select(*deliveries.columns)
         return store_once(rows, warehouse, SYNC_TABLES[status])
 
     in_parallel(warehouse.spark, route, SYNC_TABLES)

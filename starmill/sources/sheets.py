@@ -1,7 +1,7 @@
 """Spreadsheet exports that arrive as a table of lines: ``sheet_id``, ``line_no`` and ``line_text``.
 
 Line 1 of each sheet is its header, and no two sheets need agree on it. Headers are resolved once into
-cell positions and joined to the lines, so every line is judged where it lies, however large its sheet.
+cell positions and joined to the lines, so no task has to hold a sheet, however large it is.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.logic import names_where
 from starmill.functions.money import with_decimal_point
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import join_evenly
 from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
@@ -83,9 +83,9 @@ def read_lines(lines: DataFrame, headers: DataFrame, schema: StructType) -> Data
         .when(F.size("_cells") != F.col("width"), "cell count differs from the header")
         .when(F.col("_broken") != "", F.concat(F.lit("unreadable "), "_broken"))
     )
+    data_lines = _on_all_cores(lines.filter(F.col("line_no") != HEADER_LINE))
     return (
-        _with_cells(_on_all_cores(lines.filter(F.col("line_no") != HEADER_LINE)))
-        .join(broadcast_if_small(headers), "sheet_id", "left")
+        _with_cells(join_evenly(data_lines, headers, ["sheet_id"], "left"))
         .withColumns({f"_{field.name}": cells[field.name] for field in typed})
         .withColumns(values)
         .withColumns({name: F.get("_texts", index) for index, name in enumerate(texts)})

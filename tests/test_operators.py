@@ -14,6 +14,7 @@ from starmill.operators.changes import add_to_totals, insert_missing, merge_late
 from starmill.operators.dimensions import new_members, under_every_member, with_surrogate_key
 from starmill.operators.drift import KOLMOGOROV_SMIRNOV, TOTAL_VARIATION, distribution_distances
 from starmill.operators.history import version_history
+from starmill.operators.joins import BROADCAST_LIMIT_SETTING, join_evenly
 from starmill.operators.latest import latest_rows
 from starmill.operators.ordered import previous_value, running_totals
 from starmill.operators.quantiles import exact_percentiles
@@ -66,6 +67,19 @@ def test_previous_value_skips_ranges_without_a_value(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_too_large_to_broadcast_spreads_hot_keys_and_loses_nothing(spark, set_conf, how):
+    set_conf(BROADCAST_LIMIT_SETTING, 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    hot_keys = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(0, 800, 1, 16).selectExpr(hot_keys, "id")
+    table = spark.range(300).selectExpr("int(id) AS key", "-id AS attribute")
+    joined = join_evenly(rows, table, ["key"], how, rows_per_task=10)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 100
+
+
 def test_exact_percentiles(spark):
     rows, percents = skewed_rows(), {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
     found = exact_percentiles(frame(spark, rows, "key string, place int, x long"), ["key"], "x", percents, count="n")
