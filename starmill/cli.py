@@ -3,24 +3,41 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import catalog
 from starmill.operators.sql_slots import run_transform
-from starmill.plans.layout import RAW_GREEN, RAW_YELLOW
-from starmill.plans.refresh.job import Refresh, load_raw_feeds
+from starmill.plans.deliveries.daily_tables import backfill_kpi_day
+from starmill.plans.deliveries.records import merge_increment
+from starmill.plans.layout import BRONZE, BRONZE_TABLES, DELIVERY, RAW_GREEN, RAW_YELLOW
+from starmill.plans.refresh.job import Options, Refresh, load_raw_feeds
 from starmill.plans.trips import CENTS, WHOLE_UNITS
 from starmill.quality.rule_tables import read_rule_files, scan_rules, suite_verdicts
 from starmill.session import build_session
 from starmill.sources.parquet import read_declared
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
+from starmill.streaming import meters, syncs
+from starmill.streaming.landing import landed_files
 
 SUCCESS = 0
 CHECKS_FAILED = 3
 
+# The streaming jobs that read a single folder, each with the layout of its files.
+_STREAMS = {
+    "fact": (lambda rows, warehouse: meters.append_to_fact({"landed": rows}, warehouse), BRONZE),
+    "latest-per-day": (meters.keep_latest_per_day, RAW_YELLOW),
+    "zone-demand": (meters.track_zone_demand, RAW_YELLOW),
+    "reversals": (meters.match_reversals, RAW_YELLOW),
+    "dedupe": (syncs.drop_retries, DELIVERY),
+    "null-rates": (syncs.monitor_null_rates, DELIVERY),
+    "current-kpi": (syncs.track_current_kpi, DELIVERY),
+    "late-trips": (syncs.divert_late_trips, DELIVERY),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -35,19 +52,34 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="folder that holds the tables")
     target.add_argument("--namespace", default="taxi", help="catalog database of the tables (default: taxi)")
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--yellow", required=True, help="Parquet path of the yellow feed")
+    feeds.add_argument("--green", required=True, help="Parquet path of the green feed")
     bindings = argparse.ArgumentParser(add_help=False)
     bindings.add_argument(
         "--table", action="append", default=[], type=_binding, metavar="NAME=PATH", help="Parquet table; repeatable"
     )
 
-    refresh = commands.add_parser("refresh", parents=[target], help="check, model and publish the two feeds")
-    refresh.add_argument("--yellow", required=True, help="Parquet path of the yellow feed")
-    refresh.add_argument("--green", required=True, help="Parquet path of the green feed")
+    refresh = commands.add_parser("refresh", parents=[target, feeds], help="check, model and publish the two feeds")
     refresh.add_argument("--raw", action="store_true", help="the feeds are meter files: prepare and load them first")
     refresh.add_argument("--cents", action="store_true", help="keep money to the cent, not in whole units")
     refresh.add_argument("--match-taxi", action="store_true", help="list each trip on the map under its own colour")
+    refresh.add_argument("--by-day", action="store_true", help="partition the KPI table by day, for backfills")
     refresh.set_defaults(command=_refresh)
 
+    backfill = commands.add_parser("backfill", parents=[target, feeds], help="rebuild one KPI day without repeats")
+    backfill.add_argument("day", type=date.fromisoformat, help="the day, as YYYY-MM-DD")
+    backfill.set_defaults(command=_backfill)
+
+    merge = commands.add_parser("merge", parents=[target], help="merge deliveries into the stored records")
+    merge.add_argument("deliveries", help="Parquet path of the delivered rows")
+    merge.set_defaults(command=_merge)
+
+    stream = commands.add_parser("stream", parents=[target], help="handle the files that have landed in a folder")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--landing", required=True, help="folder in which the job's Parquet files land")
+    stream.set_defaults(command=_stream)
+
     scan = commands.add_parser("scan", parents=[bindings], help="judge tables by your own rules")
     rules = scan.add_mutually_exclusive_group(required=True)
     rules.add_argument("--rules", help="Parquet path of a rule table")
@@ -71,19 +103,41 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    spark = build_session()
-    warehouse = Warehouse(spark, options.namespace, options.warehouse)
+    warehouse = _warehouse(options)
+    spark = warehouse.spark
     if options.raw:
         raw = read_declared(spark, options.yellow, RAW_YELLOW), read_declared(spark, options.green, RAW_GREEN)
         feeds = load_raw_feeds(*raw, warehouse)
     else:
         feeds = spark.read.parquet(options.yellow), spark.read.parquet(options.green)
     scale = CENTS if options.cents else WHOLE_UNITS
-    refresh = Refresh(*feeds, warehouse, money_scale=scale, match_taxi=options.match_taxi)
+    refresh = Refresh(*feeds, warehouse, Options(scale, match_taxi=options.match_taxi, kpi_by_day=options.by_day))
     refresh.run().show(truncate=False)
     return SUCCESS if refresh.published else CHECKS_FAILED
 
 
+def _backfill(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    feeds = {table: warehouse.spark.read.parquet(getattr(options, feed)) for feed, table in BRONZE_TABLES.items()}
+    report = backfill_kpi_day(feeds, options.day, warehouse)
+    report.filter(report.full_date == options.day).show()
+    return SUCCESS
+
+
+def _merge(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    records = merge_increment(read_declared(warehouse.spark, options.deliveries, DELIVERY), warehouse)
+    print(f"{records.count()} records exist")
+    return SUCCESS
+
+
+def _stream(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    start, schema = _STREAMS[options.job]
+    start(landed_files(warehouse.spark, options.landing, schema), warehouse).awaitTermination()
+    return SUCCESS
+
+
 def _scan(options: argparse.Namespace) -> int:
     spark = build_session()
     rules = spark.read.parquet(options.rules) if options.rules else read_rule_files(spark, options.rule_files)
@@ -97,8 +151,8 @@ def _scan(options: argparse.Namespace) -> int:
 
 
 def _transform(options: argparse.Namespace) -> int:
-    spark = build_session()
-    warehouse = Warehouse(spark, options.namespace, options.warehouse)
+    warehouse = _warehouse(options)
+    spark = warehouse.spark
     statement = options.sql_file.read_text(encoding="utf-8")
     run_transform(statement, _tables(spark, options), warehouse, options.output).show(truncate=False)
     return SUCCESS
@@ -128,5 +182,9 @@ def _binding(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.namespace, options.warehouse)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in options.table}

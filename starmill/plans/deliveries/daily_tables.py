@@ -10,7 +10,7 @@ from starmill.operators.joins import broadcast_if_small
 from starmill.plans.star import gold
 from starmill.plans.star.dimensions import read_dimensions
 from starmill.plans.star.fact import FACT, Tables, fact_rows
-from starmill.plans.trips import Feeds, complete_trips, trips_and_revenue
+from starmill.plans.trips import Feeds, complete_trips, money_scale_of, trips_and_revenue
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
@@ -63,24 +63,25 @@ def publish_kpi_by_day(star: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def backfill_kpi_day(feeds: Feeds, day: date, warehouse: Warehouse) -> DataFrame:
-    """Rebuild one day of the KPI table from bronze without repeated rows, using the stored dimensions.
+    """Rebuild one day of the KPI table from bronze without repeated rows, and return the stored table.
 
-    Returns each day's row count before and after, and its total afterwards.
+    It uses the stored dimensions, and neither reads nor writes the table's other days.
     """
-    published = warehouse.read(gold.GENERAL_KPI)
-    before = materialize(published.groupBy(_DAY).agg(F.count("*").alias("rows_before")))
-
     that_day = {name: feed.filter(day_of(F.col("date")) == day).distinct() for name, feed in feeds.items()}
+    trips = complete_trips(that_day, money_scale_of(warehouse.read(gold.GENERAL_KPI)))
     dimensions = read_dimensions(warehouse)
-    trips = complete_trips(that_day, published.schema["total_amount"].dataType.scale)
     rebuilt = materialize(gold.general_kpi({**dimensions, FACT: fact_rows(trips, dimensions)}))
     if rebuilt.isEmpty():
-        after = warehouse.clear_partition(gold.GENERAL_KPI, day)
-    else:
-        after = warehouse.replace_partitions(gold.GENERAL_KPI, rebuilt, _DAY)
+        return warehouse.clear_partition(gold.GENERAL_KPI, _DAY, day)
+    return warehouse.replace_partitions(gold.GENERAL_KPI, rebuilt, _DAY)
+
 
+def audited_backfill(feeds: Feeds, day: date, warehouse: Warehouse) -> DataFrame:
+    """Backfill a day, and return every day's row count before and after, with its total afterwards."""
+    before = materialize(warehouse.read(gold.GENERAL_KPI).groupBy(_DAY).agg(F.count("*").alias("rows_before")))
     return (
-        after.groupBy(_DAY)
+        backfill_kpi_day(feeds, day, warehouse)
+        .groupBy(_DAY)
         .agg(F.count("*").alias("rows_after"), F.sum("total_amount").alias("total_amount"))
         .join(broadcast_if_small(before), _DAY, "left")
         .fillna(0, ["rows_before"])

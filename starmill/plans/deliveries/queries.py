@@ -53,4 +53,4 @@ def backfill_day(spark: SparkSession, data_dir: str, day: date = daily_tables.BU
     """Publish the KPI table by day, then rebuild one day without its repeated rows."""
     warehouse, feeds = Warehouse.scratch(spark), inputs.bronze(spark, data_dir)
     daily_tables.publish_kpi_by_day(store_star(feeds, warehouse), warehouse)
-    return daily_tables.backfill_kpi_day(feeds, day, warehouse)
+    return daily_tables.audited_backfill(feeds, day, warehouse)

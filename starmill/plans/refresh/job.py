@@ -6,6 +6,8 @@ Silver is checked after it is stored, so when its gate fails, new silver stands
 
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +29,20 @@ _BUILT_TABLES = {"silver": (*DIMENSIONS, FACT), "gold": (gold.GENERAL_KPI, gold.
 _REPORT_SCHEMA = "layer string, table_name string, status string, row_count long, failed_checks long"
 
 
+@dataclass(frozen=True)
+class Options:
+    """How the tables are built.
+
+    ``money_scale`` is the number of decimal places kept of each charge. With ``match_taxi`` the map lists
+    a trip under its own colour only. With ``kpi_by_day`` the KPI table is partitioned by day, which costs a
+    shuffle and lets single days be backfilled.
+    """
+
+    money_scale: int = WHOLE_UNITS
+    match_taxi: bool = False
+    kpi_by_day: bool = False
+
+
 class Refresh:
     """One attempt to bring a warehouse up to date with the two bronze feeds.
 
@@ -35,19 +51,10 @@ class Refresh:
     reuses its tables. Any other attempt is a new run and replaces them all.
     """
 
-    def __init__(
-        self,
-        yellow: DataFrame,
-        green: DataFrame,
-        warehouse: Warehouse,
-        *,
-        money_scale: int = WHOLE_UNITS,
-        match_taxi: bool = False,
-    ):
+    def __init__(self, yellow: DataFrame, green: DataFrame, warehouse: Warehouse, options: Options | None = None):
         self._feeds = {BRONZE_TABLES["yellow"]: yellow, BRONZE_TABLES["green"]: green}
         self._warehouse = warehouse
-        self._money_scale = money_scale
-        self._match_taxi = match_taxi
+        self._options = options or Options()
         self._run_id = uuid.uuid4().hex
         self._tables: dict[str, DataFrame] = {}
         self._statuses: dict[str, str] = {}
@@ -85,11 +92,7 @@ class Refresh:
         return scan.passed
 
     def _start_or_resume(self) -> None:
-        this_input = {
-            "fingerprints": {name: self._checked[name].fingerprint for name in self._feeds},
-            "money_scale": self._money_scale,
-            "match_taxi": self._match_taxi,
-        }
+        this_input = {name: self._checked[name].fingerprint for name in self._feeds} | asdict(self._options)
         progress = self._warehouse.folder(PROGRESS)
         last_run = progress.current()
         if last_run and last_run.facts["unfinished_input"] == this_input:
@@ -98,16 +101,17 @@ class Refresh:
             progress.publish(run_id=self._run_id, unfinished_input=this_input)
 
     def _build_dimensions(self) -> None:
-        self._store({name: lambda build=build: build(self._feeds) for name, build in DIMENSIONS.items()})
+        self._store({name: partial(build, self._feeds) for name, build in DIMENSIONS.items()})
 
     def _build_fact(self) -> None:
-        self._store({FACT: lambda: fact_rows(complete_trips(self._feeds, self._money_scale), self._tables)})
+        trips = complete_trips(self._feeds, self._options.money_scale)
+        self._store({FACT: partial(fact_rows, trips, self._tables)})
 
     def _build_gold(self) -> None:
         self._store(
             {
-                gold.GENERAL_KPI: lambda: gold.general_kpi(self._tables),
-                gold.MAP_ANALYSIS: lambda: gold.map_analysis(self._tables, match_taxi=self._match_taxi),
+                gold.GENERAL_KPI: partial(gold.general_kpi, self._tables),
+                gold.MAP_ANALYSIS: partial(gold.map_analysis, self._tables, match_taxi=self._options.match_taxi),
             }
         )
 
@@ -119,7 +123,8 @@ class Refresh:
             if warehouse.tag(name) == self._run_id:
                 self._statuses[name] = "reused"
                 return warehouse.read(name)
-            stored = warehouse.replace(name, builders[name](), tag=self._run_id)
+            partition_by = "full_date" if name == gold.GENERAL_KPI and self._options.kpi_by_day else None
+            stored = warehouse.replace(name, builders[name](), partition_by=partition_by, tag=self._run_id)
             self._statuses[name] = "written"
             return stored
 

@@ -92,6 +92,11 @@ def complete_trips(feeds: Feeds, scale: int = CENTS) -> DataFrame:
     return as_trips(bronze_rows(feeds), scale)
 
 
+def money_scale_of(table: DataFrame) -> int:
+    """The number of decimal places with which a fact or reporting table was built."""
+    return table.schema["total_amount"].dataType.scale
+
+
 def trip_seconds() -> Column:
     """How long a trip took, with fractions."""
     return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))

@@ -22,22 +22,22 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="starmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+    checkpoints = spark.sparkContext.getCheckpointDir() or ""
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
+    if not path and not is_local(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    root = Folder(spark, path or tempfile.mkdtemp(prefix="starmill-"))
+    # Spark itself reads the setting only when it starts.
+    if not checkpoints.startswith(root.path):
+        spark.sparkContext.setCheckpointDir(root.path)
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage. It goes with the enclosing scope, or else when Spark exits."""
-    root, scope = Folder(spark, shared_root(spark)), _scope.get()
+    root, scope = shared_root(spark), _scope.get()
     name = root.make_child(f"starmill-{purpose}", temporary=scope is None)
     if scope is not None:
         scope.callback(root.discard_child, name)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from starmill.functions.logic import quoted
 from starmill.sources.folders import Folder, Version, VersionedFolder
 from starmill.sources.parquet import literal_table
-from starmill.sources.scratch import scratch_folder
+from starmill.sources.scratch import estimated_bytes, scratch_folder
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 # Marks the catalog entries that a warehouse made, and so may replace.
 _LAYOUT_PROPERTY = "starmill.layout"
+_SMALL_WRITE_BYTES = 4 * 1024 * 1024
 
 
 class Warehouse:
@@ -83,10 +84,9 @@ class Warehouse:
         writer.parquet(self.path_for(name, rows, partition_by))
         return self.refresh(name)
 
-    def clear_partition(self, name: str, value: object) -> DataFrame:
+    def clear_partition(self, name: str, column: str, value: object) -> DataFrame:
         """Replace one partition with no rows, which ``replace_partitions`` has no way to express."""
         stored = self.read(name)
-        column = self.folder(name).current().facts["partition_by"]
         self.spark.sql(
             f"INSERT OVERWRITE {self._qualified(name)} PARTITION ({quoted(column)} = :value) TABLE {{no_rows}}",
             {"value": str(value)},
@@ -162,7 +162,11 @@ def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     """Rebalancing gives each partition few files, yet spreads a very large one over many tasks."""
     if partition_by is None:
         return rows.write
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    if estimated_bytes(rows) > _SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    # It would also leave all the files of a small table to one task, though opening them is the main cost.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, partition_by).write.partitionBy(partition_by)
 
 
 def _checked(name: str) -> str:

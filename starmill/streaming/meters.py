@@ -12,7 +12,7 @@ from starmill.plans.feeds import prepare
 from starmill.plans.layout import BRONZE, DROPOFF, PICKUP
 from starmill.plans.star.dimensions import read_dimensions
 from starmill.plans.star.fact import FACT, FACT_REJECTS, fact_rows, unloadable_rows
-from starmill.plans.trips import WHOLE_UNITS, Feeds, as_trips
+from starmill.plans.trips import WHOLE_UNITS, Feeds, as_trips, money_scale_of
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
@@ -31,15 +31,16 @@ def ingest_feeds(raw_yellow: DataFrame, raw_green: DataFrame, warehouse: Warehou
     return append_to_table(prepare.both_feeds(raw_yellow, raw_green), warehouse, INGESTED_FEEDS)
 
 
-def append_to_fact(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_UNITS) -> StreamingQuery:
+def append_to_fact(feeds: Feeds, warehouse: Warehouse) -> StreamingQuery:
     """Send each bronze row either to the fact or, if incomplete or unresolvable, to the quarantine.
 
     The stored dimensions are read anew for each batch, so they may be extended while the stream runs.
-    The fact may be one that a refresh has built, or not exist yet.
+    Money takes the scale of the fact that a refresh has built; without one, a fact in whole units is begun.
     """
 
     def load(rows: DataFrame, batch_id: int) -> None:
         dimensions = read_dimensions(warehouse)
+        money_scale = money_scale_of(warehouse.read(FACT)) if warehouse.exists(FACT) else WHOLE_UNITS
         outputs = {
             FACT: fact_rows(as_trips(rows, money_scale), dimensions),
             FACT_REJECTS: unloadable_rows(rows, dimensions),

@@ -1,9 +1,11 @@
 """The command line, run inside the tests' session."""
 
+from decimal import Decimal
+
 import pytest
 
 from starmill.cli import CHECKS_FAILED, SUCCESS, main
-from tests.builders import bronze_trip, raw_trip, write_tables
+from tests.builders import bronze_trip, delivery, raw_trip, write_tables
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -13,8 +15,14 @@ pytestmark = pytest.mark.usefixtures("spark")
 def data(tmp_path):
     rule = {"dataset": "trips", "metric": "missing_percent", "comparison": "=", "threshold": 0.0}
     rules = [rule | {"rule_id": 1, "suite": "live", "column_name": "taxi"}, rule | {"rule_id": 2, "suite": "drafts"}]
-    raw = [raw_trip()]
-    return write_tables(tmp_path, raw_yellow=raw, raw_green=raw, bronze_yellow=[bronze_trip()], quality_rules=rules)
+    return write_tables(
+        tmp_path,
+        raw_yellow=[raw_trip()],
+        raw_green=[raw_trip()],
+        bronze_yellow=[bronze_trip()] * 2,
+        synced_trips=[delivery(1, 2), delivery(1, 3), delivery(2, 3)],
+        quality_rules=rules,
+    )
 
 
 def test_raw_files_fail_the_gate_unless_they_are_declared_raw(spark, data):
@@ -25,6 +33,22 @@ def test_raw_files_fail_the_gate_unless_they_are_declared_raw(spark, data):
     assert_same_rows(spark.table("from_raw.gold_map_analysis").select("taxi"), [("GREEN",), ("YELLOW",)])
 
 
+def test_a_refreshed_warehouse_takes_backfills_streams_and_merges(spark, data, capsys):
+    target = ["--warehouse", f"{data}/warehouse", "--namespace", "kept_current"]
+    feeds = ["--yellow", f"{data}/bronze_yellow.parquet", "--green", f"{data}/bronze_green.parquet"]
+    assert main(["refresh", *feeds, *target, "--cents", "--by-day"]) == SUCCESS
+
+    assert main(["backfill", "2024-01-07", *feeds, *target]) == SUCCESS
+    assert_same_rows(spark.table("kept_current.gold_general_kpi").select("total_amount"), [(Decimal("21.04"),)])
+
+    spark.read.parquet(feeds[1]).write.parquet(f"{data}/landing")
+    assert main(["stream", "fact", "--landing", f"{data}/landing", *target]) == SUCCESS
+    assert_same_rows(spark.table("kept_current.silver_fact_table").select("total_amount"), [(Decimal("21.04"),)] * 4)
+
+    assert main(["merge", f"{data}/synced_trips.parquet", *target]) == SUCCESS
+    assert "2 records exist" in capsys.readouterr().out
+
+
 def test_a_scan_exits_by_its_verdict(data):
     arguments = ["scan", "--rules", f"{data}/quality_rules.parquet", "--table", f"trips={data}/bronze_yellow.parquet"]
     assert main([*arguments, "--suite", "live"]) == SUCCESS

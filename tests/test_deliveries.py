@@ -79,9 +79,9 @@ def test_a_backfill_changes_one_day_and_can_be_repeated(spark, warehouse):
     daily_tables.publish_kpi_by_day(store_star(feeds, warehouse), warehouse)
     first_day = files_of(warehouse, GENERAL_KPI, FIRST)
     for rows_before in (4, 2):
-        report = daily_tables.backfill_kpi_day(feeds, SECOND, warehouse)
+        report = daily_tables.audited_backfill(feeds, SECOND, warehouse)
         assert_same_rows(report, [(FIRST, 2, 2, 44), (SECOND, rows_before, 2, 44)])
 
     withdrawn = feeds_of(spark, yellow[:2])
-    assert_same_rows(daily_tables.backfill_kpi_day(withdrawn, SECOND, warehouse), [(FIRST, 2, 2, 44)])
+    assert_same_rows(daily_tables.audited_backfill(withdrawn, SECOND, warehouse), [(FIRST, 2, 2, 44)])
     assert first_day and files_of(warehouse, GENERAL_KPI, FIRST) == first_day

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmill.plans.refresh import job
-from starmill.plans.refresh.job import Refresh
+from starmill.plans.refresh.job import Options, Refresh
 from starmill.plans.star.dimensions import DIM_DATE, DIM_TAXI, DIMENSIONS
 from starmill.plans.star.fact import FACT, fact_rows, store_star, store_star_strictly
 from starmill.plans.star.gold import GENERAL_KPI, MAP_ANALYSIS
@@ -26,7 +26,7 @@ GREEN = [bronze_trip(taxi="GREEN")]
 def refresh(warehouse, yellow, *, stop_before_fact=False, **options):
     """Refresh through a new handle on the warehouse, as a new process would, and return the statuses."""
     reopened = Warehouse(warehouse.spark, warehouse.namespace, warehouse.location)
-    attempt = Refresh(*feeds_of(warehouse.spark, yellow, GREEN).values(), reopened, **options)
+    attempt = Refresh(*feeds_of(warehouse.spark, yellow, GREEN).values(), reopened, Options(**options))
     report = attempt.run(stop_before_fact=stop_before_fact)
     return dict(rows_of(report.filter("layer <> 'bronze'").select("table_name", "status")))
 

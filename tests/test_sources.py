@@ -73,7 +73,7 @@ def test_only_the_given_partitions_are_rewritten(spark, warehouse):
     stored = warehouse.replace_partitions("days", frame(spark, [(TUESDAY, 9)], schema), "day")
     assert_same_rows(stored, [(MONDAY, 1), (TUESDAY, 9), (None, 3)])
     assert len(untouched) == 2 and untouched < set(stored.inputFiles())
-    assert_same_rows(warehouse.clear_partition("days", MONDAY), [(TUESDAY, 9), (None, 3)])
+    assert_same_rows(warehouse.clear_partition("days", "day", MONDAY), [(TUESDAY, 9), (None, 3)])
 
 
 def test_a_repeated_batch_replaces_itself(spark, warehouse):
