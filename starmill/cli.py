@@ -119,8 +119,8 @@ def _refresh(options: argparse.Namespace) -> int:
 def _backfill(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     feeds = {table: warehouse.spark.read.parquet(getattr(options, feed)) for feed, table in BRONZE_TABLES.items()}
-    report = backfill_kpi_day(feeds, options.day, warehouse)
-    report.filter(report.full_date == options.day).show()
+    kpi = backfill_kpi_day(feeds, options.day, warehouse)
+    print(f"{options.day} now has {kpi.filter(kpi.full_date == options.day).count()} rows")
     return SUCCESS
 
 

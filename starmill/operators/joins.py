@@ -10,6 +10,9 @@ from starmill.sources.scratch import estimated_bytes, materialize
 
 BROADCAST_LIMIT_SETTING = "starmill.broadcast.maxBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+# Compressed files can unpack into a far larger hash table, so all but the tiniest have their rows counted too.
+_MOST_BROADCAST_ROWS = 2_000_000
+_NOT_WORTH_COUNTING = 64 * 1024
 
 # A key or group with more rows than this is shared out among tasks.
 ROWS_PER_TASK = 100_000
@@ -18,9 +21,11 @@ _MOST_HOT_KEYS = 10_000
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table is small enough to broadcast."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
+    """Whether a stored table is small enough to broadcast, in bytes and in rows."""
+    size = estimated_bytes(table)
+    if size > int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
+        return False
+    return size <= _NOT_WORTH_COUNTING or table.count() <= _MOST_BROADCAST_ROWS
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ def add_delivery(rows: DataFrame, delivery: str, warehouse: Warehouse) -> DataFr
     pending = materialize(figures.join(stored.filter(includes_delivery), list(_KEY), "left_anti"))
     if not pending.isEmpty():
         affected = stored.join(broadcast_if_small(pending), _DAY, "left_semi")
+        # A day and colour has at most two rows here: the stored one and the delivery's.
         merged = (
             affected.unionByName(pending)
             .groupBy(*_KEY)

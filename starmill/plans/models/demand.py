@@ -70,7 +70,16 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 20) ->
 
 
 def _with_forecast(grid: DataFrame) -> DataFrame:
-    """Add ``forecast_trips`` to every hour of the grid, from its ``known`` counts alone."""
+    """Add ``forecast_trips`` to every hour of the grid, from its ``known`` counts alone.
+
+    Each step adds a column, within the borough:
+
+    - ``usual`` is the median total of the days with the same weekday;
+    - ``learned`` is the hour's count, if its day is close enough to the usual one;
+    - ``relative`` is such a day's total over the usual one, and ``trend`` the straight line through these;
+    - the level is the weekday's learned trips per unit of trend, and the shape is the hour's share of them,
+      drawn towards that of all working days or all weekend days.
+    """
 
     def per(aggregate: Column, *group: str) -> Column:
         return aggregate.over(Window.partitionBy("borough", *group))

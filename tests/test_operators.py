@@ -14,13 +14,14 @@ from starmill.operators.changes import add_to_totals, insert_missing, merge_late
 from starmill.operators.dimensions import new_members, under_every_member, with_surrogate_key
 from starmill.operators.drift import KOLMOGOROV_SMIRNOV, TOTAL_VARIATION, distribution_distances
 from starmill.operators.history import version_history
-from starmill.operators.joins import BROADCAST_LIMIT_SETTING, join_evenly
+from starmill.operators.joins import BROADCAST_LIMIT_SETTING, is_small, join_evenly
 from starmill.operators.latest import latest_rows
 from starmill.operators.ordered import previous_value, running_totals
 from starmill.operators.quantiles import exact_percentiles
 from starmill.operators.sampling import sample_per_group
 from starmill.operators.sketches import frequent_items
 from starmill.operators.sql_slots import UnboundSlotError, run_transform, select
+from starmill.sources.scratch import estimated_bytes, materialize
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -80,6 +81,13 @@ def test_a_join_too_large_to_broadcast_spreads_hot_keys_and_loses_nothing(spark,
     assert per_task.agg(F.max("count")).first()[0] < 100
 
 
+def test_a_small_file_with_very_many_rows_is_not_broadcast(spark):
+    assert is_small(materialize(spark.range(100_000)))
+    crowded = materialize(spark.range(2_500_000))
+    assert estimated_bytes(crowded) < 16 * 1024 * 1024
+    assert not is_small(crowded)
+
+
 def test_exact_percentiles(spark):
     rows, percents = skewed_rows(), {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
     found = exact_percentiles(frame(spark, rows, "key string, place int, x long"), ["key"], "x", percents, count="n")

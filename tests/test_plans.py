@@ -82,6 +82,7 @@ def test_the_cutoff_reaches_the_scan(plan, spark, odd_dir):
 def test_money_is_validated_once_and_converted_only_where_used(plan, feeds):
     with_money = plan(revenue.daily_figures(complete_trips(feeds)))
     without_money = plan(places.flows_between_boroughs(complete_trips(feeds)))
+    # Eight charges in two feeds. A filter is printed twice, as a step and in the description of its scan.
     assert (with_money.count("RLIKE"), with_money.count("replace("), shuffles(with_money)) == (32, 16, 1)
     assert "replace(" not in without_money
 
