@@ -32,7 +32,8 @@ def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Submit ``job(item)`` for a handful of items at once, under the caller's job group and pool."""
-    items, inherit = list(items), inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(copy_context().run, inherit(job), item) for item in items}
+    # Each wrapper clones the caller's local properties. Threads that shared a clone would clear each other's.
+    jobs = {item: inheritable_thread_target(spark)(job) for item in items}
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = {item: pool.submit(copy_context().run, own_job, item) for item, own_job in jobs.items()}
     return {item: future.result() for item, future in running.items()}
