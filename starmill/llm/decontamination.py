@@ -24,7 +24,7 @@ PASSAGE_WORDS = 13
 GRAM_WORDS = 6
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _POSITION_MASK = 2**31 - 1
 
 
