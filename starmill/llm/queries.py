@@ -6,11 +6,18 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import decontamination, packing, quality_rules, sharding, token_store
+from starmill.llm import decontamination, language_id, packing, quality_rules, sharding, token_store
+from starmill.llm.language_model.model import score_documents
+from starmill.llm.language_model.training import train_language_model
+from starmill.llm.pii.patterns import PATTERN_KINDS
+from starmill.llm.pii.tagger import find_personal_data, train_tagger
+from starmill.llm.simhash.dedup import group_near_duplicates
 from starmill.llm.support.tokens import Tokenization
+from starmill.llm.warc.reader import read_archives, resolve_revisits
+from starmill.llm.warc.writer import PAGE_ID_FIELD, write_archives
 from starmill.plans.inputs import table_path
 from starmill.sources.scratch import scratch_folder
 
@@ -40,18 +47,86 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.audit_tokens(token_store.read_token_store(spark, path))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the numbers and a digest of its pattern matches, and all ``spans``, the tagger's included."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, matches = read_table(spark, data_dir, "documents"), F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, train_tagger(docs)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and read back each one's record type and the size and digest of its full payload."""
+    path = scratch_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    records = read_archives(spark, path).filter("record_type != 'warcinfo'")
+    measured = records.select(
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.col("headers")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    return resolve_revisits(measured).select(
+        "page_id",
+        *[F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")],
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 4-word shingles, and the smallest id that steps of up to 4 bits reach from it."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to evenly filled shards by their ids, and return them with their slot and shard."""
     docs = read_table(spark, data_dir, "documents")
     return sharding.write_shards(docs, scratch_folder(spark, "shards"), sharding.fill_table(range(SHARDS)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a trigram model of six sevenths of them, beside an add-one unigram ``base_score``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=7)
+    model = train_language_model(docs.filter(~held_out), scratch_folder(spark, "language-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and say where each piece lies."""
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), word_tokens(), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of all documents, learning from the two thirds that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    verdicts = language_id.identify_languages(docs, language_id.learn_languages(docs.filter(~held_out)))
+    return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and the current policy's verdict."""
     ledger = quality_rules.write_ledger(read_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
@@ -83,3 +158,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of the document's id puts it in a fold. A document without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
