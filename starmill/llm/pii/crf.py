@@ -16,8 +16,8 @@ _UNDAMPED_SWEEPS = 100
 
 _LEARNING_RATE = 0.3
 _PRIOR_VARIANCE = 4.0
-# Learning ends once ten steps have lowered the loss by less than this share.
-_LEAST_PROGRESS = 0.02
+# Learning ends once so many steps have lowered the loss by less than this share.
+_PATIENCE, _LEAST_PROGRESS = 30, 0.05
 _MOST_STEPS = 1000
 
 
@@ -40,6 +40,11 @@ class Weights:
     pairwise: np.ndarray
 
 
+def own_scores(graph: Graph, weights: Weights) -> np.ndarray:
+    """The log potential of each label of each token, from its own features alone."""
+    return sum(weights.unary.take(column, axis=0) for column in graph.features.T)
+
+
 def marginals(graph: Graph, weights: Weights) -> np.ndarray:
     """The probability of each label of each token."""
     return _softmax(_propagate(graph, weights)[0])
@@ -47,14 +52,15 @@ def marginals(graph: Graph, weights: Weights) -> np.ndarray:
 
 def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Weights:
     """Learn weights under a Gaussian prior, with Adam. Feature 0 stands for all unknown ones and stays neutral."""
-    weights = Weights(np.zeros((n_features, n_labels), np.float32), np.zeros((len(graph.edges), n_labels, n_labels), np.float32))
-    parameters = (weights.unary, weights.pairwise)
+    shapes = (n_features, n_labels), (len(graph.edges), n_labels, n_labels)
+    parameters = [np.zeros(shape, np.float32) for shape in shapes]
+    weights = Weights(*parameters)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     losses = []
     for step in range(1, _MOST_STEPS + 1):
         loss, gradients = _loss_and_gradients(graph, labels, weights)
         losses.append(loss + sum(np.square(values).sum() for values in parameters) / (2 * _PRIOR_VARIANCE))
-        if step > 30 and min(losses[-10:]) >= (1 - _LEAST_PROGRESS) * min(losses[:-10]):
+        if step > 2 * _PATIENCE and min(losses) >= (1 - _LEAST_PROGRESS) * min(losses[:-_PATIENCE]):
             return weights
         rate = _LEARNING_RATE / (1 + step / 30)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
@@ -70,7 +76,7 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndar
 
     Only tokens whose belief has moved send again, so each document settles by itself, whatever shares its batch.
     """
-    beliefs = sum(weights.unary[column] for column in graph.features.T)
+    beliefs = own_scores(graph, weights)
     messages = [np.zeros((*ends.shape, beliefs.shape[1]), np.float32) for ends in graph.edges]
     potentials, moved, sweep = np.exp(weights.pairwise), np.ones(len(beliefs), bool), 0
     while moved.any():
@@ -79,10 +85,11 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndar
             for way, transfer in enumerate((potential, potential.T)):
                 live = np.flatnonzero(senders[ends[way]])
                 sources, targets = ends[way, live], ends[1 - way, live]
-                message = np.log(_softmax(beliefs[sources] - sent[1 - way, live]) @ transfer)
-                change = (message - message[:, :1] - sent[way, live]) * min(1, _UNDAMPED_SWEEPS / sweep) ** 2
-                sent[way, live] += change
-                beliefs[targets] += change
+                last, answer = sent[way].take(live, axis=0), sent[1 - way].take(live, axis=0)
+                message = np.log(_softmax(beliefs.take(sources, axis=0) - answer) @ transfer)
+                change = (message - message[:, :1] - last) * min(1, _UNDAMPED_SWEEPS / sweep) ** 2
+                sent[way][live] = last + change
+                beliefs[targets] = beliefs.take(targets, axis=0) + change
                 moved[targets[reduce(np.maximum, np.abs(change).T) > _SETTLED]] = True
     return beliefs, messages
 
@@ -94,8 +101,8 @@ def _loss_and_gradients(graph: Graph, labels: np.ndarray, weights: Weights) -> t
     excess = np.repeat((expected - observed).T, graph.features.shape[1], axis=1)
     unary = np.stack([np.bincount(graph.features.ravel(), own, len(weights.unary)) for own in excess], axis=1)
     unary[0] = 0
-    pairwise = []
-    for (earlier, later), (forward, backward), potential in zip(graph.edges, messages, np.exp(weights.pairwise), strict=True):
+    pairwise, potentials = [], np.exp(weights.pairwise)
+    for (earlier, later), (forward, backward), potential in zip(graph.edges, messages, potentials, strict=True):
         left, right = _softmax(beliefs[earlier] - backward), _softmax(beliefs[later] - forward)
         left /= ((left @ potential) * right).sum(axis=1, keepdims=True)
         pairwise.append(left.T @ right * potential - observed[earlier].T @ observed[later])

@@ -69,7 +69,8 @@ def _phrases(draw: random.Random) -> Iterator[tuple[str, str, str | None]]:
 
 
 def _word(draw: random.Random) -> str:
-    return "".join(draw.choice("bdfghklmnprstvz") + draw.choice("aeiouaeiouéü") for _ in range(6))[: draw.randint(3, 10)]
+    syllables = (draw.choice("bdfghklmnprstvz") + draw.choice("aeiouaeiouéü") for _ in range(5))
+    return "".join(syllables)[: draw.randint(3, 10)]
 
 
 def _digits(draw: random.Random, layout: str) -> str:
@@ -85,8 +86,9 @@ def _card(draw: random.Random) -> str:
 
 def _secret(draw: random.Random) -> str:
     alphabet = draw.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-    characters = [*draw.choices(alphabet, k=draw.choice((6, 8, 10, 14, 18, 22, 30, 38, 62))), "a", draw.choice(string.digits)]
-    return "".join(draw.sample(characters, len(characters)))
+    length = draw.choice((8, 10, 12, 16, 20, 24, 32, 40, 64))
+    characters = [draw.choice("abcdef"), draw.choice(string.digits), *draw.choices(alphabet, k=length - 2)]
+    return "".join(draw.sample(characters, length))
 
 
 _MAKERS: dict[str, Callable[[random.Random], str]] = {

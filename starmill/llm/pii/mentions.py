@@ -63,7 +63,8 @@ def find_mentions(texts: Iterable[tuple[str, Sequence[Span]]], number_of: Callab
             last_like[likeness], last_end = token, end
     edges = [np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (chain, skip)]
     owners, starts, ends, patterns = np.array(places, np.int64).reshape(-1, 4).T
-    return Mentions(Graph(np.array(features, np.int64).reshape(-1, _FEATURES_PER_TOKEN), edges), owners, starts, ends, patterns > 0)
+    graph = Graph(np.array(features, np.int64).reshape(-1, _FEATURES_PER_TOKEN), edges)
+    return Mentions(graph, owners, starts, ends, patterns > 0)
 
 
 def kinds_by_position(text: str, spans: Iterable[Span]) -> bytearray:
@@ -77,8 +78,9 @@ def kinds_by_position(text: str, spans: Iterable[Span]) -> bytearray:
 def _tokens(text: str, backwards: str) -> Iterator[tuple[int, int]]:
     length, last_end = len(text), 0
     for match in _FROM_FIRST_SIGN.finditer(text):
-        sign, end = match.span()
-        start = sign if text[sign - 1] in " \n" else length - _LEADING_PART.match(backwards, length - sign, length - last_end).end()
+        start, end = match.span()
+        if text[start - 1] not in " \n":
+            start = length - _LEADING_PART.match(backwards, length - start, length - last_end).end()
         yield start, end
         last_end = end
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.pii import crf
 from starmill.llm.pii.examples import Example, surrogate_examples
-from starmill.llm.pii.mentions import Feature, find_mentions, kinds_by_position
+from starmill.llm.pii.mentions import Feature, Mentions, find_mentions, kinds_by_position
 from starmill.llm.pii.patterns import KINDS, Span, find_patterns, in_reading_order
 from starmill.llm.support.documents import sample_texts
 from starmill.llm.support.tasks import per_text
@@ -23,7 +23,7 @@ _LONGEST_CARRIER_BYTES = 1200
 _LEAST_FEATURE_USES = 4
 _CHUNK_BYTES = 1024 * 1024
 _SPANS = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"
-_SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()}))
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Tagger:
         """Per text all pattern matches, and the runs of other tokens whose likeliest label is a kind of data."""
         found = [find_patterns(text) for text in texts]
         mentions = find_mentions(zip(texts, found, strict=True), self.features.__getitem__)
-        labels = np.where(mentions.matched, 0, crf.marginals(mentions.graph, self.weights).argmax(axis=1))
+        labels = np.where(mentions.matched, 0, self._labels(mentions))
         earlier, later = mentions.graph.edges[0]
         continues = np.zeros(len(labels), bool)
         continues[later] = labels[earlier] == labels[later]
@@ -47,6 +47,13 @@ class Tagger:
             spans.append(Span(start, int(mentions.ends[token]), KINDS[labels[token] - 1]))
         return [in_reading_order(spans) for spans in found]
 
+    def _labels(self, mentions: Mentions) -> np.ndarray:
+        """Loops amplify faint evidence, so a kind counts only in a text where some token has it on its own merits."""
+        attested = np.zeros((mentions.owners.max(initial=0) + 1, 1 + len(KINDS)), bool)
+        attested[mentions.owners, crf.own_scores(mentions.graph, self.weights).argmax(axis=1)] = True
+        labels = crf.marginals(mentions.graph, self.weights).argmax(axis=1)
+        return labels * attested[mentions.owners, labels]
+
 
 def fit_tagger(examples: Iterable[Example]) -> Tagger:
     """Learn from a sample of texts, each with the spans of all its personal data."""
@@ -82,7 +89,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     empty text has none. Null and repeated ids and rows are all returned. Other columns are ignored, and an empty
     table stays empty.
     """
-    spans = per_text(lambda texts: pa.array(tagger.tag(texts.to_pylist()), _SPAN_LISTS), _SPANS, _CHUNK_BYTES)
+    spans = per_text(lambda texts: pa.array(tagger.tag(texts.to_pylist()), pa.list_(_SPAN)), _SPANS, _CHUNK_BYTES)
     return docs.select("doc_id", spans.alias("spans"))
 
 
