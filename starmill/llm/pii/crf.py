@@ -10,12 +10,14 @@ from functools import reduce
 
 import numpy as np
 
+CHAIN, SKIP = 0, 1
+
 _SETTLED = 0.01
 # On a graph with loops messages may circle for ever. From this sweep on, ever stronger damping brings them to rest.
 _UNDAMPED_SWEEPS = 100
 
-_LEARNING_RATE = 0.3
-_PRIOR_VARIANCE = 4.0
+_LEARNING_RATE = 0.6
+_PRIOR_VARIANCE = 100.0
 # Learning ends once so many steps have lowered the loss by less than this share.
 _PATIENCE, _LEAST_PROGRESS = 30, 0.05
 _MOST_STEPS = 1000
@@ -23,7 +25,7 @@ _MOST_STEPS = 1000
 
 @dataclass(frozen=True)
 class Graph:
-    """Tokens, with a row of feature numbers each, and per kind of edge two rows: the earlier and the later token.
+    """Tokens, with a row of feature numbers each, and the ``CHAIN`` and ``SKIP`` edges as earlier and later tokens.
 
     Within one kind, a token has at most one edge to an earlier token and one to a later one.
     """
@@ -40,18 +42,17 @@ class Weights:
     pairwise: np.ndarray
 
 
-def own_scores(graph: Graph, weights: Weights) -> np.ndarray:
-    """The log potential of each label of each token, from its own features alone."""
-    return sum(weights.unary.take(column, axis=0) for column in graph.features.T)
-
-
 def marginals(graph: Graph, weights: Weights) -> np.ndarray:
     """The probability of each label of each token."""
     return _softmax(_propagate(graph, weights)[0])
 
 
 def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Weights:
-    """Learn weights under a Gaussian prior, with Adam. Feature 0 stands for all unknown ones and stays neutral."""
+    """Learn weights under a Gaussian prior, with Adam. Feature 0 stands for none and stays neutral.
+
+    Three constraints keep a label from depending on how often a token recurs: edges penalise unequal labels but
+    never reward equal ones, skip edges have one penalty for all labels, and anything may follow label 0 freely.
+    """
     shapes = (n_features, n_labels), (len(graph.edges), n_labels, n_labels)
     parameters = [np.zeros(shape, np.float32) for shape in shapes]
     weights = Weights(*parameters)
@@ -68,6 +69,8 @@ def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Wei
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             values -= rate * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
+        weights.pairwise[:] = np.minimum(weights.pairwise, 0) * (1 - np.eye(n_labels))
+        weights.pairwise[CHAIN, 0] = 0
     raise ArithmeticError(f"The random field has not converged after {_MOST_STEPS} steps")
 
 
@@ -76,7 +79,7 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndar
 
     Only tokens whose belief has moved send again, so each document settles by itself, whatever shares its batch.
     """
-    beliefs = own_scores(graph, weights)
+    beliefs = sum(weights.unary.take(column, axis=0) for column in graph.features.T)
     messages = [np.zeros((*ends.shape, beliefs.shape[1]), np.float32) for ends in graph.edges]
     potentials, moved, sweep = np.exp(weights.pairwise), np.ones(len(beliefs), bool), 0
     while moved.any():
@@ -106,6 +109,7 @@ def _loss_and_gradients(graph: Graph, labels: np.ndarray, weights: Weights) -> t
         left, right = _softmax(beliefs[earlier] - backward), _softmax(beliefs[later] - forward)
         left /= ((left @ potential) * right).sum(axis=1, keepdims=True)
         pairwise.append(left.T @ right * potential - observed[earlier].T @ observed[later])
+    pairwise[SKIP][:] = pairwise[SKIP].sum() - pairwise[SKIP].trace()
     return -np.log(expected[np.arange(len(labels)), labels] + 1e-12).sum(), [unary, np.stack(pairwise)]
 
 

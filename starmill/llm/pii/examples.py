@@ -31,12 +31,18 @@ _HARMLESS = (
     '{}|{}|{}|{},|({})|"{}"|.\n{}|. {}|! {}|, {}|in {}|by {}|by {}|is {}|is {}|order {}|number {}|commit {}|note: {}'
     '|id = "{}"|. Then {}|. But {}|. When {}'
 ).split("|")
+_PHONE_LAYOUTS = ("000-000-0000", "(000) 000-0000", "000.000.0000", "000 0000000", "000-0000", "00000000")
 _DRAWN_KINDS = ("name", "name", "name", "name", "secret", "secret", "phone", "phone", "card", "email", "ip")
 
 
 def surrogate_examples(carriers: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
-    """``count`` examples, using the carrier texts in turn. A carrier's own pattern matches are labelled too."""
+    """``count`` examples, using the carrier texts in turn.
+
+    A carrier's own pattern matches are labelled too. One with a cue is passed over, as it may hold unlabelled data.
+    """
     draw = random.Random(seed)
+    leads = {cue.partition("{}")[0].lower() for cues in CUES.values() for cue in cues} - {""}
+    carriers = [text for text in carriers if not any(lead in text.lower() for lead in leads)]
     for carrier in islice(cycle(carriers or [""]), count):
         pieces = [(word, "", None) for word in re.findall(r"\S+\s*", carrier + " ")]
         for phrase in (phrase for _ in range(5) for phrase in _phrases(draw)):
@@ -54,7 +60,7 @@ def _phrases(draw: random.Random) -> Iterator[tuple[str, str, str | None]]:
     """The wording, value and kind of each mention of one made-up thing; a decoy has no kind."""
     kind = draw.choice(_DRAWN_KINDS)
     value, cue = _MAKERS[kind](draw), draw.choice(CUES[kind])
-    is_decoy = not find_patterns(value) and kind != "email" and (cue == "{}" or draw.random() < 0.45)
+    is_decoy = not find_patterns(value) and (cue == "{}" or draw.random() < 0.45)
     label = None if is_decoy else kind
 
     def followed(wording: str) -> str:
@@ -62,7 +68,7 @@ def _phrases(draw: random.Random) -> Iterator[tuple[str, str, str | None]]:
         return f"{wording} {_word(draw).title() if kind != 'name' and draw.random() < 0.3 else _word(draw)} "
 
     yield followed(draw.choice(_HARMLESS) if is_decoy else cue), value, label
-    for _ in range(draw.choice((0, 0, 1, 1, 2, 3, 8))):
+    for _ in range(draw.choice((0, 0, 1, 1, 2, 3, 5))):
         again = draw.choice((value, value.split()[-1])) if kind in ("name", "phone") else value
         again = again.upper() if kind == "name" and draw.random() < 0.1 else again
         yield followed(draw.choice(_HARMLESS)), again, label
@@ -94,8 +100,8 @@ def _secret(draw: random.Random) -> str:
 _MAKERS: dict[str, Callable[[random.Random], str]] = {
     "name": lambda draw: " ".join(_word(draw).title() for _ in range(draw.choice((1, 2, 2)))),
     "secret": _secret,
-    "phone": lambda draw: _digits(draw, draw.choice(("000-000-0000", "(000) 000-0000", "000.000.0000", "000 0000000"))),
+    "phone": lambda draw: _digits(draw, draw.choice(_PHONE_LAYOUTS)),
     "card": _card,
-    "email": lambda draw: f"{_word(draw)}.{_word(draw)}@{_word(draw)}.example",
-    "ip": lambda draw: f"10.{draw.randrange(256)}.{draw.randrange(256)}.{draw.randrange(256)}",
+    "email": lambda draw: f"{_word(draw)}.{_word(draw)}@{_word(draw)}{draw.choice(('.example', '.example', ''))}",
+    "ip": lambda draw: f"10.{draw.randrange(320)}.{draw.randrange(320)}.{draw.randrange(320)}",
 }

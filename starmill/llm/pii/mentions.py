@@ -17,14 +17,18 @@ from starmill.llm.pii.patterns import KINDS, Span, digits_of
 
 Feature = tuple[str | int, ...]
 
+# A token's first features are the words before it.
+CUE_FEATURES = 2
+
 _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x10000))))
 _FROM_FIRST_SIGN = re.compile(rf"[{_CAPITALS}0-9@]\w*+(?:[.@+/-]\w++)*+")
 # These two read a reversed text, so that they look leftwards from a token.
 _LEADING_PART = re.compile(r"(?:[.+/-]?\w)*+")
-_LEFT_CONTEXT = re.compile(r"(\W{0,5})(\w{0,16})\W{0,5}(\w{0,16})")
+_LEFT_CONTEXT = re.compile(r"\W{0,5}(\w{0,16})\W{0,5}(\w{0,16})")
 _JOINING_GAPS = frozenset([" ", "-", "'", " (", ") ", ")"])
 _RUNS = re.compile(r"(.)\1+")
-_FEATURES_PER_TOKEN = 8
+_NO_LOOKS = (0,) * 5
+_FEATURES_PER_TOKEN = CUE_FEATURES + 1 + len(_NO_LOOKS)
 
 
 @dataclass(frozen=True)
@@ -39,28 +43,23 @@ class Mentions:
 
 
 def find_mentions(texts: Iterable[tuple[str, Sequence[Span]]], number_of: Callable[[Feature], int]) -> Mentions:
-    """Build one graph over some texts, each given with its pattern matches."""
+    """Build one graph over some texts, each given with its pattern matches. Number 0 stands for no feature."""
     features, places, chain, skip = [], [], [], []
     for owner, (text, spans) in enumerate(texts):
         backwards, kinds, last_like, last_end = text[::-1], kinds_by_position(text, spans), {}, None
         for start, end in _tokens(text, backwards):
             token, overlaps = len(places), kinds[start:end] if spans else b"\0"
-            form, likeness, own_features = _describe(text[start:end])
-            gap, previous, second = _LEFT_CONTEXT.match(backwards, len(text) - start).groups()
-            previous, second = previous[::-1].lower(), second[::-1].lower()
-            context = (
-                ("pattern", form, max(overlaps)),
-                ("gap", form, gap[::-1]),
-                ("previous", form, previous),
-                ("previous two", form, second, previous),
-            )
-            features.extend(map(number_of, own_features + context))
-            places.append((owner, start, end, min(overlaps)))
-            if last_end is not None and start - last_end <= 2 and text[last_end:start] in _JOINING_GAPS:
+            form, likeness, looks = _describe(text[start:end])
+            if is_joined := last_end is not None and start - last_end <= 2 and text[last_end:start] in _JOINING_GAPS:
                 chain.append((token - 1, token))
-            if likeness and likeness in last_like:
+            if is_repeat := likeness and likeness in last_like:
                 skip.append((last_like[likeness], token))
             last_like[likeness], last_end = token, end
+            features += map(number_of, _cues(form, *_LEFT_CONTEXT.match(backwards, len(text) - start).groups()))
+            features.append(number_of(("pattern", form, max(overlaps))) if any(overlaps) else 0)
+            # A token's looks count once. Counted at each mention, they would in the end outvote any cue.
+            features += _NO_LOOKS if is_repeat else map(number_of, (*looks, ("joined", form, is_joined)))
+            places.append((owner, start, end, min(overlaps)))
     edges = [np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (chain, skip)]
     owners, starts, ends, patterns = np.array(places, np.int64).reshape(-1, 4).T
     graph = Graph(np.array(features, np.int64).reshape(-1, _FEATURES_PER_TOKEN), edges)
@@ -85,9 +84,14 @@ def _tokens(text: str, backwards: str) -> Iterator[tuple[int, int]]:
         last_end = end
 
 
+def _cues(form: str, previous_backwards: str, second_backwards: str) -> tuple[Feature, Feature]:
+    previous, second = previous_backwards[::-1].lower(), second_backwards[::-1].lower()
+    return ("previous", form, previous), ("previous two", form, second, previous)
+
+
 @lru_cache(maxsize=50_000)
 def _describe(token: str) -> tuple[str, str, tuple[Feature, ...]]:
-    """A token's broad form, what similar tokens have in common (nothing, for short numbers), and its own features."""
+    """A token's broad form, what similar tokens have in common (nothing, for short numbers), and its looks."""
     digits, word = digits_of(token), token.casefold()
     if "@" in token:
         form, likeness = "address", word

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.pii import crf
 from starmill.llm.pii.examples import Example, surrogate_examples
-from starmill.llm.pii.mentions import Feature, Mentions, find_mentions, kinds_by_position
+from starmill.llm.pii.mentions import CUE_FEATURES, Feature, Mentions, find_mentions, kinds_by_position
 from starmill.llm.pii.patterns import KINDS, Span, find_patterns, in_reading_order
 from starmill.llm.support.documents import sample_texts
 from starmill.llm.support.tasks import per_text
@@ -20,7 +20,7 @@ TRAINING_BYTES = 512 * 1024
 TRAINING_EXAMPLES = 1000
 
 _LONGEST_CARRIER_BYTES = 1200
-_LEAST_FEATURE_USES = 4
+_LEAST_FEATURE_TEXTS = 12
 _CHUNK_BYTES = 1024 * 1024
 _SPANS = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()})
@@ -34,11 +34,11 @@ class Tagger:
     weights: crf.Weights
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Per text all pattern matches, and the runs of other tokens whose likeliest label is a kind of data."""
+        """Per text all pattern matches, and the runs of other tokens that more likely than not are of one kind."""
         found = [find_patterns(text) for text in texts]
         mentions = find_mentions(zip(texts, found, strict=True), self.features.__getitem__)
-        labels = np.where(mentions.matched, 0, self._labels(mentions))
-        earlier, later = mentions.graph.edges[0]
+        labels = (crf.marginals(mentions.graph, self.weights) > 0.5).argmax(axis=1) * ~mentions.matched
+        earlier, later = mentions.graph.edges[crf.CHAIN]
         continues = np.zeros(len(labels), bool)
         continues[later] = labels[earlier] == labels[later]
         for token in np.flatnonzero(labels):
@@ -47,27 +47,19 @@ class Tagger:
             spans.append(Span(start, int(mentions.ends[token]), KINDS[labels[token] - 1]))
         return [in_reading_order(spans) for spans in found]
 
-    def _labels(self, mentions: Mentions) -> np.ndarray:
-        """Loops amplify faint evidence, so a kind counts only in a text where some token has it on its own merits."""
-        attested = np.zeros((mentions.owners.max(initial=0) + 1, 1 + len(KINDS)), bool)
-        attested[mentions.owners, crf.own_scores(mentions.graph, self.weights).argmax(axis=1)] = True
-        labels = crf.marginals(mentions.graph, self.weights).argmax(axis=1)
-        return labels * attested[mentions.owners, labels]
-
 
 def fit_tagger(examples: Iterable[Example]) -> Tagger:
     """Learn from a sample of texts, each with the spans of all its personal data."""
     examples = list(examples)
     texts, seen = [(text, find_patterns(text)) for text, _ in examples], {}
-    mentions = find_mentions(texts, lambda feature: seen.setdefault(feature, len(seen)))
-    # Features are counted once per text, so that a made-up value doesn't become one by recurring.
-    uses = np.bincount(np.unique(mentions.graph.features * len(texts) + mentions.owners[:, None]) // len(texts))
-    numbers = np.where(uses >= _LEAST_FEATURE_USES, np.cumsum(uses >= _LEAST_FEATURE_USES), 0)
-    features = Counter({feature: int(numbers[index]) for feature, index in seen.items() if numbers[index]})
-
+    mentions = find_mentions(texts, lambda feature: seen.setdefault(feature, 1 + len(seen)))
     truth = [kinds_by_position(*example) for example in examples]
     places = zip(mentions.owners, mentions.starts, mentions.ends, strict=True)
     labels = np.array([max(truth[owner][start:end]) for owner, start, end in places], np.int64)
+
+    telling = _telling_features(mentions, labels, len(texts))
+    numbers = telling.cumsum() * telling
+    features = Counter({feature: int(numbers[index]) for feature, index in seen.items() if telling[index]})
     graph = crf.Graph(numbers[mentions.graph.features], mentions.graph.edges)
     return Tagger(features, crf.fit(graph, labels, 1 + len(features), 1 + len(KINDS)))
 
@@ -106,6 +98,15 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(redact, "string", _CHUNK_BYTES)))
 
 
+def _telling_features(mentions: Mentions, labels: np.ndarray, n_texts: int) -> np.ndarray:
+    """Which features occur in enough texts and, if they are preceding words, nearly always before personal data."""
+    features = mentions.graph.features
+    texts = np.bincount(np.unique(features * n_texts + mentions.owners[:, None]) // n_texts, minlength=1)
+    cues = features[:, :CUE_FEATURES]
+    uses, false_alarms = (np.bincount(own.ravel(), minlength=len(texts)) for own in (cues, cues[labels == 0]))
+    return (texts >= _LEAST_FEATURE_TEXTS) & (10 * false_alarms <= uses) & (np.arange(len(texts)) > 0)
+
+
 def _redacted(text: str, spans: Sequence[Span]) -> str:
     pieces, done = [], 0
     for span in spans:
