@@ -31,7 +31,7 @@ def spanning_links(
     and ``block`` only decide how the work is divided.
     """
     key_bits = key_bits or max(_SHORTEST_KEY_BITS, fingerprints.count().bit_length() - _BUCKET_BITS)
-    buckets = _bounded_buckets(fingerprints.select("fingerprint"), golay.plan_tables(max_distance, key_bits), block)
+    buckets = bounded_buckets(fingerprints.select("fingerprint"), golay.plan_tables(max_distance, key_bits), block)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
@@ -40,7 +40,7 @@ def spanning_links(
     return per_partition(buckets.repartition("bucket").sortWithinPartitions("bucket"), verify, EDGES)
 
 
-def _bounded_buckets(fingerprints: DataFrame, tables: Sequence[golay.Table], block: int) -> DataFrame:
+def bounded_buckets(fingerprints: DataFrame, tables: Sequence[golay.Table], block: int) -> DataFrame:
     """Each fingerprint under each of its keys, with no bucket much larger than two blocks.
 
     A crowded bucket, as a large family of near copies makes, is dealt into blocks, and each two blocks meet in a
