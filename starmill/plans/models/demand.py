@@ -16,16 +16,18 @@ FORECAST_FROM = date(2024, 3, 25)
 _WEEK = 7 * 24
 # A day is ordinary while it is this close to its weekday's median, give or take counting noise.
 _ORDINARY_DEVIATION = 0.1
+# A day with less than this share of the trips of a typical trip's day says nothing about its weekday.
+_STRAY_SHARE = 0.05
 # A weekday needs about this many trips before its own hourly shape outweighs that of similar days.
 _SHAPE_PRIOR_TRIPS = 20_000
 
 
-def forecast_week(trips: DataFrame, start: date = FORECAST_FROM, history_weeks: int = 12) -> DataFrame:
-    """Forecast each borough's pickups for the 168 hours from ``start``, learning only from earlier ones.
+def forecast_week(trips: DataFrame, start: date = FORECAST_FROM) -> DataFrame:
+    """Forecast each borough's pickups for the 168 hours from ``start``, learning from all earlier days with trips.
 
     A forecast is the product of the weekday's level, a linear trend, and the hour's share of the day.
-    Holidays, surges and outages are left out of all three. Actual pickups and those of a week before are
-    returned beside it. After one aggregation, all work is on a fixed grid of hours per borough.
+    Holidays, surges, outages and the stray days of wrong clocks are left out of all three. Actual pickups and those
+    of a week before are returned beside it. After one aggregation, all work is on one row per borough and hour.
     """
     pickup, offset = F.col("pickup_datetime"), F.col("offset")
     hours_from_start = F.datediff(day_of(pickup), F.lit(start)).cast("long") * 24 + F.hour(pickup)
@@ -33,11 +35,12 @@ def forecast_week(trips: DataFrame, start: date = FORECAST_FROM, history_weeks:
         trips.groupBy(BOROUGH.of(F.col("pickup_location_id")).alias("borough"), hours_from_start.alias("offset"))
         .agg(F.count("*").alias("actual_trips"))
     )
+    known_days = counts.filter(offset < 0).select("borough", F.floor(offset / 24).alias("day"))
+    two_weeks = known_days.select("borough").distinct().withColumn("day", F.explode(F.lit(list(range(-7, 7)))))
     grid = (
-        counts.filter(offset < 0)
-        .select("borough")
+        known_days.union(two_weeks)
         .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(-history_weeks * _WEEK), F.lit(_WEEK - 1))))
+        .select("borough", F.explode(F.sequence(24 * F.col("day"), 24 * F.col("day") + 23)).alias("offset"))
         .join(counts, ["borough", "offset"], "left")
         .fillna(0, ["actual_trips"])
         .withColumn("hour_start", F.lit(start).cast("timestamp_ntz") + hours(offset))
@@ -74,9 +77,10 @@ def _with_forecast(grid: DataFrame) -> DataFrame:
 
     Each step adds a column, within the borough:
 
-    - ``usual`` is the median total of the days with the same weekday;
+    - ``usual`` is the median total of the days with the same weekday, stray days aside;
     - ``learned`` is the hour's count, if its day is close enough to the usual one;
-    - ``relative`` is such a day's total over the usual one, and ``trend`` the straight line through these;
+    - ``relative`` is such a day's total over the usual one, and ``trend`` the straight line through these,
+      held level from two weeks after the last of them;
     - the level is the weekday's learned trips per unit of trend, and the shape is the hour's share of them,
       drawn towards that of all working days or all weekend days.
     """
@@ -87,7 +91,10 @@ def _with_forecast(grid: DataFrame) -> DataFrame:
     day, day_total, usual = day_of(F.col("hour_start")), F.col("day_total"), F.col("usual")
     # Twice the root of a count has a standard deviation of about 1, however large the count is.
     ordinary = 2 * F.abs(F.sqrt(day_total) - F.sqrt(usual)) <= _ORDINARY_DEVIATION * F.sqrt(usual) + 3
-    growth = per(F.regr_intercept("relative", "day")) + per(F.regr_slope("relative", "day")) * F.col("day")
+    # Weighted by trips, the median is that of the real days however many stray ones there are.
+    typical = per(F.percentile("day_total", 0.5, F.coalesce("known", F.lit(0))))
+    trend_day = F.least("day", per(F.max(F.when(ordinary, F.col("day")))) + 14)
+    growth = per(F.regr_intercept("relative", "day")) + per(F.regr_slope("relative", "day")) * trend_day
     similar_days_shape = ratio(per(F.sum("learned"), "weekend", "hour"), per(F.sum("learned"), "weekend"))
     shape = ratio(
         per(F.sum("learned"), "weekday", "hour") + _SHAPE_PRIOR_TRIPS * similar_days_shape,
@@ -102,8 +109,9 @@ def _with_forecast(grid: DataFrame) -> DataFrame:
     }
     return (
         grid.withColumns(calendar)
-        .withColumn("day_total", per(F.sum("known"), "day"))
-        .withColumn("usual", per(F.median(F.nullif(day_total, F.lit(0))), "weekday"))
+        .withColumn("day_total", F.nullif(per(F.sum("known"), "day"), F.lit(0)))
+        .withColumn("real_total", F.when(day_total > _STRAY_SHARE * typical, day_total))
+        .withColumn("usual", per(F.median("real_total"), "weekday"))
         .withColumn("learned", F.when(ordinary, F.col("known")))
         .withColumn("relative", F.when(ordinary, day_total / usual))
         .withColumn("trend", F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(0.1)))

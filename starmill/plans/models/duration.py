@@ -7,12 +7,12 @@ absolute error.
 
 from math import log
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.plans.models.features import corridor, hashed, hour_slot, ridge_settings, size_band
+from starmill.plans.models.features import corridor, fit_to_convergence, hashed, hour_slot, ridge_settings, size_band
 from starmill.plans.trips import MAX_MINUTES, MIN_MINUTES, ROUTE, trip_seconds
 from starmill.sources.folders import VersionedFolder
 from starmill.sources.parquet import literal_table
@@ -41,7 +41,7 @@ def train(timed_trips: DataFrame, target: VersionedFolder) -> None:
             allowMissingColumns=True,
         )
     regression = LinearRegression(solver="l-bfgs", **ridge_settings(cells, prior_trips=1))
-    model = Pipeline(stages=[hashed(_CATEGORIES, ["log_miles"]), regression]).fit(cells)
+    model = fit_to_convergence(hashed(_CATEGORIES, ["log_miles"]), regression, cells)
     target.publish(lambda path: model.save(f"{path}/model"))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ LEARN_BEFORE = datetime(2024, 3, 15)
 
 # Room for a few hundred categories to be hashed with hardly a collision.
 _HASHED_FEATURES = 1 << 15
+# Fits stop at their tolerance, long before this.
+MOST_ITERATIONS = 2_000
 
 
 def hashed(categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureHasher:
@@ -33,7 +36,15 @@ def ridge_settings(cells: DataFrame, prior_trips: float) -> dict[str, object]:
     The penalty weighs as much as ``prior_trips`` trips, so it tames rare categories and fades as the data grows.
     """
     penalty = prior_trips / cells.agg(F.sum("trips")).first()[0]
-    return {"weightCol": "trips", "regParam": penalty, "standardization": False, "maxIter": 40, "tol": 1e-4}
+    return {"weightCol": "trips", "regParam": penalty, "standardization": False, "tol": 1e-4}
+
+
+def fit_to_convergence(features: FeatureHasher, regression: Estimator, cells: DataFrame) -> PipelineModel:
+    """Fit a linear model on hashed features. A fit that doesn't reach its tolerance is an error, not a model."""
+    model = Pipeline(stages=[features, regression.setMaxIter(MOST_ITERATIONS)]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise ArithmeticError(f"The model has not converged after {MOST_ITERATIONS} iterations")
+    return model
 
 
 def is_history(pickup: str, learn_before: datetime) -> Column:

@@ -1,12 +1,12 @@
 """The chance of a tip, by logistic regression. Meters record only the tips paid by card."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.plans.models.features import hashed, ridge_settings, size_band
+from starmill.plans.models.features import fit_to_convergence, hashed, ridge_settings, size_band
 from starmill.plans.vocabulary import BOROUGH, CARD_PAYMENT
 from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import checkpoint
@@ -31,7 +31,7 @@ def train(examples: DataFrame) -> PipelineModel:
     prior = literal_table(cells.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips long")
     cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
     regression = LogisticRegression(**ridge_settings(cells, prior_trips=4))
-    return Pipeline(stages=[hashed(_CATEGORIES), regression]).fit(cells)
+    return fit_to_convergence(hashed(_CATEGORIES), regression, cells)
 
 
 def predict(trips: DataFrame, model: PipelineModel) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 
 from starmill.operators.clustering import assign_clusters
 from starmill.operators.frequencies import predict_commonest
+from starmill.plans import inputs
 from starmill.plans.layout import DROPOFF, PICKUP
-from starmill.plans.models import anomalies, demand, duration, tariff
-from starmill.plans.trips import complete_trips
+from starmill.plans.models import anomalies, demand, duration, features, tariff, tips
+from starmill.plans.trips import complete_trips, is_timed
 from tests.builders import bronze_trip, feeds_of, frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -60,6 +61,25 @@ def test_a_forecast_follows_the_weekly_shape_and_ignores_surges_and_the_future(s
     assert_same_rows(busy, [(datetime(2024, 3, 25 + day, 8), 30.0 if day < 5 else 10.0) for day in range(7)])
 
 
+def test_a_forecast_learns_from_old_history_and_not_from_stray_days(spark):
+    autumn = [(42, datetime(2023, 10, 1, 8) + timedelta(days=days)) for days in range(90) for _ in range(30)]
+    strays = [(42, datetime(2001, 1, 1, 3) + timedelta(days=5 * days)) for days in range(400)]
+    trips = frame(spark, autumn + strays, "pickup_location_id int, pickup_datetime timestamp_ntz")
+    busy = demand.forecast_week(trips).filter("forecast_trips > 0").select("hour_start", "forecast_trips")
+    assert_same_rows(busy, [(datetime(2024, 3, 25 + day, 8), 30.0) for day in range(7)])
+
+
+def test_a_fit_runs_to_its_tolerance_or_fails(spark, sample_dir, warehouse, monkeypatch):
+    trips = inputs.trips(spark, sample_dir)
+    history = tips.train(tips.card_trips(trips)).stages[-1].summary.objectiveHistory
+    assert history[-5] - history[-1] < 1e-4 * history[0]
+    monkeypatch.setattr(features, "MOST_ITERATIONS", 3)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        tips.train(tips.card_trips(trips))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        duration.train(trips.filter(is_timed()), warehouse.folder("model"))
+
+
 def test_fewer_distinct_points_than_clusters_get_one_each(spark):
     points = frame(spark, [([0.0, 1.0],), ([0.0, 1.0],), ([1.0, 0.0],), ([0.5, 0.5],)], "point array<double>")
     sizes = assign_clusters(points, "point", 4).groupBy("cluster", "distance").count().drop("cluster")
