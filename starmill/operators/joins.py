@@ -16,8 +16,8 @@ _NOT_WORTH_COUNTING = 64 * 1024
 
 # A key or group with more rows than this is shared out among tasks.
 ROWS_PER_TASK = 100_000
-# Only the largest keys are salted. Any other holds less than one in this many rows, and joins as usual.
-_MOST_HOT_KEYS = 10_000
+# No stage needs more tasks than this, so beyond it pieces grow instead. That also bounds the number of hot keys.
+_MOST_PIECES = 1_000_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -45,10 +45,12 @@ def join_evenly(
         return rows.join(F.broadcast(table), list(on), how)
 
     hot_names = [f"_hot_{name}" for name in on]
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task)).toDF(*hot_names, "_pieces")
-    hot = materialize(sizes.filter("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS))
-    if hot.isEmpty():
+    crowded = materialize(rows.groupBy(*on).count().toDF(*hot_names, "_rows").filter(F.col("_rows") > rows_per_task))
+    total = crowded.agg(F.sum("_rows")).first()[0]
+    if total is None:
         return rows.join(table, list(on), how)
+    piece_rows = max(rows_per_task, total / _MOST_PIECES)
+    hot = crowded.select(*hot_names, F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).filter("_pieces > 1")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         is_hot = all_of(F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on)
