@@ -1,8 +1,7 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import re
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -21,12 +20,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse if all machines see that."""
     checkpoints = spark.sparkContext.getCheckpointDir() or ""
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
-    if not path and not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not path and not is_local(spark) and warehouse.startswith("file:"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    root = Folder(spark, path or tempfile.mkdtemp(prefix="starmill-"))
+    root = Folder(spark, path or f"{warehouse}/starmill-scratch")
     # Spark itself reads the setting only when it starts.
     if not checkpoints.startswith(root.path):
         spark.sparkContext.setCheckpointDir(root.path)
@@ -35,25 +35,41 @@ def shared_root(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage. It goes with the enclosing scope, or else when Spark exits."""
-    root, scope = shared_root(spark), _scope.get()
-    name = root.make_child(f"starmill-{purpose}", temporary=scope is None)
-    if scope is not None:
-        scope.callback(root.discard_child, name)
+    root = shared_root(spark)
+    name = root.make_child(f"starmill-{purpose}", temporary=_scope.get() is None)
+    release_with_scope(lambda: root.discard_child(name))
     return root.path_of(name)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of a block, the scratch folders made in it. A long-lived job needs this."""
+    """Remove, at the end of a block, the scratch folders, checkpoints and namespaces made in it.
+
+    A long-lived job needs this.
+    """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
+def release_with_scope(release: Callable[[], object]) -> bool:
+    """Have the enclosing scope call ``release`` as it ends. Returns whether there is a scope."""
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(release)
+    return scope is not None
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping their partitions and order."""
+    context = rows.sparkSession.sparkContext
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    number = stored._jdf.queryExecution().logical().rdd().id()
+    # This is what Spark's own cleaner calls, if it is enabled, once the rows have been garbage collected.
+    cleaner = context._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData
+    release_with_scope(lambda: cleaner.cleanCheckpoint(context._jsc.sc(), number))
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named Parquet tables in one namespace of Spark's catalog."""
 
+import atexit
 import re
 import uuid
 from hashlib import sha256
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from starmill.functions.logic import quoted
 from starmill.sources.folders import Folder, Version, VersionedFolder
 from starmill.sources.parquet import literal_table
-from starmill.sources.scratch import estimated_bytes, scratch_folder
+from starmill.sources.scratch import estimated_bytes, release_with_scope, scratch_folder
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 # Marks the catalog entries that a warehouse made, and so may replace.
@@ -36,8 +37,17 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse whose files last as long as the application."""
-        return cls(spark, f"starmill_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+        """An empty warehouse that lasts as long as the enclosing scratch scope, or else as the application."""
+        warehouse = cls(spark, f"starmill_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+
+        def drop() -> None:
+            if spark.sparkContext._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.namespace} CASCADE")
+
+        # An in-memory catalog ends with the application anyway.
+        if not release_with_scope(drop) and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop)
+        return warehouse
 
     def folder(self, name: str) -> VersionedFolder:
         """The versions behind a table, an export or a job's progress record."""
@@ -104,6 +114,11 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(f"{self.path_for(name, rows)}/batch-{batch_id:d}")
         return self.refresh(name)
 
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        """Whether ``append_batch`` has finished writing a batch into the table's current content."""
+        version = self.folder(name).current()
+        return version is not None and Folder(self.spark, version.path).has(f"batch-{batch_id:d}/_SUCCESS")
+
     def path_for(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """The folder in which such rows are added to a table, which is created empty if it is absent."""
         layout = _layout(rows, partition_by)

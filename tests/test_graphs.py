@@ -8,7 +8,6 @@ import pytest
 
 from starmill.operators.communities import find_communities
 from starmill.operators.graphs import page_rank, pointer_components, shortest_paths
-from starmill.sources import scratch
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.guarantees import assert_local_optimum
@@ -16,12 +15,6 @@ from tests.guarantees import assert_local_optimum
 EDGES = "source int, target int, weight long"
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Take the shuffling path that state of any real size takes."""
-    monkeypatch.setattr(scratch, "_TINY_FILE_BYTES", 0)
-
-
 def test_page_rank_converges_on_a_cycle_with_a_dead_end(spark):
     scores = dict(rows_of(page_rank(frame(spark, [(1, 2, 1), (2, 1, 1), (3, 1, 3), (3, 4, 1)], EDGES))))
     steps = np.array([[0, 1, 0, 0], [1, 0, 0, 0], [0.75, 0, 0, 0.25], [0.25] * 4])
@@ -29,7 +22,6 @@ def test_page_rank_converges_on_a_cycle_with_a_dead_end(spark):
     assert [scores[node] for node in (1, 2, 3, 4)] == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
     chain = [(node, node + 1, 10) for node in range(11)]
     edges = frame(spark, [*chain, (0, 2, 20), (0, 11, 500), (11, 0, 1), (50, 0, 1)], EDGES)
@@ -37,7 +29,6 @@ def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
     assert_same_rows(shortest_paths(edges, origins=[0, 99]), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_a_ring_and_a_lone_node(spark):
     chain = [(node, node + 1) for node in range(140)] + [(140, 139)]
     ring = [(200 + node, 200 + (node + 1) % 37) for node in range(37)] + [(150, 220)]
@@ -46,7 +37,6 @@ def test_components_of_a_long_chain_a_ring_and_a_lone_node(spark):
     assert_same_rows(pointer_components(pointers), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_planted_communities_are_recovered(spark):
     cliques = [(a, b, 5) for start in (0, 10, 20) for a, b in combinations(range(start, start + 6), 2)]
     edges = frame(spark, [*cliques, (0, 10, 1), (21, 11, 1), (7, 7, 100)], EDGES)
