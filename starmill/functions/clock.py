@@ -43,6 +43,11 @@ def minute_number(moment: Column) -> Column:
     return F.unix_date(day_of(moment)).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
 
 
+def minute_start(number: int) -> Column:
+    """The moment at which the minute with a ``minute_number`` begins."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '{number:d}' MINUTE")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, microseconds included, as a double."""
     return (end - start).cast("decimal(20,6)").cast("double")

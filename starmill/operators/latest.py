@@ -6,14 +6,17 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.clock import minute_number
-from starmill.functions.logic import all_filled
+from starmill.functions.clock import minute_number, minute_start
+from starmill.functions.logic import all_filled, all_of
 from starmill.operators.joins import ROWS_PER_TASK, join_evenly
 from starmill.operators.ordered import running_totals
 from starmill.sources.scratch import materialize
 
 # How many thinned pieces of a crowded minute one task merges.
 _FAN_IN = 16
+# A longer filter would cost more than it saves. Rows that it lets through are dropped by their quotas.
+_MOST_SKIPS = 40
+_DAY_MINUTES = 1440
 
 
 def latest_rows(
@@ -32,7 +35,8 @@ def latest_rows(
     group are left out.
 
     A narrow first pass counts rows per minute, which fixes how many each minute may keep. Only minutes
-    with such a quota are ranked. If one is crowded, as under a frozen clock, it is thinned in pieces first.
+    with such a quota are ranked, and their bounds reach the scan. If one is crowded, as under a frozen clock,
+    it is thinned in pieces first.
     """
     if ties is None:
         ties = [name for name in rows.columns if name != time and name not in per]
@@ -41,12 +45,10 @@ def latest_rows(
     timed = rows.filter(all_filled([time, *per])).withColumn("_minute", minute_number(F.col(time)))
 
     sizes = timed.groupBy(*slot).agg(F.count("*").alias("_size"))
-    quotas = materialize(
-        running_totals(sizes, per, [F.desc("_minute")], ["_size"])
-        .select(*slot, "_size", (count - F.col("_size_so_far") + F.col("_size")).alias("_quota"))
-        .filter(F.col("_quota") > 0)
-    )
-    kept = join_evenly(timed, quotas.drop("_size"), slot)
+    quota = count - F.col("_size_so_far") + F.col("_size")
+    minutes = running_totals(sizes, per, [F.desc("_minute")], ["_size"])
+    quotas = materialize(minutes.select(*slot, "_size", "_size_in_group", quota.alias("_quota")).filter("_quota > 0"))
+    kept = join_evenly(timed.filter(_in_wanted_time(quotas, time)), quotas.select(*slot, "_quota"), slot)
 
     pieces = ceil((quotas.agg(F.max("_size")).first()[0] or 0) / rows_per_task)
     if pieces > 1:
@@ -58,6 +60,22 @@ def latest_rows(
     return _within_quota(kept, slot, order).select(*rows.columns)
 
 
+def _in_wanted_time(quotas: DataFrame, time: str) -> Column:
+    """A filter that Parquet can check against its statistics, and that every minute with a quota passes.
+
+    It skips all time before the first such minute and, on the days of the largest groups, before that day's first.
+    """
+    day = F.floor(F.col("_minute") / _DAY_MINUTES)
+    days = quotas.groupBy(day).agg(F.min("_minute").alias("_first"), F.max("_size_in_group").alias("_rows"))
+    busiest = days.orderBy(F.desc("_rows"), "_first").limit(_MOST_SKIPS).select("_first")
+    firsts = {first for (first,) in busiest.union(quotas.agg(F.min("_minute"))).collect()} - {None}
+    skips = [
+        (F.col(time) < minute_start(first - first % _DAY_MINUTES)) | (F.col(time) >= minute_start(first))
+        for first in sorted(firsts)
+    ]
+    return all_of([F.col(time) >= minute_start(min(firsts, default=0)), *skips])
+
+
 def _within_quota(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_rank", rank).filter(F.col("_rank") <= F.col("_quota")).drop("_rank")
