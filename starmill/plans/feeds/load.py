@@ -1,26 +1,48 @@
 """Load exported text into the bronze tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.shaping import stack
+from starmill.functions.logic import all_of
+from starmill.operators.shaping import stack, stack_named
 from starmill.plans.layout import BRONZE, BRONZE_TABLES, REQUIRED_COLUMNS
 from starmill.session import in_parallel
 from starmill.sources.delimited import load_csv_by_header
 from starmill.sources.scratch import materialize
-from starmill.sources.sheets import read_headers, read_lines
+from starmill.sources.sheets import read_headers, read_lines, read_sheet_files
 from starmill.sources.warehouse import Warehouse
 
 # Sound lines that name a feed without a bronze table of its own.
 OTHER_FEEDS = "bronze_other"
 REJECTED_LINES = "quarantine_sheet_lines"
+REJECTED_FILE_LINES = "quarantine_file_lines"
 
 _ORIGIN = ("sheet_id", "line_no", "feed")
 
 
 def load_export(path: str, warehouse: Warehouse, table: str) -> DataFrame:
-    """Replace a bronze table with a folder of comma-separated files, matching columns by header name."""
-    return warehouse.replace(table, load_csv_by_header(warehouse.spark, path, BRONZE))
+    """Replace a bronze table with one of the library's own exports, whose cells may span lines."""
+    return warehouse.replace(table, load_csv_by_header(warehouse.spark, path, BRONZE, multi_line=True))
+
+
+def load_files(folders: Mapping[str, str], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace each feed's bronze table with the comma-separated files in its folder, and return the stored tables.
+
+    Files are judged as sheets are, each by its own header, and a line with no value at all is rejected too. No cell
+    spans lines, so a stray quote spoils only its own. ``REJECTED_FILE_LINES`` gets the rest, with the reasons.
+    """
+    lines = stack_named({feed: read_sheet_files(warehouse.spark, path) for feed, path in folders.items()}, label="feed")
+    # Parsing is the costly part, so it is done once for all the tables.
+    parsed = materialize(read_lines(lines, read_headers(lines, BRONZE, REQUIRED_COLUMNS), BRONZE))
+    is_blank = all_of(map(F.isnull, BRONZE.names))
+    judged = parsed.withColumn("reason", F.coalesce("reason", F.when(is_blank, "line has no values")))
+    accepted, rejected = judged.filter(F.isnull("reason")), judged.filter(F.isnotnull("reason"))
+    outputs = {BRONZE_TABLES[feed]: accepted.filter(F.col("feed") == feed).select(*BRONZE.names) for feed in folders}
+    origin = ("feed", F.col("sheet_id").alias("file"), "line_no")
+    outputs[REJECTED_FILE_LINES] = rejected.select(*origin, "line_text", "reason")
+    return in_parallel(warehouse.spark, lambda table: warehouse.replace(table, outputs[table]), outputs)
 
 
 def load_sheets(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

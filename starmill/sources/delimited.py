@@ -1,6 +1,10 @@
 """Comma-separated text: a lossless export, and loads by position or by header name."""
 
+import re
 import uuid
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,19 +78,48 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType, name:
     )
 
 
-def load_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load the columns of ``schema`` by header name, in any case and order. Empty text becomes null.
+def load_csv_by_header(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = False) -> DataFrame:
+    """Load the columns of ``schema`` by each file's own header, in any case and order. Empty text becomes null.
 
-    Columns that the header lacks are left out, so a schema check can still see that they are absent.
-    A cell that doesn't fit its type fails the load.
+    A column is null for the files that lack it, and left out if all do, so a schema check can still see that it is
+    absent. A cell that doesn't fit its type fails the load. Large files are split among tasks, unless
+    ``multi_line`` lets quoted cells span lines.
     """
-    cells = spark.read.options(**_STRICT_READ).csv(path)
-    header = {name.strip(" ").lower(): name for name in reversed(cells.columns)}
-    return cells.select(
-        *[_typed(F.col(quoted(header[field.name])), field) for field in schema if field.name in header]
+
+    def load(files: list[str]) -> DataFrame:
+        cells = spark.read.options(**_STRICT_READ | {"multiLine": multi_line}).csv(files)
+        header = {name.strip(" ").lower(): name for name in reversed(cells.columns)}
+        present = [field for field in schema if field.name in header]
+        return cells.select(*[_typed(F.col(quoted(header[field.name])), field) for field in present])
+
+    loaded = [load(files) for files in _files_by_header(spark, path)] or [literal_table(spark, [], schema.toDDL())]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded)
+    return rows.select(*[quoted(name) for name in schema.names if name in rows.columns])
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` under a path, with its ``file``, the ``block`` of it that a task read, and its ``place``.
+
+    Places are consecutive within a block, and hold only for one reading.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under a path, grouped by their first line that isn't blank. One row per file is gathered."""
+    lines = read_text_lines(spark, path).filter((F.col("block") == 0) & (F.trim("line_text") != ""))
+    groups = defaultdict(list)
+    for uri, header in sorted(lines.groupBy("file").agg(F.min_by("line_text", "place")).collect()):
+        # Readers take their paths as patterns.
+        groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    return list(groups.values())
+
+
 def _typed(cell: Column, field: StructField) -> Column:
     if field.dataType == StringType():
         return cell.alias(field.name)

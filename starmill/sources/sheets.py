@@ -6,13 +6,14 @@ cell positions and joined to the lines, so no task has to hold a sheet, however
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.logic import names_where
 from starmill.functions.money import with_decimal_point
 from starmill.operators.joins import join_evenly
+from starmill.sources.delimited import read_text_lines
 from starmill.sources.scratch import materialize
 
 HEADER_LINE = 1
@@ -35,6 +36,20 @@ _CELL_FORMS = {
 }
 
 
+def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a path as a table of lines, with each file's address as its ``sheet_id``.
+
+    A large file is read by many tasks. Its lines are then numbered from the sizes of the blocks before theirs.
+    """
+    lines = materialize(read_text_lines(spark, path))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = HEADER_LINE + F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    return join_evenly(lines, materialize(blocks.withColumn("shift", shift)), ["file", "block"]).select(
+        F.col("file").alias("sheet_id"), (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def read_headers(lines: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
     """One row per sheet that has a header line, saying how the header relates to ``schema``.
 

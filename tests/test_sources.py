@@ -16,7 +16,8 @@ from starmill.session import in_parallel
 from starmill.sources.delimited import load_csv_by_header, read_csv, read_numbered_csv, write_csv, write_sorted_csv
 from starmill.sources.folders import Folder
 from starmill.sources.parquet import read_declared
-from starmill.sources.scratch import materialize, scratch_scope, shared_root
+from starmill.sources.scratch import checkpoint, materialize, scratch_scope, shared_root
+from starmill.sources.sheets import read_sheet_files
 from starmill.sources.warehouse import Warehouse
 from tests.builders import ODD_TEXT, frame
 from tests.comparison import assert_same_rows
@@ -124,10 +125,22 @@ def test_a_scope_removes_just_the_scratch_rows_made_in_it(spark):
     assert earlier.count() == 3
 
 
+def test_a_scope_leaves_no_namespace_and_no_checkpoint_behind(spark):
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+    with scratch_scope():
+        warehouse = Warehouse.scratch(spark)
+        held = checkpoint(warehouse.replace("numbers", spark.range(3)))
+        assert held.count() == 3 and set(checkpoints.iterdir()) - before
+    assert not spark.catalog.databaseExists(warehouse.namespace)
+    assert not Path(urlparse(warehouse.location).path).exists()
+    assert set(checkpoints.iterdir()) <= before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/here"}))
 
 
 def test_declared_columns_are_renamed_and_cast_but_not_invented(spark, tmp_path):
@@ -171,3 +184,23 @@ def test_a_load_stops_at_a_cell_of_the_wrong_type(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("riders\ntwo\n")
     with pytest.raises(JOB_FAILURE, match="Unreadable riders: two"):
         load_csv_by_header(spark, str(tmp_path), StructType.fromDDL("riders double")).collect()
+
+
+def test_each_file_is_loaded_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a [1] 100%.csv").write_text("riders,fare\n1,5\n")
+    (tmp_path / "b.csv").write_text("FARE,Riders\n6,2\n")
+    (tmp_path / "c.csv").write_text("\nfare\n7\n")
+    (tmp_path / "empty.csv").touch()
+    loaded = load_csv_by_header(spark, str(tmp_path), StructType.fromDDL("riders int, fare string"))
+    assert_same_rows(loaded, [(1, "5"), (2, "6"), (None, "7")])
+
+
+def test_a_large_file_is_read_by_several_tasks_unless_cells_may_span_lines(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 5000)
+    (tmp_path / "large.csv").write_text("\n".join(["n", *map(str, range(2, 5000))]))
+    schema = StructType.fromDDL("n int")
+    loaded = load_csv_by_header(spark, str(tmp_path), schema)
+    assert loaded.rdd.getNumPartitions() > 3 and loaded.count() == 4998
+    assert load_csv_by_header(spark, str(tmp_path), schema, multi_line=True).rdd.getNumPartitions() == 1
+    numbered = read_sheet_files(spark, str(tmp_path)).select("line_no", "line_text")
+    assert_same_rows(numbered, [(1, "n"), *((number, str(number)) for number in range(2, 5000))])
