@@ -1,6 +1,7 @@
 """The dimensions. Their members come from all bronze rows, also those that the fact will drop."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from starmill.functions.clock import day_of, weekday_name
 from starmill.functions.logic import all_filled
 from starmill.operators.dimensions import members, with_surrogate_key
+from starmill.operators.shaping import stack
 from starmill.plans.trips import ROUTE, SILVER_NAMES, Feeds, bronze_rows
 from starmill.plans.vocabulary import PAYMENT_NAME, ZONE_LABELS
 from starmill.session import in_parallel
+from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
 DIM_PASSENGER_COUNT = "silver_dim_passenger_count"
@@ -69,12 +72,37 @@ DIMENSIONS: dict[str, Callable[[Feeds], DataFrame]] = {
     DIM_LOCATION: location_dimension,
 }
 
+# The bronze columns from which each dimension takes its members.
+SOURCE_COLUMNS = {
+    DIM_PASSENGER_COUNT: ("passenger_count",),
+    DIM_TAXI: ("taxi",),
+    DIM_DATE: ("date",),
+    DIM_PAYMENT_TYPE: ("payment_type",),
+    DIM_LOCATION: ("pulocationid", "dolocationid"),
+}
+
+
+def source_values(feeds: Feeds, names: Iterable[str] = tuple(DIMENSIONS)) -> DataFrame:
+    """The distinct values of each source column of some dimensions, from one scan. ``source`` names a row's column."""
+    columns = [column for name in names for column in SOURCE_COLUMNS[name]]
+    source = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+    rows = stack(feed.select(*columns) for feed in feeds.values())
+    return rows.groupingSets([[column] for column in columns], *columns).agg(source.alias("source"))
+
+
+def dimension_builders(feeds: Feeds, names: Collection[str]) -> dict[str, Callable[[], DataFrame]]:
+    """Scan the feeds once, and return for each dimension a function that builds it from the values found."""
+    values = materialize(source_values(feeds, names))
+    own = {name: values.filter(F.col("source").isin(*SOURCE_COLUMNS[name])) for name in names}
+    return {name: partial(DIMENSIONS[name], {"values": own[name]}) for name in names}
+
 
 def store_dimensions(
-    feeds: Feeds, warehouse: Warehouse, names: Iterable[str] = tuple(DIMENSIONS)
+    feeds: Feeds, warehouse: Warehouse, names: Collection[str] = tuple(DIMENSIONS)
 ) -> dict[str, DataFrame]:
-    """Rebuild dimensions side by side and return the stored tables. Each reads only its own columns."""
-    return in_parallel(warehouse.spark, lambda name: warehouse.replace(name, DIMENSIONS[name](feeds)), names)
+    """Rebuild dimensions from one narrow scan of the feeds, and return the stored tables."""
+    builders = dimension_builders(feeds, names)
+    return in_parallel(warehouse.spark, lambda name: warehouse.replace(name, builders[name]()), names)
 
 
 def read_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """The trip fact, and an account of the rows that don't reach it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ Tables = Mapping[str, DataFrame]
 
 FACT = "silver_fact_table"
 FACT_REJECTS = "quarantine_fact_rows"
+# Bronze rows that reached the fact through a stream and not through a feed.
+LANDED_ROWS = "bronze_landed"
 
 FACT_COLUMNS = (
     "vendor_id",
@@ -62,8 +64,8 @@ FOREIGN_KEYS = {
 SURROGATE_KEYS = {DIM_DATE: "date_id", DIM_TAXI: "taxi_id", DIM_PASSENGER_COUNT: "passenger_count_id"}
 
 
-def fact_rows(trips: DataFrame, dimensions: Tables) -> DataFrame:
-    """The trips whose six keys all resolve, in the fact's layout.
+def fact_rows(trips: DataFrame, dimensions: Tables, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The trips whose six keys all resolve, in the fact's layout and with any extra columns.
 
     While the dimensions are small enough to broadcast, this is one pass without a shuffle.
     """
@@ -71,7 +73,12 @@ def fact_rows(trips: DataFrame, dimensions: Tables) -> DataFrame:
         key = SURROGATE_KEYS.get(table)
         on = {SILVER_NAMES.get(column, column): member}
         trips = lookup(trips, dimensions[table], on, take={key: key} if key else None)
-    return trips.select(*FACT_COLUMNS)
+    return trips.select(*FACT_COLUMNS, *extra_columns)
+
+
+def with_landed_rows(feeds: Feeds, warehouse: Warehouse) -> Feeds:
+    """The feeds and, as one more, the rows that streams have added to this warehouse. A rebuild must keep those."""
+    return {**feeds, LANDED_ROWS: warehouse.refresh(LANDED_ROWS)} if warehouse.exists(LANDED_ROWS) else feeds
 
 
 def store_star(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_UNITS) -> dict[str, DataFrame]:
@@ -79,6 +86,7 @@ def store_star(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_UNIT
 
     They belong together: ids are ranks, so one new member can renumber the others.
     """
+    feeds = with_landed_rows(feeds, warehouse)
     dimensions = store_dimensions(feeds, warehouse)
     fact = warehouse.replace(FACT, fact_rows(complete_trips(feeds, money_scale), dimensions))
     return {**dimensions, FACT: fact}

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starmill.operators.joins import BROADCAST_LIMIT_SETTING
+from starmill.operators.latest import latest_rows
 from starmill.plans import inputs
 from starmill.plans.feeds.prepare import yellow_feed
 from starmill.plans.refresh.suites import BRONZE_SUITE
@@ -57,10 +58,11 @@ def test_dimensions_too_large_to_broadcast_give_the_same_fact(plan, feeds, star,
     assert_same_rows(fact, star[FACT])
 
 
-def test_the_map_table_needs_no_cross_join(plan, star):
-    text = plan(gold.map_analysis(star))
-    assert not re.search("Cartesian|NestedLoop", text)
-    assert shuffles(text) == 0
+def test_the_map_table_has_trips_times_colours_rows_but_no_shuffle(plan, star):
+    listed = gold.map_analysis(star)
+    assert listed.count() == star[FACT].count() * star[dimensions.DIM_TAXI].count()
+    assert not re.search("Cartesian|NestedLoop", plan(listed))
+    assert shuffles(plan(listed)) == 0
 
 
 def test_all_checks_of_a_table_share_one_scan(plan, feeds):
@@ -75,6 +77,26 @@ def test_a_dimension_reads_only_its_columns(plan, feeds):
     assert shuffles(text) == 1
 
 
+def test_all_dimensions_share_one_narrow_scan_of_each_feed(plan, feeds):
+    text = plan(dimensions.source_values(feeds))
+    assert (text.count("FileScan"), shuffles(text)) == (2, 1)
+    assert [schema.count(":") for schema in re.findall(r"ReadSchema: (\S+)", text)] == [6, 6]
+    builders = dimensions.dimension_builders(feeds, dimensions.DIMENSIONS)
+    assert not any("bronze_" in plan(build()) for build in builders.values())
+
+
+def test_the_times_of_the_latest_rows_reach_the_scan(plan, spark, warehouse):
+    moments = spark.range(3 * 1440).selectExpr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id) AS at")
+    stored = warehouse.replace("moments", moments).selectExpr("at", "date(at) AS day")
+
+    def pushed(rows):
+        return "".join(re.findall(r"PushedFilters: \[(.*?)], ReadSchema", plan(rows)))
+
+    assert "GreaterThanOrEqual(at,2024-01-03T23:50)" in pushed(latest_rows(stored, "at", 10))
+    daily = pushed(latest_rows(stored, "at", 10, per=["day"]))
+    assert "Or(LessThan(at,2024-01-02T00:00),GreaterThanOrEqual(at,2024-01-02T23:50))" in daily
+
+
 def test_the_cutoff_reaches_the_scan(plan, spark, odd_dir):
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan(yellow_feed(inputs.raw_yellow(spark, odd_dir)))
 
