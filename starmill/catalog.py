@@ -29,6 +29,7 @@ AREAS = (
 )
 
 _USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)}}")
 
 
 def queries_in(area: str) -> dict[str, Query]:
@@ -50,14 +51,16 @@ def duckdb_sql(name: str) -> str | None:
     """One DuckDB statement over the input tables that gives the query's rows; None if none can.
 
     It is ``sql/<name>.sql``, after the files that it names in a ``-- uses:`` line as common table expressions.
+    A ``{{name}}`` stands for that whole statement, which then sees the tables as they are defined at that place.
     """
     if name not in _sql_files():
         return None
     *shared, body = [(part, _USES.sub("", _sql_files()[part])) for part in _in_dependency_order(name)]
+    statement = _NESTED.sub(lambda slot: duckdb_sql(slot[1]), body[1])
     if not shared:
-        return body[1]
+        return statement
     definitions = ",\n".join(f"{part} AS (\n{indent(text, '    ')})" for part, text in shared)
-    return f"WITH {definitions}\nSELECT * FROM (\n{indent(body[1], '    ')})"
+    return f"WITH {definitions}\nSELECT * FROM (\n{indent(statement, '    ')})"
 
 
 @cache

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import all_of
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.bucketed import BucketedTable
+from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
@@ -25,26 +26,38 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(key, "_latest.*").select(*rows.columns)
 
 
-def newer_rows(rows: DataFrame, known: DataFrame, key: str, version: str) -> DataFrame:
-    """The latest row of each key, unless ``known`` has a row of that key that is at least as recent.
+def newer_rows(rows: DataFrame, table: BucketedTable, version: str, remembered: Sequence[str] = ()) -> DataFrame:
+    """The latest row of each key, unless the table has a row of that key that is at least as recent.
 
-    The column ``replaces`` holds the latest known row, or null for a new key. ``known`` is read only within
-    the range of the rows' keys, and it isn't shuffled while these are few.
+    The column ``replaces`` holds the stored row's version and ``remembered`` columns, or null for a new key. Only
+    the keys' buckets are read, and these aren't shuffled while the keys are few.
     """
-    latest = materialize(latest_per_key(rows, key, version))
-    lowest, highest = latest.agg(F.min(key), F.max(key)).first()
-    rivals = known.filter(F.col(key).between(lowest, highest)).join(
-        broadcast_if_small(latest.select(key)), key, "left_semi"
-    )
-    replaced = rivals.groupBy(key).agg(F.max_by(F.struct(*known.columns), version).alias("replaces"))
+    latest = materialize(latest_per_key(rows, table.key, version))
+    rivals = stored_with_keys(table.rows_near(latest), latest, [table.key])
+    replaced = rivals.select(table.key, F.struct(version, *remembered).alias("replaces"))
     is_newer = F.isnull("replaces") | (F.col(version) > F.col("replaces")[version])
-    return latest.join(replaced, key, "left").filter(is_newer).select(*rows.columns, "replaces")
+    return materialize(latest.join(replaced, table.key, "left").filter(is_newer).select(*rows.columns, "replaces"))
+
+
+def stored_with_keys(stored: DataFrame, increment: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have a key of a stored increment. While that is small, the others never leave their scan."""
+    return stored.join(broadcast_if_small(increment.select(*key)), list(key), "left_semi")
+
+
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> DataFrame:
+    """The partitions of a stored table that ``rows`` fall into; the files of others are not read."""
+    partitions = rows.select(partition_by).distinct()
+    listed = partitions.select(F.col(partition_by).cast("string")).limit(_MOST_LISTED_PARTITIONS + 1).collect()
+    if len(listed) > _MOST_LISTED_PARTITIONS:
+        return join_evenly(stored, materialize(partitions), [partition_by], "left_semi").select(*stored.columns)
+    return stored.filter(F.col(partition_by).cast("string").isin([value for (value,) in listed]))
 
 
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the stored rows that have a key of ``changes`` and add the others, all in one commit.
 
-    The untouched rows are copied to the table's next version, without a shuffle if the changes are few.
+    The untouched rows are copied to the table's next version, so this is for tables of figures. One that grows
+    with the trips belongs in a ``BucketedTable``.
     """
     if not warehouse.exists(name):
         return warehouse.replace(name, changes)
@@ -55,12 +68,10 @@ def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: Sequence[st
     return warehouse.replace(name, untouched.select(*stored.columns).unionByName(changes))
 
 
-def merge_latest(warehouse: Warehouse, name: str, rows: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge rows into a table that holds the latest row of each key. An older row never wins."""
-    if not warehouse.exists(name):
-        return warehouse.replace(name, latest_per_key(rows, key, version))
-    winners = newer_rows(rows, warehouse.read(name).select(key, version), key, version)
-    return upsert(warehouse, name, winners.drop("replaces"), [key])
+def merge_latest(table: BucketedTable, rows: DataFrame, version: str) -> DataFrame:
+    """Merge rows into a table that holds the latest row of each key, and return it. An older row never wins."""
+    table.upsert(newer_rows(rows, table, version).drop("replaces"))
+    return table.read()
 
 
 def insert_missing(
@@ -69,16 +80,13 @@ def insert_missing(
     """Append, once, each row whose key isn't stored yet. Rows with equal keys must be copies.
 
     The key must determine the non-null ``partition_by`` column. Only the key columns of the partitions
-    that ``rows`` fall into are then searched, so the cost follows the new rows and not the table's history.
+    that ``rows`` fall into are then searched, and only the keys found again are shuffled.
     """
     fresh = rows.dropDuplicates(list(key))
     if warehouse.exists(name):
-        stored = warehouse.read(name)
-        partitions = rows.select(F.col(partition_by).cast("string")).distinct()
-        touched = [value for (value,) in partitions.limit(_MOST_LISTED_PARTITIONS + 1).collect()]
-        if len(touched) <= _MOST_LISTED_PARTITIONS:
-            stored = stored.filter(F.col(partition_by).cast("string").isin(touched))
-        fresh = fresh.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+        fresh = materialize(fresh)
+        known = stored_with_keys(in_partitions_of(warehouse.read(name), fresh, partition_by), fresh, key)
+        fresh = fresh.join(known.select(*key), list(key), "left_anti").select(*rows.columns)
     return warehouse.append(name, fresh, partition_by=partition_by)
 
 

@@ -36,7 +36,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def stack_named(
-    tables: Mapping[str, DataFrame], layout: Sequence[str] | None = None, label: str = "dataset"
+    tables: Mapping[str | int, DataFrame], layout: Sequence[str] | None = None, label: str = "dataset"
 ) -> DataFrame:
     """Stack tables, or just the layout's columns of each, after a column that names each row's table."""
     return stack(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of
 from starmill.operators.joins import broadcast_if_small
+from starmill.plans.deliveries.stable_keys import extend_dimensions
 from starmill.plans.star import gold
-from starmill.plans.star.dimensions import read_dimensions
-from starmill.plans.star.fact import FACT, Tables, fact_rows
+from starmill.plans.star.fact import FACT, Tables, fact_rows, with_landed_rows
 from starmill.plans.trips import Feeds, complete_trips, money_scale_of, trips_and_revenue
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
@@ -66,11 +66,15 @@ def publish_kpi_by_day(star: Tables, warehouse: Warehouse) -> DataFrame:
 def backfill_kpi_day(feeds: Feeds, day: date, warehouse: Warehouse) -> DataFrame:
     """Rebuild one day of the KPI table from bronze without repeated rows, and return the stored table.
 
-    It uses the stored dimensions, and neither reads nor writes the table's other days.
+    Values that the stored dimensions lack are added to them first, so no complete row is lost. The table's other
+    days are neither read nor written.
     """
-    that_day = {name: feed.filter(day_of(F.col("date")) == day).distinct() for name, feed in feeds.items()}
-    trips = complete_trips(that_day, money_scale_of(warehouse.read(gold.GENERAL_KPI)))
-    dimensions = read_dimensions(warehouse)
+    that_day = {
+        name: feed.filter(day_of(F.col("date")) == day) for name, feed in with_landed_rows(feeds, warehouse).items()
+    }
+    distinct = {name: feed.distinct() for name, feed in that_day.items()}
+    trips = complete_trips(distinct, money_scale_of(warehouse.read(gold.GENERAL_KPI)))
+    dimensions = extend_dimensions(that_day, warehouse)
     rebuilt = materialize(gold.general_kpi({**dimensions, FACT: fact_rows(trips, dimensions)}))
     if rebuilt.isEmpty():
         return warehouse.clear_partition(gold.GENERAL_KPI, _DAY, day)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.plans import inputs
-from starmill.plans.deliveries import daily_tables, records, stable_keys
+from starmill.plans.deliveries import daily_tables, live_star, records, stable_keys
 from starmill.plans.star.dimensions import store_dimensions
 from starmill.plans.star.fact import SURROGATE_KEYS, store_star
-from starmill.sources.scratch import materialize
+from starmill.plans.star.gold import GENERAL_KPI
 from starmill.sources.warehouse import Warehouse
 
 
@@ -38,7 +38,8 @@ def dims_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     before = store_dimensions(inputs.bronze(spark, data_dir), warehouse, SURROGATE_KEYS)
     delivered = records.current_records(inputs.deliveries(spark, data_dir), stable_keys.NUMBERED_COLUMNS)
-    return stable_keys.key_shifts(before, stable_keys.extend_dimensions(materialize(delivered), warehouse))
+    after = stable_keys.extend_dimensions({"delivered": delivered}, warehouse, SURROGATE_KEYS)
+    return stable_keys.key_shifts(before, after)
 
 
 def incremental_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,13 @@ def backfill_day(spark: SparkSession, data_dir: str, day: date = daily_tables.BU
     warehouse, feeds = Warehouse.scratch(spark), inputs.bronze(spark, data_dir)
     daily_tables.publish_kpi_by_day(store_star(feeds, warehouse), warehouse)
     return daily_tables.audited_backfill(feeds, day, warehouse)
+
+
+def syncs_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the accepted syncs into the stored star and gold tables, half a month at a time and with one replay."""
+    warehouse, deliveries = Warehouse.scratch(spark), inputs.deliveries(spark, data_dir)
+    live_star.publish(inputs.bronze(spark, data_dir), warehouse)
+    first_half = F.dayofmonth("synced_at") <= 15
+    for increment in (first_half, ~first_half, first_half):
+        live_star.apply_syncs(deliveries.filter(increment), warehouse)
+    return warehouse.read(GENERAL_KPI)

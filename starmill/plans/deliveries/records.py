@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.clock import day_of
+from starmill.operators.bucketed import BucketedTable
 from starmill.operators.changes import insert_missing, latest_per_key, merge_latest
 from starmill.operators.history import version_history
 from starmill.operators.joins import join_evenly
@@ -55,7 +56,12 @@ def merge_increment(increment: DataFrame, warehouse: Warehouse) -> DataFrame:
     A deletion stays in the table as a marked row, so that an older edit arriving later can't revive the
     record. Increments may therefore come in any order and any number of times.
     """
-    return _undeleted(merge_latest(warehouse, MERGED_RECORDS, increment, *DELIVERY_KEY))
+    return _undeleted(merge_latest(record_table(warehouse), increment, "synced_at"))
+
+
+def record_table(warehouse: Warehouse, name: str = MERGED_RECORDS) -> BucketedTable:
+    """A table with the latest state of each record."""
+    return BucketedTable(warehouse, name, "record_id")
 
 
 def store_history(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -86,13 +92,17 @@ def gate_syncs(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     decisions = materialize(judge_syncs(deliveries.distinct()))
 
     def route(status: str) -> DataFrame:
-        syncs = decisions.filter(F.col("status") == status)
-        rows = join_evenly(deliveries, syncs, ["synced_at"], "left_semi").select(*deliveries.columns)
-        return store_once(rows, warehouse, SYNC_TABLES[status])
+        return store_once(rows_of_syncs(deliveries, decisions, status), warehouse, SYNC_TABLES[status])
 
     in_parallel(warehouse.spark, route, SYNC_TABLES)
     return decisions
 
 
+def rows_of_syncs(deliveries: DataFrame, decisions: DataFrame, status: str) -> DataFrame:
+    """The rows of the syncs that ``gate_syncs`` has ``accepted`` or ``held``."""
+    syncs = decisions.filter(F.col("status") == status)
+    return join_evenly(deliveries, syncs, ["synced_at"], "left_semi").select(*deliveries.columns)
+
+
 def _undeleted(records: DataFrame) -> DataFrame:
     return records.filter(~F.col("is_deleted")).drop("is_deleted")

@@ -1,14 +1,16 @@
-"""Grow the numbered dimensions without renumbering, so that stored facts stay valid."""
+"""Grow the dimensions without renumbering, so that stored facts stay valid."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.dimensions import members, new_members
+from starmill.operators.dimensions import new_members
 from starmill.operators.ordered import number_rows
-from starmill.plans.star.dimensions import DIM_DATE, DIM_TAXI, with_calendar
+from starmill.plans.star.dimensions import DIM_DATE, DIMENSIONS, dimension_builders
 from starmill.plans.star.fact import FOREIGN_KEYS, SURROGATE_KEYS, Tables
+from starmill.plans.trips import Feeds
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
 
@@ -16,20 +18,18 @@ from starmill.sources.warehouse import Warehouse
 NUMBERED_COLUMNS = ("date", "taxi", "passenger_count")
 
 
-def extend_dimensions(rows: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Add the unseen values of bronze rows to the stored numbered dimensions, after their highest ids."""
+def extend_dimensions(
+    feeds: Feeds, warehouse: Warehouse, names: Collection[str] = tuple(DIMENSIONS)
+) -> dict[str, DataFrame]:
+    """Add the unseen values of bronze rows to stored dimensions; new ids follow the highest. Returns the tables."""
+    builders = dimension_builders(feeds, names)
 
-    def extend(column: str) -> DataFrame:
-        table, member = FOREIGN_KEYS[column]
-        stored = warehouse.read(table)
-        values = members([rows], [column], member, keep_null=table == DIM_TAXI)
-        added = new_members(stored, SURROGATE_KEYS[table], values)
-        if added.isEmpty():
-            return stored
-        return warehouse.replace(table, stored.unionByName(with_calendar(added) if table == DIM_DATE else added))
-
-    extended = in_parallel(warehouse.spark, extend, NUMBERED_COLUMNS)
-    return {FOREIGN_KEYS[column][0]: dimension for column, dimension in extended.items()}
+    def extend(name: str) -> DataFrame:
+        stored, offered, key = warehouse.read(name), builders[name](), SURROGATE_KEYS.get(name)
+        added = new_members(stored, key, offered.drop(key)) if key else offered.subtract(stored)
+        return stored if added.isEmpty() else warehouse.replace(name, stored.unionByName(added))
+
+    return in_parallel(warehouse.spark, extend, names)
 
 
 def key_shifts(before: Tables, after: Tables) -> DataFrame:

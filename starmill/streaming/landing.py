@@ -1,14 +1,15 @@
 """Folders in which Parquet files land, and the replay of stored tables through them."""
 
 from collections.abc import Callable, Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmill.sources.folders import Folder
 from starmill.sources.scratch import scratch_folder
+from starmill.streaming.sinks import until_caught_up
 
 
 def landed_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -28,28 +29,29 @@ def replay(
     """
     landings = [_StagedLanding(table, batches) for table in tables]
     for batches_landed in (batches - 1, batches) if restart else (batches,):
-        start(*[landing.land(batches_landed) for landing in landings]).awaitTermination()
+        with until_caught_up():
+            start(*[landing.land(batches_landed) for landing in landings]).awaitTermination()
 
 
 class _StagedLanding:
-    """A table cut into files that wait beside a landing folder until they are due."""
+    """A table dealt, in one pass, into a folder per batch. Each waits beside the landing folder until it is due."""
 
     def __init__(self, table: DataFrame, batches: int):
         self._table = table
-        self._batches = batches
         self._folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "landing"))
-        rows_per_file = ceil(table.count() / batches)
-        table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path)
-        self._files = [name for name in self._folder.names() if name.startswith("part-")]
+        dealt = table.withColumn("landing_batch", F.monotonically_increasing_id() % batches)
+        dealt.write.mode("append").partitionBy("landing_batch").parquet(self._folder.path)
+        self._waiting = {int(name.partition("=")[2]): name for name in self._folder.names() if "=" in name}
+        files = [Folder(table.sparkSession, self._folder.path_of(name)).names() for name in self._waiting.values()]
+        self._files_per_batch = max(map(len, files), default=1)
         self._landing = self._folder.make_child("landed")
-        self._landed = 0
+        if not self._waiting:
+            # Even a table without rows makes one batch, so that the job creates its tables.
+            table.limit(0).write.parquet(self._folder.path_of(f"{self._landing}/empty"))
 
     def land(self, batches: int) -> DataFrame:
-        """Let the files of the first ``batches`` batches land, and return the stream of landed files."""
-        due = ceil(len(self._files) * batches / self._batches)
-        for name in self._files[self._landed : due]:
-            self._folder.move(name, f"{self._landing}/{name}")
-        self._landed = due
-        files_per_batch = ceil(len(self._files) / self._batches)
-        path = self._folder.path_of(self._landing)
-        return landed_files(self._table.sparkSession, path, self._table.schema, files_per_batch)
+        """Let the first ``batches`` batches land, and return the stream of landed files."""
+        for batch in self._waiting.keys() & range(batches):
+            self._folder.move(self._waiting.pop(batch), f"{self._landing}/{batch}")
+        path = self._folder.path_of(f"{self._landing}/*")
+        return landed_files(self._table.sparkSession, path, self._table.schema, self._files_per_batch)

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.clock import day_of
 from starmill.functions.logic import all_filled
-from starmill.operators.changes import insert_missing, upsert
+from starmill.operators.changes import in_partitions_of, insert_missing, stored_with_keys, upsert
 from starmill.operators.shaping import stack_named
 from starmill.plans.feeds import prepare
 from starmill.plans.layout import BRONZE, DROPOFF, PICKUP
 from starmill.plans.star.dimensions import read_dimensions
-from starmill.plans.star.fact import FACT, FACT_REJECTS, fact_rows, unloadable_rows
+from starmill.plans.star.fact import FACT, FACT_REJECTS, LANDED_ROWS, fact_rows, unloadable_rows
 from starmill.plans.trips import WHOLE_UNITS, Feeds, as_trips, money_scale_of
 from starmill.session import in_parallel
 from starmill.sources.scratch import materialize
@@ -22,6 +22,7 @@ INGESTED_FEEDS = "ingested_feeds"
 LATEST_PER_DAY = "yellow_latest_per_day"
 ZONE_DEMAND = "zone_demand"
 REVERSAL_MATCHES = "reversal_matches"
+REVERSAL_SIDES = "reversal_sides"
 
 _SAME_TRIP = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
@@ -36,9 +37,13 @@ def append_to_fact(feeds: Feeds, warehouse: Warehouse) -> StreamingQuery:
 
     The stored dimensions are read anew for each batch, so they may be extended while the stream runs.
     Money takes the scale of the fact that a refresh has built; without one, a fact in whole units is begun.
+    All rows are also kept in ``LANDED_ROWS``, from which later refreshes take them over.
     """
 
     def load(rows: DataFrame, batch_id: int) -> None:
+        # Written last, so the batch is done, and a refresh may have built it into the fact since.
+        if warehouse.has_batch(LANDED_ROWS, batch_id):
+            return
         dimensions = read_dimensions(warehouse)
         money_scale = money_scale_of(warehouse.read(FACT)) if warehouse.exists(FACT) else WHOLE_UNITS
         outputs = {
@@ -46,6 +51,7 @@ def append_to_fact(feeds: Feeds, warehouse: Warehouse) -> StreamingQuery:
             FACT_REJECTS: unloadable_rows(rows, dimensions),
         }
         in_parallel(warehouse.spark, lambda table: warehouse.append_batch(table, outputs[table], batch_id), outputs)
+        warehouse.append_batch(LANDED_ROWS, rows.drop("dataset"), batch_id)
 
     return for_each_batch(stack_named(feeds, BRONZE.names), warehouse, FACT, load)
 
@@ -82,20 +88,17 @@ def track_zone_demand(raw_yellow: DataFrame, warehouse: Warehouse) -> StreamingQ
 def match_reversals(raw_yellow: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Add to ``REVERSAL_MATCHES``, once, each trip whose total has come both positive and negated.
 
-    State is two flags per trip and amount. A join of the two sides would hold every copy instead, and pair
-    each with all copies on the other side.
+    Either side may come any time later, so none can be forgotten. They are kept in ``REVERSAL_SIDES`` by pickup day
+    and not as stream state, and a batch looks for its counterparts in the days that it touches.
     """
-    total = F.col("total_amount")
-    key = [*_SAME_TRIP, "amount"]
-    matched = (
-        raw_yellow.filter(all_filled(_SAME_TRIP) & (total != 0) & ~F.isnan(total))
-        .groupBy(*_SAME_TRIP, F.abs(total).alias("amount"))
-        .agg((F.bool_or(total > 0) & F.bool_or(total < 0)).alias("matched"))
-        .filter("matched")
-        .select(*key, day_of(F.col(PICKUP)).alias("date"))
-    )
+    total, side, match = F.col("total_amount"), [*_SAME_TRIP, "total_amount"], [*_SAME_TRIP, "amount"]
+    sides = raw_yellow.filter(all_filled(_SAME_TRIP) & (total != 0) & ~F.isnan(total))
 
-    def store(matches: DataFrame, _: int) -> None:
-        insert_missing(warehouse, REVERSAL_MATCHES, materialize(matches), key, "date")
+    def store(rows: DataFrame, _: int) -> None:
+        arrived = materialize(rows.distinct())
+        known = in_partitions_of(insert_missing(warehouse, REVERSAL_SIDES, arrived, side, "date"), arrived, "date")
+        counterparts = stored_with_keys(known, arrived.withColumn("total_amount", -total), side)
+        matches = counterparts.select(*_SAME_TRIP, F.abs(total).alias("amount"), "date")
+        insert_missing(warehouse, REVERSAL_MATCHES, matches, match, "date")
 
-    return for_each_batch(matched, warehouse, REVERSAL_MATCHES, store)
+    return for_each_batch(sides.select(*side, day_of(F.col(PICKUP)).alias("date")), warehouse, REVERSAL_MATCHES, store)

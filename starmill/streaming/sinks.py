@@ -6,6 +6,7 @@ A stream handles what has arrived and then stops. Started again, it goes on from
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ _STATE_ON_DISK = {
 }
 
 _starting = Lock()
+_catching_up = ContextVar("catching_up", default=False)
 
 
 def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str) -> StreamingQuery:
@@ -48,8 +50,18 @@ def for_each_batch(
     return _start(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up), warehouse, name)
 
 
+@contextmanager
+def until_caught_up() -> Iterator[None]:
+    """Streams started in this block stop once they have handled what has arrived, whatever the interval setting."""
+    token = _catching_up.set(True)
+    try:
+        yield
+    finally:
+        _catching_up.reset(token)
+
+
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
-    interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    interval = None if _catching_up.get() else warehouse.spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_settings(warehouse.spark):
         return writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}").start()

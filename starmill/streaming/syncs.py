@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmill.functions.clock import hour_start, hours
-from starmill.operators.changes import add_to_totals, newer_rows, upsert
+from starmill.functions.clock import day_of, hour_start, hours
+from starmill.operators.changes import add_to_totals, in_partitions_of, newer_rows, upsert
 from starmill.operators.profiling import null_rates
 from starmill.operators.shaping import with_constants
-from starmill.plans.deliveries.records import DELIVERY_KEY, store_once
+from starmill.plans.deliveries.records import DELIVERY_KEY, record_table, store_once
 from starmill.plans.layout import PICKUP, REQUIRED_COLUMNS
 from starmill.plans.monitoring.arrivals import LATE_AFTER_HOURS
 from starmill.plans.refresh.suites import MISSING_LIMIT
@@ -47,16 +47,17 @@ def monitor_null_rates(deliveries: DataFrame, warehouse: Warehouse) -> Streaming
 def track_current_kpi(deliveries: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Keep in ``CURRENT_KPI`` the trips and revenue per day and colour of the records' latest states.
 
-    Whenever a record gets a newer state, ``CONTRIBUTIONS`` logs what it now adds and what it withdraws.
-    The figures move by those entries alone and are never recomputed.
+    ``CONTRIBUTIONS`` holds what each record's latest state adds. A newer state withdraws that and adds its own,
+    so a batch reads only its records' buckets and the figures are never recomputed.
     """
     counts = ~F.col("is_deleted") & is_complete()
     share = F.struct(F.col("date").alias("full_date"), "taxi", total_of_charges(CENTS).alias("total"))
     states = deliveries.select(*DELIVERY_KEY, F.when(counts, share).alias("adds"))
+    contributions = record_table(warehouse, CONTRIBUTIONS)
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        entries = _log_newer_states(rows, batch_id, warehouse)
-        signed = F.explode(F.create_map(F.lit(1), "adds", F.lit(-1), "withdraws")).alias("sign", "share")
+        entries = newer_rows(rows, contributions, "synced_at", remembered=["adds"])
+        signed = F.explode(F.create_map(F.lit(1), "adds", F.lit(-1), "replaces.adds")).alias("sign", "share")
         movements = (
             entries.select(signed)
             .filter(F.isnotnull("share"))
@@ -68,6 +69,8 @@ def track_current_kpi(deliveries: DataFrame, warehouse: Warehouse) -> StreamingQ
             )
         )
         add_to_totals(warehouse, CURRENT_KPI, movements, ["full_date", "taxi"], tag=str(batch_id))
+        # Last, so that a batch which is repeated after a crash still finds what it must withdraw.
+        contributions.upsert(entries.drop("replaces"))
 
     return for_each_batch(states, warehouse, CURRENT_KPI, update)
 
@@ -89,21 +92,10 @@ def divert_late_trips(deliveries: DataFrame, warehouse: Warehouse) -> StreamingQ
         seen = with_constants(rows.select(*DELIVERY_KEY, "feed", "hour_start", late), batch_id=batch_id)
         outputs = {LATE_TRIPS: rows.filter(late).drop(late), PUNCTUALITY_ROWS: seen}
         stored = in_parallel(warehouse.spark, lambda table: store_once(outputs[table], warehouse, table), outputs)
-        first_arrivals = stored[PUNCTUALITY_ROWS].filter(F.col("batch_id") == batch_id)
+        days = rows.select(day_of(F.col("synced_at")).alias("sync_date"))
+        first_arrivals = in_partitions_of(stored[PUNCTUALITY_ROWS], days, "sync_date").filter(f"batch_id = {batch_id}")
         key = ["feed", "hour_start"]
         tally = [(~late).cast("long").alias("on_time_rows"), late.cast("long").alias("late_rows")]
         add_to_totals(warehouse, PUNCTUALITY, first_arrivals.select(*key, *tally), key, tag=str(batch_id))
 
     return for_each_batch(judged, warehouse, PUNCTUALITY, update)
-
-
-def _log_newer_states(states: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
-    """Log the batch's states that are newer than any of an earlier batch, and return these entries."""
-    if warehouse.exists(CONTRIBUTIONS):
-        earlier = warehouse.read(CONTRIBUTIONS).filter(F.col("batch_id") < batch_id).select(*states.columns)
-    else:
-        earlier = states.limit(0)
-    newer = newer_rows(states, earlier, *DELIVERY_KEY)
-    entries = newer.select(*states.columns, F.col("replaces.adds").alias("withdraws"))
-    log = warehouse.append_batch(CONTRIBUTIONS, with_constants(entries, batch_id=batch_id), batch_id)
-    return log.filter(F.col("batch_id") == batch_id)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
+from starmill.operators import joins
+from starmill.operators.bucketed import BucketedTable
 from starmill.operators.changes import add_to_totals, insert_missing, merge_latest
 from starmill.operators.dimensions import new_members, under_every_member, with_surrogate_key
 from starmill.operators.drift import KOLMOGOROV_SMIRNOV, TOTAL_VARIATION, distribution_distances
@@ -157,6 +159,17 @@ def test_new_members_continue_the_numbering(spark):
     assert_same_rows(new_members(dimension, "id", candidates), [(3, "a"), (4, "z")])
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_pieces_grow_instead_of_hot_keys_being_left_whole(spark, set_conf, monkeypatch):
+    set_conf(joins.BROADCAST_LIMIT_SETTING, 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "_MOST_PIECES", 24)
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id % 3 AS key")
+    joined = join_evenly(rows, spark.range(3).toDF("key"), ["key"], rows_per_task=10)
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").groupBy("key", "task").count().collect()
+    assert sum(row["count"] for row in tasks) == 3000 and max(row["count"] for row in tasks) <= 500
+
+
 def test_rows_are_listed_under_every_member(spark):
     dimension = frame(spark, [(1, "a"), (2, None)], "key long, name string")
     listed = under_every_member(spark.range(2), dimension, "key").select("id", "name")
@@ -165,7 +178,8 @@ def test_rows_are_listed_under_every_member(spark):
 
 def test_an_older_row_never_wins_a_merge_and_a_replay_writes_nothing(spark, warehouse):
     def merge(*rows):
-        return merge_latest(warehouse, "latest", frame(spark, rows, "key int, at int, value string"), "key", "at")
+        table = BucketedTable(warehouse, "latest", "key")
+        return merge_latest(table, frame(spark, rows, "key int, at int, value string"), "at")
 
     merge((1, 5, "kept"), (2, 1, "replaced"))
     increment = [(1, 4, "late"), (2, 2, None), (2, 2, None), (3, 1, "new")]
