@@ -7,18 +7,20 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill import catalog
 from starmill.operators.sql_slots import run_transform
 from starmill.plans.deliveries.daily_tables import backfill_kpi_day
 from starmill.plans.deliveries.records import merge_increment
+from starmill.plans.feeds.load import load_files
 from starmill.plans.layout import BRONZE, BRONZE_TABLES, DELIVERY, RAW_GREEN, RAW_YELLOW
 from starmill.plans.refresh.job import Options, Refresh, load_raw_feeds
 from starmill.plans.trips import CENTS, WHOLE_UNITS
-from starmill.quality.rule_tables import read_rule_files, scan_rules, suite_verdicts
+from starmill.quality.rule_tables import read_rule_files
+from starmill.quality.scans import SCAN_REPORTS, run_scans
 from starmill.session import build_session
 from starmill.sources.parquet import read_declared
-from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming import meters, syncs
 from starmill.streaming.landing import landed_files
@@ -53,18 +55,25 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--warehouse", required=True, help="folder that holds the tables")
     target.add_argument("--namespace", default="taxi", help="catalog database of the tables (default: taxi)")
     feeds = argparse.ArgumentParser(add_help=False)
-    feeds.add_argument("--yellow", required=True, help="Parquet path of the yellow feed")
-    feeds.add_argument("--green", required=True, help="Parquet path of the green feed")
+    for feed in BRONZE_TABLES:
+        feeds.add_argument(f"--{feed}", help=f"Parquet path of the {feed} feed (default: the one last loaded)")
     bindings = argparse.ArgumentParser(add_help=False)
     bindings.add_argument(
         "--table", action="append", default=[], type=_binding, metavar="NAME=PATH", help="Parquet table; repeatable"
     )
 
+    load = commands.add_parser("load", parents=[target], help="load folders of comma-separated files into bronze")
+    for feed in BRONZE_TABLES:
+        load.add_argument(f"--{feed}", required=True, help=f"folder of the {feed} feed's files, each with its header")
+    load.set_defaults(command=_load)
+
     refresh = commands.add_parser("refresh", parents=[target, feeds], help="check, model and publish the two feeds")
     refresh.add_argument("--raw", action="store_true", help="the feeds are meter files: prepare and load them first")
     refresh.add_argument("--cents", action="store_true", help="keep money to the cent, not in whole units")
     refresh.add_argument("--match-taxi", action="store_true", help="list each trip on the map under its own colour")
     refresh.add_argument("--by-day", action="store_true", help="partition the KPI table by day, for backfills")
+    refresh.add_argument("--bronze-rules", help="JSON rules, a file or a folder, to replace the bronze gate's checks")
+    refresh.add_argument("--silver-rules", help="the same for the silver gate; they may name the fact too")
     refresh.set_defaults(command=_refresh)
 
     backfill = commands.add_parser("backfill", parents=[target, feeds], help="rebuild one KPI day without repeats")
@@ -85,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--rules", help="Parquet path of a rule table")
     rules.add_argument("--rule-files", help="a JSON file of rules, or a folder of them")
     scan.add_argument("--suite", help="judge only this suite")
+    scan.add_argument("--name", help="run all rules as one scan of this name (default: check_<suite> for each suite)")
+    scan.add_argument("--warehouse", help="folder in which to keep the report and verdict, and to find earlier runs")
+    scan.add_argument("--namespace", default="taxi", help="catalog database of these tables (default: taxi)")
     scan.set_defaults(command=_scan)
 
     transform = commands.add_parser("transform", parents=[target, bindings], help="store the result of a SELECT")
@@ -102,24 +114,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _load(options: argparse.Namespace) -> int:
+    loaded = load_files({feed: getattr(options, feed) for feed in BRONZE_TABLES}, _warehouse(options))
+    for name, table in loaded.items():
+        print(f"{name} has {table.count()} rows")
+    return SUCCESS
+
+
 def _refresh(options: argparse.Namespace) -> int:
+    if options.raw and not (options.yellow and options.green):
+        raise SystemExit("--raw needs both --yellow and --green")
     warehouse = _warehouse(options)
     spark = warehouse.spark
+    paths = {"bronze_checks": options.bronze_rules, "silver_checks": options.silver_rules}
+    gates = {gate: _some(read_rule_files(spark, path)) for gate, path in paths.items() if path}
     if options.raw:
         raw = read_declared(spark, options.yellow, RAW_YELLOW), read_declared(spark, options.green, RAW_GREEN)
         feeds = load_raw_feeds(*raw, warehouse)
     else:
-        feeds = spark.read.parquet(options.yellow), spark.read.parquet(options.green)
-    scale = CENTS if options.cents else WHOLE_UNITS
-    refresh = Refresh(*feeds, warehouse, Options(scale, match_taxi=options.match_taxi, kpi_by_day=options.by_day))
+        feeds = _feeds(warehouse, options).values()
+    build = Options(CENTS if options.cents else WHOLE_UNITS, match_taxi=options.match_taxi, kpi_by_day=options.by_day)
+    refresh = Refresh(*feeds, warehouse, build, **gates)
     refresh.run().show(truncate=False)
     return SUCCESS if refresh.published else CHECKS_FAILED
 
 
 def _backfill(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
-    feeds = {table: warehouse.spark.read.parquet(getattr(options, feed)) for feed, table in BRONZE_TABLES.items()}
-    kpi = backfill_kpi_day(feeds, options.day, warehouse)
+    kpi = backfill_kpi_day(_feeds(warehouse, options), options.day, warehouse)
     print(f"{options.day} now has {kpi.filter(kpi.full_date == options.day).count()} rows")
     return SUCCESS
 
@@ -141,12 +163,18 @@ def _stream(options: argparse.Namespace) -> int:
 def _scan(options: argparse.Namespace) -> int:
     spark = build_session()
     rules = spark.read.parquet(options.rules) if options.rules else read_rule_files(spark, options.rule_files)
-    report = materialize(scan_rules(rules, _tables(spark, options), options.suite))
-    if report.isEmpty():
-        raise SystemExit("There is no rule to judge; is the suite's name right?")
+    chosen = _some(rules if options.suite is None else rules.filter(F.col("suite") == options.suite))
+    name = F.lit(options.name) if options.name else F.concat(F.lit("check_"), "suite")
+    warehouse = _warehouse(options) if options.warehouse else Warehouse.scratch(spark)
+    report = run_scans(chosen.withColumn("scan_name", name), _tables(spark, options), warehouse)
     failures = report.filter("NOT passed")
-    failures.orderBy("rule_id").show(100, truncate=False)
-    suite_verdicts(report).orderBy("scope", "test").show(100, truncate=False)
+    for rule in failures.orderBy("scan_name", "rule_id").toLocalIterator():
+        check = rule.check_name or f"{rule.metric} of {rule.dataset}.{rule.column_name}"
+        print(f"{rule.scan_name}: {check} is {rule.value}, not {rule.comparison} {rule.threshold} ({rule.change})")
+    for scan in report.select("scan_name", "run_no", "scan_status").distinct().orderBy("scan_name").toLocalIterator():
+        print(f"{scan.scan_name}, run {scan.run_no}: {scan.scan_status}")
+    if options.warehouse:
+        print(f"The whole report is in {warehouse.namespace}.{SCAN_REPORTS}")
     return SUCCESS if failures.isEmpty() else CHECKS_FAILED
 
 
@@ -186,5 +214,16 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.namespace, options.warehouse)
 
 
+def _feeds(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, DataFrame]:
+    paths = {table: getattr(options, feed) for feed, table in BRONZE_TABLES.items()}
+    return {table: warehouse.spark.read.parquet(path) if path else warehouse.read(table) for table, path in paths.items()}
+
+
+def _some(rules: DataFrame) -> DataFrame:
+    if rules.isEmpty():
+        raise SystemExit("There is no rule to judge; are the path and the suite's name right?")
+    return rules
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in options.table}

@@ -1,13 +1,15 @@
 """Run users' rules, and watch feeds and deliveries for outages, drift and lateness."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.plans import inputs
-from starmill.plans.deliveries.records import current_records
+from starmill.plans.deliveries.records import current_records, with_records
 from starmill.plans.monitoring import arrivals, outages, proposals
 from starmill.plans.star.dimensions import store_dimensions
 from starmill.plans.star.fact import FOREIGN_KEYS
-from starmill.quality import rule_tables
+from starmill.quality import rule_tables, scans
+from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
 # The tables that a rule may name.
@@ -25,6 +27,16 @@ def rule_scan_verdicts(spark: SparkSession, data_dir: str, suite: str | None = N
     return rule_tables.suite_verdicts(rule_scan(spark, data_dir, suite))
 
 
+def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each suite as a named scan before and after the deliveries are loaded, and show what broke or recovered."""
+    warehouse, tables = Warehouse.scratch(spark), inputs.as_stored(spark, data_dir, *CHECKABLE_TABLES)
+    rules = inputs.quality_rules(spark, data_dir).withColumn("scan_name", F.concat(F.lit("check_"), "suite"))
+    scans.run_scans(rules, tables, warehouse)
+    records = materialize(current_records(inputs.deliveries(spark, data_dir)))
+    scans.run_scans(rules, tables | with_records(inputs.bronze(spark, data_dir), records), warehouse)
+    return warehouse.read(scans.SCAN_REPORTS).drop("comparison", "threshold")
+
+
 def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break each valid-values rule, with how often they occur."""
     tables = inputs.as_stored(spark, data_dir, *CHECKABLE_TABLES)

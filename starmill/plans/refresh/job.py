@@ -5,20 +5,21 @@ Silver is checked after it is stored, so when its gate fails, new silver stands
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmill.plans.deliveries.live_star import refuse_to_rebuild
 from starmill.plans.feeds import load, prepare
 from starmill.plans.layout import BRONZE_TABLES
 from starmill.plans.refresh.suites import BRONZE_SCAN, BRONZE_SUITE, SILVER_SCAN, SILVER_SUITE
 from starmill.plans.star import gold
-from starmill.plans.star.dimensions import DIMENSIONS
-from starmill.plans.star.fact import FACT, fact_rows
-from starmill.plans.trips import WHOLE_UNITS, complete_trips
-from starmill.quality.gate import TableOutcome, run_gate
+from starmill.plans.star.dimensions import DIMENSIONS, dimension_builders
+from starmill.plans.star.fact import FACT, fact_rows, with_landed_rows
+from starmill.plans.trips import WHOLE_UNITS, Feeds, complete_trips
+from starmill.quality.gate import Checks, TableOutcome, run_gate
 from starmill.session import in_parallel
 from starmill.sources.parquet import literal_table
 from starmill.sources.warehouse import Warehouse
@@ -49,12 +50,27 @@ class Refresh:
     A run is recorded in the warehouse before its first write, and every table is committed with the
     run's id. An attempt that finds an unfinished run over the same rows and options takes it over and
     reuses its tables. Any other attempt is a new run and replaces them all.
+
+    Each gate takes a suite declared in code or a user's rule table. Silver rules may name any dimension or
+    the fact. Rows that a stream has added to the fact are built in again beside the feeds, so the feeds
+    must not repeat them.
     """
 
-    def __init__(self, yellow: DataFrame, green: DataFrame, warehouse: Warehouse, options: Options | None = None):
+    def __init__(
+        self,
+        yellow: DataFrame,
+        green: DataFrame,
+        warehouse: Warehouse,
+        options: Options | None = None,
+        *,
+        bronze_checks: Checks = BRONZE_SUITE,
+        silver_checks: Checks = SILVER_SUITE,
+    ):
         self._feeds = {BRONZE_TABLES["yellow"]: yellow, BRONZE_TABLES["green"]: green}
         self._warehouse = warehouse
         self._options = options or Options()
+        self._bronze_checks = bronze_checks
+        self._silver_checks = silver_checks
         self._run_id = uuid.uuid4().hex
         self._tables: dict[str, DataFrame] = {}
         self._statuses: dict[str, str] = {}
@@ -70,29 +86,33 @@ class Refresh:
 
         ``stop_before_fact`` leaves the run unfinished once the dimensions are stored, as a crash would.
         """
+        refuse_to_rebuild(self._warehouse)
         if self._passes_bronze_gate():
-            self._start_or_resume()
-            self._build_dimensions()
+            rows = with_landed_rows(self._feeds, self._warehouse)
+            self._start_or_resume(rows)
+            self._build_dimensions(rows)
             if stop_before_fact:
                 return self._report()
-            self._build_fact()
+            self._build_fact(rows)
             if self._passes_silver_gate():
                 self._build_gold()
             self._warehouse.folder(PROGRESS).publish(run_id=self._run_id, unfinished_input=None)
         return self._report()
 
     def _passes_bronze_gate(self) -> bool:
-        scan = run_gate(BRONZE_SCAN, BRONZE_SUITE, self._feeds, self._warehouse)
+        scan = run_gate(BRONZE_SCAN, self._bronze_checks, self._feeds, self._warehouse, fingerprints=True)
         self._checked.update(scan.tables)
         return scan.passed
 
     def _passes_silver_gate(self) -> bool:
-        scan = run_gate(SILVER_SCAN, SILVER_SUITE, self._tables, self._warehouse)
+        scan = run_gate(SILVER_SCAN, self._silver_checks, self._tables, self._warehouse)
         self._checked.update(scan.tables)
         return scan.passed
 
-    def _start_or_resume(self) -> None:
+    def _start_or_resume(self, rows: Feeds) -> None:
         this_input = {name: self._checked[name].fingerprint for name in self._feeds} | asdict(self._options)
+        # Landed rows are only ever added, so their number identifies them.
+        this_input |= {name: rows[name].count() for name in rows.keys() - self._feeds.keys()}
         progress = self._warehouse.folder(PROGRESS)
         last_run = progress.current()
         if last_run and last_run.facts["unfinished_input"] == this_input:
@@ -100,11 +120,12 @@ class Refresh:
         else:
             progress.publish(run_id=self._run_id, unfinished_input=this_input)
 
-    def _build_dimensions(self) -> None:
-        self._store({name: partial(build, self._feeds) for name, build in DIMENSIONS.items()})
+    def _build_dimensions(self, rows: Feeds) -> None:
+        if missing := self._reuse(DIMENSIONS):
+            self._store(dimension_builders(rows, missing))
 
-    def _build_fact(self) -> None:
-        trips = complete_trips(self._feeds, self._options.money_scale)
+    def _build_fact(self, rows: Feeds) -> None:
+        trips = complete_trips(rows, self._options.money_scale)
         self._store({FACT: partial(fact_rows, trips, self._tables)})
 
     def _build_gold(self) -> None:
@@ -115,20 +136,23 @@ class Refresh:
             }
         )
 
+    def _reuse(self, names: Collection[str]) -> list[str]:
+        """Take over the tables that this run has committed already, and return the names of the others."""
+        for name in names:
+            if self._warehouse.tag(name) == self._run_id:
+                self._tables[name], self._statuses[name] = self._warehouse.read(name), "reused"
+        return [name for name in names if name not in self._tables]
+
     def _store(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
         """Build side by side the tables that this run hasn't committed yet."""
-        warehouse = self._warehouse
 
-        def ensure(name: str) -> DataFrame:
-            if warehouse.tag(name) == self._run_id:
-                self._statuses[name] = "reused"
-                return warehouse.read(name)
+        def write(name: str) -> DataFrame:
             partition_by = "full_date" if name == gold.GENERAL_KPI and self._options.kpi_by_day else None
-            stored = warehouse.replace(name, builders[name](), partition_by=partition_by, tag=self._run_id)
+            stored = self._warehouse.replace(name, builders[name](), partition_by=partition_by, tag=self._run_id)
             self._statuses[name] = "written"
             return stored
 
-        self._tables.update(in_parallel(warehouse.spark, ensure, builders))
+        self._tables.update(in_parallel(self._warehouse.spark, write, self._reuse(builders)))
 
     def _report(self) -> DataFrame:
         warehouse = self._warehouse
@@ -148,6 +172,12 @@ class Refresh:
         return literal_table(warehouse.spark, checked + built, _REPORT_SCHEMA)
 
 
+def refresh_from_files(yellow: str, green: str, warehouse: Warehouse, options: Options | None = None) -> DataFrame:
+    """Load a folder of comma-separated files for each feed, refresh from the loaded tables, and return the report."""
+    loaded = load.load_files({"yellow": yellow, "green": green}, warehouse)
+    return Refresh(*(loaded[table] for table in BRONZE_TABLES.values()), warehouse, options).run()
+
+
 def load_raw_feeds(raw_yellow: DataFrame, raw_green: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Prepare both raw feeds, export them as text, and load the exports as the bronze tables to refresh from."""
     preparations = {

@@ -1,14 +1,20 @@
 """Run the gates and the gated refresh, including its behaviour after bad loads and stops."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.operators.shaping import stack_named
 from starmill.plans import inputs
 from starmill.plans.deliveries.records import current_records, with_records
 from starmill.plans.refresh import suites
 from starmill.plans.refresh.job import Refresh, load_raw_feeds
 from starmill.plans.star import gold
 from starmill.plans.star.dimensions import store_dimensions
+from starmill.plans.star.fact import FACT
+from starmill.quality.checks import invalid_percent
 from starmill.quality.gate import run_gate
+from starmill.quality.rule_tables import as_rule_table
+from starmill.session import in_parallel
 from starmill.sources.parquet import literal_table
 from starmill.sources.warehouse import Warehouse
 
@@ -17,6 +23,10 @@ _GENERAL_KPI_SCHEMA = (
     "trip_distance double, congestion_surcharge decimal(18,0), improvement_surcharge decimal(18,0)"
 )
 
+# Per run, the suite of the rule table that guards bronze, and the percentage of unknown dropoff zones that may pass.
+_RULE_GATES = {1: ("codes", "=", 0), 2: ("tags", "=", 0), 3: ("zones", "<", 10)}
+_KNOWN_ZONES = range(1, 266)
+
 
 def bronze_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each feed has the 20 required columns, each under 10% null, and keep the verdict."""
@@ -58,6 +68,19 @@ def gated_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return Refresh(*feeds.values(), Warehouse(spark, warehouse.namespace, warehouse.location)).run()
 
 
+def rule_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh three empty warehouses, each with other rules of the user's at both gates."""
+    feeds, rules = inputs.bronze(spark, data_dir), inputs.quality_rules(spark, data_dir)
+
+    def publish(run_no: int) -> DataFrame:
+        suite, *limit = _RULE_GATES[run_no]
+        bronze = rules.filter((F.col("suite") == suite) & F.lower("dataset").isin(*feeds))
+        silver = as_rule_table(spark, suite, {FACT: [invalid_percent("dropoff_location_id", _KNOWN_ZONES, *limit)]})
+        return Refresh(*feeds.values(), Warehouse.scratch(spark), bronze_checks=bronze, silver_checks=silver).run()
+
+    return stack_named(in_parallel(spark, publish, _RULE_GATES), label="run_no")
+
+
 def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from the raw files to the published KPI table; it is empty if a gate holds."""
     warehouse = Warehouse.scratch(spark)

@@ -1,16 +1,18 @@
-"""Run a suite, keep its evidence, and tell the caller whether to go on."""
+"""Run a suite or a table of rules, keep the evidence, and tell the caller whether to go on."""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.logic import row_hash
-from starmill.operators.shaping import with_constants
+from starmill.operators.shaping import stack_named, with_constants
 from starmill.quality.checks import REPORT_COLUMNS, Suite, run_suite, verdict
+from starmill.quality.scans import run_scans
 from starmill.session import in_parallel
 from starmill.sources.scratch import checkpoint
 from starmill.sources.warehouse import Warehouse
@@ -18,51 +20,66 @@ from starmill.sources.warehouse import Warehouse
 REPORTS = "quality_reports"
 VERDICTS = "quality_verdicts"
 
+# Checks declared in code, or a user's rule table.
+Checks = Suite | DataFrame
+
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """What a scan learned about one table. The fingerprint depends on its rows, not on their order."""
+    """What a scan learned about one table. The fingerprint, if asked for, depends on its rows and not their order."""
 
     row_count: int
     failed_checks: int
-    fingerprint: str
+    fingerprint: str | None
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A finished scan: its report, and the outcome for each table."""
+    """A finished scan: its report, the outcome for each table, and whether the gate is open."""
 
     report: DataFrame
     tables: dict[str, TableOutcome]
-
-    @property
-    def passed(self) -> bool:
-        """Whether the gate is open."""
-        return not any(table.failed_checks for table in self.tables.values())
+    passed: bool
 
 
-def run_gate(name: str, suite: Suite, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> Scan:
-    """Scan the tables and add the report and the verdict to the warehouse's history of scans.
+def run_gate(
+    name: str, checks: Checks, tables: Mapping[str, DataFrame], warehouse: Warehouse, *, fingerprints: bool = False
+) -> Scan:
+    """Scan the tables and add the report and the verdict to the warehouse's history of gates.
 
-    A failed check is an outcome, not an error. Both histories carry a ``scan_id`` that sorts by time.
+    A failed check is an outcome, not an error. A suite has outcomes for the tables that it names. A rule table has
+    them for all ``tables``; it opens the gate if it is empty, and holds it if a rule makes no sense. Both histories
+    carry a ``scan_id`` that sorts by time. ``fingerprints`` cost a hash of every cell.
     """
     scan_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-    report = checkpoint(run_suite(suite, tables, _identity))
-    evidence = {REPORTS: with_constants(report.coalesce(1), test=name), VERDICTS: verdict(report, name)}
+    identity = partial(_identity, with_fingerprint=fingerprints)
+    if isinstance(checks, DataFrame):
+        measured = {dataset.lower(): table.agg(*_named(identity(table))) for dataset, table in tables.items()}
+        one_per_table = checkpoint(stack_named(measured))
+        judged = run_scans(with_constants(checks, scan_name=name), tables, warehouse).select(*REPORT_COLUMNS)
+        report = judged.withColumn("dataset", F.lower("dataset")).join(F.broadcast(one_per_table), "dataset", "left")
+        findings = report.unionByName(one_per_table, allowMissingColumns=True)
+    else:
+        findings = report = checkpoint(run_suite(checks, tables, identity)).coalesce(1)
+
+    evidence = {REPORTS: with_constants(report, test=name), VERDICTS: verdict(report, name)}
     in_parallel(
         warehouse.spark,
         lambda history: warehouse.append(history, with_constants(evidence[history], scan_id=scan_id)),
         evidence,
     )
-    per_table = report.groupBy("dataset", "row_count", "fingerprint").agg(F.count_if(~F.col("passed")))
-    outcomes = {
-        dataset: TableOutcome(row_count, failed_checks, fingerprint)
-        for dataset, row_count, fingerprint, failed_checks in per_table.collect()
-    }
-    return Scan(report.select(*REPORT_COLUMNS), outcomes)
+    known_table = F.when(F.isnotnull("row_count"), F.col("dataset"))
+    per_table = findings.groupBy(known_table, "row_count", "fingerprint").agg(F.count_if(~F.col("passed"))).collect()
+    outcomes = {table: TableOutcome(rows, failed, fingerprint) for table, rows, fingerprint, failed in per_table if table}
+    return Scan(report.select(*REPORT_COLUMNS), outcomes, passed=not any(failed for *_, failed in per_table))
 
 
-def _identity(table: DataFrame) -> dict[str, Column]:
+def _identity(table: DataFrame, *, with_fingerprint: bool) -> dict[str, Column]:
     """Aggregates that say which rows were judged."""
     hash_total = F.sum(row_hash(sorted(table.columns, key=str.lower)).cast("decimal(20,0)"))
-    return {"row_count": F.count("*"), "fingerprint": F.md5(F.concat_ws(":", F.count("*"), hash_total))}
+    fingerprint = F.md5(F.concat_ws(":", F.count("*"), hash_total)) if with_fingerprint else F.lit(None)
+    return {"row_count": F.count("*"), "fingerprint": fingerprint.cast("string")}
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

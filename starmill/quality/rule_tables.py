@@ -14,12 +14,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.logic import quoted
 from starmill.functions.money import parse_money
-from starmill.operators.joins import broadcast_if_small
+from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.operators.ordered import number_rows
-from starmill.operators.profiling import as_number, null_rates, slot_for, value_counts
+from starmill.operators.profiling import SLOT_TYPES, as_number, has_value, null_rates, slot_for, value_counts
 from starmill.operators.shaping import absent_columns, stack_named
-from starmill.quality.checks import INVALID_PERCENT, MISSING_PERCENT, REQUIRED_COLUMNS, judged, status
+from starmill.quality.checks import INVALID_PERCENT, MISSING_PERCENT, REQUIRED_COLUMNS, Suite, judged, status
 from starmill.sources.parquet import literal_table
 from starmill.sources.scratch import materialize
 
@@ -32,6 +33,8 @@ _RULE_FIELDS = (
     "dataset string, metric string, column_name string, comparison string, threshold double, "
     "value_list array<string>, valid_min double, valid_max double, check_name string"
 )
+_TARGET = ["_table", "_column"]
+_BOUNDS = ["valid_min", "valid_max"]
 _PLAIN_DECIMAL = r"\A[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?\z"
 _WITH_FRACTION = r"\.0*+[1-9]"
 
@@ -47,33 +50,39 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(placed, ["suite", "_line"], "rule_id").drop("_line")
 
 
+def as_rule_table(spark: SparkSession, name: str, suite: Suite) -> DataFrame:
+    """A suite declared in code as a rule table, for users to export, edit or combine with their own rules."""
+    rules = [
+        (dataset, check.metric, check.column, check.comparison, float(check.threshold))
+        + ([str(value) for value in check.values], None, None, check.name)
+        for dataset, checks in suite.items()
+        for check in checks
+    ]
+    numbered = [(rule_id, name, *rule) for rule_id, rule in enumerate(rules, 1)]
+    return literal_table(spark, numbered, f"rule_id long, suite string, {_RULE_FIELDS}")
+
+
 def scan_rules(rules: DataFrame, tables: Tables, suite: str | None = None) -> DataFrame:
     """Judge the rules of one suite, or of all: one row per rule, with its ``value`` and ``passed``."""
     if suite is not None:
         rules = rules.filter(F.col("suite") == suite)
     resolved = _resolve(rules, tables)
     nulls = _measure(
-        resolved.filter(F.col("metric") == MISSING_PERCENT),
+        resolved.filter(F.col("metric").isin(MISSING_PERCENT, INVALID_PERCENT)),
         tables,
         lambda table, columns: null_rates(table, [], columns),
         "row_count long, null_cells long",
     )
-    cells = F.col("row_count")
-    unlisted = (
-        _judged_values(resolved, tables)
-        .groupBy("rule_id")
-        .agg(F.sum(F.when(F.col("_offends"), cells)).alias("_offending"), F.sum(cells).alias("_cells"))
-    )
     wanted = F.transform(F.array_compact("_list"), lambda name: F.lower(name))
     absent = F.when(F.isnotnull("_layout"), F.size(F.array_except(wanted, "_layout")))
     faults = (
         F.when(F.col("metric") == REQUIRED_COLUMNS, absent)
         .when(F.col("metric") == MISSING_PERCENT, F.col("null_cells"))
-        .when(_has_valid_values(), F.coalesce("_offending", F.lit(0)))
+        .when(_has_valid_values(), F.col("row_count") - F.col("null_cells") - F.coalesce("_valid", F.lit(0)))
     )
     # There is at most one row of null counts for each column of the known tables.
-    measured = resolved.join(F.broadcast(nulls), ["_table", "_column"], "left").join(unlisted, "rule_id", "left")
-    return judged(measured, faults, F.coalesce("_cells", "row_count", F.lit(0))).select(
+    measured = resolved.join(F.broadcast(nulls), _TARGET, "left").join(_valid_cells(resolved, tables), "rule_id", "left")
+    return judged(measured, faults, F.coalesce("row_count", F.lit(0))).select(
         "rule_id", "suite", "dataset", "metric", "column_name", "value", "passed"
     )
 
@@ -94,9 +103,12 @@ def suite_verdicts(report: DataFrame) -> DataFrame:
 
 def offending_values(rules: DataFrame, tables: Tables) -> DataFrame:
     """For each valid-values rule, the values that break it and how many rows hold each."""
+    value_rules = _resolve(rules, tables).filter(_has_valid_values())
+    targets = value_rules.select("rule_id", *_TARGET, *_BOUNDS)
     return (
-        _judged_values(_resolve(rules, tables), tables)
-        .filter("_offends")
+        join_evenly(_counted_values(value_rules, tables), targets, _TARGET)
+        .filter(~_within_bounds())
+        .join(broadcast_if_small(_listed_values(value_rules)), ["rule_id", "_value"], "left_anti")
         .groupBy("rule_id", as_number().alias("number_value"), F.col("text").alias("text_value"))
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -119,7 +131,7 @@ def _resolve(rules: DataFrame, tables: Tables) -> DataFrame:
         [(name, list(of_table), list(of_table.values())) for name, of_table in slots.items()],
         "_table string, _layout array<string>, _slots array<string>",
     )
-    no_bounds = dict.fromkeys(absent_columns(rules, ["valid_min", "valid_max"]), F.lit(None).cast("double"))
+    no_bounds = dict.fromkeys(absent_columns(rules, _BOUNDS), F.lit(None).cast("double"))
     named = rules.drop("check_name").withColumns(
         {
             "_table": F.lower("dataset"),
@@ -152,20 +164,27 @@ def _measure(
     return stacked.withColumnRenamed("column_name", "_column")
 
 
-def _judged_values(resolved: DataFrame, tables: Tables) -> DataFrame:
-    """Each valid-values rule with the counted values of its column, and whether they offend it."""
+def _counted_values(value_rules: DataFrame, tables: Tables) -> DataFrame:
+    """How often each non-null ``_value`` occurs in each column that a valid-values rule names."""
+    schema = ", ".join(f"{quoted(slot)} {kind}" for slot, kind in SLOT_TYPES.items())
+    counts = _measure(value_rules, tables, value_counts, f"{schema}, row_count long")
+    return counts.filter(has_value()).withColumn("_value", F.struct(*LISTABLE_SLOTS))
+
+
+def _valid_cells(resolved: DataFrame, tables: Tables) -> DataFrame:
+    """Per valid-values rule, the cells that it accepts. Only rules with bounds meet values beyond their lists."""
     rules = resolved.filter(_has_valid_values())
-    counts = _measure(rules, tables, value_counts, "whole long, real double, text string, row_count long")
-    targets = rules.select("rule_id", "_table", "_column", "valid_min", "valid_max")
-    low, high = F.col("valid_min"), F.col("valid_max")
-    within_bounds = F.least(as_amount() >= low, as_amount() <= high)
-    is_null = F.isnull(as_number()) & F.isnull("text")
-    return (
-        counts.join(broadcast_if_small(targets), ["_table", "_column"])
-        .withColumn("_value", F.struct(*LISTABLE_SLOTS))
-        .join(broadcast_if_small(_listed_values(rules)), ["rule_id", "_value"], "left")
-        .withColumn("_offends", ~(is_null | F.coalesce("_listed", within_bounds, F.lit(False))))
-    )
+    counts = materialize(_counted_values(rules, tables))
+    listed = counts.join(broadcast_if_small(_listed_values(rules)), [*_TARGET, "_value"]).filter(~_within_bounds())
+    ranges = rules.filter(F.coalesce(*_BOUNDS).isNotNull()).select("rule_id", *_TARGET, *_BOUNDS)
+    bounded = join_evenly(counts, ranges, _TARGET).filter(_within_bounds())
+    accepted = listed.select("rule_id", "row_count").union(bounded.select("rule_id", "row_count"))
+    return accepted.groupBy("rule_id").agg(F.sum("row_count").alias("_valid"))
+
+
+def _within_bounds() -> Column:
+    """False, not null, for a rule without bounds."""
+    return F.least(as_amount() >= F.col("valid_min"), as_amount() <= F.col("valid_max")).eqNullSafe(True)
 
 
 def _listed_values(rules: DataFrame) -> DataFrame:
@@ -178,5 +197,5 @@ def _listed_values(rules: DataFrame) -> DataFrame:
         "text": entry,
     }
     value = F.struct(*[F.when(slot == name, readings[name]).alias(name) for name in LISTABLE_SLOTS])
-    entries = rules.select("rule_id", "_slot", F.explode("_list").alias("_entry"))
-    return entries.select("rule_id", value.alias("_value"), F.lit(True).alias("_listed")).distinct()
+    entries = rules.withColumn("_entry", F.explode("_list"))
+    return entries.select("rule_id", *_TARGET, *_BOUNDS, value.alias("_value")).distinct()

@@ -1,11 +1,12 @@
 """The command line, run inside the tests' session."""
 
+import json
 from decimal import Decimal
 
 import pytest
 
 from starmill.cli import CHECKS_FAILED, SUCCESS, main
-from tests.builders import bronze_trip, delivery, raw_trip, write_tables
+from tests.builders import bronze_trip, csv_line, delivery, raw_trip, write_tables
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,6 +58,42 @@ def test_a_scan_exits_by_its_verdict(data):
         main([*arguments, "--suite", "misspelled"])
 
 
+def test_a_scan_prints_and_keeps_every_failure_with_its_name(spark, data, tmp_path, capsys):
+    rule = {"dataset": "trips", "metric": "missing_percent", "column_name": "taxi", "comparison": ">", "threshold": 0}
+    (tmp_path / "many.json").write_text(json.dumps([rule | {"check_name": f"Rule {number}"} for number in range(150)]))
+    arguments = ["scan", "--rule-files", f"{data}/many.json", "--table", f"trips={data}/bronze_yellow.parquet"]
+    assert main([*arguments, "--name", "nightly", "--warehouse", f"{data}/lake", "--namespace", "scanned"]) == CHECKS_FAILED
+    assert capsys.readouterr().out.count("nightly: Rule ") == 150
+    assert spark.table("scanned.scan_reports").select("check_name").distinct().count() == 150
+    assert_same_rows(spark.table("scanned.scan_verdicts"), [("nightly", "failed", 150, 150, 1)])
+
+
+def test_loaded_files_are_published_only_as_far_as_the_users_rules_allow(spark, tmp_path):
+    trip = bronze_trip()
+    for feed in ("yellow", "green"):
+        (tmp_path / feed).mkdir()
+    # The stray quote is deliberate.
+    lines = [csv_line(trip), '"' + csv_line(trip.values()), csv_line(trip.values()), "," * 20]
+    (tmp_path / "yellow" / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "yellow" / "b.csv").write_text("\r\n".join(csv_line(reversed(row)) for row in (trip, trip.values())))
+    target = ["--warehouse", str(tmp_path / "lake"), "--namespace", "from_files"]
+    assert main(["load", "--yellow", str(tmp_path / "yellow"), "--green", str(tmp_path / "green"), *target]) == SUCCESS
+    rejected = spark.table("from_files.quarantine_file_lines").selectExpr("right(file, 5)", "line_no", "reason")
+    assert_same_rows(rejected, [("a.csv", 2, "line is malformed"), ("a.csv", 4, "line has no values")])
+
+    def only_cash_in(dataset):
+        rule = {"metric": "invalid_percent", "column_name": "payment_type", "value_list": [2], "comparison": "="}
+        (tmp_path / "cash.json").write_text(json.dumps([rule | {"dataset": dataset, "threshold": 0}]))
+        return str(tmp_path / "cash.json")
+
+    assert main(["refresh", *target, "--bronze-rules", only_cash_in("bronze_yellow")]) == CHECKS_FAILED
+    assert not spark.catalog.tableExists("from_files.silver_fact_table")
+    assert main(["refresh", *target, "--silver-rules", only_cash_in("silver_fact_table")]) == CHECKS_FAILED
+    assert spark.table("from_files.silver_fact_table").count() == 2
+    assert not spark.catalog.tableExists("from_files.gold_general_kpi")
+    assert main(["refresh", *target, "--bronze-rules", only_cash_in("bronze_green")]) == SUCCESS
+
+
 def test_a_transform_is_read_from_a_file(spark, data, tmp_path):
     (tmp_path / "colours.sql").write_text("SELECT DISTINCT taxi FROM {{ trips }};\n")
     arguments = ["transform", f"{data}/colours.sql", "--table", f"trips={data}/bronze_yellow.parquet"]

@@ -3,11 +3,15 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from starmill.plans.deliveries import daily_tables, records, stable_keys
+import pytest
+
+from starmill.operators.bucketed import BucketedTable
+from starmill.plans.deliveries import daily_tables, live_star, records, stable_keys
 from starmill.plans.layout import BRONZE, DELIVERY
-from starmill.plans.star.dimensions import DIM_DATE, DIM_PASSENGER_COUNT, store_dimensions
-from starmill.plans.star.fact import SURROGATE_KEYS, store_star
-from starmill.plans.star.gold import GENERAL_KPI
+from starmill.plans.refresh.job import Refresh
+from starmill.plans.star.dimensions import DIM_DATE, DIM_LOCATION, DIM_PASSENGER_COUNT, store_dimensions
+from starmill.plans.star.fact import FACT, SURROGATE_KEYS, store_star
+from starmill.plans.star.gold import GENERAL_KPI, MAP_ANALYSIS
 from tests.builders import bronze_trip, delivery, feeds_of, frame
 from tests.comparison import assert_same_rows
 
@@ -49,7 +53,7 @@ def test_extending_dimensions_keeps_ids_and_adds_members_once(spark, warehouse):
     store_dimensions(feeds_of(spark, [bronze_trip(date=SECOND)]), warehouse, SURROGATE_KEYS)
     delivered = frame(spark, [bronze_trip(date=FIRST, passenger_count=0.0), bronze_trip(date=None)], BRONZE)
     for _ in range(2):
-        extended = stable_keys.extend_dimensions(delivered, warehouse)
+        extended = stable_keys.extend_dimensions({"delivered": delivered}, warehouse, SURROGATE_KEYS)
     assert_same_rows(extended[DIM_PASSENGER_COUNT], [(1, 1.0), (2, 0.0)])
     assert_same_rows(extended[DIM_DATE], [(1, SECOND, 1, 2, "Tuesday"), (2, FIRST, 1, 1, "Monday")])
 
@@ -85,3 +89,42 @@ def test_a_backfill_changes_one_day_and_can_be_repeated(spark, warehouse):
     withdrawn = feeds_of(spark, yellow[:2])
     assert_same_rows(daily_tables.audited_backfill(withdrawn, SECOND, warehouse), [(FIRST, 2, 2, 44)])
     assert first_day and files_of(warehouse, GENERAL_KPI, FIRST) == first_day
+
+
+def test_a_backfill_loses_no_trip_to_a_new_zone_or_a_new_day(spark, warehouse):
+    daily_tables.publish_kpi_by_day(store_star(feeds_of(spark, [bronze_trip(date=SECOND)] * 2), warehouse), warehouse)
+    corrected = [bronze_trip(date=SECOND), bronze_trip(date=SECOND, dolocationid=7, payment_type=4)]
+    feeds = feeds_of(spark, corrected, [bronze_trip(date=FIRST, taxi="GREEN", passenger_count=3.0)])
+    assert daily_tables.backfill_kpi_day(feeds, SECOND, warehouse).count() == 2
+    kpi = daily_tables.backfill_kpi_day(feeds, FIRST, warehouse).select("full_date", "taxi")
+    assert_same_rows(kpi, [(SECOND, "YELLOW"), (SECOND, "YELLOW"), (FIRST, "GREEN")])
+    assert_same_rows(warehouse.read(DIM_LOCATION).select("locationid"), [(7,), (42,), (137,)])
+    assert_same_rows(warehouse.read(DIM_DATE).select("date_id", "full_date"), [(1, SECOND), (2, FIRST)])
+
+
+def test_syncs_reach_gold_through_a_stop_and_touch_only_their_days(spark, warehouse, monkeypatch):
+    def apply(*rows):
+        live_star.apply_syncs(frame(spark, rows, DELIVERY), warehouse)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    feeds = feeds_of(spark, [bronze_trip(date=FIRST), bronze_trip(date=SECOND)])
+    live_star.publish(feeds, warehouse)
+    first_day = files_of(warehouse, GENERAL_KPI, FIRST)
+    inserts = delivery(1, 2, date=THIRD, pulocationid=7), delivery(2, 2, date=THIRD)
+    apply(*inserts)
+    assert warehouse.read(GENERAL_KPI).count() == 4
+
+    moved, deleted = delivery(1, 3, date=SECOND, taxi="Yellow"), delivery(2, 3, is_deleted=True)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(BucketedTable, "upsert", stop)
+        apply(moved, deleted)
+    apply(moved, deleted, *inserts, delivery(1, 4, extra=None))
+    for table in (GENERAL_KPI, MAP_ANALYSIS):
+        published = warehouse.read(table).select("full_date", "taxi")
+        assert_same_rows(published, [(FIRST, "YELLOW"), (SECOND, "YELLOW"), (SECOND, "Yellow")])
+    assert_same_rows(warehouse.read(FACT).select("date_id", "taxi_id", "record_id"), [(1, 1, None), (2, 1, None), (2, 2, 1)])
+    assert first_day and files_of(warehouse, GENERAL_KPI, FIRST) == first_day
+    with pytest.raises(ValueError, match="follows the loader"):
+        Refresh(*feeds.values(), warehouse).run()

@@ -9,6 +9,7 @@ import pytest
 from starmill.quality import checks
 from starmill.quality.gate import REPORTS, VERDICTS, run_gate
 from starmill.quality.rule_tables import offending_values, read_rule_files, scan_rules, suite_verdicts
+from starmill.quality.scans import SCAN_REPORTS, SCAN_VERDICTS, run_scans
 from starmill.quality.suggestions import suggest_rules
 from starmill.sources.scratch import materialize
 from tests.builders import frame
@@ -62,7 +63,7 @@ def test_a_check_in_code_must_make_sense():
 def test_a_gate_keeps_the_evidence_of_every_scan(spark, warehouse):
     suite = {"t": [checks.missing_percent("x", "=", 0)]}
     good, reordered, bad = (
-        run_gate("nightly", suite, {"t": frame(spark, rows, "x int")}, warehouse)
+        run_gate("nightly", suite, {"t": frame(spark, rows, "x int")}, warehouse, fingerprints=True)
         for rows in ([(1,), (2,)], [(2,), (1,)], [(1,), (None,)])
     )
     assert (good.passed, bad.passed) == (True, False)
@@ -72,6 +73,45 @@ def test_a_gate_keeps_the_evidence_of_every_scan(spark, warehouse):
     assert_same_rows(warehouse.read(REPORTS).select("value", "row_count"), [(0, 2), (0, 2), (50, 2)])
 
 
+def test_a_gate_reads_unchecked_columns_only_for_a_fingerprint(spark, warehouse):
+    table = spark.range(3).selectExpr("id AS x", "if(id < 0, id, raise_error('read')) AS unchecked")
+    scan = run_gate("nightly", {"t": [checks.missing_percent("x", "=", 0)]}, {"t": table}, warehouse)
+    assert scan.passed and scan.tables["t"].fingerprint is None
+
+
+def test_a_gate_of_rules_opens_without_any_and_holds_on_a_faulty_one(spark, warehouse):
+    def gate(*rules):
+        scan = run_gate("own", frame(spark, rules, RULES), {"t": spark.range(3)}, warehouse)
+        return scan.passed, scan.tables["t"].row_count, scan.tables["t"].failed_checks
+
+    assert gate() == (True, 3, 0)
+    assert gate((1, "s", "T", "missing_percent", "id", ">", 0.0, None)) == (False, 3, 1)
+    assert gate((1, "s", "misspelled", "missing_percent", "id", "=", 0.0, None)) == (False, 3, 0)
+    assert_same_rows(warehouse.read(VERDICTS).select("result"), [(0,), (1,), (1,)])
+
+
+def test_each_run_of_a_scan_is_compared_with_its_own_last_one(spark, warehouse):
+    def scan(name, rule_ids, value):
+        rules = [(rule_id, "s", "t", "missing_percent", "x", "=", 0.0, None, name, "Filled") for rule_id in rule_ids]
+        table = frame(spark, rules, f"{RULES}, scan_name string, check_name string")
+        run_scans(table, {"t": frame(spark, [(value,)], "x int")}, warehouse)
+
+    for run in [("a", [1], 1), ("b", [1], None), ("a", [1], None), ("a", [1, 2], 1), ("b", [1], None)]:
+        scan(*run)
+    history = warehouse.read(SCAN_REPORTS).filter("check_name = 'Filled'")
+    expected = [("a", 1, 1, "first"), ("a", 2, 1, "broke"), ("a", 3, 1, "recovered"), ("a", 3, 2, "first")]
+    expected += [("b", 1, 1, "first"), ("b", 2, 1, "same")]
+    assert_same_rows(history.select("scan_name", "run_no", "rule_id", "change"), expected)
+    verdicts = warehouse.read(SCAN_VERDICTS).filter("scan_name = 'a'").select("run_no", "scan_status")
+    assert_same_rows(verdicts, [(1, "success"), (2, "failed"), (3, "success")])
+
+
+def test_a_value_that_is_both_listed_and_within_bounds_is_valid_once(spark):
+    rule = (1, "s", "t", "invalid_percent", "id", "=", 0.0, ["1", "1.0", "9"], 0.0, 2.0)
+    rules = frame(spark, [rule], f"{RULES}, valid_min double, valid_max double")
+    assert_same_rows(scan_rules(rules, {"t": spark.range(10)}).select("value"), [(60.0,)])
+
+
 def test_one_suite_can_be_scanned_alone(spark):
     rules = [
         (1, "live", "T", "missing_percent", "ID", "=", 0.0, None),

@@ -11,7 +11,9 @@ import pytest
 
 from starmill.plans.feeds.prepare import latest_per_day, yellow_feed
 from starmill.plans.layout import BRONZE, DELIVERY, PICKUP, RAW_YELLOW
+from starmill.plans.refresh.job import Refresh
 from starmill.plans.star.fact import FACT, FACT_REJECTS, store_star
+from starmill.plans.star.gold import GENERAL_KPI
 from starmill.streaming import meters, sinks, syncs
 from starmill.streaming.landing import landed_files, replay
 from tests.builders import bronze_trip, delivery, feeds_of, frame, raw_trip
@@ -48,6 +50,19 @@ def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark,
     assert sorted(row.id for rows in batches.values() for row in rows) == list(range(10))
 
 
+def test_a_replay_ends_although_streams_are_set_to_keep_running(spark, warehouse, set_conf):
+    def start(stream):
+        query = sinks.append_to_table(stream, warehouse, "numbers")
+        ended = query.awaitTermination(60)
+        query.stop()
+        assert ended
+        return query
+
+    set_conf(sinks.INTERVAL_SETTING, "1 hour")
+    replay([spark.range(10)], start)
+    assert warehouse.refresh("numbers").count() == 10
+
+
 def test_a_stream_can_be_left_running(spark, warehouse, tmp_path, set_conf):
     set_conf(sinks.INTERVAL_SETTING, "100 milliseconds")
     query = sinks.append_to_table(landed_files(spark, str(tmp_path), spark.range(0).schema), warehouse, "numbers")
@@ -81,6 +96,22 @@ def test_every_row_ends_in_the_existing_fact_or_in_the_quarantine(spark, warehou
     assert_same_rows(reasons, [("taxi", "extra", ""), ("", "", "pulocationid,taxi")])
 
 
+def test_a_refresh_keeps_the_rows_that_a_stream_has_added(spark, warehouse, feed):
+    def refresh():
+        Refresh(*feeds_of(spark, [bronze_trip()] * 2).values(), warehouse).run()
+
+    def land(*rows):
+        feed(lambda stream, target: meters.append_to_fact({"landed": stream}, target), BRONZE, rows)
+
+    refresh()
+    land(bronze_trip(), bronze_trip(pulocationid=7), bronze_trip(extra=None))
+    assert warehouse.read(FACT).count() == 3
+    refresh()
+    assert warehouse.read(FACT).count() == warehouse.read(GENERAL_KPI).count() == 4
+    land(bronze_trip(pulocationid=7))
+    assert warehouse.read(FACT).count() == 5
+
+
 def test_a_late_trip_displaces_a_kept_one(spark, warehouse, feed):
     early, late = ([raw_trip(**{PICKUP: datetime(2024, 1, 5, hour)}) for hour in hours] for hours in ([9, 23], [22, 8]))
     early.append(raw_trip(**{PICKUP: datetime(2033, 1, 1)}))
