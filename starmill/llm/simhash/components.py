@@ -46,9 +46,11 @@ class Forest:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A stored table of every ``node`` but the smallest of its component, with that smallest as its ``parent``."""
     while True:
-        edges = materialize(per_partition(edges.repartition("node").sortWithinPartitions("node"), _contract, EDGES))
-        lowest = F.min("parent")
-        parents = materialize(edges.groupBy("node").agg(lowest.alias("parent"), (F.max("parent") > lowest).alias("forks")))
+        # Many tasks find the same edge, most of all in a dense group.
+        by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
+        edges = materialize(per_partition(by_node, _contract, EDGES))
+        forks = F.max("parent") > F.min("parent")
+        parents = materialize(edges.groupBy("node").agg(F.min("parent").alias("parent"), forks.alias("forks")))
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         lifted = join_evenly(edges, above, ["parent"], "left")
         if parents.filter("forks").isEmpty() and lifted.filter(F.isnotnull("grandparent")).isEmpty():
