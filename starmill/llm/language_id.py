@@ -117,7 +117,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     # A chunk's working memory grows with the number of languages.
-    chunk_bytes = 16 * CHUNK_BYTES // max(len(profiles.languages), 8)
+    chunk_bytes = 64 * CHUNK_BYTES // max(len(profiles.languages), 16)
     verdict = per_text(lambda texts: shared.value.identify(texts), "lang_pred string, score double", chunk_bytes)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 

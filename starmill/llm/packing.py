@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.support.tasks import per_partition, text_batches, text_or_empty
-from starmill.llm.support.tokens import Tokenization, checksums
+from starmill.llm.support.tokens import TOKENIZING_BYTES, Tokenization, checksums
 from starmill.sources.scratch import materialize
 
 # A pool leaves about one sequence partly empty, among the thousands that it fills.
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
         raise ValueError("A sequence must hold at least one token")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TOKENIZING_BYTES):
             ids = tokenization.encode(batch["text"])
             bounds = ids.offsets.to_numpy().astype(np.int64)
             counts = -(-np.diff(bounds) // capacity)

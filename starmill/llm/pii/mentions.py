@@ -89,7 +89,7 @@ def _cues(form: str, previous_backwards: str, second_backwards: str) -> tuple[Fe
     return ("previous", form, previous), ("previous two", form, second, previous)
 
 
-@lru_cache(maxsize=50_000)
+@lru_cache(maxsize=20_000)
 def _describe(token: str) -> tuple[str, str, tuple[Feature, ...]]:
     """A token's broad form, what similar tokens have in common (nothing, for short numbers), and its looks."""
     digits, word = digits_of(token), token.casefold()

@@ -21,7 +21,6 @@ TRAINING_EXAMPLES = 1000
 
 _LONGEST_CARRIER_BYTES = 1200
 _LEAST_FEATURE_TEXTS = 12
-_CHUNK_BYTES = 1024 * 1024
 _SPANS = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()})
 
@@ -81,7 +80,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     empty text has none. Null and repeated ids and rows are all returned. Other columns are ignored, and an empty
     table stays empty.
     """
-    spans = per_text(lambda texts: pa.array(tagger.tag(texts.to_pylist()), pa.list_(_SPAN)), _SPANS, _CHUNK_BYTES)
+    spans = per_text(lambda texts: pa.array(tagger.tag(texts.to_pylist()), pa.list_(_SPAN)), _SPANS)
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -95,7 +94,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         texts = chunk.to_pylist()
         return pa.array(map(_redacted, texts, tagger.tag(texts)), pa.string())
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(redact, "string", _CHUNK_BYTES)))
+    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(redact, "string")))
 
 
 def _telling_features(mentions: Mentions, labels: np.ndarray, n_texts: int) -> np.ndarray:

@@ -18,7 +18,7 @@ import starmill
 from starmill.sources.scratch import shared_root
 
 # Array code needs some tens of bytes of working memory for each byte of text.
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 _supplied_applications: set[str] = set()
 _supplying = Lock()
@@ -48,11 +48,14 @@ def per_partition(
     return rows.mapInArrow(compute, schema)
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most ``chunk_bytes`` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // chunk_bytes, prepend=-1))
-    return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
+    for first, end in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(first, end)
+        # Workers are reused, and Arrow's allocator would hold on to the peak of every job that they have run.
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_LISTS = pa.list_(pa.int32())
+# Each chunk is matched against all remembered words, so chunks should not be much smaller than that memory.
+TOKENIZING_BYTES = 3 * 1024 * 1024
 
-_MOST_REMEMBERED_BYTES = 48 * 1024 * 1024
+_MOST_REMEMBERED_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 4096
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.support.files import empty_folder
 from starmill.llm.support.tasks import per_partition, text_batches, text_or_empty
-from starmill.llm.support.tokens import Tokenization, checksums
+from starmill.llm.support.tokens import TOKENIZING_BYTES, Tokenization, checksums
 from starmill.operators.joins import join_evenly
 from starmill.sources.parquet import literal_table
 
@@ -65,7 +65,7 @@ def write_token_store(docs: DataFrame, path: str, tokenization: Tokenization, la
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TOKENIZING_BYTES):
             ids = tokenization.encode(batch["text"])
             bounds = written + ids.offsets.to_numpy().astype(np.int64)
             part = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
