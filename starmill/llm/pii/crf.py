@@ -25,10 +25,7 @@ _MOST_STEPS = 1000
 
 @dataclass(frozen=True)
 class Graph:
-    """Tokens, with a row of feature numbers each, and the ``CHAIN`` and ``SKIP`` edges as earlier and later tokens.
-
-    Within one kind, a token has at most one edge to an earlier token and one to a later one.
-    """
+    """A row of feature numbers per token, and the ``CHAIN`` and ``SKIP`` edges as rows of earlier and later tokens."""
 
     features: np.ndarray
     edges: Sequence[np.ndarray]
@@ -91,9 +88,10 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndar
                 last, answer = sent[way].take(live, axis=0), sent[1 - way].take(live, axis=0)
                 message = np.log(_softmax(beliefs.take(sources, axis=0) - answer) @ transfer)
                 change = (message - message[:, :1] - last) * min(1, _UNDAMPED_SWEEPS / sweep) ** 2
-                sent[way][live] = last + change
-                beliefs[targets] = beliefs.take(targets, axis=0) + change
-                moved[targets[reduce(np.maximum, np.abs(change).T) > _SETTLED]] = True
+                news = np.flatnonzero(reduce(np.maximum, np.abs(change).T) > _SETTLED)
+                sent[way][live[news]] += change[news]
+                np.add.at(beliefs, targets[news], change[news])
+                moved[targets[news]] = True
     return beliefs, messages
 
 

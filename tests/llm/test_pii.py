@@ -62,6 +62,11 @@ def test_a_label_travels_to_similar_tokens_of_the_same_document_only(tagger):
     assert tagged(tagger, bare, introduced, bare) == [[], names, []]
 
 
+def test_one_cue_reaches_any_number_of_mentions(tagger):
+    (found,) = tagged(tagger, "Then Ada ran. " * 5000 + "It was Dr. Ada again.")
+    assert found == [("Ada", "name")] * 5001
+
+
 def test_a_number_is_recognised_again_without_its_prefix(tagger):
     (found,) = tagged(tagger, "ring +1 (212) 555-0199 today, or try 555-0199 again about order 555-0123")
     assert found == [("+1 (212) 555-0199", "phone"), ("555-0199", "phone")]
