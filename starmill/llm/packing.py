@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.support.tasks import per_partition, text_batches, text_or_empty
+from starmill.llm.support.tasks import per_group, per_partition, text_batches, text_or_empty
 from starmill.llm.support.tokens import TOKENIZING_BYTES, Tokenization, checksums
 from starmill.sources.scratch import materialize
 
@@ -78,13 +78,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
             offsets[members] = list(accumulate((lengths[member] for member in members[:-1]), initial=0))
         return pa.table({"number": numbers, "sequence_id": sequence_ids, "offset": offsets})
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if pool := list(batches):
-            yield from pack(pa.Table.from_batches(pool)).to_batches()
-
-    pool_of_row = F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int")
-    dealt = stored.select("number", "row.length").repartitionById(pools, pool_of_row)
-    places = per_partition(dealt, pack_partition, "number long, sequence_id long, offset long")
+    dealt = stored.select("number", "row.length", F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"))
+    places = per_group(dealt, "pool", pack, "number long, sequence_id long, offset long")
     return stored.join(places, "number").select("row.*", "sequence_id", "offset")
 
 

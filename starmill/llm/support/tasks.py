@@ -48,6 +48,12 @@ def per_partition(
     return rows.mapInArrow(compute, schema)
 
 
+def per_group(rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function of this library. The caller must bound the groups' size."""
+    _supply_workers(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(compute, schema)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most ``chunk_bytes`` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
