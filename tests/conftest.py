@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from starmill.session import build_session
 from starmill.sources.warehouse import Warehouse
 from tests.builders import odd_tables, write_tables
 
+LOSSES = 15
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -80,3 +83,24 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def many_partitions(set_conf: Callable[[str, object], None]) -> None:
     """Keep small shuffles spread over all partitions, as large ones would be."""
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def failing_executors(spark):
+    """Every second, forget all shuffle output and cached blocks. That is what goes down with an executor."""
+    finished, context = Event(), spark.sparkContext
+
+    def keep_losing():
+        environment = context._jvm.org.apache.spark.SparkEnv.get()
+        for _ in range(LOSSES):
+            if finished.wait(1):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context._jsc.getPersistentRDDs()):
+                environment.blockManager().removeRdd(cached)
+
+    thread = Thread(target=keep_losing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

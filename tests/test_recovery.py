@@ -1,7 +1,5 @@
 """Results stay right when stages have to be computed again, as they do after an executor is lost."""
 
-from threading import Event, Thread
-
 import pytest
 
 from starmill.catalog import all_queries, duckdb_sql
@@ -17,28 +15,6 @@ ORDER_SENSITIVE = (
     "next_pickup_wait",
     "merge_synced_trips",
 )
-LOSSES = 15
-
-
-@pytest.fixture
-def failing_executors(spark):
-    """Every second, forget all shuffle output and cached blocks. That is what goes down with an executor."""
-    finished, context = Event(), spark.sparkContext
-
-    def keep_losing():
-        environment = context._jvm.org.apache.spark.SparkEnv.get()
-        for _ in range(LOSSES):
-            if finished.wait(1):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(context._jsc.getPersistentRDDs()):
-                environment.blockManager().removeRdd(cached)
-
-    thread = Thread(target=keep_losing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
 
 
 @pytest.mark.usefixtures("many_partitions", "failing_executors")
