@@ -21,20 +21,25 @@ _WORDS_PER_CALL = 4096
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first UTF-8 bytes of all white space and ASCII control characters.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BLANK_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _TRIAL_TEXT = "The one of the two.\nIt's  here, e.g. at a.com,now...\n\n  Été 12, x.y  \n\tof the\nend. "
 
 
 @dataclass(frozen=True)
 class Tokenization:
-    """A tokenizer file, which every worker must find under ``path``, and the id that closes each document."""
+    """A tokenizer file, which every worker must find under ``path``, and the id that closes each document.
+
+    As in the library, a special token's spelling inside a text gets that token's id. With ``specials_as_text`` it
+    is ordinary text instead, which is the safe choice if the end id is a special token.
+    """
 
     path: str
     end_id: int
+    specials_as_text: bool = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each whole text, then the end id. A special token's spelling in a text is ordinary text."""
-        bounds, ids = _encoder(self.path).encode(texts)
+        """The ids of each whole text, then the end id."""
+        bounds, ids = _encoder(self).encode(texts)
         closed = np.insert(ids, bounds[1:], self.end_id)
         return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), closed)
 
@@ -52,13 +57,15 @@ class _WordEncoder:
     as those with GPT-2's or CLIP's pattern do. One that fails on a trial text is given whole texts instead.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, tokenization: Tokenization):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_file(tokenization.path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = tokenization.specials_as_text
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~np.isin(np.arange(256), [*_BLANK_LEADS, *added])
         self._known = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
         trial = pa.array([_TRIAL_TEXT])
         self._splits_words = np.array_equal(self._by_words(trial)[1], self._ask(trial).values)
@@ -73,7 +80,7 @@ class _WordEncoder:
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_bounds = np.concatenate([[0], pc.binary_length(texts).to_numpy().cumsum()])
-        bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds)
+        bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds, self._starts_word)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
@@ -102,11 +109,11 @@ class _WordEncoder:
         return pa.concat_arrays(answers)
 
 
-def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space or newline that leads a word, and between a letter and a comma or point."""
     cuts = np.zeros(len(content) + 1, bool)
     blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-    cuts[blanks[~_MAY_BE_BLANK[content[blanks + 1]]]] = True
+    cuts[blanks[starts_word[content[blanks + 1]]]] = True
     # What follows a text's last byte belongs to the next text.
     cuts[text_bounds[1:] - 1] = False
     stops = 1 + np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord(".")))
@@ -116,5 +123,5 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> _WordEncoder:
-    return _WordEncoder(path)
+def _encoder(tokenization: Tokenization) -> _WordEncoder:
+    return _WordEncoder(tokenization)

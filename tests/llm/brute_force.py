@@ -40,7 +40,7 @@ def in_fold(doc_id: int | None, fold: int, folds: int) -> bool:
 
 @cache
 def token_ids(tokenization: Tokenization, text: str | None) -> list[int]:
-    return [*_tokenizer(tokenization.path).encode(text or "", add_special_tokens=False).ids, tokenization.end_id]
+    return [*_tokenizer(tokenization).encode(text or "", add_special_tokens=False).ids, tokenization.end_id]
 
 
 def checksum(ids: Sequence[int]) -> int:
@@ -166,7 +166,7 @@ class KneserNey:
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+def _tokenizer(tokenization: Tokenization) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(tokenization.path)
+    tokenizer.encode_special_tokens = tokenization.specials_as_text
     return tokenizer

@@ -1,6 +1,7 @@
 """Token files: the ids, their order, and the layout that makes reads selective."""
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import checksum, token_ids
 from tests.llm.corpora import documents, prose, read_rows
 
-PIECES = [*" \n\t\r,.'!1aAsé́Σ \x85 　 \x1c\0\U0001f695", "  ", "the", "'ll", "<|endoftext|>"]
+PIECES = [*" \n\t\r,.'!1aAsé́Σ \x85 　 \x1c\0\U0001f695", "  ", "\n\n", "the", "'ll", "<|endoftext|>"]
 
 
 def test_every_document_is_stored_whole_and_in_id_order(spark, corpus_dir):
@@ -31,11 +32,14 @@ def test_every_document_is_stored_whole_and_in_id_order(spark, corpus_dir):
     assert [row[1] for row in stored] == [0, *(start + length for _, start, length, _ in stored)][: len(stored)]
 
 
-@pytest.mark.parametrize("tokens", [queries.byte_tokens, queries.word_tokens])
+@pytest.mark.parametrize("specials_as_text", [False, True])
+@pytest.mark.parametrize("vocabulary", [queries.byte_tokens, queries.word_tokens])
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=5))
-def test_encoding_by_words_gives_the_ids_of_whole_texts(tokens, texts):
-    assert tokens().encode(pa.array(["skipped", *texts])[1:]).to_pylist() == [token_ids(tokens(), text) for text in texts]
+def test_encoding_by_words_gives_the_ids_of_whole_texts(vocabulary, specials_as_text, texts):
+    tokens = replace(vocabulary(), specials_as_text=specials_as_text)
+    encoded = tokens.encode(pa.array(["skipped", *texts])[1:])
+    assert encoded.to_pylist() == [token_ids(tokens, text) for text in texts]
 
 
 def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts(tmp_path):
@@ -46,15 +50,15 @@ def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts(tmp_path):
     assert tokens.encode(pa.array(["One, two.\nThree"])).to_pylist() == [token_ids(tokens, "One, two.\nThree")]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(spark, tmp_path, encoding, stored_as):
+@pytest.mark.parametrize(("encoding", "name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(spark, tmp_path, encoding, name):
     texts = [prose(random.Random(seed), 300) for seed in range(200)]
     layout = Layout(encoding, row_group_bytes=20_000, page_bytes=8000, page_documents=8)
     write_token_store(documents(spark, texts), str(tmp_path), queries.byte_tokens(), layout)
     footer = pq.read_metadata(max((tmp_path / "tokens").glob("*.parquet"), key=lambda file: file.stat().st_size))
     ids, tokens = footer.row_group(0).column(0), footer.row_group(0).column(4)
     assert footer.num_row_groups > 2
-    assert stored_as in tokens.encodings and "DELTA_BINARY_PACKED" in ids.encodings
+    assert name in tokens.encodings and "DELTA_BINARY_PACKED" in ids.encodings
     assert ids.has_column_index and tokens.has_offset_index
 
     tokenizer = Tokenizer.from_file(queries.byte_tokens().path)
@@ -77,7 +81,8 @@ def test_reads_of_a_range_or_of_metadata_are_pushed_to_the_files(spark, tmp_path
 
 @pytest.mark.usefixtures("many_partitions")
 def test_one_hot_id_is_spread_over_files(spark, tmp_path):
-    write_token_store(spark.range(0, 400, 1, 8).selectExpr("1 doc_id", "'same' text"), str(tmp_path), queries.byte_tokens())
+    docs = spark.range(0, 400, 1, 8).selectExpr("1 doc_id", "'same' text")
+    write_token_store(docs, str(tmp_path), queries.byte_tokens())
     assert max(row.documents for row in read_manifest(spark, str(tmp_path)).collect()) <= 150
 
 
