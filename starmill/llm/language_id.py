@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.support.documents import sample_texts
-from starmill.llm.support.tasks import CHUNK_BYTES, per_partition, per_text, text_batches, text_or_empty
+from starmill.llm.support.tasks import CHUNK_BYTES, per_partition, per_text, text_batches
 from starmill.llm.support.words import Parts, parts_of, words_of
 from starmill.sources.scratch import materialize
 
@@ -39,7 +39,9 @@ class Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
-    def mean_gains(self, features: pa.Array, owners: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def mean_gains(
+        self, features: pa.Array, owners: np.ndarray, shape: tuple[int, int]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per owner and language the mean gain over the owner's known features, and per owner whether it has any."""
         rows = pc.index_in(features, self.features).fill_null(-1).to_numpy()
         rows, owners = rows[rows >= 0], owners[rows >= 0]
@@ -93,7 +95,7 @@ def learn_languages(
     Languages share the sample equally, so a rare one keeps all its texts. All features of the sample are kept, and
     so ``max_bytes`` is also what bounds the profiles. Rows with a null ``lang`` or no text teach nothing.
     """
-    sample = sample_texts(docs, F.col("lang"), max_bytes).withColumn("text", text_or_empty())
+    sample = sample_texts(docs, F.col("lang"), max_bytes)
     counted = per_partition(sample, _count_words, "label string, feature string, count long")
     words = materialize(counted.groupBy("label", "feature").agg(F.sum("count").alias("count")))
 

@@ -63,7 +63,7 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np
         "codes": narrowed(codes),
         "values": narrowed(np.concatenate([column[examples].astype(np.uint64) for column in values])),
     }
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
     with create_file(_shard_path(folder, shard)) as file, pa.ipc.new_file(file, row.schema) as writer:
         writer.write(row)
 

@@ -64,7 +64,9 @@ def write_shards(rows: DataFrame, path: str, table: Sequence[int], key: Sequence
     return spark.read.schema(placed.schema).parquet(folder.path)
 
 
-def planned_moves(rows: DataFrame, old: Sequence[int], new: Sequence[int], key: Sequence[str] = ("doc_id",)) -> DataFrame:
+def planned_moves(
+    rows: DataFrame, old: Sequence[int], new: Sequence[int], key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """What a change of table would cost: the ``rows`` that go ``from_shard`` to another ``to_shard``."""
     names = [f"key_{number}" for number in range(len(key))]
     before = assign_shards(rows.select(*map(quoted, key)).toDF(*names), old, names)

@@ -24,7 +24,8 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
         raise ValueError("A shingle has at least one word")
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()], pa.int64())
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([_simhash(text, shingle_words) for text in encoded], pa.int64())
 
     return per_text(compute, "long")
 

@@ -55,7 +55,8 @@ def bounded_buckets(fingerprints: DataFrame, tables: Sequence[golay.Table], bloc
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     other = F.pmod(own + F.col("step"), blocks)
     meetings = members.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))))
-    return meetings.select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("bucket"), "fingerprint")
+    meeting = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return meetings.select(meeting.alias("bucket"), "fingerprint")
 
 
 def _keyed(fingerprints: DataFrame, tables: Sequence[golay.Table]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.support.tasks import text_or_empty
 from starmill.operators.joins import join_evenly
 from starmill.sources.parquet import literal_table
 
@@ -33,8 +34,8 @@ def sample_texts(docs: DataFrame, label: Column, max_bytes: int) -> DataFrame:
     A label with no slice that small keeps its smallest. Rows without a label or a text are left out.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).cast("double")
-    rows = docs.select(label.cast("string").alias("label"), F.floor(F.log2(draw + 1) * _STEPS).alias("slice"), "text")
-    rows = rows.filter(F.isnotnull("label") & (F.col("text") != ""))
+    columns = (label.cast("string"), F.floor(F.log2(draw + 1) * _STEPS), text_or_empty())
+    rows = docs.filter(label.isNotNull() & (F.octet_length("text") > 0)).select(*columns).toDF("label", "slice", "text")
     sizes = rows.groupBy("label", "slice").agg(F.sum(F.octet_length("text")))
     slices: dict[str, dict[int, int]] = defaultdict(dict)
     for name, number, size in sizes.limit((MOST_LABELS + 1) * 64 * _STEPS).collect():

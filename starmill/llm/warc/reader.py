@@ -43,9 +43,9 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            for offset, record in read_range(span["path"], span["start"], span["end"]):
-                rows.append({"path": span["path"], "offset": offset, "headers": record.headers, "payload": record.payload})
+        for file, start, end in (span.values() for batch in batches for span in batch.to_pylist()):
+            for offset, record in read_range(file, start, end):
+                rows.append({"path": file, "offset": offset, "headers": record.headers, "payload": record.payload})
                 size += len(record.block)
                 if size >= CHUNK_BYTES or len(rows) >= 1000:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -72,7 +72,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     stored = materialize(records.drop("original"))
     wanted = stored.select(F.col("refers_to").alias("record_id")).distinct()
-    responses = stored.filter("record_type = 'response'").join(wanted, "record_id", "semi").dropDuplicates(["record_id"])
+    referred = stored.filter("record_type = 'response'").join(wanted, "record_id", "semi")
+    responses = referred.dropDuplicates(["record_id"])
     originals = materialize(responses.select(F.col("record_id").alias("refers_to"), F.struct("*").alias("original")))
     return join_evenly(stored, originals, ["refers_to"], "left")
 

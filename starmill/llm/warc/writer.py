@@ -68,10 +68,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     Only digests are aggregated, and only those that repeat are joined back, so payloads usually stay in place.
     """
-    url = F.make_valid_utf8(F.coalesce("url", F.lit("about:blank")))
+    url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("about:blank")))
     rows = pages.select(
         F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", url.alias("url")).alias("capture"),
-        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     originals = (
         rows.filter(F.length("payload") >= min_revisit_bytes)

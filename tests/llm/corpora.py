@@ -4,11 +4,14 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.catalog import duckdb_sql
 from tests.builders import frame
+from tests.comparison import rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -62,7 +65,8 @@ def odd_corpus() -> dict[str, list[tuple]]:
     rows = [(7 * place - 30, text, langs[place] if place < 85 else None) for place, text in enumerate(texts)]
     rows += [rows[90], rows[90], (rows[4][0], prose(draw, 80), "en"), (2**62, long_text, "en")]
     rows += [(None, long_text, "en"), (None, prose(draw, 70), "en"), (None, None, None)]
-    pages = [(doc_id, draw.choice([None, "http://a.example/é b\r\nX: y", "http://a.example/"]), text) for doc_id, text, _ in rows]
+    urls = [None, "http://a.example/é b\r\nX: y", "http://a.example/"]
+    pages = [(doc_id, draw.choice(urls), text) for doc_id, text, _ in rows]
     pages = [page for page in pages if page[0] != rows[90][0]] + [pages[90]] * 2
     pages += [(1000 + place, "http://b.example/", "é" * 49 + "x" * (place // 2 + 1)) for place in range(4)]
     benchmark = [*enumerate(items, 8), (100, items[0]), (8, items[0]), (None, "same line")]
@@ -90,3 +94,11 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a table, without Spark."""
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def rows_by_sql(query: str, data_dir: str) -> list[tuple]:
+    """The result of the DuckDB statement that stands beside a query."""
+    connection = duckdb.connect()
+    for name in ("documents", "pages", "benchmark"):
+        connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+    return rows_of(pa.table(connection.sql(duckdb_sql(query))))

@@ -11,7 +11,7 @@ from starmill.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import Benchmark, sha256
-from tests.llm.corpora import documents, read_rows
+from tests.llm.corpora import documents, read_rows, rows_by_sql
 
 ITEMS = "item_id long, text string"
 
@@ -24,6 +24,7 @@ def test_every_document_is_reported(spark, corpus_dir):
     result = queries.benchmark_overlap(spark, corpus_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string", "boolean"]
     assert_same_rows(result, expected)
+    assert_same_rows(result, rows_by_sql("benchmark_overlap", corpus_dir))
 
 
 @pytest.mark.parametrize(("lengths", "may_broadcast"), [((13, 30, 60), True), ((4, 6, 8, 12, 20), False)])

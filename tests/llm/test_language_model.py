@@ -28,7 +28,8 @@ def test_every_document_gets_both_scores(spark, corpus_dir):
     for doc_id, text in docs:
         uses = [model.unigrams[token] for token in model.sentence(text)[1:]]
         base = sum(math.log10((count + 1) / (total + len(model.unigrams) + 1)) for count in uses)
-        expected.append((doc_id, in_fold(doc_id, 2, 7), len(uses), sum(map(bool, uses)), total, base, model.score(text)))
+        sizes = (len(uses), sum(map(bool, uses)), total)
+        expected.append((doc_id, in_fold(doc_id, 2, 7), *sizes, base, model.score(text)))
     result = queries.language_model_scores(spark, corpus_dir).drop("perplexity")
     assert [kind for _, kind in result.dtypes] == ["bigint", "boolean", *["bigint"] * 3, "double", "double"]
     assert_same_rows(result, expected)
@@ -49,6 +50,13 @@ def test_a_model_in_many_shards_is_reloaded_with_the_same_scores_and_sums_to_one
         assert model.probabilities(sentences)[places].sum() == pytest.approx(1)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_workers(spark, tmp_path):
+    model = train_language_model(documents(spark, TRAINING), str(tmp_path / "model"))
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    remote, unseen = LanguageModel.load(spark, "viewfs://models/all/model"), documents(spark, UNSEEN)
+    assert_same_rows(score_documents(unseen, remote), score_documents(unseen, model))
+
+
 def test_held_out_text_is_less_perplexing_than_its_words_shuffled(spark, tmp_path):
     draw = random.Random(1)
     phrases = [prose(draw, 6) for _ in range(40)]

@@ -67,7 +67,8 @@ def test_a_length_that_cannot_be_placed_is_refused(length):
 
 
 def test_identical_rows_are_dealt_over_all_pools(spark):
-    packed = pack_pieces(frame(spark, [(1, 3, "old")] * 900, "doc_id long, length long, offset string"), 9, pool_pieces=100)
+    pieces = frame(spark, [(1, 3, "old")] * 900, "doc_id long, length long, offset string")
+    packed = pack_pieces(pieces, 9, pool_pieces=100)
     assert packed.count() == 900
     assert 300 <= count_gapless_sequences(packed, 9) <= 309
 

@@ -93,7 +93,8 @@ def test_messages_give_the_marginals_of_summing_over_all_labellings(skips, toler
     weights = crf.Weights(draw.normal(size=(5, 3)), 0.7 * draw.normal(size=(2, 3, 3)))
     exact = np.zeros((5, 3))
     for labels in product(range(3), repeat=5):
-        pairs = [weights.pairwise[kind, labels[a], labels[b]] for kind, own in enumerate([chain, skips]) for a, b in own]
+        edges = [(kind, *edge) for kind, own in enumerate([chain, skips]) for edge in own]
+        pairs = [weights.pairwise[kind, labels[earlier], labels[later]] for kind, earlier, later in edges]
         exact[range(5), labels] += np.exp(weights.unary[range(5), labels].sum() + sum(pairs))
     graph = crf.Graph(np.arange(5)[:, None], [np.array(own, int).reshape(-1, 2).T for own in (chain, skips)])
     assert crf.marginals(graph, weights) == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=tolerance)
@@ -101,7 +102,8 @@ def test_messages_give_the_marginals_of_summing_over_all_labellings(skips, toler
 
 def test_redaction_covers_overlaps_and_keeps_everything_else(spark, tagger):
     texts = {
-        "\U0001f695 a@b.example, password: hunter2abc or hunter2abc": "\U0001f695 [EMAIL], password: [SECRET] or [SECRET]",
+        "\U0001f695 a@b.example, é": "\U0001f695 [EMAIL], é",
+        "password: hunter2abc or hunter2abc": "password: [SECRET] or [SECRET]",
         "at +4111111111119 or root@10.0.0.1": "at [PHONE] or [EMAIL]",
         "": "",
         None: None,

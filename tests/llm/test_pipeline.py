@@ -56,7 +56,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir,
     def stage(name, condition):
         return name, lambda _, docs, __: calls.append(name) or docs.filter(condition)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id < 9"), stage("b", "isnull(raise_error('lost'))")])
+    stages = [stage("a", "doc_id < 9"), stage("b", "isnull(raise_error('lost'))")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     with pytest.raises(Exception, match="lost"):
         corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     corpus_pipeline.STAGES[1] = stage("b", "doc_id > 5")
@@ -73,6 +74,7 @@ from starmill.session import build_session
 print(quality_ledger(build_session(settings={{"spark.master": "local[2]"}}), {sample_dir!r}).count())
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()[-2000:]
     assert int(run.stdout.split()[-1]) == len(read_rows(sample_dir, "documents", "doc_id"))

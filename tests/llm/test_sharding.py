@@ -43,7 +43,8 @@ def test_an_impossible_table_is_refused(shards, slots):
 def test_losing_a_shard_moves_few_rows_besides_its_own(spark):
     rows, before = spark.range(50_000).toDF("doc_id"), fill_table(range(50))
     moves = planned_moves(rows, before, fill_table(set(range(50)) - {17})).collect()
-    assert sum(move.rows for move in moves if move.from_shard == 17) == assign_shards(rows, before).filter("shard = 17").count()
+    own_rows = assign_shards(rows, before).filter("shard = 17").count()
+    assert sum(move.rows for move in moves if move.from_shard == 17) == own_rows
     assert sum(move.rows for move in moves if move.from_shard != 17) < 500
 
 

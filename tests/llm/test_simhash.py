@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise, product
+from itertools import chain, combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -61,7 +61,7 @@ def test_fingerprints_share_a_key_however_their_errors_fall(distance, key_bits):
     for errors in product(range(distance + 1), repeat=3):
         for _ in range(20 * (sum(errors) <= distance)):
             bits = draw.getrandbits(64)
-            positions = [at for segment, count in zip(segments, errors, strict=True) for at in draw.sample(segment, count)]
+            positions = chain.from_iterable(map(draw.sample, segments, errors))
             pairs.append((signed(bits), signed(flipped(bits, positions))))
     keys = keys_by_owner(*reversed(golay.bucket_keys(np.ravel(pairs), golay.plan_tables(distance, key_bits))))
     assert all(keys[left] & keys[right] for left, right in pairs)
@@ -90,8 +90,8 @@ def test_long_chains_and_a_star_are_each_one_component(spark):
 
 def test_one_row_of_each_group_stays_even_among_repeated_rows(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, 0)
-    rows = [(2, "A b", "x"), (2, "A b", "x"), (3, "a  B", "y"), (None, "a b", "z"), (None, "alone", "z"), (2, "other", "x")]
-    rows += [(9, None, "x"), (8, " ", "y")]
+    rows = [(2, "A b", "x"), (2, "A b", "x"), (3, "a  B", "y"), (None, "a b", "z"), (None, "alone", "z")]
+    rows += [(2, "other", "x"), (9, None, "x"), (8, " ", "y")]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string, key string"))
     assert_same_rows(kept, [(2, "A b", "x"), (None, "alone", "z"), (2, "other", "x"), (8, " ", "y")])
 

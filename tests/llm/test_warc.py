@@ -14,7 +14,7 @@ from starmill.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import sha256
-from tests.llm.corpora import prose, read_rows
+from tests.llm.corpora import prose, read_rows, rows_by_sql
 
 
 def member(block, level=6):
@@ -37,6 +37,7 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, corpus_dir):
     result = queries.web_archive(spark, corpus_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string", "bigint"]
     assert_same_rows(result, expected)
+    assert_same_rows(result, rows_by_sql("web_archive", corpus_dir))
 
 
 def test_a_payload_on_a_third_of_all_pages_is_stored_once_and_restored_for_each(spark, tmp_path, set_conf):
@@ -56,7 +57,7 @@ def test_a_payload_on_a_third_of_all_pages_is_stored_once_and_restored_for_each(
 
 @pytest.mark.parametrize("range_bytes", [1, 2, 61, 500, 10**6])
 def test_magic_bytes_and_archives_inside_payloads_are_not_records(tmp_path, range_bytes):
-    blocks = [b"", b"\x1f\x8b\x08" * 5, member(b"inner") + member(b"inner too"), gzip.compress(b"not a record"), b"last"]
+    blocks = [b"", b"\x1f\x8b\x08" * 5, member(b"inner") + member(b"inner too"), gzip.compress(b"no record"), b"last"]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(member(block, level=0) for block in blocks))
     assert read_in_ranges(tmp_path / "a.warc.gz", range_bytes) == blocks
 
