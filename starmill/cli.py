@@ -216,7 +216,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _feeds(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, DataFrame]:
     paths = {table: getattr(options, feed) for feed, table in BRONZE_TABLES.items()}
-    return {table: warehouse.spark.read.parquet(path) if path else warehouse.read(table) for table, path in paths.items()}
+    read = warehouse.spark.read.parquet
+    return {table: read(path) if path else warehouse.read(table) for table, path in paths.items()}
 
 
 def _some(rules: DataFrame) -> DataFrame:

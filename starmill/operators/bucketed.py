@@ -116,7 +116,8 @@ class BucketedTable:
         return {f"{_BUCKET}={number}" for (number,) in rows.select(self._bucket(commit.buckets)).distinct().collect()}
 
     def _buckets_in(self, write: str) -> list[str]:
-        return [entry for entry in Folder(self._spark, self._writes.path_of(write)).names() if entry.startswith(_BUCKET)]
+        entries = Folder(self._spark, self._writes.path_of(write)).names()
+        return [entry for entry in entries if entry.startswith(_BUCKET)]
 
     def _read(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
         stored = sorted(commit.writes.keys() & buckets)

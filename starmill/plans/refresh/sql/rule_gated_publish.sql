@@ -26,5 +26,6 @@ WITH feeds AS (
 )
 SELECT run_no, 'bronze' AS layer, dataset AS table_name, 'checked' AS status, row_count, failed_checks FROM feeds
 UNION ALL
-SELECT run_no, layer, table_name, if(written, 'written', 'skipped'), if(written, size, NULL), if(written, failures, NULL)
+SELECT run_no, layer, table_name, if(written, 'written', 'skipped'),
+       if(written, size, NULL), if(written, failures, NULL)
 FROM built

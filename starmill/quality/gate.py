@@ -70,7 +70,7 @@ def run_gate(
     )
     known_table = F.when(F.isnotnull("row_count"), F.col("dataset"))
     per_table = findings.groupBy(known_table, "row_count", "fingerprint").agg(F.count_if(~F.col("passed"))).collect()
-    outcomes = {table: TableOutcome(rows, failed, fingerprint) for table, rows, fingerprint, failed in per_table if table}
+    outcomes = {table: TableOutcome(rows, failed, digest) for table, rows, digest, failed in per_table if table}
     return Scan(report.select(*REPORT_COLUMNS), outcomes, passed=not any(failed for *_, failed in per_table))
 
 

@@ -81,7 +81,8 @@ def scan_rules(rules: DataFrame, tables: Tables, suite: str | None = None) -> Da
         .when(_has_valid_values(), F.col("row_count") - F.col("null_cells") - F.coalesce("_valid", F.lit(0)))
     )
     # There is at most one row of null counts for each column of the known tables.
-    measured = resolved.join(F.broadcast(nulls), _TARGET, "left").join(_valid_cells(resolved, tables), "rule_id", "left")
+    counted = resolved.join(F.broadcast(nulls), _TARGET, "left")
+    measured = counted.join(_valid_cells(resolved, tables), "rule_id", "left")
     return judged(measured, faults, F.coalesce("row_count", F.lit(0))).select(
         "rule_id", "suite", "dataset", "metric", "column_name", "value", "passed"
     )

@@ -15,7 +15,8 @@ SCAN_VERDICTS = "scan_verdicts"
 
 _RULE = ["scan_name", "rule_id"]
 _COLUMNS = (
-    "scan_name run_no rule_id check_name dataset metric column_name value comparison threshold passed change scan_status"
+    "scan_name run_no rule_id check_name dataset metric column_name value comparison threshold passed change "
+    "scan_status"
 ).split()
 
 

@@ -62,7 +62,8 @@ def test_a_scan_prints_and_keeps_every_failure_with_its_name(spark, data, tmp_pa
     rule = {"dataset": "trips", "metric": "missing_percent", "column_name": "taxi", "comparison": ">", "threshold": 0}
     (tmp_path / "many.json").write_text(json.dumps([rule | {"check_name": f"Rule {number}"} for number in range(150)]))
     arguments = ["scan", "--rule-files", f"{data}/many.json", "--table", f"trips={data}/bronze_yellow.parquet"]
-    assert main([*arguments, "--name", "nightly", "--warehouse", f"{data}/lake", "--namespace", "scanned"]) == CHECKS_FAILED
+    arguments += ["--name", "nightly", "--warehouse", f"{data}/lake", "--namespace", "scanned"]
+    assert main(arguments) == CHECKS_FAILED
     assert capsys.readouterr().out.count("nightly: Rule ") == 150
     assert spark.table("scanned.scan_reports").select("check_name").distinct().count() == 150
     assert_same_rows(spark.table("scanned.scan_verdicts"), [("nightly", "failed", 150, 150, 1)])

@@ -124,7 +124,8 @@ def test_syncs_reach_gold_through_a_stop_and_touch_only_their_days(spark, wareho
     for table in (GENERAL_KPI, MAP_ANALYSIS):
         published = warehouse.read(table).select("full_date", "taxi")
         assert_same_rows(published, [(FIRST, "YELLOW"), (SECOND, "YELLOW"), (SECOND, "Yellow")])
-    assert_same_rows(warehouse.read(FACT).select("date_id", "taxi_id", "record_id"), [(1, 1, None), (2, 1, None), (2, 2, 1)])
+    keys = warehouse.read(FACT).select("date_id", "taxi_id", "record_id")
+    assert_same_rows(keys, [(1, 1, None), (2, 1, None), (2, 2, 1)])
     assert first_day and files_of(warehouse, GENERAL_KPI, FIRST) == first_day
     with pytest.raises(ValueError, match="follows the loader"):
         Refresh(*feeds.values(), warehouse).run()

@@ -68,14 +68,15 @@ def test_the_cube_counts_a_route_once_across_colours(run):
 
 
 def test_the_trend_looks_back_six_days_and_compares_with_the_seventh(run):
-    fares = {date(2024, 1, 25): 4, date(2024, 1, 26): 0, date(2024, 1, 31): 1, date(2024, 2, 1): 10, date(2024, 2, 2): 3}
+    fares = {date(2024, 1, 25) + timedelta(days): fare for days, fare in [(0, 4), (1, 0), (6, 1), (7, 10), (8, 3)]}
     trend = run("kpi_trend", [paying(fare, date=day) for day, fare in fares.items()]).orderBy("full_date")
     expected = [(4, 4, 4, None), (0, 4, 4, None), (1, 5, 5, None), (10, 10, 11, 2.5), (3, 13, 14, None)]
     assert rows_of(trend.drop("taxi", "full_date")) == expected
 
 
 def test_the_payment_mix_has_no_tip_rate_without_fares(run):
-    trips = [paying(10, tip_amount="1"), paying(30, tip_amount="5"), paying(5, payment_type=9), paying(-5, payment_type=9)]
+    trips = [paying(10, tip_amount="1"), paying(30, tip_amount="5")]
+    trips += [paying(5, payment_type=9), paying(-5, payment_type=9)]
     expected = [
         ("High", 1, "Credit card", 2, 50.0, 6, 15.0),
         ("High", 9, "Unknown", 2, 50.0, 0, None),
@@ -90,7 +91,8 @@ def test_percentiles_round_their_ranks_up(run):
 
 
 def test_tied_zones_share_a_rank_and_the_next_is_skipped(run):
-    trips = [paying(1, pulocationid=zone, dolocationid=end) for zone, end in [(1, 5), (1, 5), (100, 5), (100, 6), (7, 5)]]
+    routes = [(1, 5), (1, 5), (100, 5), (100, 6), (7, 5)]
+    trips = [paying(1, pulocationid=start, dolocationid=end) for start, end in routes]
     summary = run("map_zone_summary", trips, [paying(1, taxi="GREEN", pulocationid=101)])
     expected = [(1, 2, 1, 40.0, 1), (100, 2, 2, 40.0, 1), (7, 1, 1, 20.0, 3), (101, 1, 1, 100.0, 1)]
     columns = ("pickup_location_id", "trips", "destinations", "borough_percent", "borough_rank")
@@ -147,7 +149,7 @@ def test_a_profile_takes_nan_as_greatest_and_money_as_text(run):
 
 def test_repeats_are_found_within_a_feed_by_exact_text(run):
     unique = run("dedupe_bronze", [bronze_trip(extra=text) for text in ("1", "1,0", None, None)], [bronze_trip()])
-    expected = [("bronze_yellow", "1", 1), ("bronze_yellow", "1,0", 1), ("bronze_yellow", None, 2), ("bronze_green", "1", 1)]
+    expected = [*(("bronze_yellow", *own) for own in [("1", 1), ("1,0", 1), (None, 2)]), ("bronze_green", "1", 1)]
     assert_same_rows(unique.select("dataset", "extra", "copies"), expected)
 
 
@@ -227,7 +229,8 @@ def test_a_gap_of_exactly_six_hours_is_no_silence(run):
 
 def test_only_current_records_can_be_orphans(run):
     delivered = [delivery(1, 2, taxi="Yellow"), delivery(2, 2, taxi="Yellow", pulocationid=137, date=None)]
-    delivered += [delivery(3, 2, payment_type=9), delivery(3, 3, dolocationid=7), delivery(4, 2, is_deleted=True, taxi="")]
+    delivered += [delivery(3, 2, payment_type=9), delivery(3, 3, dolocationid=7)]
+    delivered += [delivery(4, 2, is_deleted=True, taxi="")]
     counts = {"date": (1, 0, 0), "taxi": (0, 2, 1), "dolocationid": (0, 1, 1)}
     counts |= dict.fromkeys(("pulocationid", "payment_type", "passenger_count"), (0, 0, 0))
     orphans = run("orphan_keys", [bronze_trip()], synced_trips=delivered)
