@@ -83,18 +83,18 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int, percent
     texts = docs.select(document_key().alias("key"), "text")
     suspects = join_evenly(texts, _candidates(texts, passages), ["key"])
 
-    def extend(words: Column) -> Column:
-        inside = F.filter("places", lambda place: (place.start >= 0) & (place.end <= F.size(words)))
+    def extend(words: Column, length: Column) -> Column:
         return F.transform(
-            inside,
-            lambda place: F.struct(
-                place.alias("place"),
-                _joined(words, place.start, place.end).alias("passage"),
+            F.filter("starts", lambda start: (start >= 0) & (start + length <= F.size(words))),
+            lambda start: F.struct(
+                F.struct(start.alias("start"), (start + length).alias("end")).alias("place"),
+                _joined(words, start, length).alias("passage"),
                 F.size(words).cast("long").alias("n_words"),
             ),
         )
 
-    extended = suspects.select("key", F.inline(_let(_words(), extend)))
+    every_length = _let(_words(), lambda words: F.flatten(F.transform("lengths", lambda length: extend(words, length))))
+    extended = suspects.select("key", F.inline(every_length))
     found = (
         join_evenly(extended, passages.select("passage", "item_id"), ["passage"])
         .groupBy("key", "n_words")
@@ -121,16 +121,16 @@ def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
     def windows(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(passage_words))
         starts = _positions(F.when(length > 0, F.size(words) - length + 1))
-        return F.transform(
-            starts, lambda start: F.struct(_joined(words, start, start + length).alias("passage"), length.alias("length"))
-        )
+        return F.transform(starts, lambda start: _joined(words, start, length))
 
-    passages = benchmark.select(F.col("item_id").cast("string"), F.inline(_let(_words(), windows))).distinct()
-    return materialize(passages.withColumn("gram_words", F.least("length", F.lit(GRAM_WORDS))))
+    passages = benchmark.select(F.col("item_id").cast("string"), F.explode(_let(_words(), windows)).alias("passage"))
+    length = F.size(F.split("passage", " "))
+    sizes = {"length": length, "gram_words": F.least(length, F.lit(GRAM_WORDS))}
+    return materialize(passages.distinct().withColumns(sizes))
 
 
 def _candidates(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """Per document with a matching fingerprint, the ``places`` where a passage may lie. Its length bounds them."""
+    """Per document with a matching fingerprint, the ``starts`` and ``lengths`` that a passage in it may have."""
     # Items too short for the usual k-gram need smaller ones, so there are at most GRAM_WORDS schemes.
     schemes = passages.groupBy("gram_words").agg(F.min("length")).collect() or [(GRAM_WORDS, GRAM_WORDS)]
 
@@ -142,9 +142,8 @@ def _candidates(texts: DataFrame, passages: DataFrame) -> DataFrame:
     anchors = materialize(reduce(DataFrame.union, (anchors_of(*scheme) for scheme in schemes)).distinct())
     kept = _let(_words(), lambda words: F.concat(*[winnow(words, *scheme) for scheme in schemes]))
     hits = join_evenly(texts.select("key", F.inline(kept)), anchors, ["fingerprint"])
-    start = F.col("position") - F.col("lead")
-    place = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
-    return materialize(hits.groupBy("key").agg(F.collect_set(place).alias("places")))
+    starts = F.collect_set(F.col("position") - F.col("lead"))
+    return materialize(hits.groupBy("key").agg(starts.alias("starts"), F.collect_set("length").alias("lengths")))
 
 
 def _text() -> Column:
@@ -166,11 +165,11 @@ def _positions(count: Column) -> Column:
 
 def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
     starts = _positions(F.size(values) - (width - 1))
-    return F.transform(starts, lambda start: combine(values[start], *[values[start + step] for step in range(1, width)]))
+    return F.transform(starts, lambda at: combine(values[at], *[values[at + step] for step in range(1, width)]))
 
 
-def _joined(words: Column, start: Column, end: Column) -> Column:
-    return F.array_join(F.transform(F.sequence(start, end - 1), lambda position: words[position]), " ")
+def _joined(words: Column, start: Column, length: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda position: words[position]), " ")
 
 
 def _runs(positions: Column) -> Column:
