@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.support.documents import document_key, select_by_key
+from starmill.llm.support.files import store_narrow
 from starmill.operators.joins import join_evenly
-from starmill.sources.scratch import materialize
 
 PASSAGE_WORDS = 13
 GRAM_WORDS = 6
@@ -102,7 +102,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, passage_words: int, percent
     )
     covered = F.flatten(F.transform("places", lambda place: F.sequence(place.start, place.end - 1)))
     n_hit = F.size("hit").cast("long")
-    return materialize(
+    return store_narrow(
         found.withColumn("hit", F.sort_array(F.array_distinct(covered))).select(
             "key",
             n_hit.alias("n_hit"),
@@ -126,7 +126,7 @@ def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
     passages = benchmark.select(F.col("item_id").cast("string"), F.explode(_let(_words(), windows)).alias("passage"))
     length = F.size(F.split("passage", " "))
     sizes = {"length": length, "gram_words": F.least(length, F.lit(GRAM_WORDS))}
-    return materialize(passages.distinct().withColumns(sizes))
+    return store_narrow(passages.distinct().withColumns(sizes))
 
 
 def _candidates(texts: DataFrame, passages: DataFrame) -> DataFrame:
@@ -139,11 +139,11 @@ def _candidates(texts: DataFrame, passages: DataFrame) -> DataFrame:
         own = passages.filter(F.col("gram_words") == gram_words).select("length", first.alias("anchor"))
         return own.select("anchor.fingerprint", F.col("anchor.position").alias("lead"), "length")
 
-    anchors = materialize(reduce(DataFrame.union, (anchors_of(*scheme) for scheme in schemes)).distinct())
+    anchors = store_narrow(reduce(DataFrame.union, (anchors_of(*scheme) for scheme in schemes)).distinct())
     kept = _let(_words(), lambda words: F.concat(*[winnow(words, *scheme) for scheme in schemes]))
     hits = join_evenly(texts.select("key", F.inline(kept)), anchors, ["fingerprint"])
     starts = F.collect_set(F.col("position") - F.col("lead"))
-    return materialize(hits.groupBy("key").agg(starts.alias("starts"), F.collect_set("length").alias("lengths")))
+    return store_narrow(hits.groupBy("key").agg(starts.alias("starts"), F.collect_set("length").alias("lengths")))
 
 
 def _text() -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.support.documents import sample_texts
+from starmill.llm.support.files import store_narrow
 from starmill.llm.support.tasks import CHUNK_BYTES, per_partition, per_text, text_batches
 from starmill.llm.support.words import Parts, parts_of, words_of
-from starmill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 TRAINING_BYTES = 16 * 1024 * 1024
@@ -97,7 +97,7 @@ def learn_languages(
     """
     sample = sample_texts(docs, F.col("lang"), max_bytes)
     counted = per_partition(sample, _count_words, "label string, feature string, count long")
-    words = materialize(counted.groupBy("label", "feature").agg(F.sum("count").alias("count")))
+    words = store_narrow(counted.groupBy("label", "feature").agg(F.sum("count").alias("count")))
 
     def grams_of(length: int) -> DataFrame:
         # The look-ahead makes matches overlap, and unlike substrings takes linear time on a very long word.

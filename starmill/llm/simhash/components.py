@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.support.files import store_narrow
 from starmill.llm.support.tasks import per_partition, whole_groups
 from starmill.operators.joins import join_evenly
-from starmill.sources.scratch import materialize
 
 EDGES = "node long, parent long"
 
@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Many tasks find the same edge, most of all in a dense group.
         by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
-        edges = materialize(per_partition(by_node, _contract, EDGES))
+        edges = store_narrow(per_partition(by_node, _contract, EDGES))
         forks = F.max("parent") > F.min("parent")
-        parents = materialize(edges.groupBy("node").agg(F.min("parent").alias("parent"), forks.alias("forks")))
+        parents = store_narrow(edges.groupBy("node").agg(F.min("parent").alias("parent"), forks.alias("forks")))
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         lifted = join_evenly(edges, above, ["parent"], "left")
         if parents.filter("forks").isEmpty() and lifted.filter(F.isnotnull("grandparent")).isEmpty():

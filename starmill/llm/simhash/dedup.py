@@ -10,6 +10,7 @@ from starmill.llm.simhash.components import connected_components
 from starmill.llm.simhash.fingerprints import SHINGLE_WORDS, fingerprint
 from starmill.llm.simhash.links import spanning_links
 from starmill.llm.support.documents import document_key, select_by_key
+from starmill.llm.support.files import store_narrow
 from starmill.operators.joins import broadcast_if_small, join_evenly
 from starmill.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def drop_near_duplicates(
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     keys = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
-    surplus = materialize(keys.filter("NOT stays OR rows > 1"))
+    surplus = store_narrow(keys.filter("NOT stays OR rows > 1"))
     unique, repeated = select_by_key(docs, surplus, "anti"), surplus.filter("stays")
     if repeated.isEmpty():
         return unique
@@ -48,13 +49,13 @@ def drop_near_duplicates(
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its group."""
     rows = materialize(docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows")))
+    distinct = store_narrow(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows")))
     roots = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = distinct.join(broadcast_if_small(roots), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     # Documents that are alone need no entry, which keeps the tables to look up in small.
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows")).filter("rows > 1")
-    firsts = join_evenly(rooted.select("fingerprint", "root"), materialize(groups), ["root"])
-    labelled = join_evenly(rows, materialize(firsts.select("fingerprint", "first")), ["fingerprint"], "left")
+    firsts = join_evenly(rooted.select("fingerprint", "root"), store_narrow(groups), ["root"])
+    labelled = join_evenly(rows, store_narrow(firsts.select("fingerprint", "first")), ["fingerprint"], "left")
     return labelled.withColumn("first", F.coalesce("first", "key"))

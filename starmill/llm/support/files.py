@@ -1,4 +1,4 @@
-"""Shared storage as Python workers reach it: a mounted folder, or any URI that Arrow's file systems open."""
+"""Outputs on shared storage. Python workers reach a mounted folder, or any URI that Arrow's file systems open."""
 
 import re
 import uuid
@@ -8,9 +8,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.folders import Folder
+from starmill.sources.scratch import materialize
 
 
 def empty_folder(spark: SparkSession, path: str) -> Folder:
@@ -21,6 +22,11 @@ def empty_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """Store the few columns that a shuffle has left in one even file per core, not a tiny one per partition."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def mounted_path(path: str) -> str | None:
     """The operating system's name for a qualified Hadoop path, if it has one."""
     return re.sub(r"^file:(//)?", "", path) if path.startswith("file:") else None
