@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.logic import quoted
 from starmill.llm.support.files import empty_folder
-from starmill.sources.parquet import literal_table
 
 # With a hundred slots or more per shard, the shards' shares differ by at most a percent.
 TABLE_SLOTS = 65_537
@@ -39,12 +38,14 @@ def fill_table(shards: Iterable[int], slots: int = TABLE_SLOTS) -> list[int]:
 def assign_shards(rows: DataFrame, table: Sequence[int], key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add each row's ``slot`` and ``shard``, which replace any columns of these names.
 
-    Only the key counts, so null, empty and long texts are all alike. Rows with equal keys, null ones included,
+    Only the key counts, so null, empty and very long texts are all alike. Rows with equal keys, null ones included,
     share a shard, and repeated rows stay. An empty table stays empty.
     """
     if not 0 < len(table) <= MOST_SLOTS:
         raise ValueError(f"A table has between 1 and {MOST_SLOTS} slots")
-    owners = F.broadcast(literal_table(rows.sparkSession, enumerate(table), "slot int, shard int"))
+    # One long literal is far cheaper to plan than one literal per slot.
+    entries = F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
+    owners = F.broadcast(rows.sparkSession.range(1).select(F.posexplode(entries).alias("slot", "shard")))
     slot = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(len(table))).cast("int")
     others = map(quoted, rows.drop("slot", "shard").columns)
     return rows.withColumn("slot", slot).drop("shard").join(owners, "slot").select(*others, "slot", "shard")
