@@ -1,8 +1,9 @@
 """Turn texts into the graph that the random field labels.
 
 Only a token with a capital, a digit or an @ can be personal data here. All others are fixed as ordinary text, and
-act through the features of their neighbours. Chain edges join adjacent tokens. Skip edges join each token to the
-first similar one in its document, at any distance: the same word in any case, or a number that ends alike.
+act through the features of their neighbours. Chain edges join adjacent words, and adjacent numbers. Skip edges join
+each token to the first similar one in its document, at any distance: the same word in any case, or a number that
+ends alike.
 """
 
 import re
@@ -46,11 +47,12 @@ def find_mentions(texts: Iterable[tuple[str, Sequence[Span]]], number_of: Callab
     """Build one graph over some texts, each given with its pattern matches. Number 0 stands for no feature."""
     features, places, chain, skip = [], [], [], []
     for owner, (text, spans) in enumerate(texts):
-        backwards, kinds, first_like, last_end = text[::-1], kinds_by_position(text, spans), {}, None
+        backwards, kinds = text[::-1], kinds_by_position(text, spans)
+        first_like, last_form, last_end = {}, None, 0
         for start, end in _tokens(text, backwards):
             token, overlaps = len(places), kinds[start:end] if spans else b"\0"
             form, likeness, looks = _describe(text[start:end])
-            if is_joined := last_end is not None and start - last_end <= 2 and text[last_end:start] in _JOINING_GAPS:
+            if is_joined := form == last_form and start - last_end <= 2 and text[last_end:start] in _JOINING_GAPS:
                 chain.append((token - 1, token))
             if is_repeat := likeness and first_like.setdefault(likeness, token) < token:
                 skip.append((first_like[likeness], token))
@@ -59,7 +61,7 @@ def find_mentions(texts: Iterable[tuple[str, Sequence[Span]]], number_of: Callab
             # A token's looks count once. Counted at each mention, they would in the end outvote any cue.
             features += _NO_LOOKS if is_repeat else map(number_of, (*looks, ("joined", form, is_joined)))
             places.append((owner, start, end, min(overlaps)))
-            last_end = end
+            last_form, last_end = form, end
     edges = [np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (chain, skip)]
     owners, starts, ends, patterns = np.array(places, np.int64).reshape(-1, 4).T
     graph = Graph(np.array(features, np.int64).reshape(-1, _FEATURES_PER_TOKEN), edges)
