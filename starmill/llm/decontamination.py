@@ -31,7 +31,7 @@ _POSITION_MASK = 2**31 - 1
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS, percent: int = CONTAMINATED_PERCENT
 ) -> DataFrame:
-    """Report on every document's whole text against the items (``item_id``, ``text``) of a benchmark.
+    """Report on every whole text, however long, against the items (``item_id``, ``text``) of a benchmark.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a passage), their ``spans`` (word
     positions from 0, end exclusive), the ``item_ids`` met (distinct, sorted as text) and ``contaminated``: whether
@@ -39,7 +39,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Every document row is reported, null and repeated ids
     included. An item without an id hits words but isn't listed. Other columns are ignored. With an empty benchmark
-    all documents are clean.
+    all documents are clean, and an empty table stays empty.
     """
     found = _overlaps(docs, benchmark, passage_words, percent)
     every = docs.select(document_key().alias("key"), F.regexp_count(_text(), F.lit(_WORD)).alias("n_words"))

@@ -111,7 +111,7 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Per row ``doc_id``, the ``lang_pred`` of its whole text, and a ``score`` from 0 to 1. Only the text counts.
+    """Per row ``doc_id``, the ``lang_pred`` of its whole text, however long, and a ``score`` from 0 to 1.
 
     A null text, one without letters, and every text if no language was learned, is ``und`` with score 0. Of tied
     languages the first in alphabetical order wins. Null and repeated ids and rows are all returned. Other columns

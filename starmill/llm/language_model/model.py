@@ -153,7 +153,7 @@ def offer_tables(spark: SparkSession, model: LanguageModel) -> None:
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score every whole text, in one scan.
+    """Score every whole text, however long, in one scan.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the log10 probability),
     ``perplexity`` and, as a yardstick, the ``unigram_score`` under add-one smoothing. A null or empty text is the

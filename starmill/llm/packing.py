@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids_crc32`` and ``token_ids``.
     A null or empty text is the end id alone. Null and repeated ids and rows all get their pieces, and other
-    columns are ignored.
+    columns are ignored. An empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

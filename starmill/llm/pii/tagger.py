@@ -77,8 +77,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per row ``doc_id`` and the ``spans`` of its whole text: ``start``, ``end``, ``kind`` and ``by_pattern``.
 
     Spans count code points, are ordered by start and then as in ``KINDS``, and may overlap if patterns do. A null or
-    empty text has none. Null and repeated ids and rows are all returned. Other columns are ignored, and an empty
-    table stays empty.
+    empty text has none, and a very long one is still one graph. Null and repeated ids and rows are all returned.
+    Other columns are ignored, and an empty table stays empty.
     """
     spans = per_text(lambda texts: pa.array(tagger.tag(texts.to_pylist()), pa.list_(_SPAN)), _SPANS)
     return docs.select("doc_id", spans.alias("spans"))

@@ -22,9 +22,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Per row ``doc_id``, its whole text's ``fingerprint`` and ``component_id``, the smallest id in its group.
 
-    Null, empty and blank texts have the fingerprint zero and are linked like any other. Null and repeated ids and
-    rows are all returned; a group in which no row has an id has a null ``component_id``. Other columns are ignored,
-    and an empty table stays empty.
+    Every shingle votes, however long the text. Null, empty and blank texts have the fingerprint zero and are linked
+    like any other. Null and repeated ids and rows are all returned; a group in which no row has an id has a null
+    ``component_id``. Other columns are ignored, and an empty table stays empty.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -57,7 +57,7 @@ class Layout:
 
 
 def write_token_store(docs: DataFrame, path: str, tokenization: Tokenization, layout: Layout = Layout()) -> None:
-    """Tokenize every whole text into the empty folder ``path``.
+    """Tokenize every whole text, however long, into the empty folder ``path``.
 
     A null or empty text is stored as the end id alone. Null ids come last. Repeated ids and rows are all kept,
     ordered by a hash of their text. Other columns are ignored, and an empty table gives an empty store.
