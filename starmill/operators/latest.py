@@ -1,6 +1,6 @@
 """Keep the latest rows of a table without sorting, or even shuffling, the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,9 +48,11 @@ def latest_rows(
     quota = count - F.col("_size_so_far") + F.col("_size")
     minutes = running_totals(sizes, per, [F.desc("_minute")], ["_size"])
     quotas = materialize(minutes.select(*slot, "_size", "_size_in_group", quota.alias("_quota")).filter("_quota > 0"))
-    kept = join_evenly(timed.filter(_in_wanted_time(quotas, time)), quotas.select(*slot, "_quota"), slot)
+    earliest, largest = quotas.agg(F.min("_minute"), F.max("_size")).first()
+    wanted = timed.filter((F.col(time) >= minute_start(earliest or 0)) & all_of(_skips(quotas, time) if per else ()))
+    kept = join_evenly(wanted, quotas.select(*slot, "_quota"), slot)
 
-    pieces = ceil((quotas.agg(F.max("_size")).first()[0] or 0) / rows_per_task)
+    pieces = ceil((largest or 0) / rows_per_task)
     if pieces > 1:
         # The source partition separates even identical rows, and is the same when a task is retried.
         kept = kept.withColumn("_piece", F.pmod(F.hash(time, *ties, F.spark_partition_id()), F.lit(pieces)))
@@ -60,20 +62,12 @@ def latest_rows(
     return _within_quota(kept, slot, order).select(*rows.columns)
 
 
-def _in_wanted_time(quotas: DataFrame, time: str) -> Column:
-    """A filter that Parquet can check against its statistics, and that every minute with a quota passes.
-
-    It skips all time before the first such minute and, on the days of the largest groups, before that day's first.
-    """
+def _skips(quotas: DataFrame, time: str) -> Iterator[Column]:
+    """For the days of the largest groups, filters by which Parquet can skip the time before the first quota."""
     day = F.floor(F.col("_minute") / _DAY_MINUTES)
     days = quotas.groupBy(day).agg(F.min("_minute").alias("_first"), F.max("_size_in_group").alias("_rows"))
-    busiest = days.orderBy(F.desc("_rows"), "_first").limit(_MOST_SKIPS).select("_first")
-    firsts = {first for (first,) in busiest.union(quotas.agg(F.min("_minute"))).collect()} - {None}
-    skips = [
-        (F.col(time) < minute_start(first - first % _DAY_MINUTES)) | (F.col(time) >= minute_start(first))
-        for first in sorted(firsts)
-    ]
-    return all_of([F.col(time) >= minute_start(min(firsts, default=0)), *skips])
+    for (first,) in days.orderBy(F.desc("_rows"), "_first").limit(_MOST_SKIPS).select("_first").collect():
+        yield (F.col(time) < minute_start(first - first % _DAY_MINUTES)) | (F.col(time) >= minute_start(first))
 
 
 def _within_quota(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

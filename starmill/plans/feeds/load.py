@@ -9,7 +9,7 @@ from starmill.functions.logic import all_of
 from starmill.operators.shaping import stack, stack_named
 from starmill.plans.layout import BRONZE, BRONZE_TABLES, REQUIRED_COLUMNS
 from starmill.session import in_parallel
-from starmill.sources.delimited import load_csv_by_header
+from starmill.sources.delimited import load_csv_with_one_header
 from starmill.sources.scratch import materialize
 from starmill.sources.sheets import read_headers, read_lines, read_sheet_files
 from starmill.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ _ORIGIN = ("sheet_id", "line_no", "feed")
 
 def load_export(path: str, warehouse: Warehouse, table: str) -> DataFrame:
     """Replace a bronze table with one of the library's own exports, whose cells may span lines."""
-    return warehouse.replace(table, load_csv_by_header(warehouse.spark, path, BRONZE, multi_line=True))
+    return warehouse.replace(table, load_csv_with_one_header(warehouse.spark, path, BRONZE, multi_line=True))
 
 
 def load_files(folders: Mapping[str, str], warehouse: Warehouse) -> dict[str, DataFrame]:

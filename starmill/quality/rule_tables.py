@@ -68,7 +68,7 @@ def scan_rules(rules: DataFrame, tables: Tables, suite: str | None = None) -> Da
         rules = rules.filter(F.col("suite") == suite)
     resolved = _resolve(rules, tables)
     nulls = _measure(
-        resolved.filter(F.col("metric").isin(MISSING_PERCENT, INVALID_PERCENT)),
+        resolved.filter(F.col("metric") == MISSING_PERCENT),
         tables,
         lambda table, columns: null_rates(table, [], columns),
         "row_count long, null_cells long",
@@ -78,12 +78,12 @@ def scan_rules(rules: DataFrame, tables: Tables, suite: str | None = None) -> Da
     faults = (
         F.when(F.col("metric") == REQUIRED_COLUMNS, absent)
         .when(F.col("metric") == MISSING_PERCENT, F.col("null_cells"))
-        .when(_has_valid_values(), F.col("row_count") - F.col("null_cells") - F.coalesce("_valid", F.lit(0)))
+        .when(_has_valid_values(), F.coalesce("_offending", F.lit(0)))
     )
     # There is at most one row of null counts for each column of the known tables.
     counted = resolved.join(F.broadcast(nulls), _TARGET, "left")
-    measured = counted.join(_valid_cells(resolved, tables), "rule_id", "left")
-    return judged(measured, faults, F.coalesce("row_count", F.lit(0))).select(
+    measured = counted.join(_offending_cells(resolved, tables), "rule_id", "left")
+    return judged(measured, faults, F.coalesce("_cells", "row_count", F.lit(0))).select(
         "rule_id", "suite", "dataset", "metric", "column_name", "value", "passed"
     )
 
@@ -108,7 +108,7 @@ def offending_values(rules: DataFrame, tables: Tables) -> DataFrame:
     targets = value_rules.select("rule_id", *_TARGET, *_BOUNDS)
     return (
         join_evenly(_counted_values(value_rules, tables), targets, _TARGET)
-        .filter(~_within_bounds())
+        .filter(has_value() & ~_within_bounds())
         .join(broadcast_if_small(_listed_values(value_rules)), ["rule_id", "_value"], "left_anti")
         .groupBy("rule_id", as_number().alias("number_value"), F.col("text").alias("text_value"))
         .agg(F.sum("row_count").alias("row_count"))
@@ -166,21 +166,30 @@ def _measure(
 
 
 def _counted_values(value_rules: DataFrame, tables: Tables) -> DataFrame:
-    """How often each non-null ``_value`` occurs in each column that a valid-values rule names."""
+    """How often each ``_value``, null included, occurs in each column that a valid-values rule names."""
     schema = ", ".join(f"{quoted(slot)} {kind}" for slot, kind in SLOT_TYPES.items())
     counts = _measure(value_rules, tables, value_counts, f"{schema}, row_count long")
-    return counts.filter(has_value()).withColumn("_value", F.struct(*LISTABLE_SLOTS))
+    return counts.withColumn("_value", F.struct(*LISTABLE_SLOTS))
 
 
-def _valid_cells(resolved: DataFrame, tables: Tables) -> DataFrame:
-    """Per valid-values rule, the cells that it accepts. Only rules with bounds meet values beyond their lists."""
-    rules = resolved.filter(_has_valid_values())
+def _offending_cells(resolved: DataFrame, tables: Tables) -> DataFrame:
+    """Per valid-values rule, its column's ``_cells`` and how many are ``_offending``: filled, but not accepted.
+
+    A rule is joined to the values on its list alone, unless it has bounds.
+    """
+    rules, cells = resolved.filter(_has_valid_values()), F.col("row_count")
     counts = materialize(_counted_values(rules, tables))
-    listed = counts.join(broadcast_if_small(_listed_values(rules)), [*_TARGET, "_value"]).filter(~_within_bounds())
-    ranges = rules.filter(F.coalesce(*_BOUNDS).isNotNull()).select("rule_id", *_TARGET, *_BOUNDS)
-    bounded = join_evenly(counts, ranges, _TARGET).filter(_within_bounds())
-    accepted = listed.select("rule_id", "row_count").union(bounded.select("rule_id", "row_count"))
-    return accepted.groupBy("rule_id").agg(F.sum("row_count").alias("_valid"))
+    values, targets = counts.filter(has_value()), rules.select("rule_id", *_TARGET, *_BOUNDS)
+    listed = values.join(broadcast_if_small(_listed_values(rules)), [*_TARGET, "_value"]).filter(~_within_bounds())
+    bounded = join_evenly(values, targets.filter(F.coalesce(*_BOUNDS).isNotNull()), _TARGET).filter(_within_bounds())
+    accepted = listed.select("rule_id", cells).union(bounded.select("rule_id", cells))
+    filled = F.sum(F.when(has_value(), cells))
+    one_per_column = counts.groupBy(*_TARGET).agg(F.sum(cells).alias("_cells"), filled.alias("_filled"))
+    return (
+        targets.join(F.broadcast(one_per_column), _TARGET)
+        .join(accepted.groupBy("rule_id").agg(F.sum(cells).alias("_accepted")), "rule_id", "left")
+        .select("rule_id", "_cells", (F.col("_filled") - F.coalesce("_accepted", F.lit(0))).alias("_offending"))
+    )
 
 
 def _within_bounds() -> Column:

@@ -85,18 +85,23 @@ def load_csv_by_header(spark: SparkSession, path: str, schema: StructType, *, mu
     absent. A cell that doesn't fit its type fails the load. Large files are split among tasks, unless
     ``multi_line`` lets quoted cells span lines.
     """
-
-    def load(files: list[str]) -> DataFrame:
-        cells = spark.read.options(**_STRICT_READ | {"multiLine": multi_line}).csv(files)
-        header = {name.strip(" ").lower(): name for name in reversed(cells.columns)}
-        present = [field for field in schema if field.name in header]
-        return cells.select(*[_typed(F.col(quoted(header[field.name])), field) for field in present])
-
-    loaded = [load(files) for files in _files_by_header(spark, path)] or [literal_table(spark, [], schema.toDDL())]
+    groups = _files_by_header(spark, path)
+    if not groups:
+        return literal_table(spark, [], schema.toDDL())
+    loaded = [load_csv_with_one_header(spark, files, schema, multi_line=multi_line) for files in groups]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded)
     return rows.select(*[quoted(name) for name in schema.names if name in rows.columns])
 
 
+def load_csv_with_one_header(
+    spark: SparkSession, paths: str | list[str], schema: StructType, *, multi_line: bool = False
+) -> DataFrame:
+    """``load_csv_by_header`` for files that are known to share their header, without the pass that finds headers."""
+    cells = spark.read.options(**_STRICT_READ | {"multiLine": multi_line}).csv(paths)
+    header = {name.strip(" ").lower(): name for name in reversed(cells.columns)}
+    return cells.select(*[_typed(F.col(quoted(header[field.name])), field) for field in schema if field.name in header])
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line_text`` under a path, with its ``file``, the ``block`` of it that a task read, and its ``place``.
 
