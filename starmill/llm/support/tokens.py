@@ -12,12 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_LISTS = pa.list_(pa.int32())
-# Each chunk is matched against all remembered words, so chunks should not be much smaller than that memory.
+# Each chunk is matched against all remembered words, which makes small chunks slow.
 TOKENIZING_BYTES = 3 * 1024 * 1024
 
-_MOST_REMEMBERED_BYTES = 16 * 1024 * 1024
-_WORDS_PER_CALL = 4096
+_MOST_REMEMBERED_BYTES = 28 * 1024 * 1024
+_WORDS_PER_CALL = 256
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first UTF-8 bytes of all white space and ASCII control characters.
@@ -40,7 +39,7 @@ class Tokenization:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, then the end id."""
         bounds, ids = _encoder(self).encode(texts)
-        closed = np.insert(ids, bounds[1:], self.end_id)
+        closed = np.insert(ids.astype(np.int32), bounds[1:], self.end_id)
         return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), closed)
 
 
@@ -66,7 +65,8 @@ class _WordEncoder:
         self._tokenizer.encode_special_tokens = tokenization.specials_as_text
         added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = ~np.isin(np.arange(256), [*_BLANK_LEADS, *added])
-        self._known = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._id_lists = pa.list_(pa.uint16() if self._tokenizer.get_vocab_size() <= 2**16 else pa.int32())
+        self._known = pa.array([], pa.string()), pa.array([], self._id_lists)
         trial = pa.array([_TRIAL_TEXT])
         self._splits_words = np.array_equal(self._by_words(trial)[1], self._ask(trial).values)
 
@@ -81,7 +81,7 @@ class _WordEncoder:
         content = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_bounds = np.concatenate([[0], pc.binary_length(texts).to_numpy().cumsum()])
         bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds, self._starts_word)
-        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+        words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)], ids.values.to_numpy()
@@ -101,11 +101,11 @@ class _WordEncoder:
         return ids.take(places)
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
-        answers = [pa.array([], ID_LISTS)]
+        answers = [pa.array([], self._id_lists)]
         for first in range(0, len(texts), _WORDS_PER_CALL):
             some = texts[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            answers.append(pa.array([encoding.ids for encoding in encoded], ID_LISTS))
+            answers.append(pa.array([encoding.ids for encoding in encoded], self._id_lists))
         return pa.concat_arrays(answers)
 
 
@@ -119,7 +119,7 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray, starts_word: np.n
     stops = 1 + np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord(".")))
     cuts[stops[_IS_LETTER[content[stops - 1]]]] = True
     cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    return np.flatnonzero(cuts).astype(np.int32)
 
 
 @lru_cache(maxsize=1)
