@@ -8,6 +8,7 @@ so each key holds only the number of its row.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,15 @@ from starmill.llm.support.files import create_file
 
 # A prefix has 16 to 32 hashes. With 32 bits for each, under one absent key in 100 million is taken for present.
 _PREFIX_SHARE_BITS = 5
+# Few enough for the pages of one search to stay in the processor's cache.
+_HASHES_PER_SEARCH = 8192
+
+
+class _Shard(NamedTuple):
+    directory: np.ndarray
+    rests: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
 
 
 def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -57,13 +67,13 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np
     coded = pa.array(hash_columns(values)).dictionary_encode()
     codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
-    arrays = {
-        "directory": narrowed(np.searchsorted(prefixes, np.arange((1 << prefix_bits) + 1))),
-        "rests": rests,
-        "codes": narrowed(codes),
-        "values": narrowed(np.concatenate([column[examples].astype(np.uint64) for column in values])),
-    }
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
+    arrays = _Shard(
+        directory=narrowed(np.searchsorted(prefixes, np.arange((1 << prefix_bits) + 1))),
+        rests=rests,
+        codes=narrowed(codes),
+        values=narrowed(np.stack([column[examples].astype(np.uint64) for column in values], axis=1).ravel()),
+    )
+    row = pa.record_batch([pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays], _Shard._fields)
     with create_file(_shard_path(folder, shard)) as file, pa.ipc.new_file(file, row.schema) as writer:
         writer.write(row)
 
@@ -78,41 +88,49 @@ class MappedTable:
     folder: str
     sizes: Sequence[int]
     width: int
-    _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, repr=False)
+    _mapped: dict[int, _Shard] = field(default_factory=dict, repr=False)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, as ``width`` rows with a column per hash; zeros for an absent one."""
-        found = np.zeros((self.width, len(hashes)), np.int64)
+        found = np.zeros((len(hashes), self.width), np.int64)
         homes = shard_of(hashes, len(self.sizes))
         order = np.argsort(homes, kind="stable")
-        for shard, (start, end) in enumerate(pairwise([0, *np.bincount(homes).cumsum().tolist()])):
-            if start < end and self.sizes[shard]:
-                asked = order[start:end]
-                directory, rests, codes, values = self._arrays(shard)
-                places, present = _search(directory, rests, hashes[asked])
-                found[:, asked[present]] = values.reshape(self.width, -1)[:, codes[places[present]]]
-        return found
-
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(_shard_path(self.folder, shard)) as file:
+        order = order[np.array(self.sizes, bool)[homes[order]]]
+        for first in range(0, len(order), _HASHES_PER_SEARCH):
+            asked = order[first : first + _HASHES_PER_SEARCH]
+            found[asked] = self._search(hashes[asked], homes[asked])
+        return found.T
+
+    def _search(self, hashes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Bisect under each hash's prefix, for all in step. Only the reads themselves are made shard by shard."""
+        bounds = [0, *(1 + np.flatnonzero(np.diff(homes))).tolist(), len(homes)]
+        shards = [self._shard(int(homes[start])) for start in bounds[:-1]]
+        directories, rests, codes, values = zip(*shards, strict=True)
+
+        def read(arrays: Sequence[np.ndarray], positions: np.ndarray) -> np.ndarray:
+            runs = zip(arrays, pairwise(bounds), strict=True)
+            return np.concatenate([array.take(positions[start:end], axis=0) for array, (start, end) in runs])
+
+        prefix_bits = np.array([len(directory).bit_length() - 1 for directory in directories], np.uint64)
+        prefixes, wanted = _split(hashes, np.repeat(prefix_bits, np.diff(bounds)), rests[0].dtype)
+        before, last = (read(directories, entry).astype(np.int64) - 1 for entry in (prefixes, prefixes + 1))
+        place = before.copy()
+        for power in reversed(range(int((last - before).max()).bit_length())):
+            probe = np.minimum(place + (1 << power), last)
+            place += (probe - place) * (read(rests, probe) <= wanted)
+        present = (place > before) & (read(rests, place) == wanted)
+        return read(values, read(codes, place)) * present[:, None]
+
+    def _shard(self, number: int) -> _Shard:
+        if number not in self._mapped:
+            with pa.memory_map(_shard_path(self.folder, number)) as file:
                 row = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy(zero_copy_only=True) for column in row.columns]
-        return self._mapped[shard]
-
-
-def _search(directory: np.ndarray, rests: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect under each hash's prefix, for all hashes in step: where it would be, and whether it is."""
-    prefixes, wanted = _split(hashes, len(directory).bit_length() - 1, rests.dtype)
-    low, end = directory[prefixes].astype(np.int64), directory[prefixes + 1].astype(np.int64)
-    place, last = low - 1, end - 1
-    for power in reversed(range(int((end - low).max()).bit_length())):
-        probe = np.minimum(place + (1 << power), last)
-        place += (probe - place) * (rests[probe] <= wanted)
-    return place, (place >= low) & (rests[place] == wanted)
+            *lists, values = (column.values.to_numpy(zero_copy_only=True) for column in row.columns)
+            self._mapped[number] = _Shard(*lists, values.reshape(-1, self.width))
+        return self._mapped[number]
 
 
-def _split(hashes: np.ndarray, prefix_bits: int, rest_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _split(hashes: np.ndarray, prefix_bits: int | np.ndarray, rest_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     rests = hashes << prefix_bits >> (64 - 8 * rest_type.itemsize)
     return (hashes >> (64 - prefix_bits)).view(np.int64), rests.astype(rest_type)
 

@@ -13,7 +13,7 @@ more for all unknown words.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ VOCABULARY = 0
 # What an n-gram's row holds: its own adjusted count, then t, n1, n2 and n3 for its role as a context.
 GRAM_VALUES = 5
 
+# Every chunk visits every shard, which makes small chunks slow.
+_SCORING_BYTES = 4 * 1024 * 1024
 _DESCRIPTION_FILE = "model.json"
 # No word contains white space, so none is mistaken for the end token.
 _END = b"\n"
@@ -100,7 +102,7 @@ class LanguageModel:
         """Look up the tokens of some texts."""
         words, spelling_hashes = tokens_of(texts)
         hashes = hash_columns([spelling_hashes])
-        counts, ranks = self._tables[VOCABULARY].look_up(hashes)
+        counts, ranks = self._table(VOCABULARY).look_up(hashes)
         start_id, unknown_id = self.vocabulary_size, self.vocabulary_size + 1
         known_ids = self._first_ids[shard_of(hashes, len(self.first_ids)), frequency_band(counts)] + ranks
 
@@ -117,7 +119,7 @@ class LanguageModel:
         estimate = np.full(len(sentences.places), 1 / (self.vocabulary_size + 1))
         contexts = np.array(self.empty_context)[:, None]
         for length in range(1, self.order + 1):
-            rows = self._tables[length].look_up(hash_columns(sentences.grams(length, np.arange(len(sentences.ids)))))
+            rows = self._table(length).look_up(hash_columns(sentences.grams(length, np.arange(len(sentences.ids)))))
             counts, discounts = rows[0, sentences.places], np.array([0, *self.discounts[length - 1]])
             total, once, twice, more = contexts
             freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
@@ -131,12 +133,9 @@ class LanguageModel:
     def _first_ids(self) -> np.ndarray:
         return np.array(self.first_ids)
 
-    @cached_property
-    def _tables(self) -> list[MappedTable]:
-        return [
-            MappedTable(_mapped_folder(table_path(self.path, self.name, table)), sizes, GRAM_VALUES if table else 2)
-            for table, sizes in enumerate(self.sizes)
-        ]
+    def _table(self, number: int) -> MappedTable:
+        width = 2 if number == VOCABULARY else GRAM_VALUES
+        return _mapped_table(table_path(self.path, self.name, number), tuple(self.sizes[number]), width)
 
 
 def table_path(model_path: str, model_name: str, table: int) -> str:
@@ -173,10 +172,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(list(scores.values()), list(scores))
 
     offer_tables(docs.sparkSession, model)
-    scores = per_text(score, "n_tokens long, n_known long, unigram_score double, score double")
+    scores = per_text(score, "n_tokens long, n_known long, unigram_score double, score double", _SCORING_BYTES)
     scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _mapped_folder(path: str) -> str:
-    return mounted_path(path) or SparkFiles.get(path.rpartition("/")[2])
+@lru_cache(maxsize=8)
+def _mapped_table(path: str, sizes: tuple[int, ...], width: int) -> MappedTable:
+    """A worker keeps its mappings from one task to the next."""
+    return MappedTable(mounted_path(path) or SparkFiles.get(path.rpartition("/")[2]), sizes, width)

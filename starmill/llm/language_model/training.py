@@ -1,22 +1,21 @@
 """Count a Kneser-Ney model over a whole corpus, with no pruning and no sampling.
 
-One pass counts words and a second the longest n-grams. Each shorter order is then derived from the one above, with
-one shuffle per order. Keys are sharded by their full hash and summed before every shuffle, so a frequent word,
-phrase or context costs at most one entry per chunk of text and overloads no task.
+One pass counts words and a second the longest n-grams. Each shorter order is then derived from the one above.
+Keys are sharded by their full hash and summed before every shuffle, so a frequent word, phrase or context costs at
+most one entry per chunk of text and overloads no task.
 """
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.language_model.counts import Counts, merge_blocks
+from starmill.llm.language_model.counts import Counts
 from starmill.llm.language_model.hash_arrays import hash_columns, write_shard
 from starmill.llm.language_model.model import (
     GRAM_VALUES,
@@ -27,8 +26,9 @@ from starmill.llm.language_model.model import (
     table_path,
     tokens_of,
 )
+from starmill.llm.language_model.sharded_sums import ShardedSums
 from starmill.llm.support.files import empty_folder
-from starmill.llm.support.tasks import per_partition, text_batches, text_or_empty
+from starmill.llm.support.tasks import text_or_empty
 
 ORDER = 3
 # This much text has about as many n-grams as a task should hold.
@@ -37,12 +37,8 @@ SHARD_TEXT_BYTES = 10 * 1024 * 1024
 # For corpora too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BANDS = 48
-
-# A message either carries a block of counts to a shard, or reports figures about a shard that has been stored.
-_MESSAGES = "shard int, block binary, stored_table int, figures array<long>"
-_MESSAGE_FIELDS = pa.schema(
-    {"shard": pa.int32(), "block": pa.binary(), "stored_table": pa.int32(), "figures": pa.list_(pa.int64())}
-)
+# A shard reports how many of its n-grams count 0, 1, 2, 3, 4 and more, and then their total.
+_TALLIES = 6
 
 
 def train_language_model(
@@ -58,10 +54,11 @@ def train_language_model(
     spark = docs.sparkSession
     folder = empty_folder(spark, path)
     texts = docs.select(text_or_empty().alias("text"))
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_text_bytes)
-    words = _learn_words(texts, folder.path, order, shards)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    sums = ShardedSums.planned(math.ceil(text_bytes / shard_text_bytes), shard_text_bytes)
+    words = _learn_words(texts, folder.path, order, sums)
     offer_tables(spark, words)
-    model = _learn_grams(texts, words, shards)
+    model = _learn_grams(texts, words, sums)
     model.save(spark)
     return model
 
@@ -75,7 +72,7 @@ def modified_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _learn_words(texts: DataFrame, path: str, order: int, shards: int) -> LanguageModel:
+def _learn_words(texts: DataFrame, path: str, order: int, sums: ShardedSums) -> LanguageModel:
     name = f"table-{uuid.uuid4().hex[:12]}"
 
     def count(chunk: pa.Array) -> Counts:
@@ -91,15 +88,14 @@ def _learn_words(texts: DataFrame, path: str, order: int, shards: int) -> Langua
         write_shard(table_path(path, name, VOCABULARY), shard, hash_columns(words.keys), values, exact=True)
         return np.append(band_sizes, words.amounts[0].sum(dtype=np.int64)), ()
 
-    stored = _store_shards(_count_texts(texts, count, shards), VOCABULARY, store, shards)
-    figures = _collect_figures(stored, (1, shards, _BANDS + 1))[VOCABULARY]
+    (figures,) = sums.run(texts, count, store, key_parts=1, n_figures=_BANDS + 1)
     band_sizes, tokens = figures[:, :_BANDS], int(figures[:, _BANDS].sum())
     in_id_order = band_sizes.T[::-1]
     first_ids = (in_id_order.cumsum().reshape(in_id_order.shape) - in_id_order)[::-1].T
     return LanguageModel(path, name, order, tokens, [band_sizes.sum(axis=1).tolist()], first_ids.tolist())
 
 
-def _learn_grams(texts: DataFrame, words: LanguageModel, shards: int) -> LanguageModel:
+def _learn_grams(texts: DataFrame, words: LanguageModel, sums: ShardedSums) -> LanguageModel:
     def count(chunk: pa.Array) -> Counts:
         sentences = words.sentences(chunk)
         return _as_grams(sentences.grams(words.order, sentences.places), np.ones(len(sentences.places), np.uint8))
@@ -111,7 +107,7 @@ def _learn_grams(texts: DataFrame, words: LanguageModel, shards: int) -> Languag
         counts = np.where(padded, 0, arrived)
         folder = table_path(words.path, words.name, length)
         write_shard(folder, shard, hash_columns(grams.keys), [counts, *as_context], exact=False)
-        counts_of_counts = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)
+        counts_of_counts = np.bincount(np.minimum(counts, _TALLIES - 1).astype(np.uint8), minlength=_TALLIES)
         figures = np.append(counts_of_counts, counts.sum(dtype=np.int64))
         if length == 1:
             return figures, ()
@@ -119,10 +115,7 @@ def _learn_grams(texts: DataFrame, words: LanguageModel, shards: int) -> Languag
         continuations = _as_grams(grams.keys[1:], np.where(padded, arrived, arrived > 0))
         return figures, (contexts, continuations)
 
-    messages = _count_texts(texts, count, shards)
-    for length in range(words.order, 0, -1):
-        messages = _store_shards(messages, length, store, shards)
-    figures = _collect_figures(messages, (words.order + 1, shards, 7))[1:]
+    figures = sums.run(texts, count, store, key_parts=words.order, n_figures=_TALLIES + 1)
     _, once, twice, *more, total = figures[0].sum(axis=0).tolist()
     return replace(
         words,
@@ -134,48 +127,3 @@ def _learn_grams(texts: DataFrame, words: LanguageModel, shards: int) -> Languag
 
 def _as_grams(keys: Sequence[np.ndarray], counts: np.ndarray) -> Counts:
     return Counts(keys, [counts, *[np.zeros(len(counts), np.uint8)] * (GRAM_VALUES - 1)])
-
-
-def _count_texts(texts: DataFrame, count: Callable[[pa.Array], Counts], shards: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, SHARD_TEXT_BYTES):
-            yield _send(count(batch["text"]), shards)
-
-    return per_partition(texts, run, _MESSAGES)
-
-
-def _store_shards(
-    messages: DataFrame, table: int, store: Callable[[int, Counts], tuple[np.ndarray, Iterable[Counts]]], shards: int
-) -> DataFrame:
-    """Give each shard's sums to ``store``, and send on its figures, the counts that it derives and earlier reports."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, reports = TaskContext.get().partitionId(), []
-
-        def blocks() -> Iterator[bytes]:
-            for message in (message for batch in batches for message in batch.to_pylist()):
-                if message["block"] is None:
-                    reports.append(message)
-                else:
-                    yield message["block"]
-
-        if sums := merge_blocks(blocks(), key_parts=max(table, 1)):
-            figures, derived = store(shard, sums)
-            reports.append({"shard": shard, "stored_table": table, "figures": figures})
-            yield from (_send(counts, shards) for counts in derived)
-        yield pa.RecordBatch.from_pylist(reports, _MESSAGE_FIELDS)
-
-    return per_partition(messages.repartitionById(shards, "shard"), run, _MESSAGES)
-
-
-def _send(counts: Counts, shards: int) -> pa.RecordBatch:
-    messages = [{"shard": shard, "block": block} for shard, block in counts.blocks(shards)]
-    return pa.RecordBatch.from_pylist(messages, _MESSAGE_FIELDS)
-
-
-def _collect_figures(reports: DataFrame, shape: tuple[int, int, int]) -> np.ndarray:
-    """A few numbers per table and shard; zeros for a shard without keys."""
-    figures = np.zeros(shape, np.int64)
-    for report in reports.select("stored_table", "shard", "figures").collect():
-        figures[report.stored_table, report.shard] = report.figures
-    return figures

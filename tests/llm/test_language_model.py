@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from starmill.llm import queries
-from starmill.llm.language_model import counts
+from starmill.llm.language_model import counts, sharded_sums
 from starmill.llm.language_model.counts import Counts, merge_blocks
 from starmill.llm.language_model.hash_arrays import MappedTable, hash_columns, shard_of, sort_order, write_shard
 from starmill.llm.language_model.model import LanguageModel, score_documents
@@ -50,6 +50,14 @@ def test_a_model_in_many_shards_is_reloaded_with_the_same_scores_and_sums_to_one
         assert model.probabilities(sentences)[places].sum() == pytest.approx(1)
 
 
+def test_counts_that_reach_their_shards_in_two_steps_give_the_same_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharded_sums, "MOST_BLOCKS", 4)
+    model = train_language_model(documents(spark, TRAINING), str(tmp_path), shard_text_bytes=6000)
+    assert len(model.sizes[0]) == 12
+    scores = score_documents(documents(spark, TRAINING + UNSEEN), model).select("doc_id", "score")
+    assert_same_rows(scores, enumerate(map(KneserNey(TRAINING, 3).score, TRAINING + UNSEEN)))
+
+
 def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_workers(spark, tmp_path):
     model = train_language_model(documents(spark, TRAINING), str(tmp_path / "model"))
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
