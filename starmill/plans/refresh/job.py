@@ -19,6 +19,7 @@ from starmill.plans.star import gold
 from starmill.plans.star.dimensions import DIMENSIONS, dimension_builders
 from starmill.plans.star.fact import FACT, fact_rows, with_landed_rows
 from starmill.plans.trips import WHOLE_UNITS, Feeds, complete_trips
+from starmill.quality.checks import for_each, required_columns
 from starmill.quality.gate import Checks, TableOutcome, run_gate
 from starmill.session import in_parallel
 from starmill.sources.parquet import literal_table
@@ -100,7 +101,11 @@ class Refresh:
         return self._report()
 
     def _passes_bronze_gate(self) -> bool:
-        scan = run_gate(BRONZE_SCAN, self._bronze_checks, self._feeds, self._warehouse, fingerprints=True)
+        checks = self._bronze_checks
+        if not isinstance(checks, DataFrame):
+            # Even a feed that the suite leaves out must be counted and fingerprinted.
+            checks = {**for_each(self._feeds, [required_columns([])]), **checks}
+        scan = run_gate(BRONZE_SCAN, checks, self._feeds, self._warehouse, fingerprints=True)
         self._checked.update(scan.tables)
         return scan.passed
 

@@ -13,6 +13,7 @@ from starmill.plans.refresh.job import Options, Refresh
 from starmill.plans.star.dimensions import DIM_DATE, DIM_TAXI, DIMENSIONS
 from starmill.plans.star.fact import FACT, fact_rows, store_star, store_star_strictly
 from starmill.plans.star.gold import GENERAL_KPI, MAP_ANALYSIS
+from starmill.quality.checks import invalid_percent
 from starmill.quality.gate import VERDICTS
 from starmill.sources.warehouse import Warehouse
 from tests.builders import bronze_trip, feeds_of
@@ -60,6 +61,16 @@ def test_each_gate_protects_what_an_earlier_refresh_published(warehouse):
     ]
 
 
+def test_a_users_suite_replaces_the_built_in_one_even_if_it_names_one_feed(spark, warehouse):
+    def published(colours):
+        suite = {"bronze_yellow": [invalid_percent("taxi", colours, "=", 0)]}
+        feeds = feeds_of(spark, [bronze_trip(), bronze_trip(extra=None)], GREEN)
+        Refresh(*feeds.values(), warehouse, bronze_checks=suite).run()
+        return warehouse.exists(FACT)
+
+    assert [published(["BLUE"]), published(["YELLOW"])] == [False, True]
+
+
 def test_a_crash_while_writing_the_fact_is_resumed_and_a_finished_run_is_not(warehouse, monkeypatch):
     def failing_fact(trips, dimensions):
         return fact_rows(trips, dimensions).withColumn("vendor_id", F.expr("if(taxi_id = 1, 1, raise_error('lost'))"))
