@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill import catalog
 from starmill.operators.sql_slots import run_transform
+from starmill.plans.deliveries import live_star
 from starmill.plans.deliveries.daily_tables import backfill_kpi_day
 from starmill.plans.deliveries.records import merge_increment
 from starmill.plans.feeds.load import load_files
@@ -84,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("deliveries", help="Parquet path of the delivered rows")
     merge.set_defaults(command=_merge)
 
+    follow = commands.add_parser("follow", parents=[target, feeds], help="carry whole syncs through to the gold tables")
+    follow.add_argument("deliveries", help="Parquet path of the delivered rows; the feeds are read on the first run")
+    follow.set_defaults(command=_follow)
+
     stream = commands.add_parser("stream", parents=[target], help="handle the files that have landed in a folder")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the job's Parquet files land")
@@ -153,6 +158,16 @@ def _merge(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _follow(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    if not live_star.follows_syncs(warehouse):
+        live_star.publish(_feeds(warehouse, options), warehouse)
+    decisions = live_star.apply_syncs(read_declared(warehouse.spark, options.deliveries, DELIVERY), warehouse)
+    held = decisions.filter("status = 'held'").count()
+    print(f"{decisions.count() - held} syncs were accepted and {held} held")
+    return CHECKS_FAILED if held else SUCCESS
+
+
 def _stream(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     start, schema = _STREAMS[options.job]

@@ -34,26 +34,32 @@ def publish(feeds: Feeds, warehouse: Warehouse, money_scale: int = WHOLE_UNITS)
     in_parallel(warehouse.spark, lambda name: warehouse.replace(name, tables[name], partition_by="full_date"), tables)
 
 
+def follows_syncs(warehouse: Warehouse) -> bool:
+    """Whether any sync has been applied to the warehouse's star."""
+    return warehouse.exists(APPLIED_RECORDS)
+
+
 def refuse_to_rebuild(warehouse: Warehouse) -> None:
     """Fail if syncs have been applied, since a rebuild from the feeds alone would discard their trips."""
-    if warehouse.exists(APPLIED_RECORDS):
+    if follows_syncs(warehouse):
         raise ValueError(f"{warehouse.namespace} follows the loader's syncs; rebuild into another warehouse")
 
 
-def apply_syncs(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Gate whole syncs, and carry the accepted inserts, edits and deletions through to the gold tables.
+def apply_syncs(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Gate whole syncs, carry the accepted inserts, edits and deletions to the gold tables, and return the decisions.
 
     Increments may come in any order and any number of times. One that was stopped must be applied again before
     the next: records are noted as applied only at the very end, so it then redoes the same days.
     """
-    applied = record_table(warehouse, APPLIED_RECORDS)
+    applied, decisions = record_table(warehouse, APPLIED_RECORDS), gate_syncs(deliveries, warehouse)
     with scratch_scope():
-        accepted = rows_of_syncs(deliveries, gate_syncs(deliveries, warehouse), "accepted")
+        accepted = rows_of_syncs(deliveries, decisions, "accepted")
         dated = accepted.withColumn("published_on", F.when(~F.col("is_deleted") & is_complete(), F.col("date")))
         changes = newer_rows(dated, applied, "synced_at", remembered=["published_on"])
         if not changes.isEmpty():
             _rewrite_days(changes, warehouse)
             applied.upsert(changes.select("record_id", "synced_at", "published_on"))
+    return decisions
 
 
 def _rewrite_days(changes: DataFrame, warehouse: Warehouse) -> None:

@@ -69,6 +69,8 @@ class Warehouse:
         version = self.folder(name).current()
         if version is None:
             raise LookupError(f"There is no table {self.namespace}.{name}")
+        if "columns" not in version.facts:
+            raise LookupError(f"{self.namespace}.{name} is an export, a model or a bucketed table, not a plain table")
         if self._registered.get(name) != version.path:
             self._register(name, version)
         table = self.spark.table(self._qualified(name))

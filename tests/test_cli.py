@@ -50,6 +50,13 @@ def test_a_refreshed_warehouse_takes_backfills_streams_and_merges(spark, data, c
     assert "2 records exist" in capsys.readouterr().out
 
 
+def test_following_syncs_publishes_once_and_counts_each_record_once(spark, data):
+    arguments = ["follow", f"{data}/synced_trips.parquet", "--warehouse", f"{data}/lake", "--namespace", "following"]
+    feeds = ["--yellow", f"{data}/bronze_yellow.parquet", "--green", f"{data}/bronze_green.parquet"]
+    assert main([*arguments, *feeds]) == main(arguments) == SUCCESS
+    assert spark.table("following.gold_general_kpi").count() == 4
+
+
 def test_a_scan_exits_by_its_verdict(data):
     arguments = ["scan", "--rules", f"{data}/quality_rules.parquet", "--table", f"trips={data}/bronze_yellow.parquet"]
     assert main([*arguments, "--suite", "live"]) == SUCCESS
