@@ -4,7 +4,6 @@ One pass measures each text and records every rule that it fails as a bit. A pol
 bits, so applying one, comparing two, or asking what each rule costs is bit arithmetic on the ledger.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.quality_lexicon import COMMON_INSULTS, bare
 from starmill.llm.support.files import empty_folder
 from starmill.llm.support.tasks import per_text
 from starmill.llm.support.words import Parts, parts_of, words_of
 
+WORD_LIST_FILE = "_abusive_words.txt"
+
 MEASURES = {
     "n_words": "runs of characters between ASCII white space",
     "word_chars": "code points in words",
@@ -25,7 +27,7 @@ MEASURES = {
     "n_repeat_words": "words in a run of three that the text has twice or more",
     "n_letter_words": "words with a letter",
     "n_upper_words": "words with upper-case letters and no lower-case ones",
-    "n_abusive_words": "words that are ABUSIVE_WORDS, apart from case and punctuation",
+    "n_abusive_words": "words on the list of abusive ones, apart from case and punctuation",
     "n_lines": "lines with a word",
     "n_dup_lines": "those lines that equal an earlier one",
     "line_chars": "code points in lines with a word",
@@ -34,12 +36,6 @@ MEASURES = {
     "n_ellipsis_lines": "lines that end in an ellipsis",
 }
 
-# Common English insults. Several have harmless uses too, so the rule asks for a density and not for one of them.
-ABUSIVE_WORDS = (
-    "asshole bastard bitch clown cretin dimwit disgusting dumb dumbass freak idiot idiots imbecile jackass jerk "
-    "loser losers lowlife moron morons pathetic scum scumbag slut stupid trash vermin whore worthless"
-).split()
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -91,16 +87,20 @@ FORM_POLICY = Policy("v2", RULES[:9])
 CURRENT_POLICY = Policy("v3", RULES[:10])
 
 
-def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def write_ledger(
+    docs: DataFrame, path: str, rules: Sequence[Rule] = RULES, abusive_words: Sequence[str] = COMMON_INSULTS
+) -> DataFrame:
     """Store ``doc_id``, the ``MEASURES`` and the ``failures`` bits in the empty folder ``path``, and return them.
 
     Texts of any length are measured whole. A null or empty one measures zero throughout, and so is too short.
     Every row gets an entry, null and repeated ids included. Other columns are ignored; an empty table stays empty.
+    The word list is kept beside the entries, so that their counts can be explained later.
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, path)
-    ledger = _judged(docs, F.col("doc_id"), rules)
+    ledger = _judged(docs, F.col("doc_id"), rules, abusive_words)
     ledger.write.mode("append").parquet(folder.path)
+    folder.write_text(WORD_LIST_FILE, "\n".join(abusive_words))
     return spark.read.schema(ledger.schema).parquet(folder.path)
 
 
@@ -110,9 +110,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"kept": policy.keeps(), "reasons": reasons, "policy": F.lit(policy.version)})
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, abusive_words: Sequence[str] = COMMON_INSULTS
+) -> DataFrame:
     """The documents that a policy keeps, with all their columns, in one scan. Each row is judged on its own."""
-    judged = _judged(docs, F.struct("*").alias("document"), policy.rules)
+    judged = _judged(docs, F.struct("*").alias("document"), policy.rules, abusive_words)
     return judged.filter(policy.keeps()).select("document.*")
 
 
@@ -146,22 +148,22 @@ def _fails(rule: Rule) -> Column:
     return F.bit_get("failures", F.lit(rule.bit)) == 1
 
 
-def _judged(docs: DataFrame, carried: Column, rules: Sequence[Rule]) -> DataFrame:
+def _judged(docs: DataFrame, carried: Column, rules: Sequence[Rule], abusive_words: Sequence[str]) -> DataFrame:
     if len({rule.bit for rule in rules} & set(range(63))) < len(rules):
         raise ValueError("Each rule needs a bit of its own, from 0 to 62")
     bits = [F.shiftleft(F.expr(rule.fails_when).eqNullSafe(True).cast("long"), rule.bit) for rule in rules]
-    measures = per_text(_measure, ", ".join(f"{name} long" for name in MEASURES))
+    listed = bare(pa.array(abusive_words, pa.string()))
+    measures = per_text(lambda texts: _measure(texts, listed), ", ".join(f"{name} long" for name in MEASURES))
     measured = docs.select(carried, measures.alias("measures")).select("*", "measures.*").drop("measures")
     return measured.withColumn("failures", sum(bits, F.lit(0).cast("long")))
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    values = _word_measures(words_of(texts)) | _line_measures(parts_of(pc.split_pattern(texts, "\n")))
+def _measure(texts: pa.Array, abusive_words: pa.Array) -> pa.Array:
+    values = _word_measures(words_of(texts), abusive_words) | _line_measures(parts_of(pc.split_pattern(texts, "\n")))
     return pa.StructArray.from_arrays([values[name].astype(np.int64) for name in MEASURES], list(MEASURES))
 
 
-def _word_measures(words: Parts) -> dict[str, np.ndarray]:
-    bare = pc.ascii_trim(pc.ascii_lower(words.distinct), string.punctuation)
+def _word_measures(words: Parts, abusive_words: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": words.counts(),
         "word_chars": words.total(pc.utf8_length(words.distinct)),
@@ -169,7 +171,7 @@ def _word_measures(words: Parts) -> dict[str, np.ndarray]:
         "n_repeat_words": words.sum_by_text(_in_repeated_triple(words)),
         "n_letter_words": words.total(pc.match_substring_regex(words.distinct, r"\pL")),
         "n_upper_words": words.total(pc.utf8_is_upper(words.distinct)),
-        "n_abusive_words": words.total(pc.is_in(bare, pa.array(ABUSIVE_WORDS))),
+        "n_abusive_words": words.total(pc.is_in(bare(words.distinct), abusive_words)),
     }
 
 

@@ -1,6 +1,7 @@
 """The corpus operators as named jobs over a folder with ``documents``, ``pages`` and ``benchmark`` tables.
 
 Each runs its operator on a whole table and reports one row per input, with digests in place of bulky outputs.
+A ``labels`` table, if there is one, extends the word list of the quality rules.
 Tokenizer files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -14,11 +15,13 @@ from starmill.llm.language_model.model import score_documents
 from starmill.llm.language_model.training import train_language_model
 from starmill.llm.pii.patterns import PATTERN_KINDS
 from starmill.llm.pii.tagger import find_personal_data, train_tagger
+from starmill.llm.quality_lexicon import COMMON_INSULTS, learn_abusive_words
 from starmill.llm.simhash.dedup import group_near_duplicates
 from starmill.llm.support.tokens import Tokenization
 from starmill.llm.warc.reader import read_archives, resolve_revisits
 from starmill.llm.warc.writer import PAGE_ID_FIELD, write_archives
 from starmill.plans.inputs import table_path
+from starmill.sources.folders import Folder
 from starmill.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 4096
@@ -30,6 +33,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table."""
+    return Folder(spark, table_path(data_dir, name)).has(".")
+
+
+def abusive_words(docs: DataFrame, data_dir: str) -> list[str]:
+    """The common insults, and the words of those documents that the folder's ``labels``, if any, call toxic."""
+    spark = docs.sparkSession
+    if not has_table(spark, data_dir, "labels"):
+        return COMMON_INSULTS
+    return sorted({*COMMON_INSULTS, *learn_abusive_words(docs, read_table(spark, data_dir, "labels"))})
+
+
 def byte_tokens() -> Tokenization:
     """Byte-level BPE, from which the texts can be restored exactly."""
     return Tokenization(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
@@ -129,7 +145,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and the current policy's verdict."""
-    ledger = quality_rules.write_ledger(read_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
+    docs, path = read_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger")
+    ledger = quality_rules.write_ledger(docs, path, abusive_words=abusive_words(docs, data_dir))
     return quality_rules.apply_policy(ledger).select(
         "doc_id",
         "n_words",
