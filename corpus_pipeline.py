@@ -2,8 +2,9 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes null, empty and very long texts,
-null and repeated ids, repeated rows and an empty table, and all but the last pass any further columns on unchanged.
+``DATA_DIR`` holds ``documents.parquet``, ``benchmark.parquet`` and, optionally, ``labels.parquet``, from which the
+quality rules learn abusive words. Every stage takes null, empty and very long texts, null and repeated ids, repeated
+rows and an empty table, and all but the last pass any further columns on unchanged.
 """
 
 import argparse
@@ -16,7 +17,7 @@ from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.packing import cut_pieces, pack_pieces
 from starmill.llm.pii.tagger import redact_personal_data, train_tagger
 from starmill.llm.quality_rules import keep_passing
-from starmill.llm.queries import SEQUENCE_TOKENS, read_table, word_tokens
+from starmill.llm.queries import SEQUENCE_TOKENS, abusive_words, read_table, word_tokens
 from starmill.llm.simhash.dedup import drop_near_duplicates
 from starmill.session import build_session
 from starmill.sources.folders import VersionedFolder
@@ -24,8 +25,8 @@ from starmill.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, which includes null and empty texts."""
-    return keep_passing(docs)
+    """Drop what the current quality policy rejects, which includes null, empty and abusive texts."""
+    return keep_passing(docs, abusive_words=abusive_words(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
