@@ -2,13 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.sources.folders import Folder
 from starmill.sources.scratch import materialize
@@ -27,6 +28,12 @@ def store_narrow(rows: DataFrame) -> DataFrame:
     return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
 
 
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and change times of all data files at or under some paths. No file is opened."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or ""
+
+
 def mounted_path(path: str) -> str | None:
     """The operating system's name for a qualified Hadoop path, if it has one."""
     return re.sub(r"^file:(//)?", "", path) if path.startswith("file:") else None
