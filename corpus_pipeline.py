@@ -17,12 +17,16 @@ from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.packing import cut_pieces, pack_pieces
 from starmill.llm.pii.tagger import redact_personal_data, train_tagger
 from starmill.llm.quality_rules import keep_passing
-from starmill.llm.queries import SEQUENCE_TOKENS, abusive_words, read_table, word_tokens
+from starmill.llm.queries import SEQUENCE_TOKENS, abusive_words, has_table, read_table, word_tokens
 from starmill.llm.simhash.dedup import drop_near_duplicates
+from starmill.llm.support.files import listing_digest
+from starmill.plans.inputs import table_path
 from starmill.session import build_session
 from starmill.sources.folders import VersionedFolder
 from starmill.sources.scratch import scratch_folder, scratch_scope
 
+INPUT_TABLES = ("documents", "benchmark", "labels")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the current quality policy rejects, which includes null, empty and abusive texts."""
@@ -62,15 +66,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents, and return the packed pieces.
 
     Each stage is written under ``output_dir``, or else to scratch. Run again on the same folder, the job goes on
-    after the last stage that it had finished.
+    after the last stage that it had finished, unless an input file has changed: then every stage is done anew.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    inputs = [table_path(sf_dir, table) for table in INPUT_TABLES if has_table(spark, sf_dir, table)]
+    source = listing_digest(spark, inputs)
     for number, (name, stage) in enumerate(STAGES, 1):
         output = VersionedFolder(spark, f"{output_dir}/{number}-{name}")
-        with scratch_scope():
-            stored = output.current() or output.publish(stage(spark, docs, sf_dir).write.mode("append").parquet)
-        docs = spark.read.parquet(stored.path)
+        stored = output.current()
+        if stored is None or stored.facts.get("source") != source:
+            with scratch_scope():
+                stored = output.publish(stage(spark, docs, sf_dir).write.mode("append").parquet, source=source)
+        docs, source = spark.read.parquet(stored.path), stored.path
     return docs
 
 
