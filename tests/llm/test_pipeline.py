@@ -11,7 +11,7 @@ import corpus_pipeline
 from starmill.llm import queries
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import Benchmark, groups, measures, pattern_spans, simhash, token_ids
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import read_rows, write_corpus
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_path):
@@ -65,6 +65,14 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir,
     assert calls == ["a", "b", "b"]
 
 
+def test_stages_stored_for_other_input_are_not_reused(spark, tmp_path, monkeypatch):
+    data_dir, output_dir = write_corpus(tmp_path, documents=[(1, "first", "en")]), str(tmp_path / "corpus")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, docs, __: docs) for name in "ab"])
+    first = corpus_pipeline.run(spark, data_dir, output_dir)
+    first.withColumn("doc_id", first.doc_id + 1).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert_same_rows(corpus_pipeline.run(spark, data_dir, output_dir).select("doc_id"), [(1,), (2,)])
+
+
 def test_workers_that_lack_the_library_are_sent_it(sample_dir, tmp_path):
     script = f"""
 import sys
