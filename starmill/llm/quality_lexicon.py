@@ -1,8 +1,9 @@
 """The word list of the quality rule against abuse: common English insults, and what labelled documents add to them.
 
-A word is suspect if toxic documents use it far more often than clean ones. That alone would also list every rare word
-of a toxic text that has many copies. So each toxic document names only its few most widespread suspects, and then
-chooses again by how often each was named, which takes from such words the weight that the copies had lent them.
+A word is suspect if toxic documents use it far more often than clean ones, a group of copies counting as one document.
+That alone would also list every rare word of a passage that several toxic texts share. So each toxic document names
+only its few most widespread suspects, and then chooses again by how often each was named, which takes from such words
+the weight that the passage had lent them.
 """
 
 import string
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.support.copies import copy_bands, first_of_copies
 from starmill.llm.support.files import store_narrow
 from starmill.llm.support.tasks import per_partition, text_batches, text_or_empty
 from starmill.llm.support.words import words_of
@@ -42,15 +44,17 @@ def bare(words: pa.Array) -> pa.Array:
 def learn_abusive_words(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> list[str]:
     """The sorted words, in any language, that set apart the documents which ``labels`` call ``toxic``.
 
-    They are learned in one scan, from the whole texts of a repeatable sample of at most ``max_documents`` toxic ids
-    and as many clean ones. The list has at most three words per toxic id; ties go to the alphabetically first.
+    They are learned from a repeatable sample of at most ``max_documents`` whole toxic texts and as many clean ones.
+    Before it is drawn, each group of exact or near copies is reduced to one text of each kind that it has. The list
+    has at most three words per toxic text; ties go to the alphabetically first.
 
     An id is toxic if any of its labels says so. Null ids, labels and texts teach nothing, and other columns are
     ignored. Nothing is learned unless there are documents of both kinds.
     """
     with scratch_scope():
-        labelled = docs.select(F.col("doc_id").cast("long"), "text")
-        sample = join_evenly(labelled, _sampled_labels(labels, max_documents), ["doc_id"])
+        texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("draw", F.xxhash64("doc_id", "text"))
+        drawn = _sampled_draws(texts, labels, max_documents)
+        sample = join_evenly(texts.drop("doc_id"), drawn, ["draw"]).distinct()
         found = per_partition(sample.withColumn("text", text_or_empty()), _uses, "word string, toxic_id long, n long")
         uses = store_narrow(found.filter("word != ''").groupBy("word", "toxic_id").agg(F.sum("n").alias("n")))
 
@@ -73,13 +77,13 @@ def _votes(met: DataFrame, *merits: str) -> DataFrame:
     return named.groupBy("word").agg(F.count("*").alias("votes"))
 
 
-def _sampled_labels(labels: DataFrame, max_documents: int) -> DataFrame:
+def _sampled_draws(texts: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """``toxic`` and ``draw`` of the texts to learn from: the lowest draws of each kind, one per group of copies."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    toxic, clean = (
-        verdicts.filter(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-        for kind in ("toxic", "NOT toxic")
-    )
+    banded = texts.select("doc_id", "draw", copy_bands().alias("bands"))
+    originals = store_narrow(first_of_copies(join_evenly(banded, store_narrow(verdicts), ["doc_id"]), "draw", "toxic"))
+    toxic, clean = (originals.filter(kind).orderBy("draw").limit(max_documents) for kind in ("toxic", "NOT toxic"))
     return store_narrow(toxic.union(clean))
 
 
@@ -90,7 +94,7 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spellings = bare(words.distinct).dictionary_encode()
         size = max(len(spellings.dictionary), 1)
         owners, codes = np.divmod(pc.unique(words.owners * size + spellings.indices.to_numpy()[words.codes]), size)
-        toxic_ids = pc.if_else(batch["toxic"], batch["doc_id"], None).take(owners)
+        toxic_ids = pc.if_else(batch["toxic"], batch["draw"], None).take(owners)
         pairs = pa.table({"code": codes, "toxic_id": toxic_ids})
         counted = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
         spelled = spellings.dictionary.take(counted["code"])

@@ -50,6 +50,32 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_listed(spark):
     assert len(learned) >= 3 and set(learned) <= set(INSULTS)
 
 
+def near_copies(text, count):
+    """Each has another word in one place."""
+    draw, words = random.Random(4), text.split(" ")
+    places = (draw.randrange(len(words)) for _ in range(count))
+    return [" ".join([*words[:at], f"edit{number}", *words[at + 1 :]]) for number, at in enumerate(places)]
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_a_toxic_text_in_a_third_of_the_rows_changes_no_other_verdict(spark, exact):
+    texts = mixed_texts(600)
+    copies = [texts[0]] * 300 if exact else near_copies(texts[0], 300)
+    labels = frame(spark, verdicts(600) + [(number, 1) for number in range(600, 900)], LABELS)
+    learned = learn_abusive_words(documents(spark, texts + copies), labels)
+    kept = quality_rules.keep_passing(documents(spark, texts), abusive_words=learned)
+    assert_same_rows(kept.select("doc_id"), [(number,) for number in range(600) if number % 10])
+
+
+def test_copies_and_repeated_rows_of_either_kind_take_one_place_in_the_sample(spark):
+    texts = mixed_texts(600)
+    quoting = f"{prose(random.Random(6), 120)} zogbrain"
+    rows = [*enumerate(texts + near_copies(texts[0], 9000) + near_copies(quoting, 900)), *[(-1, quoting)] * 900]
+    labels = verdicts(600) + [(number, int(0 < number < 9600)) for number in (-1, *range(600, 10_500))]
+    docs = frame(spark, rows, "doc_id long, text string")
+    assert learn_abusive_words(docs, frame(spark, labels, LABELS), max_documents=600) == INSULTS
+
+
 def test_odd_rows_and_clashing_columns_change_nothing(spark):
     rows = [*enumerate(mixed_texts(600) + ODD_TEXTS), (None, "nobody's text")]
     docs = frame(spark, rows + rows[:20], "doc_id long, text string").selectExpr("*", "'x' AS toxic", "1 AS word")
