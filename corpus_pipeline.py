@@ -9,6 +9,7 @@ rows and an empty table, and all but the last pass any further columns on unchan
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starmill.llm.decontamination import drop_contaminated
 from starmill.llm.packing import cut_pieces, pack_pieces
 from starmill.llm.pii.tagger import redact_personal_data, train_tagger
-from starmill.llm.quality_rules import keep_passing
+from starmill.llm.quality_rules import keep_by_ledger, write_ledger
 from starmill.llm.queries import SEQUENCE_TOKENS, abusive_words, has_table, read_table, word_tokens
 from starmill.llm.simhash.dedup import drop_near_duplicates
 from starmill.llm.support.files import listing_digest
@@ -26,11 +27,19 @@ from starmill.sources.folders import VersionedFolder
 from starmill.sources.scratch import scratch_folder, scratch_scope
 
 INPUT_TABLES = ("documents", "benchmark", "labels")
+# Readers of a stage's documents pass over a folder whose name starts with an underscore.
+LEDGER_FOLDER = "_ledger"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, which includes null, empty and abusive texts."""
-    return keep_passing(docs, abusive_words=abusive_words(docs, sf_dir))
+
+def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Drop what the current quality policy rejects, which includes null, empty and abusive texts.
+
+    The policy is applied to a ledger of all rules, which is stored under ``ledger_path``, or else in scratch.
+    """
+    ledger_path = ledger_path or scratch_folder(spark, "ledger")
+    return keep_by_ledger(docs, write_ledger(docs, ledger_path, abusive_words=abusive_words(docs, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(cut_pieces(docs, word_tokens(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", filter_by_quality),
     ("near_dedup", deduplicate),
     ("decontamination", decontaminate),
@@ -67,6 +76,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written under ``output_dir``, or else to scratch. Run again on the same folder, the job goes on
     after the last stage that it had finished, unless an input file has changed: then every stage is done anew.
+    The quality ledger is published together with the documents that it kept, in their ``LEDGER_FOLDER``.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -77,11 +87,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stored = output.current()
         if stored is None or stored.facts.get("source") != source:
             with scratch_scope():
-                stored = output.publish(stage(spark, docs, sf_dir).write.mode("append").parquet, source=source)
+                stored = output.publish(partial(_write_stage, stage, docs, sf_dir), source=source)
         docs, source = spark.read.parquet(stored.path), stored.path
     return docs
 
 
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
+    if stage is filter_by_quality:
+        stage = partial(filter_by_quality, ledger_path=f"{path}/{LEDGER_FOLDER}")
+    stage(docs.sparkSession, docs, sf_dir).write.mode("append").parquet(path)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and pack a corpus.")
     parser.add_argument("data_dir")

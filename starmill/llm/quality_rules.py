@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.quality_lexicon import COMMON_INSULTS, bare
-from starmill.llm.support.files import empty_folder
+from starmill.llm.support.documents import document_key, select_by_key
+from starmill.llm.support.files import empty_folder, store_narrow
 from starmill.llm.support.tasks import per_text
 from starmill.llm.support.words import Parts, parts_of, words_of
 
@@ -94,11 +95,12 @@ def write_ledger(
 
     Texts of any length are measured whole. A null or empty one measures zero throughout, and so is too short.
     Every row gets an entry, null and repeated ids included. Other columns are ignored; an empty table stays empty.
-    The word list is kept beside the entries, so that their counts can be explained later.
+    An entry's ``key`` leads back to its document whatever its id. The word list is kept beside the entries, so that
+    their counts can be explained later.
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, path)
-    ledger = _judged(docs, F.col("doc_id"), rules, abusive_words)
+    ledger = _judged(docs, [F.col("doc_id"), document_key().alias("key")], rules, abusive_words)
     ledger.write.mode("append").parquet(folder.path)
     folder.write_text(WORD_LIST_FILE, "\n".join(abusive_words))
     return spark.read.schema(ledger.schema).parquet(folder.path)
@@ -110,11 +112,17 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"kept": policy.keeps(), "reasons": reasons, "policy": F.lit(policy.version)})
 
 
+def keep_by_ledger(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """Of the documents that a ledger was written for, those that a policy keeps. No text is measured again."""
+    rejected = ledger.filter(~policy.keeps()).select("key").distinct()
+    return select_by_key(docs, store_narrow(rejected), "anti")
+
+
 def keep_passing(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, abusive_words: Sequence[str] = COMMON_INSULTS
 ) -> DataFrame:
     """The documents that a policy keeps, with all their columns, in one scan. Each row is judged on its own."""
-    judged = _judged(docs, F.struct("*").alias("document"), policy.rules, abusive_words)
+    judged = _judged(docs, [F.struct("*").alias("document")], policy.rules, abusive_words)
     return judged.filter(policy.keeps()).select("document.*")
 
 
@@ -148,13 +156,13 @@ def _fails(rule: Rule) -> Column:
     return F.bit_get("failures", F.lit(rule.bit)) == 1
 
 
-def _judged(docs: DataFrame, carried: Column, rules: Sequence[Rule], abusive_words: Sequence[str]) -> DataFrame:
+def _judged(docs: DataFrame, carried: list[Column], rules: Sequence[Rule], abusive_words: Sequence[str]) -> DataFrame:
     if len({rule.bit for rule in rules} & set(range(63))) < len(rules):
         raise ValueError("Each rule needs a bit of its own, from 0 to 62")
     bits = [F.shiftleft(F.expr(rule.fails_when).eqNullSafe(True).cast("long"), rule.bit) for rule in rules]
     listed = bare(pa.array(abusive_words, pa.string()))
     measures = per_text(lambda texts: _measure(texts, listed), ", ".join(f"{name} long" for name in MEASURES))
-    measured = docs.select(carried, measures.alias("measures")).select("*", "measures.*").drop("measures")
+    measured = docs.select(*carried, measures.alias("measures")).select("*", "measures.*").drop("measures")
     return measured.withColumn("failures", sum(bits, F.lit(0).cast("long")))
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from starmill.llm import queries
+from starmill.llm import quality_rules, queries
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import Benchmark, groups, measures, pattern_spans, simhash, token_ids
 from tests.llm.corpora import read_rows, write_corpus
@@ -42,6 +42,17 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     assert_same_rows([(doc_id, start, tuple(own)) for doc_id, start, own in stored], pieces)
 
 
+def test_a_run_leaves_a_ledger_of_all_rows_to_which_any_policy_applies(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    kept = corpus_pipeline.run(spark, odd_corpus_dir, str(tmp_path))
+    (path,) = tmp_path.glob("1-quality_rules/v*/_ledger")
+    docs, ledger = queries.read_table(spark, odd_corpus_dir, "documents"), spark.read.parquet(str(path))
+    assert_same_rows(ledger.select("doc_id"), docs.select("doc_id"))
+    assert_same_rows(kept, quality_rules.keep_passing(docs))
+    lenient = quality_rules.Policy("draft", quality_rules.RULES[1:])
+    assert_same_rows(quality_rules.keep_by_ledger(docs, ledger, lenient), quality_rules.keep_passing(docs, lenient))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_a_later_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, odd_corpus_dir, name, stage):
     docs = queries.read_table(spark, odd_corpus_dir, "documents")
