@@ -2,13 +2,14 @@
 
 A value is introduced once, by a cue or by its pattern, and may then recur with nothing to give it away, which is
 what teaches the skip edges. Decoys of the same looks recur in the same way without ever being introduced.
+Each example also has a name or secret in lower case, so that the cues are learned for plain words too.
 """
 
 import random
 import re
 import string
 from collections.abc import Callable, Iterator, Sequence
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 
 from starmill.llm.pii.patterns import Span, find_patterns, is_card
 
@@ -45,7 +46,7 @@ def surrogate_examples(carriers: Sequence[str], count: int, seed: int = 0) -> It
     carriers = [text for text in carriers if not any(lead in text.lower() for lead in leads)]
     for carrier in islice(cycle(carriers or [""]), count):
         pieces = [(word, "", None) for word in re.findall(r"\S+\s*", carrier + " ")]
-        for phrase in (phrase for _ in range(5) for phrase in _phrases(draw)):
+        for phrase in chain(*(_phrases(draw) for _ in range(5)), _plain_phrases(draw, carrier)):
             pieces.insert(draw.randint(0, len(pieces)), phrase)
         text, spans = "", []
         for wording, value, kind in pieces:
@@ -74,6 +75,26 @@ def _phrases(draw: random.Random) -> Iterator[tuple[str, str, str | None]]:
         yield followed(draw.choice(_HARMLESS)), again, label
 
 
+def _plain_phrases(draw: random.Random, carrier: str) -> Iterator[tuple[str, str, str | None]]:
+    """A name or secret without capitals or digits, introduced and perhaps repeated, and a decoy of the same looks."""
+    kind, cue = draw.choice([(kind, cue) for kind in ("name", "secret") for cue in CUES[kind]])
+
+    def made_up() -> str:
+        if kind == "name":
+            return _MAKERS[kind](draw).lower()
+        return "".join(_word(draw) for _ in range(draw.randint(1, 3)))
+
+    def followed(wording: str) -> str:
+        """Only punctuation or an ordinary word shows where such a value ends."""
+        return f"{wording}{draw.choice(('', '', ',', '.'))} {draw.choice(carrier.lower().split() or [_word(draw)])} "
+
+    value = made_up()
+    yield followed(cue), value, kind
+    if draw.random() < 0.5:
+        yield followed(draw.choice(_HARMLESS)), value, kind
+    yield followed(draw.choice(_HARMLESS)), made_up(), None
+
+
 def _word(draw: random.Random) -> str:
     syllables = (draw.choice("bdfghklmnprstvz") + draw.choice("aeiouaeiouéü") for _ in range(5))
     return "".join(syllables)[: draw.randint(3, 10)]

@@ -1,15 +1,18 @@
 """Turn texts into the graph that the random field labels.
 
-Only a token with a capital, a digit or an @ can be personal data here. All others are fixed as ordinary text, and
-act through the features of their neighbours. Chain edges join adjacent words, and adjacent numbers. Skip edges join
-each token to the first similar one in its document, at any distance: the same word in any case, or a number that
-ends alike.
+Every token with a capital, a digit or an @ is a variable. A plain one, in lower case or in a script without case, is
+a variable if it follows a learned cue, goes on from a plain token that does, or repeats a word that is personal data
+in the same document. All others act through the features of their neighbours. Chain edges join adjacent tokens of
+one form. Skip edges join each token to the first similar one in its document, at any distance: the same word in any
+case, or a number that ends alike.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import unicodedata
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence, Set
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -23,9 +26,13 @@ CUE_FEATURES = 2
 
 _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x10000))))
 _FROM_FIRST_SIGN = re.compile(rf"[{_CAPITALS}0-9@]\w*+(?:[.@+/-]\w++)*+")
-# These two read a reversed text, so that they look leftwards from a token.
+# The vowel signs of many scripts without case are no word characters to ``re``.
+_MARKS = "".join(char for char in map(chr, range(0x10000)) if unicodedata.category(char).startswith("M"))
+_ANY_TOKEN = re.compile(rf"\w[\w{_MARKS}]*+(?:[.@+/-]\w[\w{_MARKS}]*+)*+")
+# These three read a reversed text, so that they look leftwards from a token.
 _LEADING_PART = re.compile(r"(?:[.+/-]?\w)*+")
 _LEFT_CONTEXT = re.compile(r"\W{0,5}(\w{0,16})\W{0,5}(\w{0,16})")
+_LEFT_CONTEXT_AND_GAP = re.compile(r"(\W{0,5})(\w{0,16})\W{0,5}(\w{0,16})")
 _JOINING_GAPS = frozenset([" ", "-", "'", " (", ") ", ")"])
 _RUNS = re.compile(r"(.)\1+")
 _NO_LOOKS = (0,) * 5
@@ -43,25 +50,97 @@ class Mentions:
     matched: np.ndarray
 
 
-def find_mentions(texts: Iterable[tuple[str, Sequence[Span]]], number_of: Callable[[Feature], int]) -> Mentions:
-    """Build one graph over some texts, each given with its pattern matches. Number 0 stands for no feature."""
+@dataclass(frozen=True)
+class Wording:
+    """The ``cues`` after which a plain token may be personal data, and the ``common`` words of ordinary text."""
+
+    cues: frozenset[Feature]
+    common: frozenset[str]
+
+    def cues_of(self, token: str, start: int, backwards: str) -> tuple[Feature, Feature]:
+        """With no looks to go by, a plain token's cues also tell ``token: ring`` from ``token ring``."""
+        gap, *before = _LEFT_CONTEXT_AND_GAP.match(backwards, len(backwards) - start).groups()
+        form = "common" if token.casefold() in self.common else "rare"
+        return _cues(f"assigned {form}" if ":" in gap or "=" in gap else form, *before)
+
+    def introduced(self, text: str, backwards: str) -> Iterator[tuple[int, int]]:
+        """Each plain token after a cue, and the uncommon plain tokens that go on from it."""
+        done = 0
+        for lead in self._leads.finditer(text) if self.cues else ():
+            token = lead.end() >= done and _ANY_TOKEN.match(text, lead.end())
+            if not token:
+                continue
+            done = token.end()
+            if self.cues.isdisjoint(self.cues_of(token[0], token.start(), backwards)):
+                continue
+            while is_plain(token[0]):
+                yield token.span()
+                done = token.end()
+                token = text[done : done + 1] in _JOINING_GAPS and _ANY_TOKEN.match(text, done + 1)
+                if not token or token[0].casefold() in self.common:
+                    break
+
+    @cached_property
+    def _leads(self) -> re.Pattern:
+        last_words = "|".join(sorted({re.escape(cue[-1]) for cue in self.cues}))
+        return re.compile(rf"\b(?:{last_words})\W{{1,5}}", re.IGNORECASE)
+
+
+def learn_wording(examples: Iterable[tuple[str, Sequence[Span]]], least_texts: int) -> Wording:
+    """The cues of labelled plain tokens, and the words outside all spans, that are in ``least_texts`` or more."""
+    words, cues, starts = Counter(), Counter(), []
+    for text, spans in examples:
+        kinds = kinds_by_position(text, spans)
+        words.update({token[0].casefold() for token in _ANY_TOKEN.finditer(text) if not kinds[token.start()]})
+        firsts = (_ANY_TOKEN.match(text, span.start) for span in spans)
+        starts.append((text[::-1], [token for token in firsts if token and is_plain(token[0])]))
+    known = Wording(frozenset(), frozenset(word for word, texts in words.items() if texts >= least_texts))
+    for backwards, tokens in starts:
+        cues.update({cue for token in tokens for cue in known.cues_of(token[0], token.start(), backwards)})
+    return Wording(frozenset(cue for cue, texts in cues.items() if texts >= least_texts and cue[-1]), known.common)
+
+
+def find_mentions(
+    texts: Iterable[tuple[str, Sequence[Span]]],
+    number_of: Callable[[Feature], int],
+    wording: Wording,
+    personal_words: Sequence[Set[str]] = (),
+) -> Mentions:
+    """Build one graph over some texts, each given with its pattern matches. Number 0 stands for no feature.
+
+    ``personal_words`` are, per text, the case-folded variables whose plain repeats are to be variables too.
+    """
     features, places, chain, skip = [], [], [], []
     for owner, (text, spans) in enumerate(texts):
         backwards, kinds = text[::-1], kinds_by_position(text, spans)
-        first_like, last_form, last_end = {}, None, 0
-        for start, end in _tokens(text, backwards):
+        first_like, last_form, last_end, run, echoed = {}, None, 0, 0, []
+        tokens, echoes = list(_tokens(text, backwards)), set()
+        tokens += _apart_from(tokens, list(wording.introduced(text, backwards)), len(text))
+        if personal_words:
+            same = [token.span() for token in _ANY_TOKEN.finditer(text) if token[0].casefold() in personal_words[owner]]
+            echoes = set(_apart_from(tokens, same, len(text)))
+        for start, end in sorted([*tokens, *echoes]):
             token, overlaps = len(places), kinds[start:end] if spans else b"\0"
             form, likeness, looks = _describe(text[start:end])
             if is_joined := form == last_form and start - last_end <= 2 and text[last_end:start] in _JOINING_GAPS:
                 chain.append((token - 1, token))
+            places.append((owner, start, end, min(overlaps)))
+            last_form, last_end, run = form, end, run + 1 if is_joined else 0
+            if echoes and (start, end) in echoes:
+                echoed.append((likeness, token))
+                features += (0,) * _FEATURES_PER_TOKEN
+                continue
             if is_repeat := likeness and first_like.setdefault(likeness, token) < token:
                 skip.append((first_like[likeness], token))
-            features += map(number_of, _cues(form, *_LEFT_CONTEXT.match(backwards, len(text) - start).groups()))
+            if form == "plain":
+                cues, joined = wording.cues_of(text[start:end], start, backwards), run
+            else:
+                cues, joined = _cues(form, *_LEFT_CONTEXT.match(backwards, len(text) - start).groups()), is_joined
+            features += map(number_of, cues)
             features.append(number_of(("pattern", form, max(overlaps))) if any(overlaps) else 0)
             # A token's looks count once. Counted at each mention, they would in the end outvote any cue.
-            features += _NO_LOOKS if is_repeat else map(number_of, (*looks, ("joined", form, is_joined)))
-            places.append((owner, start, end, min(overlaps)))
-            last_form, last_end = form, end
+            features += _NO_LOOKS if is_repeat else map(number_of, (*looks, ("joined", form, joined)))
+        skip += [sorted((first_like[likeness], token)) for likeness, token in echoed]
     edges = [np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (chain, skip)]
     owners, starts, ends, patterns = np.array(places, np.int64).reshape(-1, 4).T
     graph = Graph(np.array(features, np.int64).reshape(-1, _FEATURES_PER_TOKEN), edges)
@@ -86,6 +165,20 @@ def _tokens(text: str, backwards: str) -> Iterator[tuple[int, int]]:
         last_end = end
 
 
+def is_plain(token: str) -> bool:
+    return not _FROM_FIRST_SIGN.search(token)
+
+
+def _apart_from(taken: list[tuple[int, int]], offered: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """The offered tokens that overlap none of those taken."""
+    if not offered:
+        return []
+    covered = bytearray(length)
+    for start, end in taken:
+        covered[start:end] = b"\1" * (end - start)
+    return [(start, end) for start, end in offered if not any(covered[start:end])]
+
+
 def _cues(form: str, previous_backwards: str, second_backwards: str) -> tuple[Feature, Feature]:
     previous, second = previous_backwards[::-1].lower(), second_backwards[::-1].lower()
     return ("previous", form, previous), ("previous two", form, second, previous)
@@ -97,6 +190,8 @@ def _describe(token: str) -> tuple[str, str, tuple[Feature, ...]]:
     digits, word = digits_of(token), token.casefold()
     if "@" in token:
         form, likeness = "address", word
+    elif is_plain(token):
+        form, likeness = "plain", word
     elif not digits:
         form, likeness = "word", word
     elif any(map(str.isalpha, token)):

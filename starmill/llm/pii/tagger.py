@@ -1,8 +1,8 @@
 """Train the tagger, and find or redact personal data with it. Applying it is one scan with no shuffle."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence, Set
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from starmill.llm.pii import crf
 from starmill.llm.pii.examples import Example, surrogate_examples
-from starmill.llm.pii.mentions import CUE_FEATURES, Feature, Mentions, find_mentions, kinds_by_position
+from starmill.llm.pii.mentions import (
+    CUE_FEATURES,
+    Feature,
+    Mentions,
+    Wording,
+    find_mentions,
+    is_plain,
+    kinds_by_position,
+    learn_wording,
+)
 from starmill.llm.pii.patterns import KINDS, Span, find_patterns, in_reading_order
 from starmill.llm.support.documents import sample_texts
 from starmill.llm.support.tasks import per_text
@@ -27,31 +36,49 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(),
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted skip-chain field, and the number of each feature; an unknown one has 0."""
+    """A fitted skip-chain field, the number of each feature (0 for an unknown one), and what leads to plain tokens."""
 
     features: Counter[Feature]
     weights: crf.Weights
+    wording: Wording
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """Per text all pattern matches, and the runs of other tokens that more likely than not are of one kind."""
-        found = [find_patterns(text) for text in texts]
-        mentions = find_mentions(zip(texts, found, strict=True), self.features.__getitem__)
+        found, personal_words = self._label(texts)
+        # A plain repeat has no evidence of its own, so only those of tagged words need a place in the field.
+        if personal_words:
+            again, _ = self._label([texts[owner] for owner in personal_words], list(personal_words.values()))
+            for owner, spans in zip(personal_words, again, strict=True):
+                found[owner] = spans
+        return found
+
+    def _label(
+        self, texts: Sequence[str], personal_words: Sequence[Set[str]] = ()
+    ) -> tuple[list[list[Span]], dict[int, set[str]]]:
+        """The spans of each text, and by the text's position those tagged words that can recur as plain tokens."""
+        found, words = [find_patterns(text) for text in texts], defaultdict(set)
+        matches = zip(texts, found, strict=True)
+        mentions = find_mentions(matches, self.features.__getitem__, self.wording, personal_words)
         labels = (crf.marginals(mentions.graph, self.weights) > 0.5).argmax(axis=1) * ~mentions.matched
         earlier, later = mentions.graph.edges[crf.CHAIN]
         continues = np.zeros(len(labels), bool)
         continues[later] = labels[earlier] == labels[later]
         for token in np.flatnonzero(labels):
-            spans = found[mentions.owners[token]]
+            owner = int(mentions.owners[token])
+            spans, word = found[owner], texts[owner][mentions.starts[token] : mentions.ends[token]].casefold()
             start = spans.pop().start if continues[token] else int(mentions.starts[token])
             spans.append(Span(start, int(mentions.ends[token]), KINDS[labels[token] - 1]))
-        return [in_reading_order(spans) for spans in found]
+            if is_plain(word):
+                words[owner].add(word)
+        return [in_reading_order(spans) for spans in found], words
 
 
 def fit_tagger(examples: Iterable[Example]) -> Tagger:
     """Learn from a sample of texts, each with the spans of all its personal data."""
     examples = list(examples)
     texts, seen = [(text, find_patterns(text)) for text, _ in examples], {}
-    mentions = find_mentions(texts, lambda feature: seen.setdefault(feature, 1 + len(seen)))
+    wording = learn_wording(examples, _LEAST_FEATURE_TEXTS)
+    mentions = find_mentions(texts, lambda feature: seen.setdefault(feature, 1 + len(seen)), wording)
     truth = [kinds_by_position(*example) for example in examples]
     places = zip(mentions.owners, mentions.starts, mentions.ends, strict=True)
     labels = np.array([max(truth[owner][start:end]) for owner, start, end in places], np.int64)
@@ -60,7 +87,8 @@ def fit_tagger(examples: Iterable[Example]) -> Tagger:
     numbers = telling.cumsum() * telling
     features = Counter({feature: int(numbers[index]) for feature, index in seen.items() if telling[index]})
     graph = crf.Graph(numbers[mentions.graph.features], mentions.graph.edges)
-    return Tagger(features, crf.fit(graph, labels, 1 + len(features), 1 + len(KINDS)))
+    weights = crf.fit(graph, labels, 1 + len(features), 1 + len(KINDS))
+    return Tagger(features, weights, replace(wording, cues=wording.cues.intersection(features)))
 
 
 def train_tagger(docs: DataFrame, max_bytes: int = TRAINING_BYTES, examples: int = TRAINING_EXAMPLES) -> Tagger:

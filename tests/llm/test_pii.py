@@ -67,6 +67,26 @@ def test_one_cue_reaches_any_number_of_mentions(tagger):
     assert found == [("Ada", "name")] * 5001
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("password: correcthorse today, not correcthorse", [("correcthorse", "secret")] * 2),
+        ("my name is john okafor, or just okafor", [("john okafor", "name"), ("okafor", "name")]),
+        ("okafor left. Ask Mr. Okafor, as okafor knows", [("okafor", "name"), ("Okafor", "name"), ("okafor", "name")]),
+        ("name: سمير حداد, then حداد", [("سمير حداد", "name"), ("حداد", "name")]),
+        ("my name is सुनीता.", [("सुनीता", "name")]),
+    ],
+)
+def test_plain_words_are_tagged_after_a_cue_and_as_repeats(tagger, text, expected):
+    harmless = "okafor said a token ring is no secret garden, and name tags are sold by correcthorse"
+    assert tagged(tagger, harmless, text, harmless) == [[], expected, []]
+
+
+@pytest.mark.parametrize("unit", ["dr.", "dear ", "name: ab ", "is-"])
+def test_a_very_long_run_of_cues_is_tagged_to_its_end(tagger, unit):
+    assert tagged(tagger, unit * 30_000 + "1, password: correcthorse")[0][-1] == ("correcthorse", "secret")
+
+
 def test_a_number_is_recognised_again_without_its_prefix(tagger):
     (found,) = tagged(tagger, "ring +1 (212) 555-0199 today, or try 555-0199 again about order 555-0123")
     assert found == [("+1 (212) 555-0199", "phone"), ("555-0199", "phone")]
