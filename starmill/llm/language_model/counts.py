@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 
-from starmill.llm.language_model.hash_arrays import hash_columns, narrowed, shard_of, sort_order
+from starmill.llm.language_model.hash_arrays import hash_columns, narrowed, shard_of, sort_order, sorted_with_order
 
 # Unmerged rows that a task may hold, however often the same keys arrive.
 _MOST_PENDING_ROWS = 3_000_000
@@ -29,30 +29,43 @@ class Counts:
 
     def summed(self) -> "Counts":
         """One row per key, in the order of their hashes."""
-        if not len(self):
-            return self
-        hashes = hash_columns(self.keys)
-        order = sort_order(hashes)
-        hashes = hashes[order]
-        lasts = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], True))
+        return self._summed_by(hash_columns(self.keys)) if len(self) else self
+
+    def blocks(self, shards: int) -> Iterator[tuple[int, bytes]]:
+        """The sums, as one block for each shard that has some of the keys.
+
+        Rows are dealt out first, so that each shard's share is sorted and added up within the processor's cache.
+        """
+        homes = shard_of(hash_columns(self.keys), shards)
+        dealt = self._take(np.argsort(homes, kind="stable"))
+        for shard, (start, end) in enumerate(pairwise([0, *np.bincount(homes).cumsum().tolist()])):
+            if start < end:
+                own = Counts([key[start:end] for key in dealt.keys], [amount[start:end] for amount in dealt.amounts])
+                sums = own._summed_in_key_order()
+                yield shard, _pack([*sums.keys, *sums.amounts])
+
+    def _summed_in_key_order(self) -> "Counts":
+        """Where whole keys fit into 64 bits, one sort serves both to add them up and to order them."""
+        if sum(map(_bit_length, self.keys)) <= 64:
+            return self._summed_by(_leading_bits(self.keys))
+        sums = self.summed()
+        return sums._take(sort_order(_leading_bits(sums.keys)))
+
+    def _summed_by(self, labels: np.ndarray) -> "Counts":
+        order, labels = sorted_with_order(labels)
+        lasts = np.flatnonzero(np.append(labels[1:] != labels[:-1], True))
 
         def total(amount: np.ndarray) -> np.ndarray:
             if not amount.any():
                 return np.zeros(len(lasts), np.uint8)
-            return narrowed(np.diff(amount[order].cumsum(dtype=np.int64)[lasts], prepend=0))
+            return narrowed(_differences(amount.take(order).cumsum(dtype=np.int64).take(lasts)))
 
-        return Counts([key[order[lasts]] for key in self.keys], [total(amount) for amount in self.amounts])
+        examples = order.take(lasts)
+        return Counts([key.take(examples) for key in self.keys], [total(amount) for amount in self.amounts])
 
-    def blocks(self, shards: int) -> Iterator[tuple[int, bytes]]:
-        """The sums, as one block for each shard that has some of the keys."""
-        sums = self.summed()
-        by_key = sort_order(_leading_bits(sums.keys))
-        homes = shard_of(hash_columns(sums.keys), shards)[by_key]
-        order = by_key[np.argsort(homes, kind="stable")]
-        columns = [column[order] for column in (*sums.keys, *sums.amounts)]
-        for shard, (start, end) in enumerate(pairwise([0, *np.bincount(homes).cumsum().tolist()])):
-            if start < end:
-                yield shard, _pack([column[start:end] for column in columns])
+    def _take(self, order: np.ndarray) -> "Counts":
+        amounts = [amount.take(order) if amount.any() else amount for amount in self.amounts]
+        return Counts([key.take(order) for key in self.keys], amounts)
 
 
 def merge_blocks(blocks: Iterable[bytes], key_parts: int) -> Counts | None:
@@ -73,11 +86,22 @@ def _drain(pending: list[list[np.ndarray]], key_parts: int) -> Counts:
     return Counts(columns[:key_parts], columns[key_parts:]).summed()
 
 
+def _differences(ascending: np.ndarray) -> np.ndarray:
+    """The inverse of a running sum."""
+    steps = ascending.copy()
+    steps[1:] -= ascending[:-1]
+    return steps
+
+
+def _bit_length(column: np.ndarray) -> int:
+    return int(column.max(initial=1)).bit_length()
+
+
 def _leading_bits(keys: Sequence[np.ndarray]) -> np.ndarray:
     """As many whole parts of each key as fit into 64 bits. Keys that are sorted by them compress far better."""
     bits, free = np.zeros(len(keys[0]), np.uint64), 64
     for key in keys:
-        free -= int(key.max(initial=1)).bit_length()
+        free -= _bit_length(key)
         if free >= 0:
             bits |= key.astype(np.uint64) << free
     return bits
@@ -88,8 +112,8 @@ def _pack(columns: list[np.ndarray]) -> bytes:
 
     The first column ascends and is stored as differences.
     """
-    columns = [np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:]]
-    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
+    columns = [_differences(columns[0]), *columns[1:]]
+    widths = [(_bit_length(column) + 7) // 8 for column in columns]
     stream, pieces = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths, strict=True):
         for plane in range(width):

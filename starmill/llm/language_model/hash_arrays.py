@@ -5,7 +5,7 @@ directory says where each prefix starts, and the array holds the bits that follo
 so each key holds only the number of its row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,8 +17,8 @@ from starmill.llm.support.files import create_file
 
 # A prefix has 16 to 32 hashes. With 32 bits for each, under one absent key in 100 million is taken for present.
 _PREFIX_SHARE_BITS = 5
-# Few enough for the pages of one search to stay in the processor's cache.
-_HASHES_PER_SEARCH = 8192
+# Few enough for the arrays and pages of one step to stay in the processor's cache.
+_HASHES_PER_STEP = 8192
 
 
 class _Shard(NamedTuple):
@@ -28,17 +28,27 @@ class _Shard(NamedTuple):
     values: np.ndarray
 
 
+class Found(NamedTuple):
+    """The result of a lookup: hash ``i`` is ``hashes[codes[i]]``, and has the values ``values[:, codes[i]]``."""
+
+    hashes: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+
+
 def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of integers, by the SplitMix64 mixer. For a single column it is one to one."""
-    state = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        state += column.astype(np.uint64, copy=False)
-        state += 0x9E3779B97F4A7C15
-        state ^= state >> 30
-        state *= 0xBF58476D1CE4E5B9
-        state ^= state >> 27
-        state *= 0x94D049BB133111EB
-    return state
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for step in _steps(len(hashes)):
+        state = hashes[step]
+        for column in columns:
+            state += column[step].astype(np.uint64, copy=False)
+            state += 0x9E3779B97F4A7C15
+            state ^= state >> 30
+            state *= 0xBF58476D1CE4E5B9
+            state ^= state >> 27
+            state *= 0x94D049BB133111EB
+    return hashes
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -52,19 +62,25 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` for unsigned 64-bit keys. Sorting values is much faster, so positions ride in the low bits."""
-    bits = len(keys).bit_length()
-    tagged = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
-    tagged.sort()
-    rough = (tagged & ((1 << bits) - 1)).view(np.int64)
-    return rough[np.argsort(keys[rough], kind="stable")]
+    """``argsort`` for unsigned 64-bit keys."""
+    return sorted_with_order(keys)[0]
+
+
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of unsigned 64-bit keys in ascending order, and the keys in that order."""
+    order = _rough_order(keys)
+    keys = keys.take(order)
+    if (keys[:-1] <= keys[1:]).all():
+        return order, keys
+    mended = np.argsort(keys, kind="stable")
+    return order.take(mended), keys.take(mended)
 
 
 def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray], *, exact: bool) -> None:
     """Store ascending hashes with a row of values each. An ``exact`` table keeps all their 64 bits."""
     prefix_bits = max(1, len(hashes).bit_length() - _PREFIX_SHARE_BITS)
     prefixes, rests = _split(hashes, prefix_bits, np.dtype(np.uint64 if exact else np.uint32))
-    coded = pa.array(hash_columns(values)).dictionary_encode()
+    coded = pa.array(hash_columns([values[0], *filter(np.any, values[1:])])).dictionary_encode()
     codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
     arrays = _Shard(
@@ -92,18 +108,30 @@ class MappedTable:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, as ``width`` rows with a column per hash; zeros for an absent one."""
-        found = np.zeros((len(hashes), self.width), np.int64)
-        homes = shard_of(hashes, len(self.sizes))
-        order = np.argsort(homes, kind="stable")
-        order = order[np.array(self.sizes, bool)[homes[order]]]
-        for first in range(0, len(order), _HASHES_PER_SEARCH):
-            asked = order[first : first + _HASHES_PER_SEARCH]
-            found[asked] = self._search(hashes[asked], homes[asked])
-        return found.T
-
-    def _search(self, hashes: np.ndarray, homes: np.ndarray) -> np.ndarray:
-        """Bisect under each hash's prefix, for all in step. Only the reads themselves are made shard by shard."""
-        bounds = [0, *(1 + np.flatnonzero(np.diff(homes))).tolist(), len(homes)]
+        found = self.look_up_once(hashes)
+        return found.values.take(found.codes, axis=1)
+
+    def look_up_once(self, hashes: np.ndarray, width: int | None = None) -> Found:
+        """Find all values, or the first ``width``, with one search for the repeats of a hash.
+
+        Hashes are searched in the order in which they are stored, so a shard's pages are read in one sweep.
+        """
+        hashes, codes = _in_stored_order(hashes, len(self.sizes))
+        homes, found = shard_of(hashes, len(self.sizes)), np.zeros((width or self.width, len(hashes)), np.int64)
+        searched = np.flatnonzero(np.array(self.sizes, bool).take(homes))
+        for step in _steps(len(searched)):
+            asked = step if len(searched) == len(hashes) else searched[step]
+            rows, present = self._search(hashes[asked], homes[asked])
+            for number, values in enumerate(found):
+                values[asked] = rows[:, number] * present
+        return Found(hashes, codes, found)
+
+    def _search(self, hashes: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bisect under each hash's prefix, for all in step. Only the reads themselves are made shard by shard.
+
+        Returns the row of values at which each search ends, and whether it is that hash's own.
+        """
+        bounds = [0, *(1 + np.flatnonzero(homes[1:] != homes[:-1])).tolist(), len(homes)]
         shards = [self._shard(int(homes[start])) for start in bounds[:-1]]
         directories, rests, codes, values = zip(*shards, strict=True)
 
@@ -119,7 +147,7 @@ class MappedTable:
             probe = np.minimum(place + (1 << power), last)
             place += (probe - place) * (read(rests, probe) <= wanted)
         present = (place > before) & (read(rests, place) == wanted)
-        return read(values, read(codes, place)) * present[:, None]
+        return read(values, read(codes, place)), present
 
     def _shard(self, number: int) -> _Shard:
         if number not in self._mapped:
@@ -130,6 +158,31 @@ class MappedTable:
         return self._mapped[number]
 
 
+def _steps(length: int) -> Iterator[slice]:
+    return (slice(first, first + _HASHES_PER_STEP) for first in range(0, length, _HASHES_PER_STEP))
+
+
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` by all but the low bits. Sorting values is much faster, so the positions ride in those."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    tagged &= low_bits
+    return tagged.view(np.int64)
+
+
+def _in_stored_order(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes by shard and leading bits, with each run of equal ones given once, and where each has gone."""
+    home_bits = shards.bit_length()
+    order = _rough_order(shard_of(hashes, shards).astype(np.uint64) << (64 - home_bits) | hashes >> home_bits)
+    ordered, is_new = hashes.take(order), np.ones(len(order), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    codes = np.empty(len(order), np.int64)
+    codes[order] = is_new.cumsum() - 1
+    return ordered.compress(is_new), codes
+
+
 def _split(hashes: np.ndarray, prefix_bits: int | np.ndarray, rest_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     rests = hashes << prefix_bits >> (64 - 8 * rest_type.itemsize)
     return (hashes >> (64 - prefix_bits)).view(np.int64), rests.astype(rest_type)

@@ -17,16 +17,14 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from starmill.llm.language_model.hash_arrays import MappedTable, hash_columns, shard_of
+from starmill.llm.language_model.word_hashes import tokens_of
 from starmill.llm.support.files import mounted_path
 from starmill.llm.support.tasks import per_text
-from starmill.llm.support.words import Parts, words_of
 from starmill.sources.folders import Folder
 
 VOCABULARY = 0
@@ -36,15 +34,8 @@ GRAM_VALUES = 5
 # Every chunk visits every shard, which makes small chunks slow.
 _SCORING_BYTES = 4 * 1024 * 1024
 _DESCRIPTION_FILE = "model.json"
-# No word contains white space, so none is mistaken for the end token.
-_END = b"\n"
-
-
-def tokens_of(texts: pa.Array) -> tuple[Parts, np.ndarray]:
-    """The words of some texts, and the hashes of the distinct ones followed by that of the end token."""
-    words = words_of(pc.ascii_lower(texts))
-    spellings = [*words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False), _END]
-    return words, np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
+# Tables can be searched only by the hashes that they were written with. Format 1 hashed every word by XXH64.
+_FORMAT = 2
 
 
 def frequency_band(counts: np.ndarray) -> np.ndarray:
@@ -54,16 +45,25 @@ def frequency_band(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Sentences:
-    """Texts as one run of token ``ids``, each led by start tokens. The others, at ``places``, are predicted."""
+    """Texts as one run of tokens, each led by start tokens. The others, at ``places``, are predicted.
+
+    Token ``i`` has the id ``word_ids[codes[i]]``.
+    """
 
-    ids: np.ndarray
+    word_ids: np.ndarray
+    codes: np.ndarray
     places: np.ndarray
     owners: np.ndarray
     training_counts: np.ndarray
 
-    def grams(self, length: int, ends: np.ndarray) -> list[np.ndarray]:
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """The id of each token."""
+        return self.word_ids.take(self.codes)
+
+    def grams(self, length: int, ends: np.ndarray | slice) -> list[np.ndarray]:
         """The columns of the n-grams that end at some positions."""
-        return [self.ids[ends - back] for back in reversed(range(length))]
+        return [np.roll(self.ids, back)[ends] for back in reversed(range(length))]
 
 
 @dataclass(frozen=True)
@@ -85,13 +85,16 @@ class LanguageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
-        """Open a finished model."""
+        """Open a finished model. One in another format is refused, as its words would all seem unknown."""
         folder = Folder(spark, path)
-        return cls(**json.loads(folder.read_text(_DESCRIPTION_FILE)) | {"path": folder.path})
+        description = json.loads(folder.read_text(_DESCRIPTION_FILE))
+        if description.pop("format", 1) != _FORMAT:
+            raise ValueError(f"The model in {folder.path} is not in format {_FORMAT}; train it again")
+        return cls(**description | {"path": folder.path})
 
     def save(self, spark: SparkSession) -> None:
         """Store this description beside the tables, which marks them as finished."""
-        Folder(spark, self.path).write_text(_DESCRIPTION_FILE, json.dumps(asdict(self)))
+        Folder(spark, self.path).write_text(_DESCRIPTION_FILE, json.dumps(asdict(self) | {"format": _FORMAT}))
 
     @property
     def vocabulary_size(self) -> int:
@@ -100,35 +103,44 @@ class LanguageModel:
 
     def sentences(self, texts: pa.Array) -> Sentences:
         """Look up the tokens of some texts."""
-        words, spelling_hashes = tokens_of(texts)
-        hashes = hash_columns([spelling_hashes])
-        counts, ranks = self._table(VOCABULARY).look_up(hashes)
+        tokens, lengths = tokens_of(texts)
+        hashes, codes, (counts, ranks) = self._table(VOCABULARY).look_up_once(hash_columns([tokens]))
         start_id, unknown_id = self.vocabulary_size, self.vocabulary_size + 1
         known_ids = self._first_ids[shard_of(hashes, len(self.first_ids)), frequency_band(counts)] + ranks
+        ids = np.append(np.where(counts > 0, known_ids, unknown_id), start_id).astype(np.min_scalar_type(unknown_id))
 
-        lengths = words.counts()
-        codes = np.insert(words.codes, lengths.cumsum(), len(hashes) - 1)
-        owners = np.repeat(np.arange(len(texts)), lengths + 1)
+        owners = np.repeat(np.arange(len(texts)), lengths)
         places = np.arange(len(codes)) + (owners + 1) * (self.order - 1)
-        ids = np.full(len(codes) + len(texts) * (self.order - 1), start_id, np.min_scalar_type(unknown_id))
-        ids[places] = np.where(counts > 0, known_ids, unknown_id)[codes]
-        return Sentences(ids, places, owners, counts[codes])
+        padded = np.full(len(codes) + len(texts) * (self.order - 1), len(hashes))
+        padded[places] = codes
+        return Sentences(ids, padded, places, owners, counts.take(codes))
 
     def probabilities(self, sentences: Sentences) -> np.ndarray:
         """The probability of each predicted token."""
         estimate = np.full(len(sentences.places), 1 / (self.vocabulary_size + 1))
-        contexts = np.array(self.empty_context)[:, None]
+        contexts, context_codes = np.array(self.empty_context)[:, None], 0
         for length in range(1, self.order + 1):
-            rows = self._table(length).look_up(hash_columns(sentences.grams(length, np.arange(len(sentences.ids)))))
-            counts, discounts = rows[0, sentences.places], np.array([0, *self.discounts[length - 1]])
+            codes, rows = self._look_up_grams(sentences, length)
+            counts, discounts = rows[0], np.array([0, *self.discounts[length - 1]])
             total, once, twice, more = contexts
             freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
-            mass = counts - discounts[np.minimum(counts, 3)] + freed * estimate
+            mass = (counts - discounts.take(counts, mode="clip")).take(codes.take(sentences.places))
+            mass += freed.take(context_codes) * estimate
+            total = total.take(context_codes)
             np.divide(mass, total, out=estimate, where=total > 0)
-            # The n-gram that ends just before a token is its context in the next order.
-            contexts = rows[1:, sentences.places - 1] if length < self.order else None
+            if length < self.order:
+                # The n-gram that ends just before a token is its context in the next order.
+                contexts, context_codes = rows[1:], codes.take(sentences.places - 1)
         return estimate
 
+    def _look_up_grams(self, sentences: Sentences, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A code for the n-gram that ends at each token, and the values by code. The longest ones are no contexts."""
+        table, width = self._table(length), GRAM_VALUES if length < self.order else 1
+        if length == 1:
+            return sentences.codes, table.look_up(hash_columns([sentences.word_ids]))
+        found = table.look_up_once(hash_columns(sentences.grams(length, slice(None))), width)
+        return found.codes, found.values
+
     @cached_property
     def _first_ids(self) -> np.ndarray:
         return np.array(self.first_ids)

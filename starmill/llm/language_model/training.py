@@ -24,9 +24,9 @@ from starmill.llm.language_model.model import (
     frequency_band,
     offer_tables,
     table_path,
-    tokens_of,
 )
 from starmill.llm.language_model.sharded_sums import ShardedSums
+from starmill.llm.language_model.word_hashes import tokens_of
 from starmill.llm.support.files import empty_folder
 from starmill.llm.support.tasks import text_or_empty
 
@@ -76,9 +76,8 @@ def _learn_words(texts: DataFrame, path: str, order: int, sums: ShardedSums) ->
     name = f"table-{uuid.uuid4().hex[:12]}"
 
     def count(chunk: pa.Array) -> Counts:
-        words, hashes = tokens_of(chunk)
-        counts = np.append(np.bincount(words.codes, minlength=len(words.distinct)), len(chunk))
-        return Counts([hashes[counts > 0]], [counts[counts > 0]])
+        hashes, counts = np.unique(tokens_of(chunk)[0], return_counts=True)
+        return Counts([hashes], [counts])
 
     def store(shard: int, words: Counts) -> tuple[np.ndarray, Iterable[Counts]]:
         bands = frequency_band(words.amounts[0])

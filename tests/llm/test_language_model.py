@@ -1,7 +1,10 @@
 """The Kneser-Ney model, against the textbook recursion, and the arrays that hold it."""
 
+import json
 import math
 import random
+from collections import Counter
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from starmill.llm.language_model.counts import Counts, merge_blocks
 from starmill.llm.language_model.hash_arrays import MappedTable, hash_columns, shard_of, sort_order, write_shard
 from starmill.llm.language_model.model import LanguageModel, score_documents
 from starmill.llm.language_model.training import modified_discounts, train_language_model
+from starmill.llm.language_model.word_hashes import tokens_of
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import KneserNey, in_fold
 from tests.llm.corpora import documents, prose, read_rows
@@ -82,6 +86,47 @@ def test_a_context_before_every_word_fills_all_shards_alike(spark, tmp_path):
     assert len(sizes) > 5 and max(sizes) < 1.2 * min(sizes)
 
 
+def test_the_repeats_of_an_n_gram_share_one_search(spark, tmp_path, monkeypatch):
+    model = train_language_model(documents(spark, TRAINING), str(tmp_path), shard_text_bytes=9000)
+    search, searched = MappedTable._search, []
+
+    def counted(table, hashes, homes):
+        searched.extend((table.folder, key) for key in hashes.tolist())
+        return search(table, hashes, homes)
+
+    monkeypatch.setattr(MappedTable, "_search", counted)
+    text = f"{TRAINING[30]} never seen " * 100
+    score = np.log10(model.probabilities(model.sentences(pa.array([text])))).sum()
+    assert score == pytest.approx(KneserNey(TRAINING, 3).score(text))
+    assert max(Counter(searched).values()) == 1
+
+
+def test_a_model_with_other_word_hashes_is_refused(spark, tmp_path):
+    unmarked = LanguageModel(str(tmp_path), "table", order=1, train_tokens=0, sizes=[[0], [0]], first_ids=[[0]])
+    (tmp_path / "model.json").write_text(json.dumps(asdict(unmarked)))
+    with pytest.raises(ValueError, match="train it again"):
+        LanguageModel.load(spark, str(tmp_path))
+
+
+def test_words_that_differ_in_any_byte_or_in_length_have_different_hashes():
+    places = [(before, length - before) for length in (*range(40), 255, 256, 263, 264) for before in range(length + 1)]
+    letters = "ab\x00\x01\x08\x0e\x1c\x85\xa0\xffÉé語"
+    words = list({"a" * before + letter + "a" * after for before, after in places for letter in letters})
+    hashes, lengths = tokens_of(pa.array([" ".join(words), "\n\t".join(reversed(words)).replace("a", "A")]))
+    assert lengths.tolist() == [len(words) + 1] * 2
+    forwards, backwards = hashes.reshape(2, -1).tolist()
+    assert len(set(forwards)) == len(words) + 1
+    assert backwards == [*reversed(forwards[:-1]), forwards[-1]]
+
+
+def test_words_end_at_ascii_white_space_and_with_their_text():
+    (a, b, end), _ = tokens_of(pa.array(["a b"]))
+    hashes, lengths = tokens_of(pa.array(["sliced off", "", "a", "b", None, " \t", "\ra\x0bb\x0c\na ", ""])[1:])
+    assert hashes.tolist() == [end, a, end, b, end, end, end, a, b, a, end, end]
+    assert lengths.tolist() == [1, 2, 2, 1, 1, 4, 1]
+    assert [len(part) for part in tokens_of(pa.array([], pa.string()))] == [0, 0]
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert modified_discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert modified_discounts([100, 50, 20, 0]) == modified_discounts([100, 1, 20, 10]) == (0.5, 1, 1.5)
@@ -96,6 +141,19 @@ def test_blocks_add_up_beyond_their_own_types(monkeypatch):
     assert sorted(rows) == [(0, 7, 300, 0), (2**64 - 1, 255, 120_000, 300 * (2**40 + 1))]
 
 
+@pytest.mark.parametrize("bits", [(64,), (32, 32), (33, 32), (22, 22, 22), (5, 5, 5, 5, 5)])
+def test_blocks_hold_each_key_once_whatever_its_width(bits):
+    draw = np.random.default_rng(0)
+    keys = [draw.choice(np.array([0, 1, 2 ** (n - 1), 2**n - 2, 2**n - 1], np.uint64), 20_000) for n in bits]
+    rows = []
+    for shard, block in Counts(keys, [np.zeros(20_000, np.uint8), np.ones(20_000, bool)]).blocks(7):
+        columns = counts._unpack(block)
+        assert set(shard_of(hash_columns(columns[: len(bits)]), 7)) == {shard}
+        rows += zip(*(column.tolist() for column in columns), strict=True)
+    expected = Counter(zip(*(key.tolist() for key in keys), strict=True))
+    assert sorted(rows) == sorted((*key, 0, count) for key, count in expected.items())
+
+
 def test_keys_that_differ_only_in_low_bits_are_still_sorted():
     keys = np.random.default_rng(0).integers(0, 50, 1000).astype(np.uint64)
     assert np.array_equal(keys[sort_order(keys)], np.sort(keys))
